@@ -98,8 +98,8 @@ def epa_distribution(plays: DataFrame) -> DataFrame:
 def feed_profile(plays: DataFrame) -> DataFrame:
     """Per season: exact counts of rows and gaps, and sketched counts of distinct plays, games and offenses."""
 
-    def distinct(name: str) -> Column:
-        return F.hll_sketch_estimate(F.hll_sketch_agg(name, _SKETCH_BITS))
+    def distinct(values: Column | str) -> Column:
+        return F.hll_sketch_estimate(F.hll_sketch_agg(values, _SKETCH_BITS))
 
     return plays.groupBy("season").agg(
         F.count("*").alias("row_count"),
@@ -107,7 +107,8 @@ def feed_profile(plays: DataFrame) -> DataFrame:
         F.count_if(F.col("posteam").isNull() | F.col("defteam").isNull()).alias("rows_without_team"),
         distinct("play_id").alias("distinct_plays"),
         distinct("game_id").alias("distinct_games"),
-        distinct("posteam").alias("distinct_teams"),
+        # The sketch skips empty text, so every code gets a prefix.
+        distinct(F.concat(F.lit("team "), "posteam")).alias("distinct_teams"),
     )
 
 

@@ -62,7 +62,8 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a reliable checkpoint, which outlives the loss of any executor."""
     shared_folder(df.sparkSession)
-    return df.checkpoint()
+    # Fresh column references let the result be joined with the tables that it came from.
+    return df.toDF(*df.columns).checkpoint()
 
 
 def run_concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
