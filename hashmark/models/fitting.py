@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from hashmark.models.indicators import INDICATORS
-from hashmark.models.newton import EQUATION_KEY, EQUATION_SCHEMA, MODEL_SCHEMA, Regression, converge, equations_of
+from hashmark.models.newton import EQUATION_KEY, EQUATION_SCHEMA, MODEL_SCHEMA, Problem, Regression, converge, equations_of
 from hashmark.models.specs import Fit, specs_of
 from hashmark.runtime import materialize, run_concurrently
 
@@ -49,9 +49,9 @@ def fit_models(games: DataFrame, fits: Sequence[Fit], max_numbers: int = MAX_GAT
         origin, size = run_concurrently(spark, [means.first, partial(_equation_size, design, len(numbers))])
         fits_per_pass = max_numbers // size
         if fits_per_pass == 0:
-            models = run_concurrently(spark, [partial(_fit_with_mllib, design, fit) for fit in fits])
+            models = run_concurrently(spark, [partial(_fit_with_mllib, design, problem) for problem in _problems(fits)])
         else:
-            regressions = [_regression(fit)(origin.asDict()) for fit in fits]
+            regressions = [Regression(problem, origin.asDict()) for problem in _problems(fits)]
             for start in range(0, len(fits), fits_per_pass):
                 converge(regressions[start : start + fits_per_pass], partial(_sum_equations, design))
             models = [regression.model() for regression in regressions]
@@ -67,11 +67,11 @@ def fit_models_by(games: DataFrame, group: str, fits: Sequence[Fit], max_task_ga
     large = [value for value, _ in games.groupBy(group).count().where(F.col("count") > max_task_games).collect()]
     design = _design(games.where(~F.col(group).isin(large)), fits, keep=[group])
     numbers = [name for name, data_type in design.dtypes if data_type == "double"]
-    starts = [_regression(fit) for fit in fits]
+    problems = _problems(fits)
 
     def fit_group(rows: pa.Table) -> pa.Table:
         origin = {name: pc.mean(rows[name]).as_py() for name in numbers}
-        regressions = [start(origin) for start in starts]
+        regressions = [Regression(problem, origin) for problem in problems]
         converge(regressions, partial(equations_of, rows))
         models = pa.Table.from_pylist([regression.model() for regression in regressions], MODEL_SCHEMA)
         return models.append_column(group, pa.repeat(rows[group][0], len(models)))
@@ -90,14 +90,17 @@ def _design(games: DataFrame, fits: Sequence[Fit], keep: Sequence[str] = ()) ->
         *keep,
         *(F.col(name).cast("double") for name in numbers),
         *(INDICATORS if any(spec.team_indicators for spec in specs) else ()),
-        *((fit.train & trainable[fit.spec]).alias(fit.name) for fit in fits),
+        *((fit.train & trainable[fit.spec]).alias(problem.selector) for fit, problem in zip(fits, _problems(fits))),
     )
 
 
-def _regression(fit: Fit) -> partial[Regression]:
-    """A function that starts the fit's regression from a given origin."""
-    spec = fit.spec
-    return partial(Regression, fit.name, spec.label, spec.features, INDICATORS if spec.team_indicators else (), spec.c)
+def _problems(fits: Sequence[Fit]) -> list[Problem]:
+    """The fits in terms of the columns of ``_design``, which unlike a ``Fit`` can be sent to a task."""
+    return [
+        Problem(fit.name, f"_trains{number}", spec.label, spec.features, INDICATORS if spec.team_indicators else (), spec.c)
+        for number, fit in enumerate(fits)
+        for spec in [fit.spec]
+    ]
 
 
 def _equation_size(design: DataFrame, width: int) -> int:
@@ -122,33 +125,32 @@ def _sum_equations(design: DataFrame, regressions: Sequence[Regression]) -> pa.T
     return partial_sums.groupBy(*EQUATION_KEY).agg(F.expr(f"slice(array({sums}), 1, max(size(sums))) AS sums")).toArrow()
 
 
-def _fit_with_mllib(design: DataFrame, fit: Fit) -> dict:
+def _fit_with_mllib(design: DataFrame, problem: Problem) -> dict:
     """The same fit by MLlib's quasi-Newton optimiser, on sparse vectors."""
-    spec = fit.spec
-    games = design.where(F.col(f"`{fit.name}`"))
-    train_rows, lowest, highest = games.agg(F.count("*"), F.min(spec.label), F.max(spec.label)).first()
-    row = {"fit": fit.name, "train_rows": train_rows, "features": spec.features}
-    if train_rows == 0 or (spec.logistic and lowest == highest):
+    games = design.where(problem.selector)
+    train_rows, lowest, highest = games.agg(F.count("*"), F.min(problem.label), F.max(problem.label)).first()
+    row = {"fit": problem.name, "train_rows": train_rows, "features": problem.features}
+    if train_rows == 0 or (problem.c and lowest == highest):
         return row
-    if spec.logistic:
+    if problem.c:
         # MLlib averages the loss, and would otherwise penalise the coefficients of scaled features.
-        estimator = LogisticRegression(regParam=1 / (spec.c * train_rows), standardization=False, **_MLLIB_STOP)
+        estimator = LogisticRegression(regParam=1 / (problem.c * train_rows), standardization=False, **_MLLIB_STOP)
     else:
         estimator = LinearRegression(solver="l-bfgs", **_MLLIB_STOP)
     stages, team_vectors = [], []
-    if spec.team_indicators:
+    if problem.indicator_columns:
         # A baseline's null indicator is indexed last, and the encoder drops the last index.
         indexes, team_vectors = ([f"{name}_{suffix}" for name in INDICATORS] for suffix in ("index", "vector"))
         stages = [
             StringIndexer(inputCols=list(INDICATORS), outputCols=indexes, handleInvalid="keep"),
             OneHotEncoder(inputCols=indexes, outputCols=team_vectors),
         ]
-    assembler = VectorAssembler(inputCols=[*spec.features, *team_vectors], outputCol="features")
-    fitted = Pipeline(stages=[*stages, assembler, estimator.setLabelCol(spec.label)]).fit(games).stages
+    assembler = VectorAssembler(inputCols=[*problem.features, *team_vectors], outputCol="features")
+    fitted = Pipeline(stages=[*stages, assembler, estimator.setLabelCol(problem.label)]).fit(games).stages
     coefficients = fitted[-1].coefficients.toArray()
     return row | {
         "intercept": fitted[-1].intercept,
-        "weights": coefficients[: len(spec.features)],
+        "weights": coefficients[: len(problem.features)],
         "indicators": [name for side in fitted[0].labelsArray for name in side] if stages else [],
-        "effects": coefficients[len(spec.features) :],
+        "effects": coefficients[len(problem.features) :],
     }

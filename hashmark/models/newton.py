@@ -12,6 +12,7 @@ up by ``EQUATION_KEY``. They are sparse, with these kinds of rows:
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -58,25 +59,28 @@ _SMALL_GAIN = 1e-2
 _SMALL_RELATIVE_GAIN = 1e-6
 
 
+class Problem(NamedTuple):
+    """A regression in terms of columns. ``selector`` is true for its games, and ``c`` makes it logistic."""
+
+    name: str
+    selector: str
+    label: str
+    features: Sequence[str]
+    indicator_columns: Sequence[str]
+    c: float | None
+
+
 class Regression:
     """A logistic or least-squares fit on its way to the optimum, by Newton's method.
 
-    It learns from the games whose boolean column ``name`` is true. Features are measured from
-    ``origin``, which changes only the intercept and keeps large values such as the season precise.
+    Features are measured from ``origin``, which changes only the intercept and keeps large values
+    such as the season precise.
     """
 
-    def __init__(
-        self,
-        name: str,
-        label: str,
-        features: Sequence[str],
-        indicator_columns: Sequence[str],
-        c: float | None,
-        origin: Mapping[str, float | None],
-    ) -> None:
-        self.name, self.label, self.features, self.indicator_columns, self.c = name, label, features, indicator_columns, c
-        self.origin = np.array([origin[feature] or 0.0 for feature in features])
-        self.width = len(features) + 1
+    def __init__(self, problem: Problem, origin: Mapping[str, float | None]) -> None:
+        self.name, self.selector, self.label, self.features, self.indicator_columns, self.c = problem
+        self.origin = np.array([origin[feature] or 0.0 for feature in self.features])
+        self.width = len(self.features) + 1
         self.indicators = pa.array([], pa.string())
         self.coefficients = np.zeros(self.width)
         self.train_rows = 0
@@ -86,7 +90,7 @@ class Regression:
 
     def equations(self, games: pa.Table) -> pa.Table:
         """What these games add to the equations at the current coefficients."""
-        games = games.select([self.label, *self.features, *self.indicator_columns]).filter(games[self.name])
+        games = games.select([self.label, *self.features, *self.indicator_columns]).filter(games[self.selector])
         label = games[self.label].to_numpy()
         x = np.ones((len(games), self.width))
         x[:, 1:] = np.column_stack([games[feature].to_numpy() for feature in self.features]) - self.origin

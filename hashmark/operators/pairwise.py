@@ -105,7 +105,7 @@ def _multiply(nodes: DataFrame, links: DataFrame, system: Sequence[str]) -> Data
     """Set each node's ``product``: its row of the equations times the vector ``direction``."""
     node_key = [*system, "node"]
     own = nodes.withColumn("product", F.col("diagonal") * F.col("direction"))
-    from_rivals = links.join(nodes, node_key).select(
+    from_rivals = links.join(nodes.select(*node_key, "direction"), node_key).select(
         *system, F.col("rival").alias("node"), (-F.col("weight") * F.col("direction")).alias("product")
     )
     terms = own.unionByName(from_rivals, allowMissingColumns=True)
