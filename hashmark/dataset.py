@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -121,7 +122,12 @@ class Dataset:
     @cached_property
     def features_with_form(self) -> DataFrame:
         """The game feature table with both sides' play form."""
-        return features.attach_play_form(*run_concurrently(self.spark, [lambda: self.features, lambda: self.play_form]))
+        return self.with_play_form(lambda: materialize(self.features))
+
+    def with_play_form(self, build_features: Callable[[], DataFrame]) -> DataFrame:
+        """Build game features and play form side by side, since they share no source, and join them."""
+        steps = [build_features, lambda: materialize(self.play_form)]
+        return features.attach_play_form(*run_concurrently(self.spark, steps))
 
     @cached_property
     def encoded_games(self) -> DataFrame:

@@ -25,7 +25,8 @@ def running_fold(items: Column, start: Column, step: Callable[[Column, Column],
 
 def trailing_nulls(values: Column) -> Column:
     """How many nulls follow the last value; the whole length if there is no value."""
-    return F.aggregate(values, F.lit(0), lambda nulls, x: F.when(x.isNull(), nulls + 1).otherwise(0))
+    counted = F.aggregate(values, F.lit(0), lambda nulls, x: F.when(x.isNull(), nulls + 1).otherwise(0))
+    return F.when(F.try_element_at(values, F.lit(-1)).isNotNull(), 0).otherwise(counted)
 
 
 def decayed_sum(values: Column, decay: Column | float) -> tuple[Column, Column]:

@@ -33,8 +33,11 @@ _STANDARD_ERRORS = 2
 
 
 def boosted_trees() -> Estimator:
-    """Few, shallow trees with large leaves, since a game's outcome is mostly noise."""
-    return GBTClassifier(maxIter=20, maxDepth=2, stepSize=0.1, minWeightFractionPerNode=0.05, seed=_SEED)
+    """Few, shallow trees with large leaves, since a game's outcome is mostly noise.
+
+    The settings were chosen by their log loss on the 2020 and 2021 seasons.
+    """
+    return GBTClassifier(maxIter=20, maxDepth=2, stepSize=0.05, minWeightFractionPerNode=0.05, seed=_SEED)
 
 
 def neural_network() -> Estimator:

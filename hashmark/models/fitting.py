@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from functools import partial, reduce
+from itertools import batched
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -35,6 +36,9 @@ MAX_GATHERED_NUMBERS = 25_000_000
 # The most games that ``fit_models_by`` fits inside one task, about 100 MB of features.
 MAX_TASK_GAMES = 250_000
 
+# Arrow batches that a task reduces together. More games at a time leave fewer partial sums per team.
+_BATCHES_PER_SUM = 5
+
 _MLLIB_STOP = {"maxIter": 2000, "tol": 1e-10}
 
 
@@ -52,8 +56,8 @@ def fit_models(games: DataFrame, fits: Sequence[Fit], max_numbers: int = MAX_GAT
             models = run_concurrently(spark, [partial(_fit_with_mllib, design, problem) for problem in _problems(fits)])
         else:
             regressions = [Regression(problem, origin.asDict()) for problem in _problems(fits)]
-            for start in range(0, len(fits), fits_per_pass):
-                converge(regressions[start : start + fits_per_pass], partial(_sum_equations, design))
+            for together in batched(regressions, min(fits_per_pass, len(fits))):
+                converge(together, partial(_sum_equations, design))
             models = [regression.model() for regression in regressions]
     return spark.createDataFrame(pa.Table.from_pylist(models, MODEL_SCHEMA))
 
@@ -116,8 +120,8 @@ def _sum_equations(design: DataFrame, regressions: Sequence[Regression]) -> pa.T
     """One pass: tasks reduce their games to equations, and Spark adds these up by key."""
 
     def reduce_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from equations_of(pa.Table.from_batches([batch]), regressions).combine_chunks().to_batches()
+        for several in batched(batches, _BATCHES_PER_SUM):
+            yield from equations_of(pa.Table.from_batches(several).combine_chunks(), regressions).combine_chunks().to_batches()
 
     longest = max(3, *(regression.width + 1 for regression in regressions))
     sums = ", ".join(f"sum(get(sums, {position}))" for position in range(longest))

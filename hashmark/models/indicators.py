@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hashmark.operators.joins import look_up
 from hashmark.operators.ordering import rank_within
 from hashmark.operators.sides import SIDES, join_both_sides, stack_sides
 
@@ -27,7 +28,7 @@ def one_hot_drop_first(games: DataFrame, within: str | None = None) -> DataFrame
     """
     first_teams = [F.min(f"team_{side}_id").alias(f"{side}_baseline") for side in SIDES]
     if within:
-        based = games.join(games.groupBy(within).agg(*first_teams), within)
+        based = look_up(games, games.groupBy(within).agg(*first_teams), [within])
     else:
         based = games.withColumns({name: F.lit(team) for name, team in games.agg(*first_teams).first().asDict().items()})
     indicators = [

@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from hashmark.numerics import conjugate_gradient, sum_by
+from hashmark.numerics import conjugate_gradient
 from hashmark.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -92,29 +92,32 @@ class Regression:
         """What these games add to the equations at the current coefficients."""
         games = games.select([self.label, *self.features, *self.indicator_columns]).filter(games[self.selector])
         label = games[self.label].to_numpy()
-        x = np.ones((len(games), self.width))
-        x[:, 1:] = np.column_stack([games[feature].to_numpy() for feature in self.features]) - self.origin
+        x = np.ones((self.width, len(games)))
+        for row, feature, origin in zip(x[1:], self.features, self.origin):
+            np.subtract(games[feature].to_numpy(), origin, out=row)
         teams = [games[column].combine_chunks() for column in self.indicator_columns]
         effects = np.append(self.coefficients[self.width :], 0.0)
-        score = x @ self.coefficients[: self.width] + sum(effects[self._positions(side)] for side in teams)
+        score = self.coefficients[: self.width] @ x + sum(effects[self._positions(side)] for side in teams)
         if self.c is None:
             fitted, weight, loss = score, np.ones(len(games)), (label - score) ** 2 / 2
         else:
             fitted = np.exp(-np.logaddexp(0.0, -score))
             weight, loss = fitted * (1 - fitted), np.logaddexp(0.0, np.where(label == 1, -score, score))
-        per_game = np.column_stack([x * weight[:, None], label - fitted])
+        per_game = np.vstack([x * weight, label - fitted])
 
         parts = [
             self._rows(np.array([[len(games), label.sum(), loss.sum()]]), term=[_TOTALS]),
-            self._rows(x.T @ per_game, term=range(self.width)),
+            self._rows(x @ per_game.T, term=range(self.width)),
         ]
-        codes = [side.dictionary_encode("encode").indices.to_numpy().astype(np.int64) for side in teams]
-        for side, code in zip(teams, codes):
-            example, sums = sum_by(code, per_game)
-            parts.append(self._rows(sums, indicator=side.take(example)))
         if teams:
-            example, sums = sum_by(codes[0] * len(games) + codes[1], weight[:, None])
-            parts.append(self._rows(sums, indicator=teams[0].take(example), partner=teams[1].take(example)))
+            (home_names, home), (away_names, away) = map(_encode, teams)
+            pairs, pair = np.unique(home * len(away_names) + away, return_inverse=True)
+            pair_home, pair_away = np.divmod(pairs, len(away_names))
+            parts += [
+                self._rows(_sum_by(home, per_game), indicator=home_names),
+                self._rows(_sum_by(away, per_game), indicator=away_names),
+                self._rows(_sum_by(pair, [weight]), indicator=home_names.take(pair_home), partner=away_names.take(pair_away)),
+            ]
         return pa.concat_tables(parts)
 
     def advance(self, equations: pa.Table) -> None:
@@ -210,5 +213,16 @@ def converge(regressions: Sequence[Regression], sum_equations: Callable[[Sequenc
     raise ArithmeticError(f"the models did not converge in {_MAX_PASSES} passes")
 
 
+def _encode(names: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The distinct names, null included, and each game's position among them."""
+    encoded = names.dictionary_encode("encode")
+    return encoded.dictionary, encoded.indices.to_numpy().astype(np.int64)
+
+
+def _sum_by(codes: np.ndarray, quantities: Sequence[np.ndarray]) -> np.ndarray:
+    """One row per code, with the sum of each quantity over that code's games."""
+    return np.column_stack([np.bincount(codes, quantity) for quantity in quantities])
+
+
 def _matrix(rows: pa.Table, width: int) -> np.ndarray:
     return pc.list_flatten(rows["sums"]).to_numpy().reshape(len(rows), width)

@@ -28,8 +28,8 @@ SEASON_WINS = ModelSpec(
 def forecast_halves(games: DataFrame, halves: DataFrame, target: str) -> DataFrame:
     """Predict both teams' combined points in each half of the target week's games.
 
-    The play feed has its own game ids, so its points reach a game by team and date. A team with
-    several games on one date cannot be matched, and those games are not learned from.
+    The models learn from the over/under model's training games. The play feed has its own game ids, so
+    its points reach a game by team and date; a team's several games on one date cannot be matched.
     """
     labels = [spec.label for spec in HALF_MODELS]
     team_days = (
@@ -40,7 +40,7 @@ def forecast_halves(games: DataFrame, halves: DataFrame, target: str) -> DataFra
     keys = {"team": "team_{side}_id", "game_date": "schedule_date"}
     joined = join_both_sides(games, team_days, keys, {label: "{side}_" + label for label in labels})
     labelled = materialize(joined.withColumns({name: F.col(f"home_{name}") + F.col(f"away_{name}") for name in labels}))
-    fits = split_by_period(target, HALF_MODELS)
+    fits = [replace(fit, train=fit.train & TOTAL.is_trainable()) for fit in split_by_period(target, HALF_MODELS)]
     return side_by_side(predict(labelled, fit_models(labelled, fits), fits), [*GAME_KEY, "train_rows"], HALF_MODELS)
 
 

@@ -1,4 +1,4 @@
-"""The two NumPy helpers that code running inside Spark tasks shares."""
+"""Solving equations that Spark has already reduced to a bounded size."""
 
 from __future__ import annotations
 
@@ -16,13 +16,6 @@ _RESIDUAL_REDUCTION = 1e-18
 _MAX_STEPS = 20_000
 
 
-def sum_by(codes: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sum the rows of ``values`` that share a code. Also returns one row number for each sum."""
-    order = np.argsort(codes, kind="stable")
-    starts = np.unique(codes[order], return_index=True)[1]
-    return order[starts], np.add.reduceat(values[order], starts)
-
-
 def conjugate_gradient(multiply: LinearMap, precondition: LinearMap, target: np.ndarray) -> np.ndarray:
     """Solve a sparse positive definite system, given as a function that multiplies by its matrix."""
     solution, residual = np.zeros_like(target), target.copy()

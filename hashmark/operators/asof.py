@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hashmark.operators.joins import look_up
+
 
 def join_as_of(events: DataFrame, states: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add to each event the other columns of its key's latest state that is not after it in ``order``.
@@ -25,4 +27,4 @@ def join_as_of(events: DataFrame, states: DataFrame, keys: Sequence[str], order:
     )
     so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     latest = timeline.withColumn("_state", F.last("_state", ignorenulls=True).over(so_far))
-    return events.join(latest, period, "left").select(*events.columns, "_state.*")
+    return look_up(events, latest, period).select(*events.columns, "_state.*")

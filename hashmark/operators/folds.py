@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hashmark.functions.values import flag
-from hashmark.operators.ordering import rank_within
+from hashmark.operators.ordering import number_rows
 
 FOLDS = 10
 
@@ -17,20 +17,19 @@ def stratified_folds(df: DataFrame, label: str, order: Sequence[str], folds: int
     """Add a ``fold`` that keeps the share of each class of a 0/1 label and does not shuffle.
 
     Fold sizes are what dealing the rows out in turn would give, one class after the other in order of
-    first appearance. Each class then fills its folds with consecutive rows.
+    first appearance. Each class then fills its folds with consecutive rows. ``df`` is read several times.
     """
-    classes = df.groupBy(label).agg(F.count("*").alias("rows"), F.min(F.struct(*order)).alias("first_row"))
-    leader = classes.orderBy("first_row").select(label, "rows").first()
-    dealt_before = F.when(F.col(label) != leader[label], leader.rows).otherwise(0) if leader else F.lit(0)
-
-    def dealt_below(cards: Column, fold: int) -> Column:
-        return F.floor(cards / folds) * fold + F.least(cards % folds, F.lit(fold))
-
-    def is_past(fold: int) -> Column:
-        return F.col("rank") > dealt_below(dealt_before + F.col("group_total"), fold) - dealt_below(dealt_before, fold)
-
-    fold = sum((flag(is_past(fold)) for fold in range(1, folds)), F.lit(0))
-    return rank_within(df, [label], order).select(*df.columns, fold.alias("fold"))
+    summary = df.groupBy(label).agg(F.count("*").alias("rows"), F.min(F.struct(*order)).alias("first_row"))
+    classes = summary.orderBy("first_row").select(label, "rows").take(2)
+    bounds = [0, *accumulate(rows for _, rows in classes)]
+    sizes = [
+        len(range(start + (fold - start) % folds, end, folds))
+        for start, end in zip(bounds, bounds[1:])
+        for fold in range(folds)
+    ]
+    by_class = F.desc(label) if classes and classes[0][label] == 1 else F.asc(label)
+    folds_passed = F.size(F.filter(F.lit(list(accumulate(sizes))), lambda end: end <= F.col("row_no")))
+    return number_rows(df, [by_class, *order]).select(*df.columns, (folds_passed % folds).alias("fold"))
 
 
 def shuffled_folds(df: DataFrame, key: Sequence[str], folds: int = FOLDS, seed: int = 1) -> DataFrame:
@@ -38,5 +37,5 @@ def shuffled_folds(df: DataFrame, key: Sequence[str], folds: int = FOLDS, seed:
 
     Sizes differ by at most one, with the first folds the larger.
     """
-    shuffled = rank_within(df, [], [F.xxhash64(F.lit(seed), *key), *key])
-    return shuffled.select(*df.columns, ((F.col("rank") - 1) % folds).cast("int").alias("fold"))
+    shuffled = number_rows(df, [F.xxhash64(F.lit(seed), *key), *key])
+    return shuffled.select(*df.columns, (F.col("row_no") % folds).cast("int").alias("fold"))

@@ -94,7 +94,7 @@ def _summaries_before(parts: DataFrame, path: list[str], key_count: int, decay:
     siblings = parts.groupBy(*parent).agg(F.sort_array(F.collect_list(F.struct(position, "_summary"))).alias("_parts"))
     summaries, start = F.col("_parts._summary"), nothing
     if len(parent) > key_count:
-        parents = siblings.select(*parent, F.aggregate(summaries, nothing, combine).alias("_summary"))
+        parents = siblings.select(*parent, F.aggregate(F.slice(summaries, 2, F.size(summaries)), summaries[0], combine).alias("_summary"))
         siblings, start = siblings.join(_summaries_before(parents, parent, key_count, decay), parent), F.col("_before")
     before = running_fold(F.slice(summaries, 1, F.size(summaries) - 1), start, combine)
     return siblings.select(*parent, F.inline(F.arrays_zip(F.col("_parts")[position], before)).alias(position, "_before"))

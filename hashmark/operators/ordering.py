@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from hashmark.runtime import materialize
+from hashmark.runtime import materialize, shuffle_width
 
 SEGMENT = "_segment"
 
@@ -25,6 +25,18 @@ def with_segments(df: DataFrame, keys: Sequence[str], order: Sequence[Column | s
     return df.repartitionByRange(*keys, *order).withColumn(SEGMENT, F.spark_partition_id())
 
 
+def number_rows(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Add ``row_no``, counted from 0 over the whole table along an order without ties. The result is materialized."""
+    segments = df.repartitionByRange(shuffle_width(df), *order).sortWithinPartitions(*order)
+    rows = materialize(segments.withColumns({SEGMENT: F.spark_partition_id(), "_id": F.monotonically_increasing_id()}))
+    # The ids are consecutive inside a segment, so one shift per segment turns them into row numbers.
+    shifts, rows_before = [0] * shuffle_width(df), 0
+    for segment, first_id, size in sorted(rows.groupBy(SEGMENT).agg(F.min("_id"), F.count("*")).collect()):
+        shifts[segment] = rows_before - first_id
+        rows_before += size
+    return rows.select(*df.columns, (F.col("_id") + F.lit(shifts)[F.col(SEGMENT)]).alias("row_no"))
+
+
 def rank_within(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Add each row's ``rank`` in its group, from 1 and with gaps after ties, and the ``group_total`` of rows."""
     rank = F.col("_offset") + F.rank().over(_in_segment(order))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from hashmark.functions.arrays import record
 from hashmark.functions.values import as_column
+from hashmark.operators.joins import look_up
 
 SIDES = ("home", "away")
 
@@ -34,12 +35,11 @@ def join_both_sides(
 
     ``keys`` and ``values`` map columns of the panel to columns of the games, with ``{side}`` standing
     for ``home`` or ``away``. The panel must have at most one row per key. Both lookups read the same
-    columns, so Spark builds the panel once. The panel grows with the teams, so there is no broadcast
-    hint: Spark broadcasts it while it is small, and otherwise shuffles and splits hot keys.
+    columns, so Spark builds the panel once.
     """
     for side in SIDES:
         renamed = panel.select(*(F.col(old).alias(new.format(side=side)) for old, new in {**keys, **values}.items()))
-        games = games.join(renamed, [key.format(side=side) for key in keys.values()], "left")
+        games = look_up(games, renamed, [key.format(side=side) for key in keys.values()])
     return games
 
 

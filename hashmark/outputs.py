@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hashmark.dataset import Dataset
-from hashmark.plans.features import FEATURE_COLUMNS, attach_play_form, feature_changes
+from hashmark.plans.features import FEATURE_COLUMNS, feature_changes
 from hashmark.plans.games import GAME_KEY, GAME_ORDER, unusable_schedule_rows
 from hashmark.runtime import output_folder, run_concurrently
 from hashmark.sources.csv_files import read_feature_csv, write_feature_csv
@@ -54,7 +54,7 @@ class Outputs:
 
     def export_with_form(self, data: Dataset) -> DataFrame:
         """The exported game features with both sides' play form, so that a forecast can be traced to its export."""
-        return attach_play_form(*run_concurrently(self.spark, [lambda: self.export_features(data), lambda: data.play_form]))
+        return data.with_play_form(lambda: self.export_features(data))
 
     def refresh_features(self, fresh: DataFrame) -> DataFrame:
         """Make the stored game feature table equal ``fresh``, and return it with each game's ``change_type``.

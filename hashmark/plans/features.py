@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Iterable
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hashmark.functions.values import all_of, all_present
+from hashmark.functions.values import all_present
 from hashmark.operators.sides import SIDES, matchup_deltas
 from hashmark.plans.games import GAME_KEY, attach_team_weeks
 from hashmark.plans.play_form import FORM_COLUMNS
@@ -124,17 +124,16 @@ def feature_changes(stored: DataFrame, fresh: DataFrame) -> DataFrame:
 
     The type is ``inserted``, ``updated``, ``unchanged`` or ``deleted``.
     """
-
-    def same(name: str) -> Column:
-        old, new = F.col("stored")[name], F.col(name)
-        if FEATURE_COLUMNS[name] == "double":
-            return F.coalesce(F.abs(new - old) <= CHANGE_TOLERANCE, new.eqNullSafe(old))
-        return new.eqNullSafe(old)
-
+    numbers = [name for name in FEATURE_COLUMNS if name not in (*GAME_KEY, "season_week")]
+    close = F.zip_with(
+        F.array(*numbers),
+        F.array(*(f"stored.{name}" for name in numbers)),
+        lambda new, old: F.coalesce(F.abs(new - old) <= CHANGE_TOLERANCE, new.eqNullSafe(old)),
+    )
     change_type = (
         F.when(F.col("stored").isNull(), "inserted")
         .when(F.col("_fresh").isNull(), "deleted")
-        .when(all_of(same(name) for name in FEATURE_COLUMNS if name not in GAME_KEY), "unchanged")
+        .when(F.array_min(close) & F.col("season_week").eqNullSafe(F.col("stored.season_week")), "unchanged")
         .otherwise("updated")
     )
     before = stored.select(*GAME_KEY, F.struct(*stored.drop(*GAME_KEY).columns).alias("stored"))

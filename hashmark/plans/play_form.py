@@ -17,6 +17,7 @@ from hashmark.functions.teams import team_id_of
 from hashmark.functions.values import any_of, error_summary, finite
 from hashmark.operators.smoothing import decay_of, dynamic_ewma, ewma, previous
 from hashmark.plans.games import PERIOD
+from hashmark.runtime import shuffle_width
 
 # Each play type with its flag, and each unit with the column that names its team.
 PLAY_TYPES = {"rushing": "rush_attempt", "passing": "pass_attempt"}
@@ -70,9 +71,10 @@ def next_period(weekly: DataFrame) -> DataFrame:
 
 def forecast_rows(weekly: DataFrame) -> DataFrame:
     """The coming week for every team of a series' latest season, with the team's ``last_played_week``."""
+    # The broadcast has one row for each of the four series.
     return (
         weekly.select(*SERIES_KEY, "season", F.col("week").alias("played_week"))
-        .join(next_period(weekly), ["series", "season"])
+        .join(F.broadcast(next_period(weekly)), ["series", "season"])
         .groupBy(*SERIES_KEY, *PERIOD)
         .agg(F.max("played_week").alias("last_played_week"))
     )
@@ -93,7 +95,7 @@ def dynamic_span() -> Column:
 def dynamic_form(weeks: DataFrame) -> DataFrame:
     """Add each team's ``form`` going into each week: the weighted mean of its earlier weekly EPA."""
     # Partitioning by team alone also serves ``wide_form``, which brings the four series together.
-    lagged = _with_earlier_epa(weeks.repartition("team")).withColumn("span", dynamic_span())
+    lagged = _with_earlier_epa(weeks.repartition(shuffle_width(weeks), "team")).withColumn("span", dynamic_span())
     return dynamic_ewma(lagged, "epa_shifted", SERIES_KEY, PERIOD, {"form": F.col("span")}, _DYNAMIC_SPANS)
 
 

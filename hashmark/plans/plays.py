@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from hashmark.functions.teams import team_id_of
 from hashmark.functions.values import finite
+from hashmark.operators.joins import broadcast_if_small
 from hashmark.operators.long_series import ewma_before
 from hashmark.operators.quantiles import approximate_quantiles
 from hashmark.plans.games import PERIOD
 from hashmark.plans.play_form import by_play_type, scrimmage_plays
+from hashmark.runtime import materialize
 from hashmark.sources.play_files import LINE_KEY, LOADED_COLUMNS
 
 RED_ZONE_YARDS = 20
@@ -25,23 +27,26 @@ _SKETCH_BITS = 14
 def red_zone_and_giveaways(plays: DataFrame) -> DataFrame:
     """Each offense's weekly plays, giveaways and red-zone trips, with its rates over the season's earlier weeks."""
     team_week = ["team", *PERIOD]
-    facts = _offense_plays(plays).select(
-        *team_week,
-        "game_id",
-        "drive",
-        "play_id",
-        ((F.col("interception") == 1) | (F.col("fumble_lost") == 1)).alias("giveaway"),
-        (F.col("drive").isNotNull() & (F.col("yardline_100") <= RED_ZONE_YARDS)).alias("trip"),
-        (F.col("touchdown") == 1).alias("touchdown"),
-    )
+    drive = [*team_week, "game_id", "drive"]
+    # Each play sets one bit of a word that covers 64 ids. A copy sets the same bit, so plays are
+    # counted once without shuffling them one by one.
+    play_bit = F.expr("shiftleft(1L, int(play_id & 63))")
+    giveaway = (F.col("interception") == 1) | (F.col("fumble_lost") == 1)
     drives = (
-        facts.distinct()
-        .groupBy(*team_week, "game_id", "drive")
+        _offense_plays(plays)
+        .groupBy(*drive, F.shiftright("play_id", 6))
+        .agg(
+            F.bit_or(play_bit).alias("plays"),
+            F.bit_or(F.when(giveaway, play_bit).otherwise(0)).alias("giveaways"),
+            F.bool_or(F.col("drive").isNotNull() & (F.col("yardline_100") <= RED_ZONE_YARDS)).alias("trip"),
+            F.bool_or(F.col("touchdown") == 1).alias("touchdown"),
+        )
+        # Uneventful drives need not be told apart, which shrinks the next shuffle.
+        .withColumn("drive", F.when(F.col("trip") | F.col("touchdown"), F.col("drive")))
+        .groupBy(*drive)
         .agg(
-            F.count("*").alias("plays"),
-            F.count_if("giveaway").alias("giveaways"),
-            F.bool_or("trip").alias("trip"),
-            F.bool_or("touchdown").alias("touchdown"),
+            *(F.sum(F.bit_count(name)).alias(name) for name in ("plays", "giveaways")),
+            *(F.bool_or(name).alias(name) for name in ("trip", "touchdown")),
         )
     )
     weeks = drives.groupBy(*team_week).agg(
@@ -141,9 +146,10 @@ def play_revisions(stored: DataFrame, delivery: DataFrame) -> DataFrame:
     season also gives a row for its old season, marked ``moved_away``.
     """
     values = [name for name in LOADED_COLUMNS if name != "play_id"]
-    latest = delivery.groupBy("play_id").agg(F.max(F.struct(*LINE_KEY, *values)).alias("new"))
-    # An inner join lets Spark broadcast a small delivery, so that the stored plays are only scanned.
-    matched = stored.join(latest.select("play_id"), "play_id").select("play_id", F.struct(*values, "origin").alias("old"))
+    latest = materialize(delivery.groupBy("play_id").agg(F.max(F.struct(*LINE_KEY, *values)).alias("new")))
+    # With a small delivery, the stored plays are only scanned and never shuffled.
+    mentioned = stored.join(broadcast_if_small(latest.select("play_id")), "play_id", "semi")
+    matched = mentioned.select("play_id", F.struct(*values, "origin").alias("old"))
     new, old = F.col("new"), F.col("old")
     revised = latest.join(matched, "play_id", "left").select(
         "play_id",

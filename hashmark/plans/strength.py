@@ -1,4 +1,7 @@
-"""Season ratings that account for the strength of the opponents met."""
+"""Season ratings that account for the strength of the opponents met.
+
+The only broadcasts here are season means, which the calendar bounds.
+"""
 
 from __future__ import annotations
 
@@ -31,7 +34,7 @@ def power_ratings(results: DataFrame, penalty: float = MARGIN_PENALTY) -> DataFr
     )
     advantage = games.where("at_home").groupBy("season").agg(F.avg("margin").alias("advantage"))
     net_margin = F.col("margin") - F.when(F.col("at_home"), F.col("advantage")).otherwise(0.0)
-    comparisons = games.join(advantage, "season", "left").withColumns({"weight": F.lit(1), "difference": net_margin})
+    comparisons = games.join(F.broadcast(advantage), "season", "left").withColumns({"weight": F.lit(1), "difference": net_margin})
     return pairwise_ratings(comparisons, ["season"], penalty).select(
         "season",
         F.col("node").alias("team_id"),
@@ -51,7 +54,7 @@ def adjusted_epa(plays: DataFrame, penalty: float = EPA_PENALTY) -> DataFrame:
         .agg(F.count("*").alias("weight"), F.sum("epa").alias("epa"))
     )
     means = meetings.groupBy(*system).agg((F.sum("epa") / F.sum("weight")).alias("mean_epa"))
-    comparisons = meetings.join(means, system).withColumns(
+    comparisons = meetings.join(F.broadcast(means), system).withColumns(
         {
             "first": F.concat(F.lit("offense:"), "posteam"),
             "second": F.concat(F.lit("defense:"), "defteam"),

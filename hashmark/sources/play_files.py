@@ -28,13 +28,14 @@ LEDGER_COLUMNS = {
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
-    """Each file's first line as ``header``, its ``width``, and where each loaded column is, as ``<name>_at``."""
+    """Each file's first line as ``header``, its ``width``, and the ``positions`` of the loaded columns, null if absent."""
     # Finding the line number first keeps the aggregate fixed-width, which spares Spark a sort of all lines.
     first_lines = lines.groupBy("file_name").agg(F.min("line_no").alias("line_no"))
-    names = F.transform(split_fields(F.col("line_text")), unquote)
-    headers = lines.join(first_lines, LINE_KEY).select("file_name", F.col("line_text").alias("header"), names.alias("names"))
-    positions = [F.nullif(F.array_position("names", name), F.lit(0)).cast("int").alias(f"{name}_at") for name in LOADED_COLUMNS]
-    return headers.select("file_name", "header", F.size("names").alias("width"), *positions)
+    headers = lines.join(first_lines, LINE_KEY).withColumn("names", F.transform(split_fields(F.col("line_text")), unquote))
+    positions = F.transform(F.lit(LOADED_COLUMNS), lambda name: F.nullifzero(F.array_position("names", name)).cast("int"))
+    return headers.select(
+        "file_name", F.col("line_text").alias("header"), F.size("names").alias("width"), positions.alias("positions")
+    )
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -44,16 +45,17 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     is not of its column's type, and ``missing_key``. Only rejected lines keep their text.
     """
     line, fields = F.col("line_text"), F.col("fields")
+    texts = {name: F.col("texts")[index] for index, name in enumerate(LOADED_COLUMNS)}
     records = (
         lines.join(file_headers(lines), "file_name")
         .where((line != "") & (line != F.col("header")))
         .withColumn("fields", split_fields(line))
-        .withColumns({f"{name}_text": field_text(F.try_element_at(fields, f"{name}_at")) for name in LOADED_COLUMNS})
-        .withColumns({name: strict_cast(F.col(f"{name}_text"), PLAYS.columns[name]) for name in LOADED_COLUMNS})
+        .withColumn("texts", F.transform(F.transform("positions", lambda at: F.try_element_at(fields, at)), field_text))
+        .withColumns({name: strict_cast(text, PLAYS.columns[name]) for name, text in texts.items()})
     )
     reason = (
         F.when(~covers_line(fields, line) | (F.size(fields) != F.col("width")), "shape")
-        .when(any_of(F.col(name).isNull() & F.col(f"{name}_text").isNotNull() for name in LOADED_COLUMNS), "number")
+        .when(any_of(F.col(name).isNull() & text.isNotNull() for name, text in texts.items()), "number")
         .when(any_of(F.col(name).isNull() for name in REQUIRED_COLUMNS), "missing_key")
     )
     judged = records.withColumn("reason", reason)
@@ -76,7 +78,7 @@ def file_ledger(lines: DataFrame, parsed: DataFrame, seasons: range = SEASONS) -
     outcomes = parsed.groupBy("file_name").agg(
         F.count_if(_is_accepted(seasons)).alias("accepted"), F.count_if(_is_rejected()).alias("rejected")
     )
-    missing = F.concat_ws(",", *(F.when(F.col(f"{name}_at").isNull(), name) for name in LOADED_COLUMNS))
+    missing = F.array_join(F.filter(F.lit(LOADED_COLUMNS), lambda _, index: F.col("positions")[index].isNull()), ",")
     return (
         file_headers(lines)
         .select("file_name", "header", missing.alias("missing_columns"))

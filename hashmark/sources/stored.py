@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hashmark.operators.joins import broadcast_if_small
 from hashmark.runtime import materialize
 from hashmark.sources.files import Location, NewFolder
 
@@ -42,7 +43,8 @@ class StoredTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.location.path)
+        writer = self._writer(self._balanced(rows)).option("partitionOverwriteMode", "static")
+        writer.mode("overwrite").parquet(self.location.path)
 
     def create_once(self, rows: DataFrame) -> None:
         """Give the table its first rows, unless an earlier run has finished doing so."""
@@ -54,11 +56,11 @@ class StoredTable:
     def replace_partitions(self, rows: DataFrame, values: Collection[int | str]) -> None:
         """Make ``rows`` the content of the partitions with these values, and leave the others alone.
 
-        ``rows`` is read twice and must not be computed from this table.
+        ``rows`` is written as it is laid out. It is read twice, and must not be computed from this table.
         """
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.location.path)
         for folder in self._partition_folders(set(values) - set(self._partition_values(rows))):
-            rows.drop(self.partition).limit(0).write.mode("overwrite").parquet(folder.path)
+            self._no_rows().drop(self.partition).write.mode("overwrite").parquet(folder.path)
 
     def partitions(self) -> list[int | str]:
         """The values of the partitions that hold rows."""
@@ -74,7 +76,7 @@ class StoredTable:
         if self.location.exists():
             fresh = materialize(fresh)
             fresh = fresh.join(self._rows_near(fresh), self.key, "anti")
-        self._writer(fresh).mode("append").parquet(self.location.path)
+        self._writer(self._balanced(fresh)).mode("append").parquet(self.location.path)
 
     def merge(self, changes: DataFrame, delete: Column | None = None) -> None:
         """Insert or overwrite rows by key, or remove them where ``delete`` holds.
@@ -89,11 +91,12 @@ class StoredTable:
         touched = self._partition_values(changes)
         if not touched:
             return
-        written = (changes if delete is None else changes.where(~delete)).select(*self.schema.names)
-        kept = self.read().where(F.col(self.partition).isin(touched)).join(changes, self.key, "anti")
+        written = self._balanced(changes if delete is None else changes.where(~delete))
+        stored = self.read().where(F.col(self.partition).isin(touched))
         if not self._partition_folders(touched):
-            self.replace_partitions(written, touched)
+            self.replace_partitions(written, [])
             return
+        kept = stored.join(broadcast_if_small(changes.select(*self.key)), self.key, "anti")
         stage = NewFolder(self.location / _STAGES)
         kept.unionByName(written).write.parquet(stage.path)
         (stage / _STAGED_PARTITIONS).write_note(json.dumps(touched))
@@ -112,7 +115,7 @@ class StoredTable:
 
     def _read(self, location: Location) -> DataFrame:
         if not location.exists():
-            return self.spark.createDataFrame([], self.schema).limit(0)
+            return self._no_rows()
         return self.spark.read.schema(self.schema).parquet(location.path).select(*self.schema.names)
 
     def _rows_near(self, rows: DataFrame) -> DataFrame:
@@ -123,12 +126,17 @@ class StoredTable:
         lowest, highest = rows.agg(F.min(self.key[0]), F.max(self.key[0])).first()
         return stored.where(F.col(self.key[0]).between(lowest, highest))
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _no_rows(self) -> DataFrame:
+        return self.spark.createDataFrame([], self.schema).limit(0)
+
+    def _balanced(self, rows: DataFrame) -> DataFrame:
+        """Gather each small partition in one task, and spread a large one over many."""
         rows = rows.select(*self.schema.names)
-        if not self.partition:
-            return rows.write
-        # Rebalancing gathers a small partition into one file and spreads a large one over many tasks.
-        return rows.hint("rebalance", self.partition).write.partitionBy(self.partition)
+        return rows.hint("rebalance", self.partition) if self.partition else rows
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        writer = rows.select(*self.schema.names).write
+        return writer.partitionBy(self.partition) if self.partition else writer
 
     def _partition_values(self, rows: DataFrame) -> list[int | str]:
         return [value for (value,) in rows.select(self.partition).distinct().collect()]

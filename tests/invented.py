@@ -180,7 +180,7 @@ class OddLeagues:
                 spread_favorite=self._line(-abs(edge)),
                 over_under_line=self._line(42 + edge / 4),
             )
-        for _ in range(self._rarely(self.random.randint(1, 4), 0, 30)):
+        for _ in range(self._rarely(self.random.randint(0, 4), 30)):
             self._add(
                 "line_updates",
                 **listing | self._rarely({}, {"team_away": "Nobody"}, {"schedule_date": date(2021, 7, 1)}),
