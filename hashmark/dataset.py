@@ -13,6 +13,7 @@ from hashmark.models.indicators import one_hot_drop_first
 from hashmark.plans import features, games, lines, play_form, ratings, scores
 from hashmark.runtime import materialize, run_concurrently
 from hashmark.sources import schemas
+from hashmark.sources.csv_files import read_feature_csv, read_season_files
 from hashmark.sources.tables import scan_table
 
 
@@ -138,3 +139,22 @@ class Dataset:
     def model_games(self) -> DataFrame:
         """The model frame with team indicators: what every model is fitted on and applied to."""
         return features.modelled_games(self.encoded_games)
+
+
+class CsvDataset(Dataset):
+    """A dataset whose game features and plays come ready-made as CSV files, which is all that the models need."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, feature_file: str, play_files: str) -> None:
+        super().__init__(spark, data_dir)
+        self.feature_path = f"{data_dir}/{feature_file}"
+        self.play_pattern = f"{data_dir}/{play_files}"
+
+    @cached_property
+    def features(self) -> DataFrame:
+        """The game feature table, as exported."""
+        return read_feature_csv(self.spark, self.feature_path, features.FEATURE_COLUMNS)
+
+    @cached_property
+    def plays(self) -> DataFrame:
+        """The plays of all season files."""
+        return read_season_files(self.spark, self.play_pattern, self.seasons, schemas.PLAYS.columns)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import reduce
 from operator import and_, or_
 
@@ -15,6 +15,11 @@ def as_column(column: Column | str) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
+def named(columns: Mapping[str, Column]) -> list[Column]:
+    """Each column under its key."""
+    return [column.alias(name) for name, column in columns.items()]
+
+
 def finite(number: Column | str) -> Column:
     """Turn NaN and the infinities into null, the library's only form of a missing number."""
     number = as_column(number)

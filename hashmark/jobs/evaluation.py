@@ -20,7 +20,8 @@ from hashmark.runtime import run_concurrently
 
 def stratified_folds(spark: SparkSession, data_dir: str, target: str = DEFAULT_TARGET) -> DataFrame:
     """Deal the win model's training games to ten unshuffled folds with equal shares of home wins."""
-    return evaluation.assign_folds(Dataset(spark, data_dir).model_games, WIN, target).select(*GAME_KEY, WIN.label, "fold")
+    games = Dataset(spark, data_dir).model_games
+    return evaluation.assign_folds(games, WIN, target).select(*GAME_KEY, WIN.label, "fold")
 
 
 def shuffled_folds(spark: SparkSession, data_dir: str, target: str = DEFAULT_TARGET) -> DataFrame:
@@ -48,6 +49,11 @@ def total_model_cv(spark: SparkSession, data_dir: str, target: str = DEFAULT_TAR
     return evaluation.cv_errors(evaluation.cross_validate(Dataset(spark, data_dir).model_games, TOTAL, target))
 
 
+def model_quality_report(spark: SparkSession, data_dir: str, target: str = DEFAULT_TARGET) -> DataFrame:
+    """Put the cross-validated scores of all three models in one table, with their spread over the folds."""
+    return evaluation.quality_report(Dataset(spark, data_dir).model_games, target)
+
+
 def win_calibration(spark: SparkSession, data_dir: str, target: str = DEFAULT_TARGET) -> DataFrame:
     """Compare cross-validated win probabilities with observed win rates, in ten bins."""
     return evaluation.calibration(evaluation.cross_validate(Dataset(spark, data_dir).model_games, WIN, target))

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hashmark.dataset import Dataset
+from hashmark.dataset import CsvDataset, Dataset
 from hashmark.models import outlooks
 from hashmark.models.fitting import fit_models, fit_models_by
 from hashmark.models.indicators import indicator_list, one_hot_drop_first, with_positions
@@ -34,12 +35,13 @@ from hashmark.models.specs import (
     split_before_periods,
     split_by_period,
 )
-from hashmark.outputs import Outputs
+from hashmark.outputs import FEATURE_EXPORT, PLAY_ARCHIVE, Outputs
 from hashmark.plans.features import modelled_games
 from hashmark.plans.games import GAME_KEY, in_home_league
 from hashmark.plans.plays import points_by_half
 from hashmark.plans.reports import standings
 from hashmark.runtime import materialize
+from hashmark.sources.csv_files import ARCHIVE_PATTERN
 from hashmark.sources.schemas import TEAMS, ddl
 from hashmark.sources.stored import StoredTable
 
@@ -56,9 +58,26 @@ def weekly_forecast(
 
     Running a week again replaces that week's board and leaves the other weeks' alone.
     """
-    outputs = Outputs(spark, output_dir)
-    games = modelled_games(one_hot_drop_first(materialize(outputs.export_with_form(Dataset(spark, data_dir)))))
-    return _store_week(_board_table(outputs, "forecast_boards"), _forecast(games, split_by_period(target)), target)
+    data, outputs = Dataset(spark, data_dir), Outputs(spark, output_dir)
+    # The models read the features back from the export, so that every board can be traced to that file.
+    exported = materialize(data.with_play_form(lambda: outputs.export_features(data)))
+    board = _forecast(modelled_games(one_hot_drop_first(exported)), split_by_period(target))
+    return _store_week(_board_table(outputs, "forecast_boards"), board, target)
+
+
+def forecast_from_files(
+    spark: SparkSession,
+    data_dir: str,
+    target: str = DEFAULT_TARGET,
+    feature_file: str = FEATURE_EXPORT,
+    play_files: str = f"{PLAY_ARCHIVE}/{ARCHIVE_PATTERN}",
+) -> DataFrame:
+    """Forecast the target week from a CSV of game features and per-season CSV files of plays.
+
+    Both paths are inside the input folder, and ``{season}`` in the second stands for the year.
+    """
+    games = CsvDataset(spark, data_dir, feature_file, play_files).model_games
+    return _forecast(games, split_by_period(target)).select(*FORECAST_BOARD)
 
 
 def winner_board(spark: SparkSession, data_dir: str, target: str = DEFAULT_TARGET) -> DataFrame:
@@ -97,8 +116,7 @@ def forecast_backfill(
     data, archive = Dataset(spark, data_dir), _board_table(Outputs(spark, output_dir), "forecast_archive")
     finished = [] if rebuild else archive.partitions()
     pending = [week for week in dict.fromkeys(targets) if week not in finished]
-    for start in range(0, len(pending), WEEKS_PER_STEP):
-        weeks = pending[start : start + WEEKS_PER_STEP]
+    for weeks in batched(pending, WEEKS_PER_STEP):
         boards = _forecast(data.model_games, split_before_periods(data.model_games, weeks))
         archive.replace_partitions(materialize(boards), weeks)
     return archive.read()
@@ -115,7 +133,8 @@ def stored_model_scoring(
 
 def score_with_saved_models(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
     """Store a prediction for every game with the models that an earlier run saved, without refitting."""
-    return _score_with_saved_models(modelled_games(Dataset(spark, data_dir).features_with_form), Outputs(spark, output_dir))
+    games = modelled_games(Dataset(spark, data_dir).features_with_form)
+    return _score_with_saved_models(games, Outputs(spark, output_dir))
 
 
 def win_model_coefficients(

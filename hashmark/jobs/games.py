@@ -95,4 +95,5 @@ def refresh_game_features(spark: SparkSession, data_dir: str, output_dir: str |
 
 def model_frame(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the game features, read them back and add both teams' play form: the table that all models use."""
-    return features.modelled_games(Outputs(spark, output_dir).export_with_form(Dataset(spark, data_dir)))
+    data, outputs = Dataset(spark, data_dir), Outputs(spark, output_dir)
+    return features.modelled_games(data.with_play_form(lambda: outputs.export_features(data)))

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from hashmark.dataset import Dataset
 from hashmark.functions.values import any_of, finite
-from hashmark.outputs import Outputs
+from hashmark.outputs import PLAY_ARCHIVE, Outputs
 from hashmark.plans.plays import first_stored_plays, play_revisions
 from hashmark.runtime import materialize, run_concurrently
-from hashmark.sources.csv_files import read_season_files, write_season_files
+from hashmark.sources.csv_files import ARCHIVE_PATTERN, read_season_files, write_season_files
 from hashmark.sources.play_files import accepted_plays, parse_lines, rejected_lines
 from hashmark.sources.schemas import GAME_SOURCES, PLAY_FILE_LINES, PLAYS, Source
 from hashmark.sources.tables import check_unique_key, scan_table
@@ -76,9 +76,9 @@ def plays_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 def archive_plays(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Archive the play feed as gzip CSV files per season, and return the plays as read back."""
-    data, folder = Dataset(spark, data_dir), Outputs(spark, output_dir).path("play_archive")
+    data, folder = Dataset(spark, data_dir), Outputs(spark, output_dir).path(PLAY_ARCHIVE)
     write_season_files(data.plays, folder, {season: list(PLAYS.columns) for season in data.seasons})
-    return read_season_files(spark, folder, data.seasons, PLAYS.columns)
+    return read_season_files(spark, f"{folder}/{ARCHIVE_PATTERN}", data.seasons, PLAYS.columns)
 
 
 def _delivered_plays(spark: SparkSession, data_dir: str, outputs: Outputs) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from hashmark.functions.arrays import record
 from hashmark.models.evaluation import accuracy, brier, log_loss
 from hashmark.models.fitting import fit_models
-from hashmark.models.scoring import predict
+from hashmark.models.scoring import predict, usable
 from hashmark.models.specs import WIN, split_by_season
 from hashmark.plans.games import GAME_KEY
 from hashmark.runtime import materialize, run_concurrently
@@ -44,12 +44,18 @@ def neural_network() -> Estimator:
     """One small hidden layer on standardised features, stopped early."""
     scaler = StandardScaler(inputCol="features", outputCol="scaled", withMean=True)
     layers = [len(WIN.features), 4, 2]
-    return Pipeline(stages=[scaler, MultilayerPerceptronClassifier(featuresCol="scaled", layers=layers, maxIter=15, seed=_SEED)])
+    network = MultilayerPerceptronClassifier(featuresCol="scaled", layers=layers, maxIter=15, seed=_SEED)
+    return Pipeline(stages=[scaler, network])
+
+
+def random_forest() -> Estimator:
+    """Deeper trees than boosting uses, whose noise averages out."""
+    return RandomForestClassifier(numTrees=50, maxDepth=5, minWeightFractionPerNode=0.01, seed=_SEED)
 
 
 FAMILIES: dict[str, Callable[[], Estimator]] = {
     "boosted": boosted_trees,
-    "random_forest": partial(RandomForestClassifier, numTrees=50, maxDepth=5, minWeightFractionPerNode=0.01, seed=_SEED),
+    "random_forest": random_forest,
     "decision_tree": partial(DecisionTreeClassifier, maxDepth=4, minWeightFractionPerNode=0.05, seed=_SEED),
     "naive_bayes": partial(NaiveBayes, modelType="gaussian"),
     "neural_network": neural_network,
@@ -64,13 +70,15 @@ def challenge(games: DataFrame, season: int, families: Mapping[str, Callable[[],
     """
     fit = split_by_season(WIN.without_teams(), season)
     features = array_to_vector(WIN.feature_array()).alias("features")
-    logistic = fit_models(games, [fit]).where(F.col("intercept").isNotNull())
+    logistic = usable(fit_models(games, [fit]))
     scored = predict(games, logistic, [fit]).select(
         *GAME_KEY, WIN.label, F.col("prediction").alias("logistic_probability"), features
     )
     if logistic.isEmpty():
-        return scored.drop("features").withColumns({f"{name}_probability": F.lit(None).cast("double") for name in families})
-    training = materialize(games.where(fit.train & WIN.is_trainable()).select(features, F.col(WIN.label).alias("label")))
+        unknown = F.lit(None).cast("double")
+        return scored.drop("features").withColumns({f"{name}_probability": unknown for name in families})
+    label = F.col(WIN.label).alias("label")
+    training = materialize(games.where(fit.train & WIN.is_trainable()).select(features, label))
     models = run_concurrently(games.sparkSession, [partial(family().fit, training) for family in families.values()])
     for name, model in zip(families, models):
         probability = vector_to_array("probability")[1].alias(f"{name}_probability")

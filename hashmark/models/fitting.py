@@ -1,10 +1,10 @@
 """Fitting linear models on Spark.
 
 Cross-validation, backtests and searches need dozens of fits of the same games. ``fit_models`` makes
-them in step: each pass over the games sums the equations of all unfinished fits, one pass for least
-squares and about five for logistic regression. MLlib's optimiser needs a hundred passes or more per
-fit on these unscaled, collinear features, but holds nothing except the coefficients. So it takes over
-when there are too many teams for the equations to be gathered.
+them in step. In each pass, tasks reduce their games to the equations of all unfinished fits, Spark adds
+these up, and a task per fit solves them. Least squares takes one pass and logistic regression about
+four, where MLlib's optimiser takes a hundred or more for every single fit. MLlib holds nothing but the
+coefficients, though, so it takes over when there are too many teams for the equations.
 
 A set of fitted models is a DataFrame with one row per fit, which can be saved, joined and inspected.
 """
@@ -17,48 +17,39 @@ from itertools import batched
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from hashmark.models.equations import EQUATION_KEY, EQUATION_SCHEMA, Estimate, Problem, partial_equations
 from hashmark.models.indicators import INDICATORS
-from hashmark.models.newton import EQUATION_KEY, EQUATION_SCHEMA, MODEL_SCHEMA, Problem, Regression, converge, equations_of
+from hashmark.models.newton import ESTIMATE_SCHEMA, MODEL_SCHEMA, Pending, advance, converge
 from hashmark.models.specs import Fit, specs_of
+from hashmark.models.wide import fit_with_mllib
 from hashmark.runtime import materialize, run_concurrently
 
-# The most numbers that one pass may gather, about 200 MB. One fit reaches it at some 150,000 teams.
-MAX_GATHERED_NUMBERS = 25_000_000
+# The most numbers in the equations of one fit, about 200 MB. That takes some 100,000 teams.
+MAX_EQUATION_NUMBERS = 25_000_000
 
-# The most games that ``fit_models_by`` fits inside one task, about 100 MB of features.
-MAX_TASK_GAMES = 250_000
+# The most games that ``fit_models_by`` fits inside one task, about 40 MB of features.
+MAX_TASK_GAMES = 100_000
+
+# Together with the limit on the equations, this bounds the coefficients that travel with each pass.
+_FITS_PER_PASS = 32
 
 # Arrow batches that a task reduces together. More games at a time leave fewer partial sums per team.
 _BATCHES_PER_SUM = 5
 
-_MLLIB_STOP = {"maxIter": 2000, "tol": 1e-10}
-
-
-def fit_models(games: DataFrame, fits: Sequence[Fit], max_numbers: int = MAX_GATHERED_NUMBERS) -> DataFrame:
-    """Make the fits and return one row for each. ``games`` is read several times, so materialize it first."""
-    spark = games.sparkSession
-    models = []
-    if fits:
-        design = _design(games, fits)
-        numbers = [name for name, data_type in design.dtypes if data_type == "double"]
-        means = design.selectExpr(*(f"avg(`{name}`) AS `{name}`" for name in numbers))
-        origin, size = run_concurrently(spark, [means.first, partial(_equation_size, design, len(numbers))])
-        fits_per_pass = max_numbers // size
-        if fits_per_pass == 0:
-            models = run_concurrently(spark, [partial(_fit_with_mllib, design, problem) for problem in _problems(fits)])
-        else:
-            regressions = [Regression(problem, origin.asDict()) for problem in _problems(fits)]
-            for together in batched(regressions, min(fits_per_pass, len(fits))):
-                converge(together, partial(_sum_equations, design))
-            models = [regression.model() for regression in regressions]
+
+def fit_models(games: DataFrame, fits: Sequence[Fit], max_numbers: int = MAX_EQUATION_NUMBERS) -> DataFrame:
+    """Make one or more fits and return a row for each. ``games`` is read several times, so materialize it first."""
+    spark, design, problems, numbers = games.sparkSession, _design(games, fits), _problems(fits), _numbers(fits)
+    game_count, *means = design.selectExpr("count(*)", *(f"avg(`{name}`)" for name in numbers)).first()
+    if _equations_fit_a_task(design, game_count, len(numbers), max_numbers):
+        solve = partial(converge, means=dict(zip(numbers, means)), one_pass=partial(_pass_over_cluster, design))
+        models = [model for together in batched(problems, _FITS_PER_PASS) for model in solve(together)]
+    else:
+        models = run_concurrently(spark, [partial(fit_with_mllib, design, problem) for problem in problems])
     return spark.createDataFrame(pa.Table.from_pylist(models, MODEL_SCHEMA))
 
 
@@ -68,93 +59,89 @@ def fit_models_by(games: DataFrame, group: str, fits: Sequence[Fit], max_task_ga
     Groups are fitted side by side, each inside a task. One that is too large for that gets the whole
     cluster, through ``fit_models``.
     """
-    large = [value for value, _ in games.groupBy(group).count().where(F.col("count") > max_task_games).collect()]
-    design = _design(games.where(~F.col(group).isin(large)), fits, keep=[group])
-    numbers = [name for name, data_type in design.dtypes if data_type == "double"]
-    problems = _problems(fits)
-
-    def fit_group(rows: pa.Table) -> pa.Table:
-        origin = {name: pc.mean(rows[name]).as_py() for name in numbers}
-        regressions = [Regression(problem, origin) for problem in problems]
-        converge(regressions, partial(equations_of, rows))
-        models = pa.Table.from_pylist([regression.model() for regression in regressions], MODEL_SCHEMA)
+    problems, numbers = _problems(fits), _numbers(fits)
+
+    def fit_in_task(rows: pa.Table) -> pa.Table:
+        def one_pass(pending: Pending) -> list[Estimate]:
+            return [advance(partial_equations(rows, *state), *state) for state in pending.values()]
+
+        means = {name: pc.mean(rows[name]).as_py() for name in numbers}
+        models = pa.Table.from_pylist(converge(problems, means, one_pass), MODEL_SCHEMA)
         return models.append_column(group, pa.repeat(rows[group][0], len(models)))
 
-    small = design.groupBy(group).applyInArrow(fit_group, from_arrow_schema(MODEL_SCHEMA).add(design.schema[group]))
-    others = [fit_models(games.where(F.col(group) == value), fits).withColumn(group, F.lit(value)) for value in large]
-    return materialize(reduce(DataFrame.unionByName, others, small))
+    def fit_on_cluster(value: int | str) -> DataFrame:
+        return fit_models(materialize(games.where(F.col(group) == value)), fits).withColumn(group, F.lit(value))
+
+    large = [value for value, _ in games.groupBy(group).count().where(F.col("count") > max_task_games).collect()]
+    schema = from_arrow_schema(MODEL_SCHEMA).add(games.schema[group])
+    small_groups = _design(games.where(~F.col(group).isin(large)), fits, keep=[group]).groupBy(group)
+    large_models = run_concurrently(games.sparkSession, [partial(fit_on_cluster, value) for value in large])
+    return materialize(reduce(DataFrame.unionByName, large_models, small_groups.applyInArrow(fit_in_task, schema)))
+
+
+def _numbers(fits: Sequence[Fit]) -> list[str]:
+    """Every label and feature that some fit reads."""
+    return list(dict.fromkeys(name for spec in specs_of(fits) for name in (spec.label, *spec.features)))
+
+
+def _problems(fits: Sequence[Fit]) -> list[Problem]:
+    return [
+        Problem(
+            fit=fit.name,
+            selector=f"_trains{number}",
+            label=fit.spec.label,
+            features=fit.spec.features,
+            indicator_columns=INDICATORS if fit.spec.team_indicators else (),
+            c=fit.spec.c,
+        )
+        for number, fit in enumerate(fits)
+    ]
 
 
 def _design(games: DataFrame, fits: Sequence[Fit], keep: Sequence[str] = ()) -> DataFrame:
-    """The columns that the fits read, and a boolean column per fit that marks its training games."""
-    specs = specs_of(fits)
-    numbers = dict.fromkeys(name for spec in specs for name in (spec.label, *spec.features))
-    trainable = {spec: spec.is_trainable() for spec in specs}
+    """Just the columns that the fits' ``_problems`` name."""
+    trainable = {spec: spec.is_trainable() for spec in specs_of(fits)}
     return games.select(
         *keep,
-        *(F.col(name).cast("double") for name in numbers),
-        *(INDICATORS if any(spec.team_indicators for spec in specs) else ()),
+        *(F.col(name).cast("double") for name in _numbers(fits)),
+        *(INDICATORS if any(spec.team_indicators for spec in trainable) else ()),
         *((fit.train & trainable[fit.spec]).alias(problem.selector) for fit, problem in zip(fits, _problems(fits))),
     )
 
 
-def _problems(fits: Sequence[Fit]) -> list[Problem]:
-    """The fits in terms of the columns of ``_design``, which unlike a ``Fit`` can be sent to a task."""
-    return [
-        Problem(fit.name, f"_trains{number}", spec.label, spec.features, INDICATORS if spec.team_indicators else (), spec.c)
-        for number, fit in enumerate(fits)
-        for spec in [fit.spec]
-    ]
+def _equations_fit_a_task(design: DataFrame, game_count: int, width: int, max_numbers: int) -> bool:
+    """Check an upper bound on the size of one fit's equations, counting a row's key as four numbers."""
 
+    def within_limit(indicators: int, pairs: int) -> bool:
+        return (1 + width + indicators) * (width + 5) + pairs * 5 <= max_numbers
 
-def _equation_size(design: DataFrame, width: int) -> int:
-    """An upper bound on the numbers in one fit's equations, with a row's key counted as four."""
-    indicators = pairs = 0
-    if INDICATORS[0] in design.columns:
-        meetings = design.select(*INDICATORS).distinct()
-        indicators, pairs = meetings.agg(sum(F.count_distinct(name) for name in INDICATORS), F.count("*")).first()
-    return (indicators + width + 1) * (width + 5) + pairs * 5
+    # Teams need counting only if there are so many games that it could matter.
+    if INDICATORS[0] not in design.columns or within_limit(2 * game_count, game_count):
+        return True
+    meetings = design.select(*INDICATORS).distinct()
+    return within_limit(*meetings.agg(sum(F.count_distinct(name) for name in INDICATORS), F.count("*")).first())
 
 
-def _sum_equations(design: DataFrame, regressions: Sequence[Regression]) -> pa.Table:
-    """One pass: tasks reduce their games to equations, and Spark adds these up by key."""
+def _pass_over_cluster(design: DataFrame, pending: Pending) -> list[Estimate]:
+    """Advance every pending fit by one step, in one Spark query. Only coefficients come back from it."""
 
-    def reduce_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def reduce_games(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for several in batched(batches, _BATCHES_PER_SUM):
-            yield from equations_of(pa.Table.from_batches(several).combine_chunks(), regressions).combine_chunks().to_batches()
+            games = pa.Table.from_batches(several).combine_chunks()
+            for state in pending.values():
+                yield from partial_equations(games, *state).combine_chunks().to_batches()
+
+    def take_step(equations: pa.Table) -> pa.Table:
+        estimate = advance(equations, *pending[equations["fit"][0].as_py()])
+        return pa.Table.from_pylist([estimate._asdict()], ESTIMATE_SCHEMA)
 
-    longest = max(3, *(regression.width + 1 for regression in regressions))
+    longest = max(problem.width + 1 for problem, _ in pending.values())
     sums = ", ".join(f"sum(get(sums, {position}))" for position in range(longest))
-    partial_sums = design.mapInArrow(reduce_batches, from_arrow_schema(EQUATION_SCHEMA))
-    return partial_sums.groupBy(*EQUATION_KEY).agg(F.expr(f"slice(array({sums}), 1, max(size(sums))) AS sums")).toArrow()
-
-
-def _fit_with_mllib(design: DataFrame, problem: Problem) -> dict:
-    """The same fit by MLlib's quasi-Newton optimiser, on sparse vectors."""
-    games = design.where(problem.selector)
-    train_rows, lowest, highest = games.agg(F.count("*"), F.min(problem.label), F.max(problem.label)).first()
-    row = {"fit": problem.name, "train_rows": train_rows, "features": problem.features}
-    if train_rows == 0 or (problem.c and lowest == highest):
-        return row
-    if problem.c:
-        # MLlib averages the loss, and would otherwise penalise the coefficients of scaled features.
-        estimator = LogisticRegression(regParam=1 / (problem.c * train_rows), standardization=False, **_MLLIB_STOP)
-    else:
-        estimator = LinearRegression(solver="l-bfgs", **_MLLIB_STOP)
-    stages, team_vectors = [], []
-    if problem.indicator_columns:
-        # A baseline's null indicator is indexed last, and the encoder drops the last index.
-        indexes, team_vectors = ([f"{name}_{suffix}" for name in INDICATORS] for suffix in ("index", "vector"))
-        stages = [
-            StringIndexer(inputCols=list(INDICATORS), outputCols=indexes, handleInvalid="keep"),
-            OneHotEncoder(inputCols=indexes, outputCols=team_vectors),
-        ]
-    assembler = VectorAssembler(inputCols=[*problem.features, *team_vectors], outputCol="features")
-    fitted = Pipeline(stages=[*stages, assembler, estimator.setLabelCol(problem.label)]).fit(games).stages
-    coefficients = fitted[-1].coefficients.toArray()
-    return row | {
-        "intercept": fitted[-1].intercept,
-        "weights": coefficients[: len(problem.features)],
-        "indicators": [name for side in fitted[0].labelsArray for name in side] if stages else [],
-        "effects": coefficients[len(problem.features) :],
-    }
+    estimates = (
+        design.mapInArrow(reduce_games, from_arrow_schema(EQUATION_SCHEMA))
+        .groupBy(*EQUATION_KEY)
+        .agg(F.expr(f"slice(array({sums}), 1, max(size(sums)))").alias("sums"))
+        .groupBy("fit")
+        .applyInArrow(take_step, from_arrow_schema(ESTIMATE_SCHEMA))
+    )
+    return [Estimate(**row) for row in estimates.toArrow().to_pylist()]

@@ -30,7 +30,8 @@ def one_hot_drop_first(games: DataFrame, within: str | None = None) -> DataFrame
     if within:
         based = look_up(games, games.groupBy(within).agg(*first_teams), [within])
     else:
-        based = games.withColumns({name: F.lit(team) for name, team in games.agg(*first_teams).first().asDict().items()})
+        baselines = games.agg(*first_teams).first().asDict()
+        based = games.withColumns({name: F.lit(team) for name, team in baselines.items()})
     indicators = [
         F.when(F.col(f"team_{side}_id") != F.col(f"{side}_baseline"), indicator_name(side)).alias(f"{side}_indicator")
         for side in SIDES

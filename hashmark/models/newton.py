@@ -1,36 +1,28 @@
-"""The arithmetic of one regression: what a batch of games adds to its equations, and the step they give.
-
-The equations are sums over games, so Spark can compute them for any number of batches and add them
-up by ``EQUATION_KEY``. They are sparse, with these kinds of rows:
-
-* ``term`` -1 holds the number of games, the sum of the labels and the loss;
-* ``term`` 0 and up is the intercept and the features: its curvature against each of those, then its gradient;
-* an ``indicator`` alone holds the same for a team indicator;
-* an ``indicator`` with a ``partner`` holds the curvature between a home team and an away team that met.
-"""
+"""Newton steps from summed equations to a fitted model. Least squares needs one step, logistic regression a few."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from hashmark.models.equations import TOTALS_TERM, Estimate, Problem, positions_of
 from hashmark.numerics import conjugate_gradient
 from hashmark.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-EQUATION_KEY = ["fit", "term", "indicator", "partner"]
-EQUATION_SCHEMA = pa.schema(
+ESTIMATE_SCHEMA = pa.schema(
     {
         "fit": pa.string(),
-        "term": pa.int32(),
-        "indicator": pa.string(),
-        "partner": pa.string(),
-        "sums": pa.list_(pa.float64()),
+        "coefficients": pa.list_(pa.float64()),
+        "indicators": pa.list_(pa.string()),
+        "last_step": pa.list_(pa.float64()),
+        "objective_before_step": pa.float64(),
+        "train_rows": pa.int64(),
+        "done": pa.bool_(),
     }
 )
 
@@ -47,7 +39,9 @@ MODEL_SCHEMA = pa.schema(
     }
 )
 
-_TOTALS = -1
+# The unfinished fits, by name.
+Pending = Mapping[str, tuple[Problem, Estimate]]
+
 _MAX_PASSES = 200
 
 # Every difference feature is collinear with two others. This much ridge, relative to each term's own
@@ -58,170 +52,93 @@ _TIE_BREAK = 1e-11
 _SMALL_GAIN = 1e-2
 _SMALL_RELATIVE_GAIN = 1e-6
 
+# A smaller relative rise of the objective is rounding, not a step that went too far.
+_ROUNDING = 1e-12
+
 
-class Problem(NamedTuple):
-    """A regression in terms of columns. ``selector`` is true for its games, and ``c`` makes it logistic."""
-
-    name: str
-    selector: str
-    label: str
-    features: Sequence[str]
-    indicator_columns: Sequence[str]
-    c: float | None
-
-
-class Regression:
-    """A logistic or least-squares fit on its way to the optimum, by Newton's method.
-
-    Features are measured from ``origin``, which changes only the intercept and keeps large values
-    such as the season precise.
-    """
-
-    def __init__(self, problem: Problem, origin: Mapping[str, float | None]) -> None:
-        self.name, self.selector, self.label, self.features, self.indicator_columns, self.c = problem
-        self.origin = np.array([origin[feature] or 0.0 for feature in self.features])
-        self.width = len(self.features) + 1
-        self.indicators = pa.array([], pa.string())
-        self.coefficients = np.zeros(self.width)
-        self.train_rows = 0
-        self.done = False
-        self._objective = np.inf
-        self._step = None
-
-    def equations(self, games: pa.Table) -> pa.Table:
-        """What these games add to the equations at the current coefficients."""
-        games = games.select([self.label, *self.features, *self.indicator_columns]).filter(games[self.selector])
-        label = games[self.label].to_numpy()
-        x = np.ones((self.width, len(games)))
-        for row, feature, origin in zip(x[1:], self.features, self.origin):
-            np.subtract(games[feature].to_numpy(), origin, out=row)
-        teams = [games[column].combine_chunks() for column in self.indicator_columns]
-        effects = np.append(self.coefficients[self.width :], 0.0)
-        score = self.coefficients[: self.width] @ x + sum(effects[self._positions(side)] for side in teams)
-        if self.c is None:
-            fitted, weight, loss = score, np.ones(len(games)), (label - score) ** 2 / 2
-        else:
-            fitted = np.exp(-np.logaddexp(0.0, -score))
-            weight, loss = fitted * (1 - fitted), np.logaddexp(0.0, np.where(label == 1, -score, score))
-        per_game = np.vstack([x * weight, label - fitted])
-
-        parts = [
-            self._rows(np.array([[len(games), label.sum(), loss.sum()]]), term=[_TOTALS]),
-            self._rows(x @ per_game.T, term=range(self.width)),
-        ]
-        if teams:
-            (home_names, home), (away_names, away) = map(_encode, teams)
-            pairs, pair = np.unique(home * len(away_names) + away, return_inverse=True)
-            pair_home, pair_away = np.divmod(pairs, len(away_names))
-            parts += [
-                self._rows(_sum_by(home, per_game), indicator=home_names),
-                self._rows(_sum_by(away, per_game), indicator=away_names),
-                self._rows(_sum_by(pair, [weight]), indicator=home_names.take(pair_home), partner=away_names.take(pair_away)),
-            ]
-        return pa.concat_tables(parts)
-
-    def advance(self, equations: pa.Table) -> None:
-        """Take one step, given the equations summed over all games. Least squares needs only one."""
-        totals = _matrix(equations.filter(pc.field("term") == _TOTALS), 3).sum(axis=0)
-        self.train_rows, label_sum, loss = int(totals[0]), totals[1], totals[2]
-        if self.train_rows == 0 or (self.c is not None and label_sum in (0, self.train_rows)):
-            self.done = True
-            return
-        objective = loss + (self.coefficients[1:] ** 2).sum() / (2 * (self.c or np.inf))
-        if objective > self._objective * (1 + 1e-12):
-            self._step /= 2
-            self.coefficients -= self._step
-            return
-        self._objective = objective
-        self._step, gain = self._newton_step(equations)
-        self.coefficients += self._step
-        self.done = self.c is None or gain <= min(_SMALL_GAIN, _SMALL_RELATIVE_GAIN * objective)
-
-    def model(self) -> dict:
-        """The result, as a row of ``MODEL_SCHEMA``."""
-        row = {"fit": self.name, "train_rows": self.train_rows, "features": self.features}
-        if self._step is None:
-            return row
-        intercept, weights, effects = np.split(self.coefficients, [1, self.width])
-        return row | {
-            "intercept": intercept[0] - weights @ self.origin,
-            "weights": weights,
-            "indicators": self.indicators.to_pylist(),
-            "effects": effects,
-        }
-
-    def _newton_step(self, equations: pa.Table) -> tuple[np.ndarray, float]:
-        """Solve the equations for the step, and say by how much it should lower the objective."""
-        width = self.width
-        terms = _matrix(equations.filter(pc.field("term") >= 0).sort_by("term"), width + 1)
-        team_rows = equations.filter(pc.field("indicator").is_valid() & pc.field("partner").is_null()).sort_by("indicator")
-        pair_rows = equations.filter(pc.field("partner").is_valid())
-        self.indicators = team_rows["indicator"].combine_chunks()
-        self.coefficients = np.pad(self.coefficients, (0, width + len(team_rows) - len(self.coefficients)))
-        teams, pairs = _matrix(team_rows, width + 1), _matrix(pair_rows, 1)[:, 0]
-        home, away = (width + self._positions(pair_rows[name]) for name in ("indicator", "partner"))
-
-        # An indicator's curvature against the intercept is also its curvature against itself.
-        curvature, cross = terms[:, :width], teams[:, :width]
-        diagonal = np.concatenate([np.diag(curvature), cross[:, 0]])
-        penalty = _TIE_BREAK * (diagonal + 1) if self.c is None else np.full_like(diagonal, 1 / self.c)
-        penalty[0] = 0.0
-        gradient = np.concatenate([terms[:, width], teams[:, width]]) - penalty * self.coefficients
-        inverse = np.linalg.inv(np.linalg.cholesky(curvature + np.diag(penalty[:width])))
-
-        def multiply(v: np.ndarray) -> np.ndarray:
-            dense, sparse = v[:width], v[width:]
-            product = np.concatenate([curvature @ dense + sparse @ cross, cross @ dense + cross[:, 0] * sparse])
-            meetings = np.bincount(home, pairs * v[away], len(v)) + np.bincount(away, pairs * v[home], len(v))
-            return product + meetings + penalty * v
-
-        def precondition(v: np.ndarray) -> np.ndarray:
-            return np.concatenate([inverse.T @ (inverse @ v[:width]), v[width:] / (diagonal + penalty)[width:]])
-
-        step = conjugate_gradient(multiply, precondition, gradient)
-        return step, step @ gradient / 2
-
-    def _positions(self, indicators: pa.Array) -> np.ndarray:
-        """Where each indicator's effect is; -1 for a baseline team, or before the first step."""
-        return pc.index_in(indicators, self.indicators).fill_null(-1).to_numpy()
-
-    def _rows(self, sums: np.ndarray, **key: Sequence) -> pa.Table:
-        """Equation rows with the given key columns, without those of baseline teams."""
-        columns = {name: key.get(name, pa.nulls(len(sums))) for name in EQUATION_KEY}
-        columns["fit"] = pa.repeat(self.name, len(sums))
-        columns["sums"] = pa.FixedSizeListArray.from_arrays(sums.ravel(), sums.shape[1])
-        rows = pa.table(columns).cast(EQUATION_SCHEMA)
-        for name in key:
-            rows = rows.filter(rows[name].is_valid())
-        return rows
-
-
-def equations_of(games: pa.Table, regressions: Sequence[Regression]) -> pa.Table:
-    """What the games add to the equations of each regression."""
-    return pa.concat_tables(regression.equations(games) for regression in regressions)
-
-
-def converge(regressions: Sequence[Regression], sum_equations: Callable[[Sequence[Regression]], pa.Table]) -> None:
-    """Advance the regressions in step until all are done, with one call of ``sum_equations`` per pass."""
+def converge(
+    problems: Sequence[Problem], means: Mapping[str, float | None], one_pass: Callable[[Pending], Sequence[Estimate]]
+) -> list[dict]:
+    """Advance all problems in step until each is done, and return their rows of ``MODEL_SCHEMA``."""
+    centered = {p.fit: p._replace(origin=[means[name] or 0.0 for name in p.features]) for p in problems}
+    estimates = {problem.fit: Estimate(problem.fit, np.zeros(problem.width)) for problem in problems}
+    advanced = list(estimates.values())
     for _ in range(_MAX_PASSES):
-        unfinished = [regression for regression in regressions if not regression.done]
-        if not unfinished:
-            return
-        equations = sum_equations(unfinished)
-        for regression in unfinished:
-            regression.advance(equations.filter(pc.field("fit") == regression.name))
+        pending = {estimate.fit: (centered[estimate.fit], estimate) for estimate in advanced if not estimate.done}
+        if not pending:
+            return [_model_row(centered[fit], estimate) for fit, estimate in estimates.items()]
+        advanced = one_pass(pending)
+        estimates |= {estimate.fit: estimate for estimate in advanced}
     raise ArithmeticError(f"the models did not converge in {_MAX_PASSES} passes")
 
 
-def _encode(names: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The distinct names, null included, and each game's position among them."""
-    encoded = names.dictionary_encode("encode")
-    return encoded.dictionary, encoded.indices.to_numpy().astype(np.int64)
-
-
-def _sum_by(codes: np.ndarray, quantities: Sequence[np.ndarray]) -> np.ndarray:
-    """One row per code, with the sum of each quantity over that code's games."""
-    return np.column_stack([np.bincount(codes, quantity) for quantity in quantities])
+def advance(equations: pa.Table, problem: Problem, estimate: Estimate) -> Estimate:
+    """The next estimate, given the equations of all training games at this one."""
+    ((train_rows, label_sum, loss),) = _matrix(equations.filter(pc.field("term") == TOTALS_TERM), 3)
+    estimate = estimate._replace(train_rows=int(train_rows))
+    if train_rows == 0 or (problem.c is not None and label_sum in (0, train_rows)):
+        return estimate._replace(done=True)
+
+    coefficients = np.asarray(estimate.coefficients)
+    objective = loss if problem.c is None else loss + (coefficients[1:] ** 2).sum() / (2 * problem.c)
+    if objective > estimate.objective_before_step * (1 + _ROUNDING):
+        half_step = np.asarray(estimate.last_step) / 2
+        return estimate._replace(coefficients=coefficients - half_step, last_step=half_step)
+
+    # The first pass reveals which indicators the training games use.
+    is_team_row = pc.field("indicator").is_valid() & pc.field("partner").is_null()
+    team_rows = equations.filter(is_team_row).sort_by("indicator")
+    coefficients = np.pad(coefficients, (0, problem.width + len(team_rows) - len(coefficients)))
+    step, gain = _newton_step(equations, team_rows, problem, coefficients)
+    return estimate._replace(
+        coefficients=coefficients + step,
+        indicators=team_rows["indicator"].to_pylist(),
+        last_step=step,
+        objective_before_step=objective,
+        done=problem.c is None or gain <= min(_SMALL_GAIN, _SMALL_RELATIVE_GAIN * objective),
+    )
+
+
+def _newton_step(
+    equations: pa.Table, team_rows: pa.Table, problem: Problem, coefficients: np.ndarray
+) -> tuple[np.ndarray, float]:
+    """Solve the penalised equations for the step, and say by how much it should lower the objective."""
+    width = problem.width
+    terms = _matrix(equations.filter(pc.field("term") >= 0).sort_by("term"), width + 1)
+    teams = _matrix(team_rows, width + 1)
+    pair_rows = equations.filter(pc.field("partner").is_valid())
+    pairs = _matrix(pair_rows, 1)[:, 0]
+    indicators = team_rows["indicator"].combine_chunks()
+    home, away = (width + positions_of(pair_rows[name], indicators) for name in ("indicator", "partner"))
+
+    # An indicator's curvature against the intercept is also its curvature against itself.
+    curvature, cross = terms[:, :width], teams[:, :width]
+    diagonal = np.concatenate([np.diag(curvature), cross[:, 0]])
+    penalty = _TIE_BREAK * (diagonal + 1) if problem.c is None else np.full_like(diagonal, 1 / problem.c)
+    penalty[0] = 0.0
+    gradient = np.concatenate([terms[:, width], teams[:, width]]) - penalty * coefficients
+    inverse_root = np.linalg.inv(np.linalg.cholesky(curvature + np.diag(penalty[:width])))
+
+    def multiply(v: np.ndarray) -> np.ndarray:
+        dense, sparse = v[:width], v[width:]
+        product = np.concatenate([curvature @ dense + sparse @ cross, cross @ dense + cross[:, 0] * sparse])
+        meetings = np.bincount(home, pairs * v[away], len(v)) + np.bincount(away, pairs * v[home], len(v))
+        return product + meetings + penalty * v
+
+    def precondition(v: np.ndarray) -> np.ndarray:
+        return np.concatenate([inverse_root.T @ (inverse_root @ v[:width]), v[width:] / (diagonal + penalty)[width:]])
+
+    step = conjugate_gradient(multiply, precondition, gradient)
+    return step, float(step @ gradient / 2)
+
+
+def _model_row(problem: Problem, estimate: Estimate) -> dict:
+    row = {"fit": problem.fit, "train_rows": estimate.train_rows, "features": problem.features}
+    if len(estimate.last_step) == 0:
+        return row
+    (intercept,), weights, effects = np.split(np.asarray(estimate.coefficients), [1, problem.width])
+    intercept -= weights @ problem.origin
+    return row | {"intercept": intercept, "weights": weights, "indicators": estimate.indicators, "effects": effects}
 
 
 def _matrix(rows: pa.Table, width: int) -> np.ndarray:

@@ -15,12 +15,18 @@ from hashmark.plans.features import FEATURE_COLUMNS
 from hashmark.plans.games import GAME_KEY
 from hashmark.plans.lines import LINES
 
-_PICK = {**{name: FEATURE_COLUMNS[name] for name in GAME_KEY}, "predicted_winner": "string", "win_probability": "double"}
+_GAME = {name: FEATURE_COLUMNS[name] for name in GAME_KEY}
+_PICK = {**_GAME, "predicted_winner": "string", "win_probability": "double"}
 WINNER_BOARD = {**_PICK, "home_team_win_probability": "double"}
 SPREAD_BOARD = {**_PICK, "home_team_spread": "double", "predicted_home_spread": "double"}
 FORECAST_BOARD = {**SPREAD_BOARD, "over_under_line": "double", "predicted_over_under_line": "double"}
 
 
+def usable(models: DataFrame) -> DataFrame:
+    """The models that could be fitted: those with training games, of both outcomes for a classifier."""
+    return models.where(F.col("intercept").isNotNull())
+
+
 def predict(games: DataFrame, models: DataFrame, fits: Sequence[Fit], by: Sequence[str] = ()) -> DataFrame:
     """One row per game and fit that tests it, with ``fit``, ``model``, ``train_rows``, ``label`` and ``prediction``.
 
@@ -83,8 +89,7 @@ def coefficient_table(models: DataFrame, fits: Sequence[Fit], indicators: DataFr
         .join(_effects(models, ["fit"]), ["fit", "indicator"], "left")
         .select("fit", F.col("indicator").alias("term"), F.coalesce("effect", F.lit(0.0)).alias("coefficient"))
     )
-    fitted = models.where(F.col("intercept").isNotNull()).select("fit", "train_rows")
-    return numeric.unionByName(teams).join(fitted, "fit")
+    return numeric.unionByName(teams).join(usable(models).select("fit", "train_rows"), "fit")
 
 
 def save_models(models: DataFrame, path: str) -> None:

@@ -1,0 +1,48 @@
+"""Fitting with MLlib, for models with so many teams that their equations do not fit one task."""
+
+from __future__ import annotations
+
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from hashmark.models.equations import Problem
+
+# On unscaled, collinear features the default tolerance stops up to 1% away from the optimum.
+_STOP = {"maxIter": 2000, "tol": 1e-10}
+
+
+def fit_with_mllib(design: DataFrame, problem: Problem) -> dict:
+    """Fit one problem by L-BFGS on sparse vectors, and return its row of ``MODEL_SCHEMA``."""
+    games = design.where(problem.selector)
+    train_rows, lowest, highest = games.agg(F.count("*"), F.min(problem.label), F.max(problem.label)).first()
+    row = {"fit": problem.fit, "train_rows": train_rows, "features": problem.features}
+    if train_rows == 0 or (problem.c is not None and lowest == highest):
+        return row
+    if problem.c is None:
+        estimator = LinearRegression(solver="l-bfgs", **_STOP)
+    else:
+        # MLlib averages the loss, and would otherwise penalise the coefficients of scaled features.
+        estimator = LogisticRegression(regParam=1 / (problem.c * train_rows), standardization=False, **_STOP)
+
+    # A baseline's null indicator is indexed last, and the encoder drops the last index.
+    teams = list(problem.indicator_columns)
+    indexes, vectors = [f"{name}_index" for name in teams], [f"{name}_vector" for name in teams]
+    encoders = [
+        StringIndexer(inputCols=teams, outputCols=indexes, handleInvalid="keep"),
+        OneHotEncoder(inputCols=indexes, outputCols=vectors),
+    ]
+    assembler = VectorAssembler(inputCols=[*problem.features, *vectors], outputCol="features")
+    stages = [*(encoders if teams else []), assembler, estimator.setLabelCol(problem.label)]
+    fitted = Pipeline(stages=stages).fit(games).stages
+
+    coefficients = fitted[-1].coefficients.toArray()
+    return row | {
+        "intercept": fitted[-1].intercept,
+        "weights": coefficients[: len(problem.features)],
+        "indicators": [name for side in fitted[0].labelsArray for name in side] if teams else [],
+        "effects": coefficients[len(problem.features) :],
+    }

@@ -41,7 +41,8 @@ def ewma_before(
     chunk_bits = min(chunk_bits, max_summable_rows(span).bit_length() - 1)
     chunk_key = [*keys, day, "_range", "_chunk"]
     chunks = (
-        events.withColumns({"_range": F.shiftright(event_id, 2 * chunk_bits), "_chunk": F.shiftright(event_id, chunk_bits)})
+        events.withColumn("_chunk", F.shiftright(event_id, chunk_bits))
+        .withColumn("_range", F.shiftright(event_id, 2 * chunk_bits))
         .where(all_present(chunk_key))
         .groupBy(*chunk_key)
         .agg(F.sort_array(F.collect_set(F.struct(event_id, value))).alias("_events"))
@@ -58,14 +59,18 @@ def ewma_before(
     earlier = Window.partitionBy(*chunk_key).orderBy("_row").rowsBetween(Window.unboundedPreceding, -1)
     weight = F.when(x.isNotNull(), F.exp(F.col("_row") * -math.log(decay)))
     aged = F.pow(decay, before.idle + 1)
-    mean = (before.total * aged + F.sum(weight * x).over(earlier)) / (before.weight * aged + F.sum(weight).over(earlier))
-    return rows.select(event_id, *keys, day, value, F.coalesce(mean, F.try_divide(before.total, before.weight)).alias(output))
+    all_values = before.total * aged + F.sum(weight * x).over(earlier)
+    all_weights = before.weight * aged + F.sum(weight).over(earlier)
+    # Until the chunk has a value of its own, the mean is that of what came before.
+    mean = F.coalesce(all_values / all_weights, F.try_divide(before.total, before.weight))
+    return rows.select(event_id, *keys, day, value, mean.alias(output))
 
 
 def _summarize(values: Column, decay: float) -> Column:
     """A stretch of ``rows`` values: their ``total`` and ``weight`` as of the last one, then ``idle`` nulls."""
     total, weight = decayed_sum(values, decay)
-    return record(rows=F.size(values).cast("long"), idle=trailing_nulls(values).cast("long"), total=total, weight=weight)
+    rows, idle = F.size(values).cast("long"), trailing_nulls(values).cast("long")
+    return record(rows=rows, idle=idle, total=total, weight=weight)
 
 
 def _combine(first: Column, second: Column, decay: float) -> Column:
@@ -94,7 +99,9 @@ def _summaries_before(parts: DataFrame, path: list[str], key_count: int, decay:
     siblings = parts.groupBy(*parent).agg(F.sort_array(F.collect_list(F.struct(position, "_summary"))).alias("_parts"))
     summaries, start = F.col("_parts._summary"), nothing
     if len(parent) > key_count:
-        parents = siblings.select(*parent, F.aggregate(F.slice(summaries, 2, F.size(summaries)), summaries[0], combine).alias("_summary"))
-        siblings, start = siblings.join(_summaries_before(parents, parent, key_count, decay), parent), F.col("_before")
+        together = F.aggregate(F.slice(summaries, 2, F.size(summaries)), summaries[0], combine)
+        parents = _summaries_before(siblings.select(*parent, together.alias("_summary")), parent, key_count, decay)
+        siblings, start = siblings.join(parents, parent), F.col("_before")
     before = running_fold(F.slice(summaries, 1, F.size(summaries) - 1), start, combine)
-    return siblings.select(*parent, F.inline(F.arrays_zip(F.col("_parts")[position], before)).alias(position, "_before"))
+    each_part = F.arrays_zip(F.col("_parts")[position], before)
+    return siblings.select(*parent, F.inline(each_part).alias(position, "_before"))

@@ -46,7 +46,8 @@ def rank_within(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str
 def running_total(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], amount: str) -> DataFrame:
     """Add the ``running_total`` of ``amount`` up to and including each row, and its ``group_total``."""
     total = F.col("_offset") + F.sum(amount).over(_in_segment(order))
-    return _with_offsets(df, keys, order, F.col(amount)).select(*df.columns, total.alias("running_total"), "group_total")
+    rows = _with_offsets(df, keys, order, F.col(amount))
+    return rows.select(*df.columns, total.alias("running_total"), "group_total")
 
 
 def _in_segment(order: Sequence[Column | str]) -> WindowSpec:

@@ -16,6 +16,9 @@ from hashmark.sources.csv_files import read_feature_csv, write_feature_csv
 from hashmark.sources.files import Location
 from hashmark.sources.stored import StoredTable
 
+FEATURE_EXPORT = "game_features_csv"
+PLAY_ARCHIVE = "play_archive"
+
 
 class Outputs:
     """Where a run stores its results: ``output_dir``, or else a new folder in the cluster's shared one.
@@ -31,7 +34,9 @@ class Outputs:
         """The path of one output."""
         return f"{self.folder}/{name}"
 
-    def table(self, name: str, schema: StructType, key: Sequence[str] = (), partition: str | None = None) -> StoredTable:
+    def table(
+        self, name: str, schema: StructType, key: Sequence[str] = (), partition: str | None = None
+    ) -> StoredTable:
         """A handle on a stored table, which need not exist yet."""
         return StoredTable(Location(self.spark, self.path(name)), schema, key, partition)
 
@@ -47,15 +52,11 @@ class Outputs:
 
     def export_features(self, data: Dataset) -> DataFrame:
         """Replace the CSV export of the game features, and return them as read back."""
-        path = self.path("game_features_csv")
+        path = self.path(FEATURE_EXPORT)
         steps = [lambda: self.quarantine_schedule(data), lambda: write_feature_csv(data.features, path, GAME_ORDER)]
         run_concurrently(self.spark, steps)
         return read_feature_csv(self.spark, path, FEATURE_COLUMNS)
 
-    def export_with_form(self, data: Dataset) -> DataFrame:
-        """The exported game features with both sides' play form, so that a forecast can be traced to its export."""
-        return data.with_play_form(lambda: self.export_features(data))
-
     def refresh_features(self, fresh: DataFrame) -> DataFrame:
         """Make the stored game feature table equal ``fresh``, and return it with each game's ``change_type``.
 

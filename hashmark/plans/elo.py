@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from hashmark.functions.betting import compare
 from hashmark.functions.teams import ELO_SCALE, elo_expectation
+from hashmark.functions.values import all_present
 from hashmark.operators.sides import stack_sides
 from hashmark.plans.games import GAME_KEY, PERIOD, TEAM_IDS, attach_team_weeks, game_period
 from hashmark.plans.scores import TEAM_WEEK
@@ -33,11 +34,14 @@ CARRY_OVER = 2 / 3
 
 # The replay ends when a sweep moves no rating by more than this.
 TOLERANCE = 1e-7
+_MAX_SWEEPS = 1000
 
 # Letting a team's new rating feed back into its own surprises quickly corrects single teams. Leaving
 # that out conserves points, which corrects a drift of whole leagues. Mixing both halves the sweeps.
 _FEEDBACK = (True, True, False)
 
+_RATINGS = ("home_rating", "away_rating")
+
 
 def replay_elo(results: DataFrame) -> DataFrame:
     """For each game between known teams, both ratings at the start of its week and the home side's expectation.
@@ -46,16 +50,16 @@ def replay_elo(results: DataFrame) -> DataFrame:
     """
     spark = results.sparkSession
     games = materialize(
-        results.dropna(subset=TEAM_IDS).select(
+        results.where(all_present(TEAM_IDS)).select(
             *GAME_KEY,
             F.when(F.col("neutral") == 1, 0.0).otherwise(HOME_ADVANTAGE).alias("advantage"),
             compare(F.col("score_home"), F.col("score_away"), F.lit(1.0), F.lit(0.0), F.lit(0.5)).alias("outcome"),
         )
     )
-    rated = games.withColumns({"home_rating": F.lit(START_RATING), "away_rating": F.lit(START_RATING)})
+    rated = games.withColumns(dict.fromkeys(_RATINGS, F.lit(START_RATING)))
     scratch = NewFolder(Location(spark, shared_folder(spark)))
     try:
-        for sweep, feedback in enumerate(cycle(_FEEDBACK)):
+        for sweep, feedback in zip(range(_MAX_SWEEPS), cycle(_FEEDBACK)):
             # A written table, unlike a checkpoint, tells Spark its true size. Two of them take turns.
             path = f"{scratch.path}/{sweep % 2}"
             ratings = _sweep(_with_expectation(rated), feedback)
@@ -63,10 +67,10 @@ def replay_elo(results: DataFrame) -> DataFrame:
             ratings = spark.read.schema(ratings.schema).parquet(path)
             rated = attach_team_weeks(games, ratings, "team_id", {"rating": "{side}_rating"})
             if ratings.where(F.col("moved") > TOLERANCE).isEmpty():
-                break
-        return materialize(_with_expectation(rated).select(*GAME_KEY, "home_rating", "away_rating", "home_expected"))
+                return materialize(_with_expectation(rated).select(*GAME_KEY, *_RATINGS, "home_expected"))
     finally:
         scratch.remove()
+    raise ArithmeticError(f"the ratings did not settle in {_MAX_SWEEPS} sweeps")
 
 
 def _with_expectation(rated: DataFrame) -> DataFrame:
@@ -79,7 +83,7 @@ def _sweep(rated: DataFrame, feedback: bool) -> DataFrame:
     expected = F.col("home_expected")
     surprise = F.col("outcome") - expected
     slope = expected * (1 - expected) * (math.log(10) / ELO_SCALE if feedback else 0.0)
-    columns = {"team_id": TEAM_IDS, "rating": ("home_rating", "away_rating"), "surprise": (surprise, -surprise)}
+    columns = {"team_id": TEAM_IDS, "rating": _RATINGS, "surprise": (surprise, -surprise)}
     weeks = (
         stack_sides(rated, columns, keep=[*game_period(), F.when(surprise.isNotNull(), slope).alias("slope")])
         .groupBy(*TEAM_WEEK)
@@ -99,8 +103,6 @@ def _sweep(rated: DataFrame, feedback: bool) -> DataFrame:
     log_faded = F.coalesce(F.sum(F.log1p(-damping)).over(earlier), F.lit(0.0)) + seasons * math.log(CARRY_OVER)
     push = F.col("gain") + damping * old_lead
     lead = faded * F.coalesce(F.sum(push / (faded * (1 - damping))).over(earlier), F.lit(0.0))
-    return (
-        weeks.withColumn("faded", F.exp(log_faded))
-        .withColumn("lead", lead)
-        .select(*TEAM_WEEK, (START_RATING + F.col("lead")).alias("rating"), F.abs(F.col("lead") - old_lead).alias("moved"))
+    return weeks.withColumn("faded", F.exp(log_faded)).select(
+        *TEAM_WEEK, (START_RATING + lead).alias("rating"), F.abs(lead - old_lead).alias("moved")
     )

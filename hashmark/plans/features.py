@@ -39,7 +39,12 @@ STRENGTH_MATCHUPS = [
 RECORD_MATCHUPS = {part: _matchup(f"home_{part}", f"away_{part}", part) for part in ("wins", "losses")}
 
 # The short names that feature columns give to the weighted ratings and to the EPA series.
-_RATING_UNITS = {"weighted_dvoa": "tot", "off_weighted_dvoa": "off", "def_weighted_dvoa": "def", "st_weighted_dvoa": "st"}
+_RATING_UNITS = {
+    "weighted_dvoa": "tot",
+    "off_weighted_dvoa": "off",
+    "def_weighted_dvoa": "def",
+    "st_weighted_dvoa": "st",
+}
 _FORM_UNITS = {
     "rushing_offense": "rush_off",
     "passing_offense": "pass_off",

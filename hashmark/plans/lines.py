@@ -56,7 +56,8 @@ def latest_updates(updates: DataFrame) -> DataFrame:
         line = unsigned_zero(finite(column))
         return F.max(F.when(line.isNotNull(), F.struct(*POSTING_ORDER, line.alias("line"))))
 
-    return updates.groupBy(*LISTING_KEY).agg(*(newest(column).alias(f"{name}_update") for name, column in LINES.items()))
+    newest_of_each = [newest(column).alias(f"{name}_update") for name, column in LINES.items()]
+    return updates.groupBy(*LISTING_KEY).agg(*newest_of_each)
 
 
 def patch_lines(listed: DataFrame, updates: DataFrame) -> DataFrame:

@@ -120,10 +120,12 @@ def wide_form(form: DataFrame) -> DataFrame:
     """
     columns = FORM_COLUMNS.items()
     forms = [F.max(F.when(F.col("series") == series, F.col("form"))).alias(name) for series, name in columns]
-    complete = form.groupBy("team", *PERIOD).agg(F.count("*").alias("found"), *forms).where(F.col("found") == len(SERIES))
     code = F.col("team")
     return (
-        complete.withColumns({"own_code": team_id_of(code) == code, "team": team_id_of(code)})
+        form.groupBy("team", *PERIOD)
+        .agg(F.count("*").alias("series_found"), *forms)
+        .where(F.col("series_found") == len(SERIES))
+        .withColumns({"own_code": team_id_of(code) == code, "team": team_id_of(code)})
         .groupBy("team", *PERIOD)
         .agg(*(F.max_by(name, "own_code").alias(name) for name in FORM_COLUMNS.values()))
     )

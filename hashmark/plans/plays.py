@@ -72,11 +72,8 @@ def points_by_half(plays: DataFrame) -> DataFrame:
     """Each offense's points in the first and the second half of each game; overtime counts as second half."""
     scoring = F.col("points") != 0
     # Only scoring plays need to be told from their copies. All others collapse before the shuffle.
-    distinct = (
-        _offense_plays(plays)
-        .select("game_id", "team", "game_date", *(F.when(scoring, F.col(c)).alias(c) for c in ("play_id", "qtr", "points")))
-        .distinct()
-    )
+    of_scoring_plays = [F.when(scoring, F.col(name)).alias(name) for name in ("play_id", "qtr", "points")]
+    distinct = _offense_plays(plays).select("game_id", "team", "game_date", *of_scoring_plays).distinct()
 
     def points_in(half: Column) -> Column:
         return F.sum(F.when(half, F.col("points")).otherwise(0))

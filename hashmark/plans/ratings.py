@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hashmark.functions.teams import is_malformed_record, parse_record
-from hashmark.functions.values import finite
+from hashmark.functions.values import all_present, finite
 from hashmark.operators.asof import join_as_of
 from hashmark.operators.sides import SIDES, stack_sides
 from hashmark.plans.games import GAME_KEY, PERIOD, TEAM_IDS, attach_team_weeks, game_period
@@ -41,12 +41,12 @@ def attach_team_ratings(games: DataFrame, ratings: DataFrame) -> DataFrame:
 
 def latest_ratings(games: DataFrame, ratings: DataFrame) -> DataFrame:
     """For each known side of each game, its newest complete set of weighted ratings up to the game's week."""
-    sides = stack_sides(games, {"team_id": TEAM_IDS}, keep=[*GAME_KEY, *game_period()]).dropna(subset="team_id")
-    usable = ratings.dropna(subset=WEIGHTED_METRICS).select(
+    sides = stack_sides(games, {"team_id": TEAM_IDS}, keep=[*GAME_KEY, *game_period()])
+    usable = ratings.where(all_present(WEIGHTED_METRICS)).select(
         F.col("team").alias("team_id"),
         *PERIOD,
         F.col("season").alias("rating_season"),
         F.col("week").alias("rating_week"),
         *WEIGHTED_METRICS,
     )
-    return join_as_of(sides, usable, ["team_id"], PERIOD).drop(*PERIOD)
+    return join_as_of(sides.where(F.col("team_id").isNotNull()), usable, ["team_id"], PERIOD).drop(*PERIOD)

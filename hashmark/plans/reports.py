@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hashmark.functions.calendar import last_regular_week
-from hashmark.functions.values import share
+from hashmark.functions.values import all_present, share
 from hashmark.operators.ordering import rank_within
 from hashmark.operators.quantiles import QUARTILES, approximate_quantiles
 from hashmark.operators.sides import stack_sides
@@ -64,7 +64,7 @@ def baseline_accuracy(covers: DataFrame) -> DataFrame:
     home_won, spread = F.col("home_team_win") == 1, F.col("home_team_spread")
     return (
         played(covers)
-        .dropna(subset=["elo_home_pre", "elo_away_pre", "home_team_spread", "over_under_line"])
+        .where(all_present(["elo_home_pre", "elo_away_pre", "home_team_spread", "over_under_line"]))
         .groupBy(_season())
         .agg(
             F.count("*").alias("games"),

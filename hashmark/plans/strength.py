@@ -34,7 +34,9 @@ def power_ratings(results: DataFrame, penalty: float = MARGIN_PENALTY) -> DataFr
     )
     advantage = games.where("at_home").groupBy("season").agg(F.avg("margin").alias("advantage"))
     net_margin = F.col("margin") - F.when(F.col("at_home"), F.col("advantage")).otherwise(0.0)
-    comparisons = games.join(F.broadcast(advantage), "season", "left").withColumns({"weight": F.lit(1), "difference": net_margin})
+    comparisons = games.join(F.broadcast(advantage), "season", "left").withColumns(
+        {"weight": F.lit(1), "difference": net_margin}
+    )
     return pairwise_ratings(comparisons, ["season"], penalty).select(
         "season",
         F.col("node").alias("team_id"),

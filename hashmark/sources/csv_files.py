@@ -21,7 +21,6 @@ from hashmark.sources.schemas import ddl
 _DIALECT = {
     "header": True,
     "escape": '"',
-    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "multiLine": True,
@@ -31,6 +30,9 @@ _DIALECT = {
 
 _SEASON_FOLDER = "file_season"
 
+# Where ``write_season_files`` puts a season inside its folder.
+ARCHIVE_PATTERN = _SEASON_FOLDER + "={season}"
+
 
 def write_feature_csv(features: DataFrame, path: str, order: Sequence[str]) -> None:
     """Replace the export at ``path``. Its files, taken by name, hold the rows in ``order``."""
@@ -65,14 +67,17 @@ def write_season_files(plays: DataFrame, folder: str, layouts: Mapping[int, Sequ
     run_concurrently(plays.sparkSession, [partial(write, *group) for group in _seasons_by_layout(layouts).items()])
 
 
-def read_season_files(spark: SparkSession, folder: str, seasons: Iterable[int], columns: Mapping[str, str]) -> DataFrame:
-    """Read archived seasons as one table of ``columns``, aligning each season by its own header.
+def read_season_files(
+    spark: SparkSession, pattern: str, seasons: Iterable[int], columns: Mapping[str, str]
+) -> DataFrame:
+    """Read one CSV file or folder per season as one table of ``columns``, aligning each by its own header.
 
-    A column that a season lacks is null there, as are empty and ``NA`` fields. Seasons without files
-    add no rows. The files of one season must share a header, or the job stops.
+    ``pattern`` is a path with ``{season}`` in it. A column that a season lacks is null there, as are
+    empty and ``NA`` fields, and columns that are not wanted are never parsed. A season without files
+    adds no rows. The files of one season must share a header, or the job stops.
     """
-    present = set(Location(spark, folder).names())
-    paths = {season: f"{folder}/{name}" for season in seasons if (name := f"{_SEASON_FOLDER}={season}") in present}
+    paths = {season: pattern.replace("{season}", str(season)) for season in seasons}
+    paths = {season: path for season, path in paths.items() if Location(spark, path).exists()}
     headers = run_concurrently(spark, [partial(_read_header, spark, path) for path in paths.values()])
     layouts = {season: header for season, header in zip(paths, headers) if header}
 

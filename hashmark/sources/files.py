@@ -27,6 +27,10 @@ class Location:
         """Whether there is a file or a folder here."""
         return self._file_system.exists(self._path)
 
+    def is_folder(self) -> bool:
+        """Whether what is here is a folder and not a file."""
+        return self._file_system.getFileStatus(self._path).isDirectory()
+
     def names(self) -> list[str]:
         """The names in this folder, in order; none if it does not exist."""
         entries = self._file_system.listStatus(self._path) if self.exists() else []

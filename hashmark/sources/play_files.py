@@ -28,11 +28,13 @@ LEDGER_COLUMNS = {
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
-    """Each file's first line as ``header``, its ``width``, and the ``positions`` of the loaded columns, null if absent."""
+    """Each file's first line as ``header``, its ``width``, and the loaded columns' ``positions``, null if absent."""
     # Finding the line number first keeps the aggregate fixed-width, which spares Spark a sort of all lines.
     first_lines = lines.groupBy("file_name").agg(F.min("line_no").alias("line_no"))
-    headers = lines.join(first_lines, LINE_KEY).withColumn("names", F.transform(split_fields(F.col("line_text")), unquote))
-    positions = F.transform(F.lit(LOADED_COLUMNS), lambda name: F.nullifzero(F.array_position("names", name)).cast("int"))
+    names = F.transform(split_fields(F.col("line_text")), unquote)
+    headers = lines.join(first_lines, LINE_KEY).withColumn("names", names)
+    found = F.transform(F.lit(LOADED_COLUMNS), lambda name: F.array_position("names", name).cast("int"))
+    positions = F.transform(found, lambda position: F.when(position > 0, position))
     return headers.select(
         "file_name", F.col("line_text").alias("header"), F.size("names").alias("width"), positions.alias("positions")
     )

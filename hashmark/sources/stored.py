@@ -41,6 +41,11 @@ class StoredTable:
         self._publish_stopped_merges()
         return self._read(self.location)
 
+    def read_near(self, rows: DataFrame, column: str) -> DataFrame:
+        """The stored rows within the range that ``rows`` cover in one column, which lets Spark skip whole files."""
+        lowest, highest = rows.agg(F.min(column), F.max(column)).first()
+        return self.read().where(F.col(column).between(lowest, highest))
+
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
         writer = self._writer(self._balanced(rows)).option("partitionOverwriteMode", "static")
@@ -75,7 +80,10 @@ class StoredTable:
         fresh = rows.dropDuplicates(self.key)
         if self.location.exists():
             fresh = materialize(fresh)
-            fresh = fresh.join(self._rows_near(fresh), self.key, "anti")
+            stored = self.read_near(fresh, self.key[0])
+            if self.partition:
+                stored = stored.where(F.col(self.partition).isin(self._partition_values(fresh)))
+            fresh = fresh.join(stored, self.key, "anti")
         self._writer(self._balanced(fresh)).mode("append").parquet(self.location.path)
 
     def merge(self, changes: DataFrame, delete: Column | None = None) -> None:
@@ -118,14 +126,6 @@ class StoredTable:
             return self._no_rows()
         return self.spark.read.schema(self.schema).parquet(location.path).select(*self.schema.names)
 
-    def _rows_near(self, rows: DataFrame) -> DataFrame:
-        """The stored rows that could share a key with ``rows``, found by filters that skip whole files."""
-        stored = self.read()
-        if self.partition:
-            stored = stored.where(F.col(self.partition).isin(self._partition_values(rows)))
-        lowest, highest = rows.agg(F.min(self.key[0]), F.max(self.key[0])).first()
-        return stored.where(F.col(self.key[0]).between(lowest, highest))
-
     def _no_rows(self) -> DataFrame:
         return self.spark.createDataFrame([], self.schema).limit(0)
 

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from hashmark.sources.files import Location
 from hashmark.sources.schemas import Source, ddl
 
 
@@ -24,13 +26,18 @@ def scan_table(spark: SparkSession, data_dir: str, source: Source) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, data_dir: str, source: Source, files_per_batch: int | None = None) -> DataFrame:
-    """Read a source table as a stream of the Parquet files that arrive in it."""
-    _check_columns(spark.read.parquet(f"{data_dir}/{source.name}.parquet"), source)
+    """Read a source table as a stream of the Parquet files that arrive in it. Its folder may still be empty."""
+    table = Location(spark, f"{data_dir}/{source.name}.parquet")
+    try:
+        _check_columns(spark.read.parquet(table.path), source)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
     reader = spark.readStream.schema(ddl(source.columns))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream refuses the path of a single file, but takes a glob that matches one.
-    return reader.parquet(f"{data_dir}/{{{source.name}.parquet}}")
+    return reader.parquet(table.path if table.is_folder() else f"{data_dir}/{{{source.name}.parquet}}")
 
 
 def check_unique_key(rows: DataFrame, source: Source) -> None:

@@ -13,6 +13,7 @@ from hashmark.functions.values import all_present, finite
 from hashmark.models.fitting import fit_models
 from hashmark.models.scoring import load_models, predict, save_models
 from hashmark.models.specs import DEFAULT_TARGET, WIN, is_target, split_by_period
+from hashmark.operators.joins import broadcast_if_small
 from hashmark.outputs import Outputs
 from hashmark.plans import games, lines, scores
 from hashmark.plans.games import GAME_KEY, MATCH_KEY, SCORES, TEAM_IDS
@@ -33,7 +34,7 @@ def stream_game_lines(
     table.create_once(unpatched)
 
     def write(updates: DataFrame) -> None:
-        table.merge(lines.revised_lines(table.read(), updates))
+        table.merge(lines.revised_lines(table.read_near(updates, "schedule_date"), updates))
 
     run_stream(stream_table(spark, data_dir, LINE_UPDATES, pace.files_per_batch), write, outputs, name, pace)
     update_ids = [F.col(f"{line}_update.update_id").alias(f"{line}_update_id") for line in lines.LINES]
@@ -54,8 +55,9 @@ def stream_score_forecast(
     arrived = outputs.table(f"{name}_results", results.schema, key=MATCH_KEY)
 
     def forecast(known_results: DataFrame, teams: DataFrame | None = None) -> DataFrame:
-        log = games.game_log(schedule.join(known_results, MATCH_KEY, "left"))
-        weekly = scores.weekly_scores(log if teams is None else log.join(teams, "team_id", "semi"))
+        weekly = scores.weekly_scores(games.game_log(schedule.join(known_results, MATCH_KEY, "left")))
+        if teams is not None:
+            weekly = weekly.join(teams, "team_id", "semi")
         return scores.forecast_scores(weekly).select(*scores.TEAM_WEEK, "score", "forecast")
 
     before_any_result = forecast(arrived.read().limit(0))
@@ -64,7 +66,7 @@ def stream_score_forecast(
 
     def write(batch: DataFrame) -> None:
         arrived.append_new(batch)
-        teams = batch.select(F.explode(F.array(*TEAM_IDS)).alias("team_id")).distinct()
+        teams = broadcast_if_small(materialize(batch.select(F.explode(F.array(*TEAM_IDS)).alias("team_id")).distinct()))
         table.merge(forecast(arrived.read(), teams).subtract(table.read().join(teams, "team_id", "semi")))
 
     run_stream(results, write, outputs, name, pace)
@@ -95,7 +97,9 @@ def stream_cover_settlement(
         new_postings = batch.where(F.col("update_id").isNotNull()).select(*postings.columns).distinct()
         new_results = batch.where(F.col("update_id").isNull()).select(*results.columns).distinct()
         run_concurrently(spark, [partial(posted.append_new, new_postings), partial(finals.append_new, new_results)])
-        table.append_new(settle(new_postings, finals.read()).unionByName(settle(posted.read(), new_results)))
+        late_postings = settle(new_postings, finals.read_near(new_postings, "schedule_date"))
+        waiting_postings = settle(posted.read_near(new_results, "schedule_date"), new_results)
+        table.append_new(late_postings.unionByName(waiting_postings))
 
     run_stream(postings.unionByName(results, allowMissingColumns=True), write, outputs, name, pace)
     return table.read()
@@ -113,7 +117,8 @@ def stream_board_rescoring(
     The first run saves the win model and the week's features; later runs use those and do not refit.
     """
     data, fits = Dataset(spark, data_dir), split_by_period(target, [WIN])
-    outputs, name = Outputs(spark, Outputs(spark, output_dir).path(f"rescoring/{quote(target, safe='')}")), "rescored_games"
+    week_folder = Outputs(spark, output_dir).path(f"rescoring/week_{quote(target, safe='')}")
+    outputs, name = Outputs(spark, week_folder), "rescored_games"
     prepared = Location(spark, outputs.path("_PREPARED"))
     if not prepared.exists():
         save_models(fit_models(data.model_games, fits), outputs.path("model"))
@@ -139,4 +144,5 @@ def _posting_stream(data: Dataset, pace: Pace) -> DataFrame:
     """The line updates between known teams, by team id, with missing lines as null."""
     updates = stream_table(data.spark, data.data_dir, LINE_UPDATES, pace.files_per_batch)
     known = games.resolve_team_ids(updates, data.names).where(all_present(TEAM_IDS))
-    return known.select("update_id", *MATCH_KEY, "posted_at", *(finite(line).alias(line) for line in lines.LINES.values()))
+    posted_lines = [finite(line).alias(line) for line in lines.LINES.values()]
+    return known.select("update_id", *MATCH_KEY, "posted_at", *posted_lines)

@@ -12,7 +12,14 @@ from hashmark.functions.csv_text import percent_decode
 from hashmark.outputs import Outputs
 from hashmark.runtime import materialize, run_concurrently
 from hashmark.sources.files import Location
-from hashmark.sources.play_files import LEDGER_COLUMNS, LINE_KEY, accepted_plays, file_ledger, parse_lines, rejected_lines
+from hashmark.sources.play_files import (
+    LEDGER_COLUMNS,
+    LINE_KEY,
+    accepted_plays,
+    file_ledger,
+    parse_lines,
+    rejected_lines,
+)
 from hashmark.sources.schemas import ddl
 from hashmark.streaming.running import CATCH_UP, Pace, run_stream
 

@@ -69,6 +69,7 @@ ODD_LINES = [
     "NA,2021,x,ASH,BAY,1,0,0.1",
     " ",
 ]
+PLAY_EVENTS = ("touchdown", "interception", "fumble_lost")
 PLAY_TEXTS = ["Run", "", "NA", None, ' a, "b" ', "line\nbreak\r\nand\rmore", 'back\\slash\\"', "#1 é", "x" * 30_000]
 
 
@@ -112,7 +113,8 @@ class OddLeagues:
         return self.random.choice(odd) if self.random.random() < chance else usual
 
     def _number(self, mean: float, spread: float, chance: float = 0.005) -> float | None:
-        return self._rarely(round(self.random.gauss(mean, spread), 3), None, math.nan, math.inf, -math.inf, chance=chance)
+        number = round(self.random.gauss(mean, spread), 3)
+        return self._rarely(number, None, math.nan, math.inf, -math.inf, chance=chance)
 
     def _line(self, mean: float) -> float | None:
         return self._rarely(round(self.random.gauss(mean, 1) * 2) / 2, None, math.nan, math.inf, -0.0, chance=0.1)
@@ -142,7 +144,8 @@ class OddLeagues:
     def _add_game(self, day: date, season: int, week: int, home: str, away: str) -> None:
         playoff = week - (18 if season >= 2021 else 17)
         label = self.random.choice(PLAYOFFS[playoff - 1]) if playoff > 0 else str(week)
-        listing = {"schedule_date": day, "schedule_season": season, "team_home": f"New {home}", "team_away": f"New {away}"}
+        names = {"team_home": f"New {home}", "team_away": f"New {away}"}
+        listing = {"schedule_date": day, "schedule_season": season, **names}
         odd_label = self._rarely(label, f" {week} ", f"{week:02}", "Final", f"{week}.0", f"{week}\n", "", "wildcard")
         self._add("game_schedule", **listing, schedule_week=odd_label)
         if other := self._rarely(None, f"Old {home}", f"new {home}", f"New {home} ", chance=0.08):
@@ -171,12 +174,14 @@ class OddLeagues:
 
     def _add_lines(self, listing: dict, label: str, home: str, away: str, edge: float) -> None:
         favorite = home if edge > 0 else away
+        odd_favorites = (f" {favorite} ", "PICK", "pick", f"\t{favorite}", None)
+        midnight = datetime.combine(listing["schedule_date"], time())
         for name in self._rarely([f"New {home}"], [], [f"Old {home}"], [f"Old {home}", f"New {home}"], [f"? {home}"]):
             self._add(
                 "game_odds",
                 **listing | {"team_home": name},
                 schedule_week=self._rarely(label, None, f"{label} ", f'"{label}\n'),
-                team_favorite_id=self._rarely(favorite, f" {favorite} ", "PICK", "pick", f"\t{favorite}", None, chance=0.1),
+                team_favorite_id=self._rarely(favorite, *odd_favorites, chance=0.1),
                 spread_favorite=self._line(-abs(edge)),
                 over_under_line=self._line(42 + edge / 4),
             )
@@ -185,7 +190,7 @@ class OddLeagues:
                 "line_updates",
                 **listing | self._rarely({}, {"team_away": "Nobody"}, {"schedule_date": date(2021, 7, 1)}),
                 update_id=next(self.ids),
-                posted_at=datetime.combine(listing["schedule_date"], time()) + timedelta(days=self.random.randint(-3, 1)),
+                posted_at=midnight + timedelta(days=self.random.randint(-3, 1)),
                 home_team_spread=self._line(-edge),
                 over_under_line=self._line(42 + edge / 4),
             )
@@ -210,7 +215,7 @@ class OddLeagues:
                 yardline_100=self._rarely(self.random.randint(1, 99), None),
                 rush_attempt=rush,
                 pass_attempt=throw,
-                **{name: self._rarely(0, 1, 1, None, chance=0.15) for name in ("touchdown", "interception", "fumble_lost")},
+                **{name: self._rarely(0, 1, 1, None, chance=0.15) for name in PLAY_EVENTS},
                 points=self._rarely(0, 3, 7, 7, None, chance=0.4),
                 epa=self._number((self.strength[offense] - self.strength[defense]) / 30, 1, 0.03) if has_epa else None,
                 play_text=self._rarely("Pass", *PLAY_TEXTS),

@@ -34,6 +34,7 @@ DEFINED_JOBS = [
     loading.play_files_load,
     loading.play_file_rejects,
     loading.plays_upsert,
+    loading.archive_plays,
     forecasts.team_indicators,
     forecasts.model_inputs,
     evaluation.stratified_folds,
@@ -61,7 +62,9 @@ def test_job_matches_its_definition_on_odd_rows(spark, odd_dir, job):
     assert_same_rows(job(spark, odd_dir), expected)
 
 
-@pytest.mark.parametrize("job", [games.model_frame, games.line_movement, loading.plays_upsert, audits.game_drop_reasons])
+@pytest.mark.parametrize(
+    "job", [games.model_frame, games.line_movement, loading.plays_upsert, audits.game_drop_reasons]
+)
 def test_job_matches_its_definition_on_sample_tables(spark, sample_dir, job):
     assert_same_rows(job(spark, sample_dir), defined(sample_dir, job.__name__))
 

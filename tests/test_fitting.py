@@ -97,4 +97,5 @@ def test_saved_models_are_refused_for_other_features(spark, tmp_path):
 def test_an_even_game_goes_to_the_visitor(spark):
     schema = "team_home_id string, team_away_id string, home_team_win_probability double"
     picks = pick_winner(spark.createDataFrame([("H", "A", p) for p in (0.7, 0.3, 0.5, None)], schema)).collect()
-    assert [(row.predicted_winner, row.win_probability) for row in picks] == [("H", 0.7), ("A", 0.7), ("A", 0.5), (None, None)]
+    assert [row.predicted_winner for row in picks] == ["H", "A", "A", None]
+    assert [row.win_probability for row in picks] == [0.7, 0.7, 0.5, None]

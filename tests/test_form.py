@@ -30,7 +30,8 @@ def test_score_forecast_of_a_worked_example(spark):
         (2022, 7, None, 20.42),
         (2022, 8, None, None),
     ]
-    weekly = spark.createDataFrame([("A", *row[:3]) for row in example], "team_id string, season int, week int, score long")
+    rows = [("A", *row[:3]) for row in example]
+    weekly = spark.createDataFrame(rows, "team_id string, season int, week int, score long")
     forecasts = scores.forecast_scores(weekly).orderBy("season", "week").collect()
     assert [row.forecast for row in forecasts] == [row[3] for row in example]
     assert [row.week for row in forecasts if row.leaks] == [15, 16, 4, 5]

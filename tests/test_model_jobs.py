@@ -12,6 +12,7 @@ from hashmark.dataset import Dataset
 from hashmark.jobs import evaluation, forecasts
 from tests import by_hand
 from tests.by_hand import GAME_KEY, OUTPUTS, assert_matches, inputs, predictions, table, training
+from tests.comparing import defined
 
 shared_dataset = cache(Dataset)
 
@@ -78,6 +79,16 @@ def test_weekly_forecast(spark, request, tables):
     assert_matches(board, "over_under_line", weekly(folder, "total"), "label")
 
 
+def test_forecast_from_files_that_another_tool_wrote(spark, sample_dir, tmp_path):
+    features = defined(sample_dir, "game_features").to_pandas(integer_object_nulls=True)
+    features.to_csv(tmp_path / "games.csv", index=False, lineterminator="\r\n")
+    for season, plays in pd.read_parquet(f"{sample_dir}/plays.parquet").groupby("season"):
+        shuffled = plays.assign(stadium="unused").drop(columns="loaded_at").sample(frac=1, axis=1, random_state=season)
+        shuffled.to_csv(tmp_path / f"plays_{season}.csv.gz", index=False, na_rep="NA")
+    board = forecasts.forecast_from_files(spark, str(tmp_path), "2022_Conference", "games.csv", "plays_{season}.csv.gz")
+    assert_board(board.toPandas(), {model: weekly(sample_dir, model) for model in OUTPUTS})
+
+
 def test_winner_board_takes_any_target_week(spark, odd_dir):
     board, expected = forecasts.winner_board(spark, odd_dir, "2021_9").toPandas(), weekly(odd_dir, "win", "2021_9")
     assert_matches(board, OUTPUTS["win"], expected)
@@ -139,13 +150,15 @@ def test_line_coefficients_reproduce_the_models(spark, odd_dir):
         expected = predictions(games, games, table(odd_dir, "game_features"))
         assert len(terms) == 1 + width + indicator_count(odd_dir)
         assert set(terms.train_rows) == {len(games)}
-        np.testing.assert_allclose(terms.train_rmse, np.sqrt(((expected.label - expected.expected) ** 2).mean()), rtol=1e-6)
+        rmse = np.sqrt(((expected.label - expected.expected) ** 2).mean())
+        np.testing.assert_allclose(terms.train_rmse, rmse, rtol=1e-6)
         assert_matches(games.assign(fitted=apply_terms(terms, games)), "fitted", expected)
 
 
 def test_win_cross_validation_and_calibration(spark, odd_dir):
     games = held_out(odd_dir, "win", table(odd_dir, "stratified_folds"))
-    games = games.assign(right=(games.expected > 0.5) == (games.label == 1), bin=(games.expected * 10).astype(int).clip(0, 9))
+    games["right"] = (games.expected > 0.5) == (games.label == 1)
+    games["bin"] = (games.expected * 10).astype(int).clip(0, 9)
     folds = games.groupby("fold", as_index=False).agg(test_rows=("right", "size"), accuracy=("right", "mean"))
     scores = evaluation.win_model_cv(spark, odd_dir).toPandas()
     for name in ("test_rows", "accuracy", "mean_accuracy"):
@@ -172,6 +185,16 @@ def test_line_cross_validation_uses_the_published_folds(spark, odd_dir):
             assert_matches(scores, name, expected, name, ["fold"])
 
 
+def test_quality_report_shows_models_that_beat_guessing(spark, sample_dir):
+    report = evaluation.model_quality_report(spark, sample_dir).toPandas().set_index(["model", "metric"])
+    games = held_out(sample_dir, "win", table(sample_dir, "stratified_folds"))
+    accuracy = ((games.expected > 0.5) == (games.label == 1)).groupby(games.fold).mean()
+    assert len(report) == 5
+    np.testing.assert_allclose(report.loc["win", "accuracy"], [10, accuracy.mean(), accuracy.std()])
+    assert accuracy.mean() > 0.55
+    assert min(report["mean"][model, "r2"] for model in ("spread", "total")) > 0.7
+
+
 def test_walk_forward_backtest(spark, odd_dir):
     backtest = evaluation.walk_forward_backtest(spark, odd_dir).toPandas()
     assert_matches(backtest, OUTPUTS["win"], walked_forward(odd_dir))
@@ -208,8 +231,10 @@ def test_feature_set_comparison(spark, odd_dir):
     for row in rows:
         games = last_season(odd_dir, row.model, width={"ratings": 29, "play_form": 41, "full": None}[row.feature_set])
         miss = (games.expected - games.label).abs().mean()
-        assert (row.train_rows, row.test_rows) == ((training(odd_dir, row.model).schedule_season < 2022).sum(), len(games))
-        assert row.loss == pytest.approx(by_hand.log_loss(games.expected, games.label) if row.model == "win" else miss, 1e-4)
+        assert row.train_rows == (training(odd_dir, row.model).schedule_season < 2022).sum()
+        assert row.test_rows == len(games)
+        loss = by_hand.log_loss(games.expected, games.label) if row.model == "win" else miss
+        assert row.loss == pytest.approx(loss, 1e-4)
 
 
 def test_win_penalty_search(spark, odd_dir):
@@ -225,7 +250,8 @@ def test_boosted_trees_are_nearly_as_good_on_held_out_games(spark, sample_dir):
     games = evaluation.boosted_win_model(spark, sample_dir).toPandas()
     assert_matches(games, "logistic_probability", last_season(sample_dir, "win"))
     assert games.boosted_probability.between(0, 1, inclusive="neither").all()
-    logistic, boosted = (by_hand.log_loss(games[f"{name}_probability"], games.home_team_win) for name in ("logistic", "boosted"))
+    logistic = by_hand.log_loss(games.logistic_probability, games.home_team_win)
+    boosted = by_hand.log_loss(games.boosted_probability, games.home_team_win)
     assert boosted < logistic + 0.02
 
 

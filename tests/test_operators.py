@@ -20,6 +20,8 @@ from hashmark.operators.summaries import correlate, describe_columns
 from tests import by_hand
 from tests.by_hand import assert_matches
 
+SERIES_ROW = st.tuples(st.sampled_from("abc"), st.none() | st.floats(-9, 9), st.sampled_from([10, 10, 11, 3]))
+
 
 @pytest.fixture
 def rng():
@@ -35,11 +37,12 @@ def with_gaps(rng, size: int) -> np.ndarray:
 
 
 @settings(max_examples=6, deadline=None, derandomize=True, database=None)
-@given(st.lists(st.tuples(st.sampled_from("abc"), st.none() | st.floats(-9, 9), st.sampled_from([10, 10, 11, 3])), min_size=8))
+@given(st.lists(SERIES_ROW, min_size=8))
 def test_each_rows_own_span_weights_its_whole_history(spark, rows):
     rows = pd.DataFrame(rows, columns=["team", "x", "span"]).astype({"x": float}).reset_index(names="t")
     rows["expected"] = [
-        rows.x[(rows.team == row.team) & (rows.t <= row.t)].ewm(span=row.span).mean().iloc[-1] for row in rows.itertuples()
+        rows.x[(rows.team == row.team) & (rows.t <= row.t)].ewm(span=row.span).mean().iloc[-1]
+        for row in rows.itertuples()
     ]
     result = dynamic_ewma(to_spark(spark, rows), "x", ["team"], ["t"], {"form": F.col("span")}, usual_spans=[10, 11])
     assert_matches(result.toPandas(), "form", rows, key=["t"], tolerance=1e-12)
@@ -53,7 +56,8 @@ def test_ewma_does_not_overflow_on_a_long_series(spark, rng):
 
 
 def test_recursive_level_ignores_missing_values(spark):
-    rows = spark.createDataFrame([("a", t, x) for t, x in enumerate([None, 20, 30, None, 10])], "team string, t int, x int")
+    scores = [("a", t, x) for t, x in enumerate([None, 20, 30, None, 10])]
+    rows = spark.createDataFrame(scores, "team string, t int, x int")
     levels = recursive_ewma(rows, "x", ["team"], ["t"], 0.4, "level").orderBy("t").collect()
     assert [row.level for row in levels] == pytest.approx([None, 20, 24, 24, 18.4])
 
@@ -76,11 +80,12 @@ def test_long_series_is_exact_across_chunks_and_long_gaps(spark, rng, span, chun
 
 
 def test_ranks_and_running_totals_of_a_hot_group(spark, rng):
-    rows = pd.DataFrame({"group": rng.choice(["hot", "cold", None], 3000, p=[0.8, 0.1, 0.1]), "x": rng.integers(0, 200, 3000)})
-    rows = rows.reset_index(names="id")
+    rows = pd.DataFrame({"group": rng.choice(["hot", "cold", None], 3000, p=[0.8, 0.1, 0.1])})
+    rows = rows.assign(x=rng.integers(0, 200, 3000)).reset_index(names="id")
     groups, df = rows.groupby("group", dropna=False).x, to_spark(spark, rows)
     ranked = rank_within(df, ["group"], [F.desc("x")]).toPandas()
-    assert_matches(ranked, "rank", rows.assign(expected=groups.rank(method="min", ascending=False)), key=["id"], tolerance=0)
+    ranks = groups.rank(method="min", ascending=False)
+    assert_matches(ranked, "rank", rows.assign(expected=ranks), key=["id"], tolerance=0)
     assert_matches(ranked, "group_total", rows.assign(expected=groups.transform("size")), key=["id"], tolerance=0)
     totals = running_total(df, ["group"], ["id"], "x").toPandas()
     assert_matches(totals, "running_total", rows.assign(expected=groups.cumsum()), key=["id"], tolerance=0)
@@ -88,7 +93,8 @@ def test_ranks_and_running_totals_of_a_hot_group(spark, rng):
 
 
 def test_as_of_join_takes_the_latest_state_whole(spark):
-    states = spark.createDataFrame([("a", 2, 1, 10), ("a", 5, 2, None), ("b", 1, 3, 30)], "team string, t int, u int, v int")
+    known = [("a", 2, 1, 10), ("a", 5, 2, None), ("b", 1, 3, 30)]
+    states = spark.createDataFrame(known, "team string, t int, u int, v int")
     events = spark.createDataFrame([("a", 1), ("a", 2), ("a", 4), ("a", 4), ("a", 9), ("c", 9)], "team string, t int")
     found = [(row.u, row.v) for row in join_as_of(events, states, ["team"], ["t"]).orderBy("team", "t").collect()]
     assert found == [(None, None), (1, 10), (1, 10), (1, 10), (2, None), (None, None)]
@@ -116,7 +122,8 @@ def test_stratified_folds_of_a_worked_example(spark):
 
 def test_shuffled_folds_are_even_mixed_and_independent_of_partitioning(spark):
     def deal(partitions, seed):
-        return shuffled_folds(spark.range(2003).repartition(partitions), ["id"], seed=seed).orderBy("id").toPandas().fold
+        rows = spark.range(2003).repartition(partitions)
+        return shuffled_folds(rows, ["id"], seed=seed).orderBy("id").toPandas().fold
 
     folds = deal(1, seed=1)
     assert np.bincount(folds).tolist() == [201] * 3 + [200] * 7

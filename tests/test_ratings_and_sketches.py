@@ -47,9 +47,10 @@ def test_power_ratings(spark, folder):
     for season, games in table(folder, "game_results").dropna(subset="total").groupby("schedule_season"):
         margin, at_home = games.score_home - games.score_away, games.neutral != 1
         net_margin = margin.where(~at_home, margin - margin[at_home].mean())
-        rating = by_hand.ridge(games.team_home_id, games.team_away_id, -1, net_margin, 1)
+        home, away = games.team_home_id, games.team_away_id
+        rating = by_hand.ridge(home, away, -1, net_margin, 1)
         for team in rating:
-            opponents = pd.concat([games.team_away_id[games.team_home_id == team], games.team_home_id[games.team_away_id == team]])
+            opponents = pd.concat([away[home == team], home[away == team]])
             rows.append((season, team, len(opponents), rating[team], opponents.map(rating).mean()))
     rated = reports.margin_power_ratings(spark, folder).toPandas()
     for name in rated.columns[2:]:

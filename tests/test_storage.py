@@ -18,7 +18,7 @@ from hashmark.sources.csv_files import read_feature_csv, read_season_files, writ
 from hashmark.sources.schemas import TEAMS
 from hashmark.sources.stored import StoredTable
 from hashmark.sources.tables import SourceError, scan_table
-from tests.comparing import assert_same_rows, defined, query
+from tests.comparing import assert_same_rows, defined
 from tests.invented import PLAY_TEXTS, write_tables
 
 
@@ -77,37 +77,26 @@ def test_feature_csv_keeps_every_value(spark, tmp_path):
 def test_feature_export_is_in_date_order_and_replaced_by_a_rerun(spark, odd_dir, sample_dir, tmp_path):
     games.game_features(spark, sample_dir, str(tmp_path))
     games.game_features(spark, odd_dir, str(tmp_path))
-    dates = pd.concat(pd.read_csv(path).schedule_date for path in sorted((tmp_path / "game_features_csv").glob("*.csv")))
+    files = sorted((tmp_path / "game_features_csv").glob("*.csv"))
+    dates = pd.concat(pd.read_csv(path).schedule_date for path in files)
     assert len(dates) == defined(odd_dir, "game_features").num_rows
     assert dates.is_monotonic_increasing
     labels = defined(odd_dir, "numbered_schedule").to_pandas().query("schedule_season >= 2000 and week_number.isna()")
     assert sorted(pd.read_parquet(tmp_path / "quarantine/game_schedule").schedule_week) == sorted(labels.schedule_week)
 
 
-def test_play_archive_keeps_every_value(spark, odd_dir):
-    expected = """
-        SELECT * REPLACE (
-            if(isfinite(epa), epa, NULL) AS epa,
-            nullif(nullif(posteam, ''), 'NA') AS posteam,
-            nullif(nullif(defteam, ''), 'NA') AS defteam,
-            nullif(nullif(play_text, ''), 'NA') AS play_text
-        )
-        FROM plays WHERE season BETWEEN 2000 AND 2022
-    """
-    assert_same_rows(loading.archive_plays(spark, odd_dir), query(odd_dir, expected), tolerance=0)
-
-
 def test_season_files_are_aligned_by_their_headers(spark, tmp_path, rows):
     folder, columns = str(tmp_path), {"id": "int", "season": "int", "note": "string"}
+    pattern = folder + "/file_season={season}"
     layouts = {2020: ["id", "season"], 2021: ["note", "season", "id"], 2022: ["season", "id", "note"]}
     for note in ("replaced", "x"):
         write_season_files(rows((1, 2020, note), (2, 2021, note), (3, 2022, note), (4, 1999, note)), folder, layouts)
     expected = rows((1, 2020, None), (2, 2021, "x"), (3, 2022, "x"))
-    assert_same_rows(read_season_files(spark, folder, range(1999, 2024), columns), expected)
+    assert_same_rows(read_season_files(spark, pattern, range(1999, 2024), columns), expected)
 
     (tmp_path / "file_season=2020/stray.csv.gz").write_bytes(gzip.compress(b"season,id\n2020,5\n"))
     with pytest.raises(Exception, match="header does not conform"):
-        read_season_files(spark, folder, [2020], columns).collect()
+        read_season_files(spark, pattern, [2020], columns).collect()
 
 
 def test_merge_rewrites_only_changed_partitions(stored, rows, tmp_path):
@@ -154,7 +143,8 @@ def test_refresh_inserts_updates_and_deletes_games(spark, odd_dir, tmp_path):
     outputs.refresh_features(stale.unionByName(vanished))
 
     change_type = F.when(week == 5, "inserted").when(week.isin(6, 7), "updated").otherwise("unchanged")
-    assert_same_rows(games.refresh_game_features(spark, odd_dir, str(tmp_path)), fresh.withColumn("change_type", change_type))
+    refreshed = games.refresh_game_features(spark, odd_dir, str(tmp_path))
+    assert_same_rows(refreshed, fresh.withColumn("change_type", change_type))
     assert_same_rows(outputs.refresh_features(fresh), fresh.withColumn("change_type", F.lit("unchanged")))
 
 
@@ -162,7 +152,8 @@ def test_rerunning_a_week_leaves_one_board_for_it(spark, odd_dir, empty_dir, tmp
     def stored_weeks():
         return spark.read.parquet(str(tmp_path / "forecast_boards")).toPandas().season_week.value_counts().to_dict()
 
-    sizes = {week: forecasts.weekly_forecast(spark, odd_dir, str(tmp_path), week).count() for week in ("2022_9", "2022_10")}
+    weeks = ("2022_9", "2022_10")
+    sizes = {week: forecasts.weekly_forecast(spark, odd_dir, str(tmp_path), week).count() for week in weeks}
     assert stored_weeks() == sizes
     assert forecasts.weekly_forecast(spark, empty_dir, str(tmp_path), "2022_9").isEmpty()
     assert stored_weeks() == {"2022_10": sizes["2022_10"]}

@@ -120,7 +120,8 @@ def test_rescoring_resumes_without_refitting(spark, odd_rows, odd_dir, tmp_path,
     week["features"] = [[*features[:-1], posted] for features, posted in zip(week.features, week.posted)]
     expected = by_hand.predictions(by_hand.training(odd_dir, "win"), week, by_hand.table(odd_dir, "game_features"))
     assert expected.expected.notna().any()
-    by_hand.assert_matches(run().toPandas(), "home_team_win_probability", expected, key=["update_id", *by_hand.GAME_KEY])
+    key = ["update_id", *by_hand.GAME_KEY]
+    by_hand.assert_matches(run().toPandas(), "home_team_win_probability", expected, key=key)
 
 
 def test_landed_files_are_loaded_once_even_when_split_between_tasks(spark, odd_dir, tmp_path, interrupt, configure):
