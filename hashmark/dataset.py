@@ -156,5 +156,6 @@ class CsvDataset(Dataset):
 
     @cached_property
     def plays(self) -> DataFrame:
-        """The plays of all season files."""
-        return read_season_files(self.spark, self.play_pattern, self.seasons, schemas.PLAYS.columns)
+        """The plays of all season files. Some tools write a flag as ``1.0``, so flags are read as doubles."""
+        columns = {**schemas.PLAYS.columns, **dict.fromkeys(play_form.PLAY_TYPES.values(), "double")}
+        return read_season_files(self.spark, self.play_pattern, self.seasons, columns)

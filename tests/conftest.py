@@ -16,12 +16,15 @@ from tests.invented import OddLeagues, write_tables
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.master": "local[*]",
+        "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         "spark.log.level": "ERROR",
         "spark.sql.shuffle.partitions": "8",
         # Far from UTC, so that a timestamp that picks up a zone by accident shows.
         "spark.sql.session.timeZone": "Pacific/Auckland",
         # Small inputs stay spread over several tasks, as large ones would be.
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b",
+        "spark.default.parallelism": "2",
         SHARED_FOLDER_SETTING: str(tmp_path_factory.mktemp("shared")),
     }
     session = build_session("tests", settings)
