@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from hashmark.jobs import audits, evaluation, forecasts, games, loading, plays, reports
-from hashmark.runtime import build_session
+from hashmark.runtime import FIRST_SEASON_SETTING, LAST_SEASON_SETTING, build_session
 from hashmark.streaming import games as game_streams
 from hashmark.streaming import play_files as file_streams
 from hashmark.streaming import plays as play_streams
@@ -44,6 +44,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--input", dest="data_dir", required=True, help="folder with the sources")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             _add_option(command, parameter)
+        command.add_argument("--seasons", type=int, nargs=2, default=(), metavar=("FIRST", "LAST"))
         command.add_argument("--save", metavar="PATH", help="write the result to a new Parquet table, not the screen")
     return parser
 
@@ -54,7 +55,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job, save = options.pop("job"), options.pop("save")
     if "interval" in options:
         options["pace"] = Pace(options.pop("files_per_batch"), options.pop("interval"))
-    result = job(build_session(job.__name__), **options)
+    settings = dict(zip((FIRST_SEASON_SETTING, LAST_SEASON_SETTING), map(str, options.pop("seasons"))))
+    result = job(build_session(job.__name__, settings), **options)
     if save:
         result.write.parquet(save)
     else:

@@ -8,10 +8,10 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hashmark.functions.calendar import SEASONS, in_seasons
+from hashmark.functions.calendar import in_seasons
 from hashmark.models.indicators import one_hot_drop_first
 from hashmark.plans import features, games, lines, play_form, ratings, scores
-from hashmark.runtime import materialize, run_concurrently
+from hashmark.runtime import materialize, run_concurrently, seasons_of
 from hashmark.sources import schemas
 from hashmark.sources.csv_files import read_feature_csv, read_season_files
 from hashmark.sources.tables import scan_table
@@ -21,13 +21,13 @@ class Dataset:
     """The tables of one input folder, and those that several jobs derive from them.
 
     Every table is planned on first use, so a job opens only the sources that it needs. Games count
-    from the first of ``seasons`` on, and plays within them.
+    from the first of the session's seasons on, and plays within them.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, seasons: range = SEASONS) -> None:
+    def __init__(self, spark: SparkSession, data_dir: str) -> None:
         self.spark = spark
         self.data_dir = data_dir
-        self.seasons = seasons
+        self.seasons = seasons_of(spark)
 
     def source(self, source: schemas.Source) -> DataFrame:
         """A source table as delivered, after a check of its columns."""

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The seasons that jobs work on by default.
 FIRST_SEASON = 2000
 LAST_SEASON = 2022
-SEASONS = range(FIRST_SEASON, LAST_SEASON + 1)
 
 # The regular season has 17 weeks, and 18 from 2021 on.
 REGULAR_WEEKS = 17
@@ -25,7 +25,7 @@ PLAYOFF_WEEKS = {
 LAST_WEEK = REGULAR_WEEKS + 1 + max(PLAYOFF_WEEKS.values())
 
 
-def in_seasons(season: Column, seasons: range = SEASONS) -> Column:
+def in_seasons(season: Column, seasons: range) -> Column:
     """Whether the season is in the range, in a form that Spark pushes down to the files."""
     return season.between(seasons[0], seasons[-1])
 

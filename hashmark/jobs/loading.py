@@ -11,9 +11,9 @@ from hashmark.dataset import Dataset
 from hashmark.functions.values import any_of, finite
 from hashmark.outputs import PLAY_ARCHIVE, Outputs
 from hashmark.plans.plays import first_stored_plays, play_revisions
-from hashmark.runtime import materialize, run_concurrently
+from hashmark.runtime import materialize, run_concurrently, seasons_of
 from hashmark.sources.csv_files import ARCHIVE_PATTERN, read_season_files, write_season_files
-from hashmark.sources.play_files import accepted_plays, parse_lines, rejected_lines
+from hashmark.sources.play_files import accepted_plays, file_layouts, parse_lines, rejected_lines
 from hashmark.sources.schemas import GAME_SOURCES, PLAY_FILE_LINES, PLAYS, Source
 from hashmark.sources.tables import check_unique_key, scan_table
 
@@ -56,8 +56,7 @@ def play_files_load(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def play_file_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Quarantine the lines of the delivered play files that cannot be loaded, each with its reason."""
-    parsed = parse_lines(scan_table(spark, data_dir, PLAY_FILE_LINES))
-    return Outputs(spark, output_dir).write(REJECTS, rejected_lines(materialize(parsed)))
+    return Outputs(spark, output_dir).write(REJECTS, rejected_lines(_parsed_delivery(spark, data_dir)))
 
 
 def plays_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -81,7 +80,14 @@ def archive_plays(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return read_season_files(spark, f"{folder}/{ARCHIVE_PATTERN}", data.seasons, PLAYS.columns)
 
 
+def _parsed_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Materialized, because Spark would copy the whole parse into every filter on its result."""
+    lines = scan_table(spark, data_dir, PLAY_FILE_LINES)
+    return materialize(parse_lines(lines, file_layouts(lines)))
+
+
 def _delivered_plays(spark: SparkSession, data_dir: str, outputs: Outputs) -> DataFrame:
-    parsed = materialize(parse_lines(scan_table(spark, data_dir, PLAY_FILE_LINES)))
+    """The sound plays of the delivery, after quarantining its other lines."""
+    parsed = _parsed_delivery(spark, data_dir)
     outputs.write(REJECTS, rejected_lines(parsed))
-    return accepted_plays(parsed)
+    return accepted_plays(parsed, seasons_of(spark))

@@ -31,6 +31,9 @@ from hashmark.runtime import materialize, run_concurrently
 # The most numbers in the equations of one fit, about 200 MB. That takes some 100,000 teams.
 MAX_EQUATION_NUMBERS = 25_000_000
 
+# The most team indicators in any one model, whose coefficients then take 80 MB.
+MAX_INDICATORS = 10_000_000
+
 # The most games that ``fit_models_by`` fits inside one task, about 40 MB of features.
 MAX_TASK_GAMES = 100_000
 
@@ -110,7 +113,11 @@ def _design(games: DataFrame, fits: Sequence[Fit], keep: Sequence[str] = ()) ->
 
 
 def _equations_fit_a_task(design: DataFrame, game_count: int, width: int, max_numbers: int) -> bool:
-    """Check an upper bound on the size of one fit's equations, counting a row's key as four numbers."""
+    """Check an upper bound on the size of one fit's equations, counting a row's key as four numbers.
+
+    Raises:
+        ValueError: if even the coefficients would be too many to send to the executors.
+    """
 
     def within_limit(indicators: int, pairs: int) -> bool:
         return (1 + width + indicators) * (width + 5) + pairs * 5 <= max_numbers
@@ -119,7 +126,10 @@ def _equations_fit_a_task(design: DataFrame, game_count: int, width: int, max_nu
     if INDICATORS[0] not in design.columns or within_limit(2 * game_count, game_count):
         return True
     meetings = design.select(*INDICATORS).distinct()
-    return within_limit(*meetings.agg(sum(F.count_distinct(name) for name in INDICATORS), F.count("*")).first())
+    indicators, pairs = meetings.agg(sum(F.count_distinct(name) for name in INDICATORS), F.count("*")).first()
+    if indicators > MAX_INDICATORS:
+        raise ValueError(f"{indicators} team indicators are too many for one model; fit a model per league")
+    return within_limit(indicators, pairs)
 
 
 def _pass_over_cluster(design: DataFrame, pending: Pending) -> list[Estimate]:

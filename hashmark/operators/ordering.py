@@ -22,13 +22,13 @@ def with_segments(df: DataFrame, keys: Sequence[str], order: Sequence[Column | s
 
     Spark chooses the cuts from a sample, so materialize the result before reading it twice.
     """
-    return df.repartitionByRange(*keys, *order).withColumn(SEGMENT, F.spark_partition_id())
+    return df.repartitionByRange(shuffle_width(df), *keys, *order).withColumn(SEGMENT, F.spark_partition_id())
 
 
 def number_rows(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Add ``row_no``, counted from 0 over the whole table along an order without ties. The result is materialized."""
-    segments = df.repartitionByRange(shuffle_width(df), *order).sortWithinPartitions(*order)
-    rows = materialize(segments.withColumns({SEGMENT: F.spark_partition_id(), "_id": F.monotonically_increasing_id()}))
+    segments = with_segments(df, [], order).sortWithinPartitions(*order)
+    rows = materialize(segments.withColumn("_id", F.monotonically_increasing_id()))
     # The ids are consecutive inside a segment, so one shift per segment turns them into row numbers.
     shifts, rows_before = [0] * shuffle_width(df), 0
     for segment, first_id, size in sorted(rows.groupBy(SEGMENT).agg(F.min("_id"), F.count("*")).collect()):

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hashmark.numerics import conjugate_gradient
+from hashmark.operators.joins import broadcast_if_small, look_up
 from hashmark.operators.sides import stack_sides
 from hashmark.runtime import materialize
 
@@ -47,10 +48,11 @@ def pairwise_ratings(
         .groupBy(*system, "node", "rival")
         .agg(F.sum("weight").cast("double").alias("weight"), F.sum("difference").cast("double").alias("difference"))
     )
-    large = links.groupBy(*system).count().where(F.col("count") > max_task_links)
+    large = links.groupBy(*system).count().where(F.col("count") > max_task_links).select(*system)
     if large.isEmpty():
         nodes = _solve_in_tasks(links, system, penalty)
     else:
+        large = broadcast_if_small(materialize(large))
         nodes = _solve_in_tasks(links.join(large, list(system), "anti"), system, penalty).unionByName(
             _solve_across_cluster(materialize(links.join(large, list(system), "semi")), system, penalty)
         )
@@ -105,7 +107,7 @@ def _multiply(nodes: DataFrame, links: DataFrame, system: Sequence[str]) -> Data
     """Set each node's ``product``: its row of the equations times the vector ``direction``."""
     node_key = [*system, "node"]
     own = nodes.withColumn("product", F.col("diagonal") * F.col("direction"))
-    from_rivals = links.join(nodes.select(*node_key, "direction"), node_key).select(
+    from_rivals = look_up(links, nodes.select(*node_key, "direction"), node_key).select(
         *system, F.col("rival").alias("node"), (-F.col("weight") * F.col("direction")).alias("product")
     )
     terms = own.unionByName(from_rivals, allowMissingColumns=True)

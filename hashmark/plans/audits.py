@@ -27,23 +27,27 @@ def value_problems(
     def check(problem: str, value: str, is_bad: Column) -> Column:
         return record(problem=problem, bad_value=F.when(is_bad, F.col(value)))
 
-    def findings(name: str, table: DataFrame, *checks: Column) -> DataFrame:
-        return table.select(F.lit(name).alias("source_table"), F.inline(F.array(*checks)))
+    def listings(table: DataFrame, *columns: str) -> DataFrame:
+        return resolve_team_ids(table.groupBy("team_home", "team_away", *columns).count(), names)
+
+    def findings(name: str, counted: DataFrame, *checks: Column) -> DataFrame:
+        return counted.select(F.lit(name).alias("source_table"), F.inline(F.array(*checks)), "count")
 
     teams = [check("unknown_team", f"team_{side}", F.col(f"team_{side}_id").isNull()) for side in SIDES]
-    week = check("bad_week", "schedule_week", week_number().isNull())
+    weeks = check("bad_week", "schedule_week", week_number().isNull())
     favorites = check("unknown_favorite", "team_favorite_id", is_unknown_favorite(favorite, home, away))
+    records = check("bad_record", "w_l", is_malformed_record(F.col("w_l")))
     tables = [
-        findings("game_schedule", resolve_team_ids(schedule, names), *teams, week),
-        findings("game_odds", resolve_team_ids(odds, names), *teams, favorites),
-        findings("line_updates", resolve_team_ids(updates, names), *teams),
-        findings("team_ratings", ratings, check("bad_record", "w_l", is_malformed_record(F.col("w_l")))),
+        findings("game_schedule", listings(schedule, "schedule_season", "schedule_week"), *teams, weeks),
+        findings("game_odds", listings(odds, "team_favorite_id"), *teams, favorites),
+        findings("line_updates", listings(updates), *teams),
+        findings("team_ratings", ratings.groupBy("w_l").count(), records),
     ]
     return (
         reduce(DataFrame.unionByName, tables)
         .where(F.col("bad_value").isNotNull())
         .groupBy("source_table", "problem", "bad_value")
-        .agg(F.count("*").alias("occurrences"))
+        .agg(F.sum("count").alias("occurrences"))
     )
 
 

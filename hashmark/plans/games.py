@@ -34,7 +34,10 @@ STRENGTH_COLUMNS = {
 
 
 def resolve_team_ids(listings: DataFrame, names: DataFrame) -> DataFrame:
-    """Add ``team_home_id`` and ``team_away_id`` by exact name; an unknown name gives null."""
+    """Add ``team_home_id`` and ``team_away_id`` by exact name; an unknown name gives null.
+
+    Drop or count copies first. A flood of equal rows compresses so well that Spark does not see it as a hot key.
+    """
     return join_both_sides(listings, names, {"team_name": "team_{side}"}, {"team_id": "team_{side}_id"})
 
 
@@ -60,7 +63,7 @@ def normalize_schedule(schedule: DataFrame, names: DataFrame, first_season: int
         .withColumn("schedule_week", week_number())
         .where(F.col("schedule_week").isNotNull())
     )
-    return resolve_team_ids(numbered, names).select(*GAME_KEY).distinct()
+    return resolve_team_ids(numbered.distinct(), names).select(*GAME_KEY).distinct()
 
 
 def unusable_schedule_rows(schedule: DataFrame, first_season: int = FIRST_SEASON) -> DataFrame:

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from hashmark.functions.arrays import record
 from hashmark.functions.betting import home_cover, home_spread, under_cover
 from hashmark.functions.calendar import FIRST_SEASON, period_key
-from hashmark.functions.values import any_of, finite, unsigned_zero
+from hashmark.functions.values import all_present, any_of, finite, unsigned_zero
 from hashmark.operators.ordering import SEGMENT, with_segments
-from hashmark.plans.games import MATCH_KEY, resolve_team_ids
+from hashmark.plans.games import MATCH_KEY, SCORES, TEAM_IDS, resolve_team_ids
+from hashmark.sources.schemas import GAME_SCHEDULE
 
 # Odds and updates name a game by its date and team names.
 LISTING_KEY = ["schedule_date", "team_home", "team_away"]
@@ -37,8 +38,9 @@ def listed_lines(odds: DataFrame, names: DataFrame, first_season: int = FIRST_SE
         home_team_spread=unsigned_zero(home_spread(F.col("team_favorite_id"), finite("spread_favorite"), home, away)),
         over_under_line=unsigned_zero(finite("over_under_line")),
     )
+    needed = [*GAME_SCHEDULE.columns, "team_favorite_id", "spread_favorite", "over_under_line"]
     return (
-        resolve_team_ids(odds.where(F.col("schedule_season") >= first_season), names)
+        resolve_team_ids(odds.where(F.col("schedule_season") >= first_season).select(*needed).distinct(), names)
         .where(home.isNotNull() & away.isNotNull())
         .groupBy(*MATCH_KEY)
         .agg(F.min(listing).alias("listing"))
@@ -101,6 +103,18 @@ def attach_lines(results: DataFrame, lines: DataFrame) -> DataFrame:
     return settle_lines(results.join(lines, MATCH_KEY, "left"))
 
 
+def postings(updates: DataFrame, names: DataFrame) -> DataFrame:
+    """Each update between known teams once, by team id, with missing lines as null."""
+    known = resolve_team_ids(updates.distinct(), names).where(all_present(TEAM_IDS))
+    return known.select("update_id", *MATCH_KEY, "posted_at", *(finite(line).alias(line) for line in LINES.values()))
+
+
+def settle_postings(posted: DataFrame, finals: DataFrame) -> DataFrame:
+    """The ``postings`` for which there is a final score, each settled by its own lines."""
+    settled = settle_lines(posted.join(finals, MATCH_KEY))
+    return settled.select("update_id", *MATCH_KEY, *LINES.values(), *SCORES, "home_cover", "under_cover")
+
+
 def line_moves(updates: DataFrame) -> DataFrame:
     """Per listing, the number of updates and each line's first value, last value and changes.
 

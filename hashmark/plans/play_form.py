@@ -27,6 +27,9 @@ SERIES = [f"{play_type}_{unit}" for unit in UNITS for play_type in PLAY_TYPES]
 FORM_COLUMNS = {series: f"ewma_dynamic_window_{series}" for series in SERIES}
 SERIES_KEY = ["series", "team"]
 
+# The same key for windows, whose sort is quicker with the more varied column first.
+_WINDOW_KEY = ["team", "series"]
+
 # The span of the form up to week 10; later weeks, up to the one after the final, use their own number.
 BASE_SPAN = 10
 _DYNAMIC_SPANS = range(BASE_SPAN, LAST_WEEK + 2)
@@ -49,17 +52,23 @@ def weekly_epa(plays: DataFrame) -> DataFrame:
 
     All four series come from one scan and one aggregation, which works on a stream as well.
     """
-    memberships = [
-        record(series=f"{play_type}_{unit}", team=F.when(F.col(attempt) == 1, F.col(team)))
-        for unit, team in UNITS.items()
-        for play_type, attempt in PLAY_TYPES.items()
-    ]
+
+    def summary(play_type: str) -> Column:
+        of_type = F.col(PLAY_TYPES[play_type]) == 1
+        return record(
+            series=F.lit([f"{play_type}_{unit}" for unit in UNITS])[F.col("unit")],
+            plays=F.count_if(of_type),
+            epa=F.avg(F.when(of_type, finite("epa"))),
+        )
     return (
         scrimmage_plays(plays)
-        .select(F.inline(F.array(*memberships)), *PERIOD, finite("epa").alias("epa"))
+        .select("*", F.posexplode(F.array(*UNITS.values())).alias("unit", "team"))
         .where(F.col("team").isNotNull())
-        .groupBy(*SERIES_KEY, *PERIOD)
-        .agg(F.count("*").alias("plays"), F.avg("epa").alias("epa"))
+        .groupBy("unit", "team", *PERIOD)
+        .agg(F.array(*map(summary, PLAY_TYPES)).alias("by_type"))
+        .select("team", *PERIOD, F.inline("by_type"))
+        .where(F.col("plays") > 0)
+        .select(*SERIES_KEY, *PERIOD, "plays", "epa")
     )
 
 
@@ -96,7 +105,7 @@ def dynamic_form(weeks: DataFrame) -> DataFrame:
     """Add each team's ``form`` going into each week: the weighted mean of its earlier weekly EPA."""
     # Partitioning by team alone also serves ``wide_form``, which brings the four series together.
     lagged = _with_earlier_epa(weeks.repartition(shuffle_width(weeks), "team")).withColumn("span", dynamic_span())
-    return dynamic_ewma(lagged, "epa_shifted", SERIES_KEY, PERIOD, {"form": F.col("span")}, _DYNAMIC_SPANS)
+    return dynamic_ewma(lagged, "epa_shifted", _WINDOW_KEY, PERIOD, {"form": F.col("span")}, _DYNAMIC_SPANS)
 
 
 def coming_form(weekly: DataFrame, coming: DataFrame) -> DataFrame:
@@ -109,7 +118,7 @@ def coming_form(weekly: DataFrame, coming: DataFrame) -> DataFrame:
 
 def fixed_span_level(weekly: DataFrame, span: int = BASE_SPAN) -> DataFrame:
     """Each team's EPA ``level`` after each week, that week included."""
-    return ewma(weekly.select(*SERIES_KEY, *PERIOD, "epa"), "epa", SERIES_KEY, PERIOD, span, "level")
+    return ewma(weekly.select(*SERIES_KEY, *PERIOD, "epa"), "epa", _WINDOW_KEY, PERIOD, span, "level")
 
 
 def wide_form(form: DataFrame) -> DataFrame:
@@ -136,7 +145,7 @@ def compare_spans(weekly: DataFrame, fixed_spans: Sequence[int]) -> DataFrame:
     rules = {"dynamic": dynamic_span(), **{str(span): F.lit(span) for span in fixed_spans}}
     usual_spans = [*_DYNAMIC_SPANS, *fixed_spans]
     return (
-        dynamic_ewma(_with_earlier_epa(weekly), "epa_shifted", SERIES_KEY, PERIOD, rules, usual_spans)
+        dynamic_ewma(_with_earlier_epa(weekly), "epa_shifted", _WINDOW_KEY, PERIOD, rules, usual_spans)
         .unpivot(["series", "epa"], list(rules), "span_rule", "form")
         .groupBy("series", "span_rule")
         .agg(*error_summary(F.col("epa") - F.col("form")))
@@ -144,4 +153,4 @@ def compare_spans(weekly: DataFrame, fixed_spans: Sequence[int]) -> DataFrame:
 
 
 def _with_earlier_epa(weeks: DataFrame) -> DataFrame:
-    return weeks.withColumn("epa_shifted", previous("epa", SERIES_KEY, PERIOD))
+    return weeks.withColumn("epa_shifted", previous("epa", _WINDOW_KEY, PERIOD))

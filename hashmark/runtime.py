@@ -1,4 +1,4 @@
-"""Sessions, the cluster's shared folder and concurrent Spark jobs."""
+"""Sessions and their settings, the cluster's shared folder and concurrent Spark jobs."""
 
 from __future__ import annotations
 
@@ -13,9 +13,13 @@ from typing import TypeVar
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from hashmark.functions.calendar import FIRST_SEASON, LAST_SEASON
+
 Result = TypeVar("Result")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+FIRST_SEASON_SETTING = "spark.hashmark.firstSeason"
+LAST_SEASON_SETTING = "spark.hashmark.lastSeason"
 MAX_CONCURRENT_JOBS = 8
 
 # Recommended settings. They affect speed and housekeeping only, never a result.
@@ -39,6 +43,15 @@ def build_session(name: str = "hashmark", settings: Mapping[str, str] | None = N
     return SparkSession.builder.appName(name).config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def seasons_of(spark: SparkSession) -> range:
+    """The seasons that the session's jobs work on: 2000 to 2022, unless its settings name others."""
+    first = int(spark.conf.get(FIRST_SEASON_SETTING, str(FIRST_SEASON)))
+    last = int(spark.conf.get(LAST_SEASON_SETTING, str(LAST_SEASON)))
+    if last < first:
+        raise ValueError(f"the last season, {last}, is before the first, {first}")
+    return range(first, last + 1)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach, and make sure checkpoints go there.
 

@@ -62,6 +62,11 @@ class NewFolder(Location):
     def __init__(self, parent: Location) -> None:
         super().__init__(parent.spark, f"{parent.path}/{uuid.uuid4().hex}")
 
-    def remove(self) -> None:
-        """Remove the folder and what was written into it."""
+    def remove(self, first: str | None = None) -> None:
+        """Remove the folder and what was written into it.
+
+        That is not atomic, so a marker that vouches for the other files should go ``first``.
+        """
+        if first:
+            self._file_system.delete((self / first)._path, False)
         self._file_system.delete(self._path, True)

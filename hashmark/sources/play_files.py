@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hashmark.functions.calendar import SEASONS, in_seasons
+from hashmark.functions.calendar import in_seasons
 from hashmark.functions.csv_text import covers_line, field_text, split_fields, strict_cast, unquote
 from hashmark.functions.values import any_of
 from hashmark.sources.schemas import PLAYS
@@ -27,20 +27,27 @@ LEDGER_COLUMNS = {
 }
 
 
-def file_headers(lines: DataFrame) -> DataFrame:
-    """Each file's first line as ``header``, its ``width``, and the loaded columns' ``positions``, null if absent."""
+def file_layouts(lines: DataFrame) -> DataFrame:
+    """Each file's first line as ``header``, the number of ``lines`` after it, and what the header says.
+
+    ``width`` is its number of fields, and ``positions`` tells where each loaded column is, or null.
+    """
     # Finding the line number first keeps the aggregate fixed-width, which spares Spark a sort of all lines.
-    first_lines = lines.groupBy("file_name").agg(F.min("line_no").alias("line_no"))
+    first_lines = lines.groupBy("file_name").agg(F.min("line_no").alias("line_no"), (F.count("*") - 1).alias("lines"))
     names = F.transform(split_fields(F.col("line_text")), unquote)
     headers = lines.join(first_lines, LINE_KEY).withColumn("names", names)
     found = F.transform(F.lit(LOADED_COLUMNS), lambda name: F.array_position("names", name).cast("int"))
     positions = F.transform(found, lambda position: F.when(position > 0, position))
     return headers.select(
-        "file_name", F.col("line_text").alias("header"), F.size("names").alias("width"), positions.alias("positions")
+        "file_name",
+        F.col("line_text").alias("header"),
+        "lines",
+        F.size("names").alias("width"),
+        positions.alias("positions"),
     )
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     """Type every line but headers and empty lines, or give the ``reason`` why it cannot be loaded.
 
     The reason is ``shape`` for broken quoting or a wrong number of fields, ``number`` for a value that
@@ -49,7 +56,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     line, fields = F.col("line_text"), F.col("fields")
     texts = {name: F.col("texts")[index] for index, name in enumerate(LOADED_COLUMNS)}
     records = (
-        lines.join(file_headers(lines), "file_name")
+        lines.join(layouts, "file_name")
         .where((line != "") & (line != F.col("header")))
         .withColumn("fields", split_fields(line))
         .withColumn("texts", F.transform(F.transform("positions", lambda at: F.try_element_at(fields, at)), field_text))
@@ -64,7 +71,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return judged.select(*LINE_KEY, *LOADED_COLUMNS, "reason", F.when(_is_rejected(), line).alias("line_text"))
 
 
-def accepted_plays(parsed: DataFrame, seasons: range = SEASONS) -> DataFrame:
+def accepted_plays(parsed: DataFrame, seasons: range) -> DataFrame:
     """The sound lines of the wanted seasons. A play that comes on several lines stays repeated."""
     return parsed.where(_is_accepted(seasons)).select(*LINE_KEY, *LOADED_COLUMNS)
 
@@ -74,17 +81,14 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(_is_rejected()).select(*LINE_KEY, "reason", "line_text")
 
 
-def file_ledger(lines: DataFrame, parsed: DataFrame, seasons: range = SEASONS) -> DataFrame:
+def file_ledger(layouts: DataFrame, parsed: DataFrame, seasons: range) -> DataFrame:
     """Per file: its header, the loaded columns that it lacks, and what became of the lines after the header."""
-    sizes = lines.groupBy("file_name").agg((F.count("*") - 1).alias("lines"))
     outcomes = parsed.groupBy("file_name").agg(
         F.count_if(_is_accepted(seasons)).alias("accepted"), F.count_if(_is_rejected()).alias("rejected")
     )
     missing = F.array_join(F.filter(F.lit(LOADED_COLUMNS), lambda _, index: F.col("positions")[index].isNull()), ",")
     return (
-        file_headers(lines)
-        .select("file_name", "header", missing.alias("missing_columns"))
-        .join(sizes, "file_name")
+        layouts.select("file_name", "header", missing.alias("missing_columns"), "lines")
         .join(outcomes, "file_name", "left")
         .fillna(0)
         .withColumn("skipped", F.col("lines") - F.col("accepted") - F.col("rejected"))

@@ -63,7 +63,7 @@ class StoredTable:
 
         ``rows`` is written as it is laid out. It is read twice, and must not be computed from this table.
         """
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.location.path)
+        self._overwrite_partitions(rows)
         for folder in self._partition_folders(set(values) - set(self._partition_values(rows))):
             self._no_rows().drop(self.partition).write.mode("overwrite").parquet(folder.path)
 
@@ -102,24 +102,28 @@ class StoredTable:
         written = self._balanced(changes if delete is None else changes.where(~delete))
         stored = self.read().where(F.col(self.partition).isin(touched))
         if not self._partition_folders(touched):
-            self.replace_partitions(written, [])
+            self._overwrite_partitions(written)
             return
         kept = stored.join(broadcast_if_small(changes.select(*self.key)), self.key, "anti")
         stage = NewFolder(self.location / _STAGES)
         kept.unionByName(written).write.parquet(stage.path)
         (stage / _STAGED_PARTITIONS).write_note(json.dumps(touched))
         self._publish(stage)
-        stage.remove()
+        stage.remove(first=_STAGED_PARTITIONS)
+
+    def _overwrite_partitions(self, rows: DataFrame) -> None:
+        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.location.path)
 
     def _publish(self, stage: Location) -> None:
         self.replace_partitions(self._read(stage), json.loads((stage / _STAGED_PARTITIONS).read_note()))
-        (stage / _PUBLISHED).write_note()
 
     def _publish_stopped_merges(self) -> None:
         stages = self.location / _STAGES
         for stage in (stages / name for name in stages.names()):
             if (stage / _STAGED_PARTITIONS).exists() and not (stage / _PUBLISHED).exists():
                 self._publish(stage)
+                # Another run made this stage, so it is marked and left in place.
+                (stage / _PUBLISHED).write_note()
 
     def _read(self, location: Location) -> DataFrame:
         if not location.exists():

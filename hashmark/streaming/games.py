@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hashmark.dataset import Dataset
-from hashmark.functions.values import all_present, finite
+from hashmark.functions.values import all_present
 from hashmark.models.fitting import fit_models
 from hashmark.models.scoring import load_models, predict, save_models
 from hashmark.models.specs import DEFAULT_TARGET, WIN, is_target, split_by_period
@@ -82,26 +82,23 @@ def stream_cover_settlement(
     join would grow for ever, and would keep all lines of a heavily traded game in one task.
     """
     outputs, name = Outputs(spark, output_dir), "settled_lines"
-    postings = _posting_stream(Dataset(spark, data_dir), pace).drop("posted_at")
+    names = Dataset(spark, data_dir).names
+    updates = stream_table(spark, data_dir, LINE_UPDATES, pace.files_per_batch)
     results = games.played(_result_stream(spark, data_dir, pace))
-
-    def settle(some_postings: DataFrame, some_results: DataFrame) -> DataFrame:
-        settled = lines.settle_lines(some_postings.join(some_results, MATCH_KEY))
-        return settled.select(*postings.columns, *SCORES, "home_cover", "under_cover")
-
-    posted = outputs.table(f"{name}_postings", postings.schema, key=["update_id"])
+    postings = outputs.table(f"{name}_postings", lines.postings(updates, names).schema, key=["update_id"])
     finals = outputs.table(f"{name}_results", results.schema, key=MATCH_KEY)
-    table = outputs.table(name, settle(postings, results).schema, key=["update_id"])
+    table = outputs.table(name, lines.settle_postings(postings.read(), finals.read()).schema, key=["update_id"])
 
     def write(batch: DataFrame) -> None:
-        new_postings = batch.where(F.col("update_id").isNotNull()).select(*postings.columns).distinct()
-        new_results = batch.where(F.col("update_id").isNull()).select(*results.columns).distinct()
-        run_concurrently(spark, [partial(posted.append_new, new_postings), partial(finals.append_new, new_results)])
-        late_postings = settle(new_postings, finals.read_near(new_postings, "schedule_date"))
-        waiting_postings = settle(posted.read_near(new_results, "schedule_date"), new_results)
-        table.append_new(late_postings.unionByName(waiting_postings))
-
-    run_stream(postings.unionByName(results, allowMissingColumns=True), write, outputs, name, pace)
+        is_update = F.col("update_id").isNotNull()
+        new_postings = materialize(lines.postings(batch.where(is_update).select(*updates.columns), names))
+        new_finals = materialize(batch.where(~is_update).select(*results.columns).distinct())
+        run_concurrently(spark, [partial(postings.append_new, new_postings), partial(finals.append_new, new_finals)])
+        came_second = lines.settle_postings(new_postings, finals.read_near(new_postings, "schedule_date"))
+        were_waiting = lines.settle_postings(postings.read_near(new_finals, "schedule_date"), new_finals)
+        table.append_new(came_second.unionByName(were_waiting))
+
+    run_stream(updates.unionByName(results, allowMissingColumns=True), write, outputs, name, pace)
     return table.read()
 
 
@@ -126,23 +123,19 @@ def stream_board_rescoring(
         prepared.write_note()
     model, week = load_models(spark, outputs.path("model"), fits), spark.read.parquet(outputs.path("games"))
 
-    spreads = _posting_stream(data, pace).drop("over_under_line").where(F.col("home_team_spread").isNotNull())
-    rescored = predict(spreads.join(week, MATCH_KEY), model, fits).select(
-        "update_id", *GAME_KEY, "posted_at", "home_team_spread", F.col("prediction").alias(WIN.output)
-    )
-    table = outputs.table(name, rescored.schema, key=["update_id", *GAME_KEY])
-    run_stream(rescored, table.append_new, outputs, name, pace)
+    def rescore(updates: DataFrame) -> DataFrame:
+        spreads = lines.postings(updates, data.names).drop("over_under_line").where(all_present(["home_team_spread"]))
+        return predict(spreads.join(week, MATCH_KEY), model, fits).select(
+            "update_id", *GAME_KEY, "posted_at", "home_team_spread", F.col("prediction").alias(WIN.output)
+        )
+
+    stream = stream_table(spark, data_dir, LINE_UPDATES, pace.files_per_batch)
+    table = outputs.table(name, rescore(stream).schema, key=["update_id", *GAME_KEY])
+    run_stream(stream, lambda updates: table.append_new(rescore(updates)), outputs, name, pace)
     return table.read()
 
 
 def _result_stream(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
+    """The scores that arrive. A row that only announces a game is no result, and must not stand in for one."""
     elo = stream_table(spark, data_dir, ELO_GAMES, pace.files_per_batch)
-    return games.reported_results(elo).select(*MATCH_KEY, *SCORES)
-
-
-def _posting_stream(data: Dataset, pace: Pace) -> DataFrame:
-    """The line updates between known teams, by team id, with missing lines as null."""
-    updates = stream_table(data.spark, data.data_dir, LINE_UPDATES, pace.files_per_batch)
-    known = games.resolve_team_ids(updates, data.names).where(all_present(TEAM_IDS))
-    posted_lines = [finite(line).alias(line) for line in lines.LINES.values()]
-    return known.select("update_id", *MATCH_KEY, "posted_at", *posted_lines)
+    return games.reported_results(elo).select(*MATCH_KEY, *SCORES).dropna(how="all", subset=SCORES)

@@ -10,12 +10,13 @@ from pyspark.sql.types import StructType
 
 from hashmark.functions.csv_text import percent_decode
 from hashmark.outputs import Outputs
-from hashmark.runtime import materialize, run_concurrently
+from hashmark.runtime import materialize, run_concurrently, seasons_of
 from hashmark.sources.files import Location
 from hashmark.sources.play_files import (
     LEDGER_COLUMNS,
     LINE_KEY,
     accepted_plays,
+    file_layouts,
     file_ledger,
     parse_lines,
     rejected_lines,
@@ -53,7 +54,7 @@ def load_arriving_files(arriving: DataFrame, outputs: Outputs, pace: Pace = CATC
 
     A file enters the ledger only after its lines are stored.
     """
-    name = "play_file_ledger"
+    name, seasons = "play_file_ledger", seasons_of(outputs.spark)
     ledger = outputs.table(name, StructType.fromDDL(ddl(LEDGER_COLUMNS)), key=["file_name"])
 
     def append(table: str, rows: DataFrame, partition: str | None = None) -> None:
@@ -61,13 +62,14 @@ def load_arriving_files(arriving: DataFrame, outputs: Outputs, pace: Pace = CATC
 
     def write(batch: DataFrame) -> None:
         lines = number_lines(batch)
-        parsed = materialize(parse_lines(lines))
+        layouts = materialize(file_layouts(lines))
+        parsed = materialize(parse_lines(lines, layouts))
         steps = [
-            partial(append, "landed_plays", accepted_plays(parsed), "season"),
+            partial(append, "landed_plays", accepted_plays(parsed, seasons), "season"),
             partial(append, "quarantine/landed_lines", rejected_lines(parsed)),
         ]
         run_concurrently(batch.sparkSession, steps)
-        ledger.append_new(file_ledger(lines, parsed))
+        ledger.append_new(file_ledger(layouts, parsed, seasons))
 
     run_stream(arriving, write, outputs, name, pace)
     return ledger.read()

@@ -12,7 +12,7 @@ from hashmark.plans import play_form
 from hashmark.plans.games import PERIOD
 from hashmark.plans.play_form import SERIES_KEY
 from hashmark.plans.plays import daily_arrivals
-from hashmark.runtime import materialize
+from hashmark.runtime import materialize, seasons_of
 from hashmark.sources.schemas import PLAYS
 from hashmark.sources.tables import stream_table
 from hashmark.streaming.running import CATCH_UP, Pace, run_stream
@@ -92,4 +92,5 @@ def stream_late_plays(
 
 
 def _season_plays(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
-    return stream_table(spark, data_dir, PLAYS, pace.files_per_batch).where(in_seasons(F.col("season")))
+    plays = stream_table(spark, data_dir, PLAYS, pace.files_per_batch)
+    return plays.where(in_seasons(F.col("season"), seasons_of(spark)))

@@ -38,12 +38,15 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
     earlier = {}
 
     def change(name: str, value: str) -> None:
-        earlier.setdefault(name, spark.conf.get(name))
+        earlier.setdefault(name, spark.conf.get(name, None))
         spark.conf.set(name, value)
 
     yield change
     for name, value in earlier.items():
-        spark.conf.set(name, value)
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
 
 
 @pytest.fixture(scope="session")

@@ -79,6 +79,12 @@ def test_too_many_teams_for_the_equations_give_the_same_model(spark):
     assert_optimal(predict(df, fit_models(df, fits, max_numbers=10), fits).toPandas(), games, 1e-3)
 
 
+def test_too_many_teams_for_any_one_model_are_refused(spark, monkeypatch):
+    monkeypatch.setattr("hashmark.models.fitting.MAX_INDICATORS", 5)
+    with pytest.raises(ValueError, match="model per league"):
+        fit_models(to_spark(spark, invent_games(50)), fits_of(CLASSIFIER), max_numbers=10)
+
+
 def test_a_group_too_large_for_a_task_gets_the_same_model(spark):
     games = invent_games(600)
     df, fits = to_spark(spark, games, within="league"), fits_of(CLASSIFIER, REGRESSION)

@@ -172,6 +172,7 @@ def test_win_cross_validation_and_calibration(spark, odd_dir):
 
 def test_line_cross_validation_uses_the_published_folds(spark, odd_dir):
     published = evaluation.shuffled_folds(spark, odd_dir).toPandas()
+    report = evaluation.model_quality_report(spark, odd_dir).toPandas()
     for model, job in {"spread": evaluation.spread_model_cv, "total": evaluation.total_model_cv}.items():
         games = held_out(odd_dir, model, published[published.model == model])
         assert len(games) == len(training(odd_dir, model))
@@ -183,6 +184,8 @@ def test_line_cross_validation_uses_the_published_folds(spark, odd_dir):
         scores = job(spark, odd_dir).toPandas()
         for name in expected.columns.drop("fold"):
             assert_matches(scores, name, expected, name, ["fold"])
+        means = expected[["mae", "r2"]].mean().rename_axis("metric").reset_index(name="expected")
+        assert_matches(report[report.model == model], "mean", means, key=["metric"])
 
 
 def test_quality_report_shows_models_that_beat_guessing(spark, sample_dir):
@@ -225,6 +228,12 @@ def test_betting_edges_are_picked_and_settled(spark, odd_dir):
             assert bet.outcome == {None: None, "push": "push", bet.pick: "won"}.get(winner, "lost")
 
 
+@pytest.mark.parametrize("job", [evaluation.betting_edge_backtest, evaluation.boosted_win_model])
+def test_first_season_has_nothing_to_learn_from(spark, odd_dir, job):
+    assert training(odd_dir, "win").schedule_season.min() == 2019
+    assert job(spark, odd_dir, season=2019).isEmpty()
+
+
 def test_feature_set_comparison(spark, odd_dir):
     rows = evaluation.feature_set_comparison(spark, odd_dir).collect()
     assert len({(row.model, row.feature_set) for row in rows}) == len(rows) == 9
@@ -246,7 +255,7 @@ def test_win_penalty_search(spark, odd_dir):
         assert row.brier == pytest.approx(((games.expected - games.label) ** 2).mean(), 1e-4)
 
 
-def test_boosted_trees_are_nearly_as_good_on_held_out_games(spark, sample_dir):
+def test_boosted_trees_are_nearly_as_good_given_a_thousand_games(spark, sample_dir):
     games = evaluation.boosted_win_model(spark, sample_dir).toPandas()
     assert_matches(games, "logistic_probability", last_season(sample_dir, "win"))
     assert games.boosted_probability.between(0, 1, inclusive="neither").all()
@@ -255,9 +264,16 @@ def test_boosted_trees_are_nearly_as_good_on_held_out_games(spark, sample_dir):
     assert boosted < logistic + 0.02
 
 
-def test_every_family_is_scored_on_the_same_held_out_games(spark, sample_dir):
-    families = evaluation.alternative_model_search(spark, sample_dir).toPandas().set_index("family")
-    games = last_season(sample_dir, "win")
+def test_boosted_trees_pick_winners_from_a_few_odd_games(spark, odd_dir):
+    games = evaluation.boosted_win_model(spark, odd_dir).toPandas()
+    assert_matches(games, "logistic_probability", last_season(odd_dir, "win"))
+    assert games.boosted_probability.between(0, 1, inclusive="neither").all()
+    assert ((games.boosted_probability > 0.5) == games.home_team_win).mean() > 0.55
+
+
+def test_every_family_is_scored_on_the_same_held_out_games(spark, odd_dir):
+    families = evaluation.alternative_model_search(spark, odd_dir).toPandas().set_index("family")
+    games = last_season(odd_dir, "win")
     assert len(families) == 6
     assert set(families.test_rows) == {len(games)}
     assert (families.accuracy > 0.55).all()

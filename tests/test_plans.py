@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hashmark.dataset import Dataset
 from hashmark.jobs import audits, games, plays, reports
 from hashmark.operators.joins import broadcast_if_small, look_up
-from hashmark.sources.play_files import parse_lines
+from hashmark.sources.play_files import file_layouts, parse_lines
 
 
 @pytest.fixture
@@ -79,7 +79,7 @@ def test_huge_file_is_parsed_by_many_tasks(spark, final_plan):
     text = F.when(F.col("id") == 0, "play_id,season,week").otherwise(F.concat("id", F.lit(",2020,1")))
     name = F.when(F.col("id") % 500 == 1, F.col("id").cast("string")).otherwise("huge.csv")
     lines = spark.range(20_000, numPartitions=8).select(name, "id", text).toDF("file_name", "line_no", "line_text")
-    assert "skew=true" in final_plan(parse_lines(lines))
+    assert "skew=true" in final_plan(parse_lines(lines, file_layouts(lines)))
 
 
 def test_keys_are_broadcast_only_within_the_limit(spark, final_plan):

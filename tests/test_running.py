@@ -1,4 +1,4 @@
-"""The command line and the use of the cluster's shared folder."""
+"""The command line, session settings and the use of the cluster's shared folder."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from hashmark import cli
+from hashmark.jobs.plays import team_week_epa
 from hashmark.runtime import SHARED_FOLDER_SETTING, materialize, output_folder, shared_folder
 from tests.comparing import assert_same_rows, defined
 
@@ -31,6 +32,12 @@ def test_readme_names_every_job():
     assert [name for name in cli.find_jobs() if f"`{name}`" not in readme] == []
 
 
+def test_session_settings_choose_the_seasons(spark, odd_dir, configure):
+    configure("spark.hashmark.firstSeason", "2022")
+    configure("spark.hashmark.lastSeason", "2023")
+    assert set(team_week_epa(spark, odd_dir).toPandas().season) == {2022, 2023}
+
+
 def test_checkpoints_and_default_outputs_go_to_the_shared_folder(spark):
     shared = Path(spark.conf.get(SHARED_FOLDER_SETTING))
     before = set(shared.glob("*/rdd-*"))
