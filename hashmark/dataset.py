@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 from hashmark.functions.calendar import in_seasons
 from hashmark.models.indicators import one_hot_drop_first
 from hashmark.plans import features, games, lines, play_form, ratings, scores
-from hashmark.runtime import materialize, run_concurrently, seasons_of
+from hashmark.runtime import materialize, run_concurrently, seasons_of, task_count
 from hashmark.sources import schemas
 from hashmark.sources.csv_files import read_feature_csv, read_season_files
 from hashmark.sources.tables import scan_table
 
+_WEEKS_PER_TASK = 2_000_000
+
 
 class Dataset:
     """The tables of one input folder, and those that several jobs derive from them.
@@ -113,7 +115,10 @@ class Dataset:
         """Form per series, team and week, the coming week included."""
         # The weekly means are needed three times, and the plays should be scanned only once.
         weekly = materialize(self.weekly_epa)
-        return play_form.dynamic_form(play_form.append_forecast_rows(weekly, play_form.forecast_rows(weekly)))
+        weeks = play_form.append_forecast_rows(weekly, play_form.forecast_rows(weekly))
+        # One shuffle by team serves the windows of each series, and then brings the four series together.
+        tasks = task_count(self.spark, weekly.count(), _WEEKS_PER_TASK)
+        return play_form.dynamic_form(weeks.repartition(tasks, "team"))
 
     @cached_property
     def play_form(self) -> DataFrame:

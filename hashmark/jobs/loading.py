@@ -69,7 +69,7 @@ def plays_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = No
     table = outputs.table("plays", feed.schema, key=["play_id", "season"], partition="season")
     steps = [partial(table.create_once, feed), partial(_delivered_plays, spark, data_dir, outputs)]
     _, delivery = run_concurrently(spark, steps)
-    table.merge(play_revisions(table.read(), delivery), delete=F.col("moved_away"))
+    table.merge(materialize(play_revisions(table.read(), delivery)), delete=F.col("moved_away"))
     return table.read()
 
 

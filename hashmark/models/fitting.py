@@ -26,7 +26,7 @@ from hashmark.models.indicators import INDICATORS
 from hashmark.models.newton import ESTIMATE_SCHEMA, MODEL_SCHEMA, Pending, advance, converge
 from hashmark.models.specs import Fit, specs_of
 from hashmark.models.wide import fit_with_mllib
-from hashmark.runtime import materialize, run_concurrently
+from hashmark.runtime import materialize, run_concurrently, task_count
 
 # The most numbers in the equations of one fit, about 200 MB. That takes some 100,000 teams.
 MAX_EQUATION_NUMBERS = 25_000_000
@@ -40,7 +40,8 @@ MAX_TASK_GAMES = 100_000
 # Together with the limit on the equations, this bounds the coefficients that travel with each pass.
 _FITS_PER_PASS = 32
 
-# Arrow batches that a task reduces together. More games at a time leave fewer partial sums per team.
+# Games per task, and Arrow batches that it reduces together. Fuller ones leave fewer partial sums per team.
+_GAMES_PER_TASK = 200_000
 _BATCHES_PER_SUM = 5
 
 
@@ -49,6 +50,7 @@ def fit_models(games: DataFrame, fits: Sequence[Fit], max_numbers: int = MAX_EQU
     spark, design, problems, numbers = games.sparkSession, _design(games, fits), _problems(fits), _numbers(fits)
     game_count, *means = design.selectExpr("count(*)", *(f"avg(`{name}`)" for name in numbers)).first()
     if _equations_fit_a_task(design, game_count, len(numbers), max_numbers):
+        design = design.coalesce(task_count(spark, game_count, _GAMES_PER_TASK))
         solve = partial(converge, means=dict(zip(numbers, means)), one_pass=partial(_pass_over_cluster, design))
         models = [model for together in batched(problems, _FITS_PER_PASS) for model in solve(together)]
     else:

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from hashmark.runtime import materialize, shuffle_width
+from hashmark.runtime import materialize
 
 SEGMENT = "_segment"
 
@@ -22,7 +22,7 @@ def with_segments(df: DataFrame, keys: Sequence[str], order: Sequence[Column | s
 
     Spark chooses the cuts from a sample, so materialize the result before reading it twice.
     """
-    return df.repartitionByRange(shuffle_width(df), *keys, *order).withColumn(SEGMENT, F.spark_partition_id())
+    return df.repartitionByRange(*keys, *order).withColumn(SEGMENT, F.spark_partition_id())
 
 
 def number_rows(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
@@ -30,8 +30,9 @@ def number_rows(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     segments = with_segments(df, [], order).sortWithinPartitions(*order)
     rows = materialize(segments.withColumn("_id", F.monotonically_increasing_id()))
     # The ids are consecutive inside a segment, so one shift per segment turns them into row numbers.
-    shifts, rows_before = [0] * shuffle_width(df), 0
-    for segment, first_id, size in sorted(rows.groupBy(SEGMENT).agg(F.min("_id"), F.count("*")).collect()):
+    sizes = sorted(rows.groupBy(SEGMENT).agg(F.min("_id"), F.count("*")).collect())
+    shifts, rows_before = [0] * (sizes[-1][SEGMENT] + 1 if sizes else 1), 0
+    for segment, first_id, size in sizes:
         shifts[segment] = rows_before - first_id
         rows_before += size
     return rows.select(*df.columns, (F.col("_id") + F.lit(shifts)[F.col(SEGMENT)]).alias("row_no"))

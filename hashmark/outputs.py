@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from hashmark.dataset import Dataset
 from hashmark.plans.features import FEATURE_COLUMNS, feature_changes
 from hashmark.plans.games import GAME_KEY, GAME_ORDER, unusable_schedule_rows
-from hashmark.runtime import output_folder, run_concurrently
+from hashmark.runtime import materialize, output_folder, run_concurrently
 from hashmark.sources.csv_files import read_feature_csv, write_feature_csv
 from hashmark.sources.files import Location
 from hashmark.sources.stored import StoredTable
@@ -68,5 +68,5 @@ class Outputs:
         change_type = F.col("change_type")
         # A game that an earlier refresh changed is rewritten once more, to be marked unchanged.
         settled = (change_type == "unchanged") & (F.col("stored.change_type") == "unchanged")
-        table.merge(changes.where(~settled).drop("stored"), delete=change_type == "deleted")
+        table.merge(materialize(changes.where(~settled).drop("stored")), delete=change_type == "deleted")
         return table.read()

@@ -17,7 +17,6 @@ from hashmark.functions.teams import team_id_of
 from hashmark.functions.values import any_of, error_summary, finite
 from hashmark.operators.smoothing import decay_of, dynamic_ewma, ewma, previous
 from hashmark.plans.games import PERIOD
-from hashmark.runtime import shuffle_width
 
 # Each play type with its flag, and each unit with the column that names its team.
 PLAY_TYPES = {"rushing": "rush_attempt", "passing": "pass_attempt"}
@@ -103,8 +102,7 @@ def dynamic_span() -> Column:
 
 def dynamic_form(weeks: DataFrame) -> DataFrame:
     """Add each team's ``form`` going into each week: the weighted mean of its earlier weekly EPA."""
-    # Partitioning by team alone also serves ``wide_form``, which brings the four series together.
-    lagged = _with_earlier_epa(weeks.repartition(shuffle_width(weeks), "team")).withColumn("span", dynamic_span())
+    lagged = _with_earlier_epa(weeks).withColumn("span", dynamic_span())
     return dynamic_ewma(lagged, "epa_shifted", _WINDOW_KEY, PERIOD, {"form": F.col("span")}, _DYNAMIC_SPANS)
 
 

@@ -12,6 +12,7 @@ from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from hashmark.functions.calendar import FIRST_SEASON, LAST_SEASON
 
@@ -80,15 +81,14 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.toDF(*df.columns).checkpoint()
 
 
-def shuffle_width(df: DataFrame) -> int:
-    """The session's number of shuffle partitions.
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty table that the optimizer knows to be empty."""
+    return spark.createDataFrame([], schema).limit(0)
 
-    Naming it in a ``repartition`` keeps Spark from merging partitions that are small in bytes but
-    have much work ahead of them.
-    """
-    conf = df.sparkSession.conf
-    adaptive = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(adaptive or conf.get("spark.sql.shuffle.partitions"))
+
+def task_count(spark: SparkSession, rows: int, rows_per_task: int) -> int:
+    """How many tasks suit work that is costly per row: one per core, and more once the rows call for them."""
+    return max(spark.sparkContext.defaultParallelism, rows // rows_per_task)
 
 
 def run_concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:

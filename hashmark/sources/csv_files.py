@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from hashmark.functions.csv_text import MISSING
 from hashmark.functions.values import finite
-from hashmark.runtime import run_concurrently
+from hashmark.runtime import no_rows, run_concurrently
 from hashmark.sources.files import Location
 from hashmark.sources.schemas import ddl
 
@@ -85,8 +85,8 @@ def read_season_files(
         reader = spark.read.schema(ddl({name: columns.get(name, "string") for name in layout}))
         return reader.options(**_DIALECT, nullValue=MISSING, emptyValue=MISSING).csv([paths[s] for s in seasons])
 
-    no_plays = spark.createDataFrame([], ddl(columns)).limit(0)
-    return union_by_name([no_plays, *(read(*group) for group in _seasons_by_layout(layouts).items())]).select(*columns)
+    parts = [read(*group) for group in _seasons_by_layout(layouts).items()]
+    return union_by_name([no_rows(spark, ddl(columns)), *parts]).select(*columns)
 
 
 def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hashmark.operators.joins import broadcast_if_small
-from hashmark.runtime import materialize
+from hashmark.runtime import materialize, no_rows
 from hashmark.sources.files import Location, NewFolder
 
 # Names that start with an underscore are invisible to readers of the table.
@@ -65,7 +65,7 @@ class StoredTable:
         """
         self._overwrite_partitions(rows)
         for folder in self._partition_folders(set(values) - set(self._partition_values(rows))):
-            self._no_rows().drop(self.partition).write.mode("overwrite").parquet(folder.path)
+            no_rows(self.spark, self.schema).drop(self.partition).write.mode("overwrite").parquet(folder.path)
 
     def partitions(self) -> list[int | str]:
         """The values of the partitions that hold rows."""
@@ -92,10 +92,10 @@ class StoredTable:
         The key must include the partition column, and only partitions with changes are rewritten.
         Overwriting a partition is not atomic, so its new content is first staged in full. If the job
         stops while publishing, the next ``read`` or ``merge`` publishes the stage again.
+        ``changes`` is read several times, so materialize it first.
         """
         if self.partition not in self.key:
             raise ValueError("a merge needs a key that includes the partition column")
-        changes = materialize(changes)
         touched = self._partition_values(changes)
         if not touched:
             return
@@ -127,12 +127,9 @@ class StoredTable:
 
     def _read(self, location: Location) -> DataFrame:
         if not location.exists():
-            return self._no_rows()
+            return no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(location.path).select(*self.schema.names)
 
-    def _no_rows(self) -> DataFrame:
-        return self.spark.createDataFrame([], self.schema).limit(0)
-
     def _balanced(self, rows: DataFrame) -> DataFrame:
         """Gather each small partition in one task, and spread a large one over many."""
         rows = rows.select(*self.schema.names)

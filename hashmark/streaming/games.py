@@ -34,7 +34,7 @@ def stream_game_lines(
     table.create_once(unpatched)
 
     def write(updates: DataFrame) -> None:
-        table.merge(lines.revised_lines(table.read_near(updates, "schedule_date"), updates))
+        table.merge(materialize(lines.revised_lines(table.read_near(updates, "schedule_date"), updates)))
 
     run_stream(stream_table(spark, data_dir, LINE_UPDATES, pace.files_per_batch), write, outputs, name, pace)
     update_ids = [F.col(f"{line}_update.update_id").alias(f"{line}_update_id") for line in lines.LINES]
@@ -67,7 +67,8 @@ def stream_score_forecast(
     def write(batch: DataFrame) -> None:
         arrived.append_new(batch)
         teams = broadcast_if_small(materialize(batch.select(F.explode(F.array(*TEAM_IDS)).alias("team_id")).distinct()))
-        table.merge(forecast(arrived.read(), teams).subtract(table.read().join(teams, "team_id", "semi")))
+        changed_weeks = forecast(arrived.read(), teams).subtract(table.read().join(teams, "team_id", "semi"))
+        table.merge(materialize(changed_weeks))
 
     run_stream(results, write, outputs, name, pace)
     return table.read()

@@ -66,7 +66,6 @@ def stream_current_form(
     forms = outputs.table(name, play_form.coming_form(history.read(), play_form.forecast_rows(history.read())).schema)
 
     def write(changed_weeks: DataFrame) -> None:
-        changed_weeks = materialize(changed_weeks)
         history.merge(changed_weeks)
         weeks = history.read()
         coming = materialize(play_form.forecast_rows(weeks))

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from hashmark.outputs import Outputs
+from hashmark.runtime import materialize, no_rows
 
 
 @dataclass(frozen=True)
@@ -29,10 +30,18 @@ def run_stream(
     stream: DataFrame, write: Callable[[DataFrame], None], outputs: Outputs, name: str, pace: Pace, mode: str = "append"
 ) -> None:
     """Pass each batch to ``write``, keeping the stream's progress in the output folder under ``name``."""
+
+    def handle(batch: DataFrame, _batch_id: int) -> None:
+        if mode != "append":
+            # An aggregate must update its state only once, however often ``write`` reads the batch.
+            batch = materialize(batch)
+        # A stream's own session may have adaptive execution off. The union moves the batch to the job's.
+        write(no_rows(outputs.spark, batch.schema).union(batch))
+
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     query = (
         stream.writeStream.outputMode(mode)
-        .foreachBatch(lambda batch, _: write(batch))
+        .foreachBatch(handle)
         .option("checkpointLocation", outputs.path(f"progress/{name}"))
         .trigger(**trigger)
         .start()

@@ -79,7 +79,9 @@ def test_long_series_is_exact_across_chunks_and_long_gaps(spark, rng, span, chun
     assert_matches(result, "form", rows, key=["id"], tolerance=1e-11)
 
 
-def test_ranks_and_running_totals_of_a_hot_group(spark, rng):
+def test_ranks_and_running_totals_of_a_hot_group(spark, rng, configure):
+    # Segments as tiny as these would otherwise be merged.
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rows = pd.DataFrame({"group": rng.choice(["hot", "cold", None], 3000, p=[0.8, 0.1, 0.1])})
     rows = rows.assign(x=rng.integers(0, 200, 3000)).reset_index(names="id")
     groups, df = rows.groupby("group", dropna=False).x, to_spark(spark, rows)
@@ -89,7 +91,7 @@ def test_ranks_and_running_totals_of_a_hot_group(spark, rng):
     assert_matches(ranked, "group_total", rows.assign(expected=groups.transform("size")), key=["id"], tolerance=0)
     totals = running_total(df, ["group"], ["id"], "x").toPandas()
     assert_matches(totals, "running_total", rows.assign(expected=groups.cumsum()), key=["id"], tolerance=0)
-    assert with_segments(df, ["group"], ["x"]).toPandas()[SEGMENT].value_counts().max() < len(rows) / 2
+    assert with_segments(df, ["group"], ["x"]).toPandas()[SEGMENT].value_counts().max() < len(rows) / 4
 
 
 def test_as_of_join_takes_the_latest_state_whole(spark):
