@@ -52,8 +52,3 @@ def strict_cast(text: Column, data_type: str) -> Column:
     if data_type == "double":
         return F.when(text.rlike(_DECIMAL_NUMBER), finite(text.try_cast(data_type)))
     return F.when(text.rlike(_WHOLE_NUMBER), text.try_cast(data_type))
-
-
-def percent_decode(path: Column) -> Column:
-    """Undo the percent escapes in a file's path. Unlike in a web form, a plus sign stands for itself."""
-    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))

@@ -28,8 +28,8 @@ from hashmark.models.specs import Fit, specs_of
 from hashmark.models.wide import fit_with_mllib
 from hashmark.runtime import materialize, run_concurrently, task_count
 
-# The most numbers in the equations of one fit, about 200 MB. That takes some 100,000 teams.
-MAX_EQUATION_NUMBERS = 25_000_000
+# The most numbers in the equations of one fit, about 80 MB. That takes some 50,000 teams.
+MAX_EQUATION_NUMBERS = 10_000_000
 
 # The most team indicators in any one model, whose coefficients then take 80 MB.
 MAX_INDICATORS = 10_000_000

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hashmark.models.equations import Problem
+from hashmark.runtime import materialize
 
 # On unscaled, collinear features the default tolerance stops up to 1% away from the optimum.
 _STOP = {"maxIter": 2000, "tol": 1e-10}
@@ -36,13 +37,15 @@ def fit_with_mllib(design: DataFrame, problem: Problem) -> dict:
         OneHotEncoder(inputCols=indexes, outputCols=vectors),
     ]
     assembler = VectorAssembler(inputCols=[*problem.features, *vectors], outputCol="features")
-    stages = [*(encoders if teams else []), assembler, estimator.setLabelCol(problem.label)]
-    fitted = Pipeline(stages=stages).fit(games).stages
+    encoding = Pipeline(stages=[*(encoders if teams else []), assembler]).fit(games)
+    # The encoders name every team in the column's metadata, which would be sent with each of many passes.
+    features = F.col("features").alias("features", metadata={"comment": "features, then team indicators"})
+    model = estimator.fit(materialize(encoding.transform(games).select(features, F.col(problem.label).alias("label"))))
 
-    coefficients = fitted[-1].coefficients.toArray()
+    coefficients = model.coefficients.toArray()
     return row | {
-        "intercept": fitted[-1].intercept,
+        "intercept": model.intercept,
         "weights": coefficients[: len(problem.features)],
-        "indicators": [name for side in fitted[0].labelsArray for name in side] if teams else [],
+        "indicators": [name for side in encoding.stages[0].labelsArray for name in side] if teams else [],
         "effects": coefficients[len(problem.features) :],
     }

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hashmark.functions.csv_text import percent_decode
 from hashmark.outputs import Outputs
 from hashmark.runtime import materialize, run_concurrently, seasons_of
 from hashmark.sources.files import Location
@@ -41,7 +40,8 @@ def watch_folder(spark: SparkSession, folder: str, pace: Pace = CATCH_UP, line_e
     reader = spark.readStream.option("recursiveFileLookup", True)
     if pace.files_per_batch:
         reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
-    path = percent_decode(F.parse_url("_metadata.file_path", F.lit("PATH")))
+    # Spark reports the path as a URL. A plus sign in it stands for itself, and not for a space.
+    path = F.url_decode(F.replace(F.parse_url("_metadata.file_path", F.lit("PATH")), F.lit("+"), F.lit("%2B")))
     return reader.text(folder, lineSep=line_end).select(
         F.substr(path, F.lit(len(Location(spark, folder).absolute_path()) + 2)).alias("file_name"),
         F.col("_metadata.file_block_start").alias("split_start"),

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import shutil
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
@@ -101,6 +105,22 @@ def test_current_form_follows_the_coming_week_and_the_latest_season(spark, tmp_p
         assert_same_rows(forms, defined(tmp_path, "current_form"))
 
 
+def test_stream_with_an_interval_starts_on_an_empty_folder_and_keeps_running(spark, odd_dir, tmp_path):
+    (tmp_path / "plays.parquet").mkdir()
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(plays.stream_late_plays, spark, str(tmp_path), pace=Pace(interval="1 second"))
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        for stream in spark.streams.active:
+            try:
+                shutil.copy(f"{odd_dir}/plays.parquet", tmp_path / "delivery").rename(tmp_path / "plays.parquet/0")
+                while not any(progress.numInputRows for progress in stream.recentProgress):
+                    stream.processAllAvailable()
+            finally:
+                stream.stop()
+        assert_same_rows(job.result(), defined(odd_dir, "play_arrivals"))
+
+
 def test_rescoring_resumes_without_refitting(spark, odd_rows, odd_dir, tmp_path, interrupt, monkeypatch):
     feed = Feed(tmp_path / "in", odd_rows, [LINE_UPDATES])
 
