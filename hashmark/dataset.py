@@ -93,7 +93,11 @@ class Dataset:
     @cached_property
     def candidate_features(self) -> DataFrame:
         """The features of every scheduled game, complete or not."""
-        return features.candidate_features(self.covers, self.score_forecasts, self.ratings)
+        # The results feed both the games and the score forecasts. They are computed once, while the rest is planned.
+        steps = [lambda: materialize(self.results), lambda: self.lines, lambda: self.ratings]
+        results, game_lines, team_ratings = run_concurrently(self.spark, steps)
+        forecasts = scores.forecast_scores(scores.weekly_scores(games.game_log(results)))
+        return features.candidate_features(lines.attach_lines(results, game_lines), forecasts, team_ratings)
 
     @cached_property
     def features(self) -> DataFrame:

@@ -2,8 +2,8 @@
 
 No task ever sees a whole series. Events are grouped into chunks of neighbouring ids, and each chunk
 is reduced to a summary of four numbers. Summaries of consecutive stretches combine exactly, so they
-are passed up a small tree (chunk, range of chunks, day, series), and the summary of everything
-earlier is passed back down to each chunk. The events themselves are shuffled once.
+are passed up a tree, and the summary of everything earlier is passed back down to each chunk. The tree
+is as deep as the longest series needs, so no node has more than a fixed number of children.
 """
 
 from __future__ import annotations
@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 
 from hashmark.functions.arrays import decayed_sum, record, running_fold, trailing_nulls
 from hashmark.functions.values import all_present
+from hashmark.operators.ordering import rank_within
 from hashmark.operators.smoothing import decay_of, max_summable_rows
+from hashmark.runtime import materialize
 
-# A chunk covers at most 2 ** CHUNK_BITS ids, and a range as many chunks.
-CHUNK_BITS = 12
+# A chunk holds at most 2 ** FAN_BITS events, and a node of the tree as many children.
+FAN_BITS = 11
 
 
 def ewma_before(
@@ -30,7 +32,7 @@ def ewma_before(
     event_id: str,
     span: int,
     output: str,
-    chunk_bits: int = CHUNK_BITS,
+    fan_bits: int = FAN_BITS,
 ) -> DataFrame:
     """For each event, the weighted mean of the values of all earlier events in its series.
 
@@ -38,18 +40,20 @@ def ewma_before(
     without a key, day or id are left out. A null value gets no weight but still ages the older ones.
     """
     decay = decay_of(span)
-    chunk_bits = min(chunk_bits, max_summable_rows(span).bit_length() - 1)
-    chunk_key = [*keys, day, "_range", "_chunk"]
-    chunks = (
-        events.withColumn("_chunk", F.shiftright(event_id, chunk_bits))
-        .withColumn("_range", F.shiftright(event_id, 2 * chunk_bits))
-        .where(all_present(chunk_key))
-        .groupBy(*chunk_key)
+    bits = min(fan_bits, max_summable_rows(span).bit_length() - 1)
+    chunk_key = [*keys, "_chunk"]
+    chunks = materialize(
+        events.where(all_present([*keys, day, event_id]))
+        .groupBy(*keys, day, F.shiftright(event_id, bits).alias("_ids"))
         .agg(F.sort_array(F.collect_set(F.struct(event_id, value))).alias("_events"))
+        .select(*keys, F.struct(day, "_ids").alias("_chunk"), "_events")
+        .withColumn("_summary", _summarize(F.col("_events")[value], decay))
     )
-    summaries = chunks.select(*chunk_key, _summarize(F.col("_events")[value], decay).alias("_summary"))
+    leaves, ancestors = _with_ancestors(materialize(chunks.drop("_events")), keys, bits)
+    carried = _summaries_before(leaves, [*keys, *ancestors, "_chunk"], len(keys), decay)
+    # A shuffled join moves whole chunks to where the window needs them, which spares shuffling single events.
     rows = (
-        chunks.join(_summaries_before(summaries, chunk_key, len(keys), decay), chunk_key)
+        chunks.join(carried.hint("merge"), chunk_key)
         .select(*chunk_key, "_before", F.posexplode("_events").alias("_row", "_event"))
         .select(*chunk_key, "_before", "_row", "_event.*")
     )
@@ -63,7 +67,17 @@ def ewma_before(
     all_weights = before.weight * aged + F.sum(weight).over(earlier)
     # Until the chunk has a value of its own, the mean is that of what came before.
     mean = F.coalesce(all_values / all_weights, F.try_divide(before.total, before.weight))
-    return rows.select(event_id, *keys, day, value, mean.alias(output))
+    return rows.select(event_id, *keys, F.col("_chunk")[day].alias(day), value, mean.alias(output))
+
+
+def _with_ancestors(chunks: DataFrame, keys: Sequence[str], bits: int) -> tuple[DataFrame, list[str]]:
+    """Add a column for each level of the tree between a series and its chunks, and name them from the top down."""
+    (longest,) = chunks.groupBy(*keys).count().agg(F.max("count")).first()
+    shifts = range(bits, ((longest or 1) - 1).bit_length(), bits)
+    if not shifts:
+        return chunks, []
+    ancestors = {f"_node{shift}": F.shiftright(F.col("rank") - 1, shift) for shift in reversed(shifts)}
+    return rank_within(chunks, keys, ["_chunk"]).withColumns(ancestors), list(ancestors)
 
 
 def _summarize(values: Column, decay: float) -> Column:

@@ -62,12 +62,12 @@ def test_recursive_level_ignores_missing_values(spark):
     assert [row.level for row in levels] == pytest.approx([None, 20, 24, 24, 18.4])
 
 
-@pytest.mark.parametrize(("span", "chunk_bits"), [(100, 2), (2, 12)])
-def test_long_series_is_exact_across_chunks_and_long_gaps(spark, rng, span, chunk_bits):
+@pytest.mark.parametrize(("span", "fan_bits", "id_gap"), [(100, 4, 1), (2, 11, 1), (100, 11, 2**40)])
+def test_long_series_is_exact_across_chunks_and_long_gaps(spark, rng, span, fan_bits, id_gap):
     size = 6000
     rows = pd.DataFrame(
         {
-            "id": rng.permutation(np.arange(-size, size))[:size],
+            "id": rng.permutation(np.arange(-size, size))[:size] * id_gap,
             "team": rng.choice(["hot", "cold"], size, p=[0.95, 0.05]),
             "day": rng.choice([1, 2, 3], size, p=[0.1, 0.8, 0.1]),
         }
@@ -75,7 +75,7 @@ def test_long_series_is_exact_across_chunks_and_long_gaps(spark, rng, span, chun
     rows["x"] = np.concatenate([np.full(40, np.nan), with_gaps(rng, 2000), np.full(2000, np.nan), with_gaps(rng, 1960)])
     rows["expected"] = rows.groupby("team").x.transform(lambda x: x.ewm(span=span).mean().shift())
     events = to_spark(spark, pd.concat([rows, rows.iloc[::7]]))
-    result = ewma_before(events, "x", ["team"], "day", "id", span, "form", chunk_bits).toPandas()
+    result = ewma_before(events, "x", ["team"], "day", "id", span, "form", fan_bits).toPandas()
     assert_matches(result, "form", rows, key=["id"], tolerance=1e-11)
 
 

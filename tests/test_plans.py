@@ -42,7 +42,6 @@ def test_weekly_epa_reads_few_columns_and_shuffles_only_sums(spark, odd_dir, fin
 @pytest.mark.parametrize(
     "job",
     [
-        plays.play_level_form,
         plays.red_zone_turnover_form,
         plays.half_points,
         reports.epa_quantiles_approx,
@@ -56,10 +55,17 @@ def test_plays_are_scanned_once_and_without_their_text(spark, odd_dir, final_pla
     assert "SinglePartition" not in plan
 
 
+@pytest.mark.parametrize("job", [plays.play_level_form, plays.epa_dynamic_form])
+def test_form_is_computed_from_one_checkpoint_of_the_plays(spark, odd_dir, final_plan, job):
+    assert not re.search("FileScan|SinglePartition|Python", final_plan(job(spark, odd_dir)))
+
+
 def test_game_features_need_no_broadcast_python_or_single_task(spark, odd_dir, final_plan):
-    plan = final_plan(Dataset(spark, odd_dir).features)
+    data = Dataset(spark, odd_dir)
+    plan = final_plan(data.results) + final_plan(data.features)
     assert not re.search("Broadcast|Cartesian|SinglePartition|Python|weather_detail", plan)
-    assert plan.count("team_ratings.parquet") == 1
+    for table in ("game_schedule", "elo_games", "team_ratings", "game_odds", "line_updates"):
+        assert plan.count(f"{table}.parquet") == 1
     assert plan.count("AS sma") == 1
 
 
