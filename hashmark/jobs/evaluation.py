@@ -71,6 +71,13 @@ def win_probability_scores(spark: SparkSession, data_dir: str, target: str = DEF
     return evaluation.probability_scores(predictions)
 
 
+def weekly_track_record(
+    spark: SparkSession, data_dir: str, target: str = DEFAULT_TARGET, season: int = LAST_SEASON
+) -> DataFrame:
+    """Replay a season's weekly forecasts without hindsight, and grade each week against results and lines."""
+    return evaluation.track_record(_past_games(spark, data_dir, target), season)
+
+
 def betting_edge_backtest(
     spark: SparkSession, data_dir: str, target: str = DEFAULT_TARGET, season: int = LAST_SEASON
 ) -> DataFrame:

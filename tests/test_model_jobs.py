@@ -214,6 +214,23 @@ def test_win_probability_scores(spark, odd_dir):
         np.testing.assert_allclose(scores.loc[season], expected, rtol=1e-4)
 
 
+def test_weekly_track_record(spark, odd_dir):
+    record = evaluation.weekly_track_record(spark, odd_dir, season=2021).toPandas().set_index("week")
+    assert set(record.index) == set(inputs(odd_dir, "win").query("schedule_season == 2021").schedule_week)
+    for week, row in record.iterrows():
+        graded = {}
+        for model in OUTPUTS:
+            games = training(odd_dir, model)
+            weeks_later = (games.schedule_season - 2021) * 100 + games.schedule_week - week
+            encoded = table(odd_dir, "game_features")
+            graded[model] = predictions(games[weeks_later < 0], games[weeks_later == 0], encoded)
+        win, won = graded["win"], graded["win"].label == 1
+        picks = [((win.expected > 0.5) == won).mean(), ((win.home_team_spread < 0) == won).mean()]
+        misses = [(graded[model].expected - graded[model].label).abs().mean() for model in ("spread", "total")]
+        expected = [2021, len(win), *picks, ((win.expected - win.label) ** 2).mean(), *misses]
+        np.testing.assert_allclose(row, expected, rtol=1e-4)
+
+
 def test_betting_edges_are_picked_and_settled(spark, odd_dir):
     bets = evaluation.betting_edge_backtest(spark, odd_dir).toPandas()
     for model, (below, otherwise) in {"spread": ("home", "away"), "total": ("under", "over")}.items():
