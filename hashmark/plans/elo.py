@@ -5,7 +5,7 @@ by league. Stepping through it would take a Spark job for each of hundreds of we
 are refined at once: a sweep scores every game with the current ratings, then replays each team's own
 weeks against them. A week depends only on earlier weeks, so each sweep makes at least one more week
 exact, and the only ratings that a sweep leaves unchanged are the true ones. Errors also fade with time,
-and in practice about fifteen sweeps settle any length of history.
+and in practice about fifteen sweeps settle two decades of games.
 """
 
 from __future__ import annotations
