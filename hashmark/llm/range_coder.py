@@ -31,7 +31,7 @@ _WORD_BITS = 32
 _FULL_RANGE = 2**63 - 1
 _MIN_RANGE = 2**31
 
-_LEARNING_STEPS = (0, 128, 512, 1536, 4096)
+_LEARNING_STEPS = (0, 64, 256, 512, 1024, 2048, 4096)
 _ORDER2_SLOTS = 4096
 _ORDER2_MULTIPLIER = 2531
 _HISTORIES, _OUTCOMES = 16, 4
@@ -107,9 +107,12 @@ class _Model:
         self.learnt, self.slot_symbols = step, None
 
         order0 = np.repeat(np.diff(self.slots[self.bounds]), _HISTORIES)
-        misses, only1, only2, both = self.tallies.T
-        self.weights1 = (order0 * only1 // (misses + 2)).astype(np.int32)
-        self.weights2 = (order0 * (only2 + both) // (misses + 2)).astype(np.int32)
+        _, only1, only2, both = self.tallies.T
+        seen = self.tallies.sum(axis=1)
+        # An order earns nothing for the hits that any guess drawn from the counts would have had.
+        by_chance = seen * np.repeat(np.add.reduceat(self.counts**2, self.bounds[:-1]), _HISTORIES) // order0**2
+        earned = np.maximum(np.array([only1, only2 + both]) - by_chance, 0)
+        self.weights1, self.weights2 = (order0 * earned // (seen - earned.sum(axis=0) + 2)).astype(np.int32)
         self.totals = (order0 + self.weights1 + self.weights2).astype(np.int64)
 
 
