@@ -15,7 +15,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hashmark.llm.documents import DOC, keyed_texts, whole_text, with_findings
+from hashmark.llm.documents import DOC, beside, keyed_texts, updated_rows, whole_text
 from hashmark.llm.scratch import Scratch, store
 from hashmark.llm.string_tiling import Tile, greedy_tiles
 from hashmark.llm.vectors import small_batches
@@ -76,9 +76,8 @@ def flag_contaminated(
         F.max("coverage").alias("coverage"),
         F.min(F.struct(-F.col("coverage"), "item_id")).item_id.alias("item_id"),
     )
-    return with_findings(
-        docs,
-        found,
+    return updated_rows(
+        beside(docs, found),
         contaminated=F.isnotnull("n_items"),
         n_items=F.zeroifnull("n_items"),
         coverage=F.zeroifnull("coverage"),
@@ -86,6 +85,14 @@ def flag_contaminated(
     )
 
 
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, min_match: int = MIN_MATCH, min_coverage: float = MIN_COVERAGE
+) -> DataFrame:
+    """The rows that ``flag_contaminated`` calls clean, with their own columns alone."""
+    leaks = find_leaks(docs, benchmark, min_match, min_coverage).groupBy("doc").count()
+    return updated_rows(beside(docs, leaks).where(F.isnull("count")))
+
+
 def _item_seeds(min_match: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
         words = normal_words(batch["text"])

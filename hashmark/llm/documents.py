@@ -37,16 +37,19 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     return docs.select(doc_key(), F.make_valid_utf8(whole_text()).alias("text"))
 
 
-def with_findings(docs: DataFrame, findings: DataFrame, **columns: Column) -> DataFrame:
-    """Join at most one row of ``findings`` per ``doc`` key to the documents, and set ``columns`` from them.
+def beside(docs: DataFrame, findings: DataFrame) -> DataFrame:
+    """Each document as one ``row`` struct, beside its findings: at most one row per ``doc`` key, or else nulls.
 
-    The expressions see the findings by name, null where there are none, and the document as ``row``.
-    All columns of ``docs`` are kept, except that one named like a result is replaced.
+    Inside the struct, the document's columns cannot clash with any others.
     """
+    return look_up(docs.select(doc_key(), F.struct("*").alias("row")), findings, ["doc"])
+
+
+def updated_rows(found: DataFrame, **columns: Column) -> DataFrame:
+    """The documents of ``beside`` with their own columns again, of which ``columns`` are added or replaced."""
     row = F.col("row")
     for name, value in columns.items():
         row = row.withField(name, value)
-    found = look_up(docs.select(doc_key(), F.struct("*").alias("row")), findings, ["doc"])
     return found.select(row.alias("row")).select("row.*")
 
 

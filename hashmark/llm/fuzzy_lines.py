@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from hashmark.llm.components import LINKS, connected_components, spanning_links, with_component
 from hashmark.llm.counting import MAX_COUNT, map_with_counts
-from hashmark.llm.documents import DOC, keyed_texts, let, with_findings
+from hashmark.llm.documents import DOC, beside, keyed_texts, let, updated_rows
 from hashmark.llm.edit_distance import is_similar
 from hashmark.llm.scratch import Scratch, store
 from hashmark.llm.vectors import (
@@ -61,6 +61,18 @@ def remove_repeated_lines(docs: DataFrame, percent: int = MIN_PERCENT) -> DataFr
     Args:
         percent: the least edit similarity of two normalised lines, as a percentage of the longer one.
     """
+    found = beside(docs, _find_repeats(docs, percent))
+    return updated_rows(found, text=_remaining_text(), removed_lines=F.coalesce("removed", F.array().cast("array<int>")))
+
+
+def drop_repeated_lines(docs: DataFrame, percent: int = MIN_PERCENT) -> DataFrame:
+    """As ``remove_repeated_lines``, but adding no column, and without the rows that lose all their words."""
+    found = beside(docs, _find_repeats(docs, percent)).withColumn("rest", _remaining_text())
+    return updated_rows(found.where(F.isnull("removed") | F.col("rest").rlike(r"[\p{L}\p{M}\p{N}]")), text=F.col("rest"))
+
+
+def _find_repeats(docs: DataFrame, percent: int) -> DataFrame:
+    """The ``removed`` line numbers of each ``doc`` that has any."""
     with Scratch(docs.sparkSession) as scratch:
         occurrences = map_with_counts(
             scratch,
@@ -86,13 +98,7 @@ def remove_repeated_lines(docs: DataFrame, percent: int = MIN_PERCENT) -> DataFr
         keepers = look_up(grouped, grouped.groupBy("component").agg(F.min("first").alias("keeper")), ["component"])
         judged = look_up(occurrences.select("digest", "place"), keepers.select("digest", "keeper"), ["digest"])
         removed = judged.where("place != keeper").groupBy("place.doc")
-        removed = store(removed.agg(F.sort_array(F.collect_set("place.line_no")).alias("removed")))
-    return with_findings(
-        docs,
-        removed,
-        text=F.when(F.isnull("removed"), F.col("row.text")).otherwise(_without_lines(F.col("row.text"), F.col("removed"))),
-        removed_lines=F.coalesce("removed", F.array().cast("array<int>")),
-    )
+        return store(removed.agg(F.sort_array(F.collect_set("place.line_no")).alias("removed")))
 
 
 def simhashes(words: Words) -> np.ndarray:
@@ -186,8 +192,10 @@ def _verify(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
         yield spanning_links(batch["left"].to_numpy()[similar], batch["right"].to_numpy()[similar])
 
 
-def _without_lines(text: Column, numbers: Column) -> Column:
+def _remaining_text() -> Column:
     def kept(lines: Column) -> Column:
-        return F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers), lambda number: lines[number])
+        numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed")
+        return F.transform(numbers, lambda number: lines[number])
 
-    return F.array_join(let(F.split(text, "\n"), kept), "\n")
+    text = F.col("row.text")
+    return F.when(F.isnull("removed"), text).otherwise(F.array_join(let(F.split(text, "\n"), kept), "\n"))

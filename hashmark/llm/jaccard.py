@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from hashmark.llm.components import LINKS, connected_components, spanning_links, with_component
 from hashmark.llm.counting import map_with_counts
-from hashmark.llm.documents import DOC, doc_key, keyed_texts
+from hashmark.llm.documents import DOC, beside, keyed_texts
 from hashmark.llm.scratch import Scratch, store
 from hashmark.llm.vectors import list_array, offsets_of, owners_of, run_starts
 from hashmark.llm.words import split_words
@@ -65,7 +65,7 @@ def drop_near_copies(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int =
     with Scratch(docs.sparkSession) as scratch:
         linked = _classify(scratch, docs, width, percent, GROUP_TOKENS).where("component_size > 1")
         verdicts = store(linked.groupBy("doc", "first").agg(F.count("*").alias("repeats")))
-    rows = look_up(docs.select(doc_key(), F.struct("*").alias("row")), verdicts, ["doc"])
+    rows = beside(docs, verdicts)
     kept = rows.where("first IS NULL OR (doc = first AND repeats = 1)").select("row.*")
     if verdicts.where("doc = first AND repeats > 1").isEmpty():
         return kept

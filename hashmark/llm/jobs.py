@@ -15,18 +15,31 @@ from hashmark.llm.sanitising import PERSONAL_DATA, TERM, sanitise
 from hashmark.llm.style_tree import extract_main_text
 from hashmark.llm.token_files import read_token_files, write_token_files
 from hashmark.llm.tokenizing import vocabulary_path
+from hashmark.llm.toxicity import fit_toxicity, toxicity_score
 from hashmark.runtime import output_folder
 
 # The vocabulary of each kind of output, and the id that ends a document in it.
 STREAM_VOCABULARY, STREAM_END_ID = "word_bpe_49k.json", 2
 PACKING_VOCABULARY, PACKING_END_ID = "byte_bpe_50k.json", 0
 
+TOXIC_FROM = 0.5
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, a file or a folder."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def is_held_out() -> Column:
+    """Whether a document is in the fifth whose labels are kept for measuring the classifier."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that a classifier may learn from."""
+    return read_table(spark, data_dir, "labels").where(~is_held_out())
+
+
 def range_coded_tokens(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -71,6 +84,14 @@ def repeated_span_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def subword_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a model that has seen no held-out label."""
+    docs = read_table(spark, data_dir, "documents")
+    score = toxicity_score(fit_toxicity(docs, training_labels(spark, data_dir)))
+    scored = docs.select("doc_id", is_held_out().alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
+
+
 def benchmark_tiling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds at least half of any benchmark item, and which item it holds most of."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hashmark.functions.arrays import record
-from hashmark.llm.documents import keyed_texts, let, with_findings
+from hashmark.llm.documents import beside, keyed_texts, let, updated_rows
 from hashmark.llm.scratch import Scratch, store
 from hashmark.operators.joins import broadcast_if_small, look_up
 
@@ -111,9 +111,8 @@ def sanitise(
         span = F.struct("kind", "start", "end", "replacement")
         spans = store(found.groupBy("doc").agg(F.sort_array(F.collect_list(record(rank=rank, span=span))).span.alias("spans")))
     original = F.col("row.text")
-    return with_findings(
-        docs,
-        spans,
+    return updated_rows(
+        beside(docs, spans),
         text=F.when(F.isnull("spans"), original).otherwise(_rewrite(F.make_valid_utf8(original), F.col("spans"))),
         spans=F.coalesce("spans", F.array().cast(_SPANS)),
     )
