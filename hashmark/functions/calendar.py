@@ -22,7 +22,6 @@ PLAYOFF_WEEKS = {
     "Superbowl": 4,
     "SuperBowl": 4,
 }
-LAST_WEEK = REGULAR_WEEKS + 1 + max(PLAYOFF_WEEKS.values())
 
 
 def in_seasons(season: Column, seasons: range) -> Column:

@@ -9,13 +9,12 @@ single events, use ``hashmark.operators.long_series``.
 from __future__ import annotations
 
 import math
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from hashmark.functions.arrays import decayed_sum, running_fold
-from hashmark.functions.values import all_of
+from hashmark.functions.arrays import running_fold
 
 # Weights may grow to e to this power, which leaves a double ample room for the values they multiply.
 MAX_LOG_WEIGHT = 500
@@ -51,51 +50,52 @@ def ewma(df: DataFrame, value: str, keys: Sequence[str], order: Sequence[str], s
 
     A null value gets no weight but still ages the older ones. The mean is null until the first value.
     """
-    return dynamic_ewma(df, value, keys, order, {output: F.lit(span)}, usual_spans=[span])
+    return dynamic_ewma(df, value, keys, order, {output: F.lit(span)})
 
 
 def dynamic_ewma(
-    df: DataFrame,
-    value: str,
-    keys: Sequence[str],
-    order: Sequence[str],
-    spans: Mapping[str, Column],
-    usual_spans: Collection[int],
+    df: DataFrame, value: str, keys: Sequence[str], order: Sequence[str], spans: Mapping[str, Column]
 ) -> DataFrame:
     """Add an ``ewma`` for each entry of ``spans``, where a row's own span weights its whole history.
 
-    No single recurrence can do that. For each of ``usual_spans`` a running sum with growing weights
-    is kept instead, and every row picks its own, which takes linear time. A series with any other
-    span, or one so long that the weights would overflow, has its history summed anew for every row.
-    So ``usual_spans`` affects the speed and never the result.
+    No single recurrence can do that. For each span that occurs, a running sum with growing weights is kept
+    instead, and every row picks its own, which takes linear time. The periods and spans are looked up first,
+    so ``df`` is read twice.
     """
-    series = Window.partitionBy(*keys).orderBy(*order)
-    so_far = series.rowsBetween(Window.unboundedPreceding, 0)
-    whole = series.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    x, usual_spans = F.col(value), sorted(set(usual_spans))
-
-    all_usual = F.bool_and(all_of(span.isin(usual_spans) for span in spans.values())).over(whole)
-    short = F.count("*").over(whole) <= max_summable_rows(usual_spans[0])
-    numbered = df.withColumns({"_row": F.row_number().over(series), "_summable": all_usual & short})
-
-    def running_mean(span: int) -> Column:
-        weight = F.when(x.isNotNull(), F.exp(F.col("_row") * -math.log(decay_of(span))))
-        return F.sum(weight * x).over(so_far) / F.sum(weight).over(so_far)
-
-    summed = numbered.withColumns(
-        {
-            "_means": F.array(*(running_mean(span) for span in usual_spans)),
-            # The struct keeps the nulls, which ``collect_list`` would drop.
-            "_history": F.collect_list(F.when(~F.col("_summable"), F.struct(value))).over(so_far)[value],
-        }
-    )
+    periods = df.select(*order, F.explode(F.array(*spans.values())).alias("_span")).distinct().collect()
+    present = sorted({period[-1] for period in periods} - {None})
+    if not present:
+        return df.withColumns({name: F.lit(None).cast("double") for name in spans})
+    longest = len({period[:-1] for period in periods})
+    rows = df.withColumn("_row", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)) - 1)
+    rows = rows.withColumn("_means", F.array(*(_running_mean(value, keys, order, span, longest) for span in present)))
 
     def mean(span: Column) -> Column:
-        picked = F.element_at("_means", F.array_position(F.lit(usual_spans), span).cast("int"))
-        total, weight = decayed_sum(F.col("_history"), decay_of(span))
-        return F.when(F.col("_summable"), picked).otherwise(F.try_divide(total, weight))
+        return F.element_at("_means", F.array_position(F.lit(present), span).cast("int"))
+
+    return rows.select(*df.columns, *(mean(span).alias(name) for name, span in spans.items()))
+
+
+def _running_mean(value: str, keys: Sequence[str], order: Sequence[str], span: int, longest: int) -> Column:
+    """The weighted mean so far under one span, for series of up to ``longest`` rows that ``_row`` numbers from 0."""
+    x, row, stretch, growth = F.col(value), F.col("_row"), max_summable_rows(span), -math.log(decay_of(span))
+    so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+
+    def mean_over(window: WindowSpec, age: Column) -> Column:
+        weight = F.when(x.isNotNull(), F.exp(age * growth))
+        return F.sum(weight * x).over(window) / F.sum(weight).over(window)
+
+    if longest <= stretch:
+        return mean_over(so_far, row)
+
+    # Before the weights overflow, the sums start again. Two such sums overlap by half, so one of them always
+    # reaches back further than any weight matters.
+    def restarting(position: Column) -> Column:
+        return mean_over(so_far.partitionBy(*keys, F.floor(position / stretch)), position % stretch)
 
-    return summed.select(*df.columns, *(mean(span).alias(name) for name, span in spans.items()))
+    half = stretch // 2
+    mean = F.when(row % stretch >= half, restarting(row)).otherwise(restarting(row + half))
+    return F.last(F.when(x.isNotNull(), mean), ignorenulls=True).over(so_far)
 
 
 def recursive_ewma(

@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hashmark.functions.arrays import decayed_sum, record
-from hashmark.functions.calendar import LAST_WEEK
 from hashmark.functions.teams import team_id_of
 from hashmark.functions.values import any_of, error_summary, finite
+from hashmark.operators.joins import broadcast_if_small
 from hashmark.operators.smoothing import decay_of, dynamic_ewma, ewma, previous
 from hashmark.plans.games import PERIOD
 
@@ -29,9 +29,8 @@ SERIES_KEY = ["series", "team"]
 # The same key for windows, whose sort is quicker with the more varied column first.
 _WINDOW_KEY = ["team", "series"]
 
-# The span of the form up to week 10; later weeks, up to the one after the final, use their own number.
+# The span of the form up to week 10; later weeks use their own number.
 BASE_SPAN = 10
-_DYNAMIC_SPANS = range(BASE_SPAN, LAST_WEEK + 2)
 
 
 def scrimmage_plays(plays: DataFrame) -> DataFrame:
@@ -103,12 +102,12 @@ def dynamic_span() -> Column:
 def dynamic_form(weeks: DataFrame) -> DataFrame:
     """Add each team's ``form`` going into each week: the weighted mean of its earlier weekly EPA."""
     lagged = _with_earlier_epa(weeks).withColumn("span", dynamic_span())
-    return dynamic_ewma(lagged, "epa_shifted", _WINDOW_KEY, PERIOD, {"form": F.col("span")}, _DYNAMIC_SPANS)
+    return dynamic_ewma(lagged, "epa_shifted", _WINDOW_KEY, PERIOD, {"form": F.col("span")})
 
 
 def coming_form(weekly: DataFrame, coming: DataFrame) -> DataFrame:
-    """Add the ``form`` to rows of ``forecast_rows``, without computing it for any played week."""
-    wanted = weekly.join(coming, SERIES_KEY, "semi")
+    """Add the ``form`` to materialized rows of ``forecast_rows``, without computing it for any played week."""
+    wanted = weekly.join(broadcast_if_small(coming.select(*SERIES_KEY)), SERIES_KEY, "semi")
     history = wanted.groupBy(*SERIES_KEY).agg(F.sort_array(F.collect_list(F.struct(*PERIOD, "epa"))).alias("history"))
     form = F.try_divide(*decayed_sum(F.col("history.epa"), decay_of(dynamic_span())))
     return coming.join(history, SERIES_KEY).select(*coming.columns, form.alias("form"))
@@ -141,9 +140,8 @@ def wide_form(form: DataFrame) -> DataFrame:
 def compare_spans(weekly: DataFrame, fixed_spans: Sequence[int]) -> DataFrame:
     """Per series, how well the form under the dynamic span and under each fixed span predicts weekly EPA."""
     rules = {"dynamic": dynamic_span(), **{str(span): F.lit(span) for span in fixed_spans}}
-    usual_spans = [*_DYNAMIC_SPANS, *fixed_spans]
     return (
-        dynamic_ewma(_with_earlier_epa(weekly), "epa_shifted", _WINDOW_KEY, PERIOD, rules, usual_spans)
+        dynamic_ewma(_with_earlier_epa(weekly), "epa_shifted", _WINDOW_KEY, PERIOD, rules)
         .unpivot(["series", "epa"], list(rules), "span_rule", "form")
         .groupBy("series", "span_rule")
         .agg(*error_summary(F.col("epa") - F.col("form")))

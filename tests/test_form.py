@@ -47,6 +47,15 @@ def test_dynamic_form_of_a_worked_example(spark):
     assert {(row.team, row.week) for row in found if row.is_forecast} == {("A", 14), ("ahead", 14)}
 
 
+def test_a_week_beyond_the_calendar_gets_its_own_span_and_collects_no_history(spark, capsys):
+    rows = [("s", "A", 2022, 1, 1.0), ("s", "A", 2022, 2, 0.0), ("s", "late", 2022, 23, 0.5)]
+    form = form_of(spark.createDataFrame(rows, "series string, team string, season int, week int, epa double"))
+    coming = {row.team: (row.span, row.form) for row in form.collect() if row.is_forecast}
+    assert coming == {"A": (24, pytest.approx(23 / 48)), "late": (24, pytest.approx(0.5))}
+    form.explain()
+    assert "collect_list" not in capsys.readouterr().out
+
+
 def test_a_weeks_outcome_changes_only_later_weeks(spark, odd_dir):
     data = Dataset(spark, odd_dir)
     that_week = (F.col("season") == 2019) & (F.col("week") == 3)

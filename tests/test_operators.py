@@ -44,7 +44,7 @@ def test_each_rows_own_span_weights_its_whole_history(spark, rows):
         rows.x[(rows.team == row.team) & (rows.t <= row.t)].ewm(span=row.span).mean().iloc[-1]
         for row in rows.itertuples()
     ]
-    result = dynamic_ewma(to_spark(spark, rows), "x", ["team"], ["t"], {"form": F.col("span")}, usual_spans=[10, 11])
+    result = dynamic_ewma(to_spark(spark, rows), "x", ["team"], ["t"], {"form": F.col("span")})
     assert_matches(result.toPandas(), "form", rows, key=["t"], tolerance=1e-12)
 
 
