@@ -9,12 +9,14 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from hashmark.functions.csv_text import MISSING
 from hashmark.functions.values import finite
 from hashmark.runtime import no_rows, run_concurrently
 from hashmark.sources.files import Location
 from hashmark.sources.schemas import ddl
+from hashmark.sources.tables import SourceError
 
 # Quotes are doubled, spaces are kept, and values may span lines. Every file's header is checked
 # against the schema, because Spark otherwise maps columns by position without a word.
@@ -40,9 +42,24 @@ def write_feature_csv(features: DataFrame, path: str, order: Sequence[str]) -> N
 
 
 def read_feature_csv(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
-    """Read an export back. A wrong header or a value of the wrong type stops the job."""
+    """Read the ``columns`` of a feature file or folder by name, whatever their order and whatever else it has.
+
+    A large file is split between tasks, unless one of its values spans lines. A value of the wrong type, or a
+    file whose header differs from the others', stops the job.
+
+    Raises:
+        SourceError: if a column is missing.
+    """
+    # A line with an odd number of quotes ends inside a value.
+    unclosed = spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1)
+    header, spanning = run_concurrently(spark, [partial(_read_header, spark, path), unclosed.count])
+    if missing := [name for name in columns if name not in header]:
+        raise SourceError(f"{path} lacks the columns {', '.join(missing)}")
+    types = StructType.fromDDL(ddl(columns))
+    schema = StructType([types[name] if name in columns else StructField(name, StringType()) for name in header])
     # A bare empty field is always null. Naming another null marker keeps a quoted one an empty text.
-    return spark.read.schema(ddl(columns)).options(**_DIALECT, nullValue="\0").csv(path)
+    options = _DIALECT | {"multiLine": spanning > 0, "nullValue": "\0"}
+    return spark.read.schema(schema).options(**options).csv(path).select(*columns)
 
 
 def write_season_files(plays: DataFrame, folder: str, layouts: Mapping[int, Sequence[str]]) -> None:
