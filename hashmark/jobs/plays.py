@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hashmark.dataset import Dataset
 from hashmark.outputs import Outputs
-from hashmark.plans import play_form, plays
+from hashmark.plans import expected_points, play_form, plays
 from hashmark.runtime import materialize
 
 
@@ -27,7 +27,7 @@ def epa_dynamic_form(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def epa_fixed_span_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """Smooth each team's weekly EPA, the week itself included, with a fixed span of 10."""
-    return play_form.fixed_span_level(Dataset(spark, data_dir).weekly_epa)
+    return play_form.fixed_span_level(materialize(Dataset(spark, data_dir).weekly_epa))
 
 
 def play_form_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -40,6 +40,13 @@ def play_level_form(spark: SparkSession, data_dir: str) -> DataFrame:
     return plays.form_before_each_play(Dataset(spark, data_dir).plays)
 
 
+def play_expected_points(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the expected points of every down, distance and field position, and derive each play's EPA from them."""
+    scored = materialize(expected_points.next_scores(Dataset(spark, data_dir).plays))
+    values = Outputs(spark, output_dir).write("expected_points", expected_points.state_values(scored))
+    return expected_points.points_added(scored, values)
+
+
 def red_zone_turnover_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each offense's weekly red-zone trips and giveaways, with its rates going into the week."""
     return plays.red_zone_and_giveaways(Dataset(spark, data_dir).plays)

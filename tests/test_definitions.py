@@ -30,6 +30,7 @@ DEFINED_JOBS = [
     plays.play_form_features,
     plays.red_zone_turnover_form,
     plays.half_points,
+    plays.play_expected_points,
     loading.source_tables_load,
     loading.play_files_load,
     loading.play_file_rejects,
