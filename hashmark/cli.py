@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from hashmark.jobs import audits, evaluation, forecasts, games, loading, plays, reports
+from hashmark.jobs import audits, evaluation, forecasts, games, loading, plays, reports, stored_frame
 from hashmark.runtime import FIRST_SEASON_SETTING, LAST_SEASON_SETTING, build_session
 from hashmark.streaming import games as game_streams
 from hashmark.streaming import play_files as file_streams
@@ -17,7 +17,8 @@ from hashmark.streaming.running import Pace
 
 Job = Callable[..., DataFrame]
 
-_JOB_MODULES = (forecasts, games, plays, evaluation, reports, audits, loading, play_streams, game_streams, file_streams)
+_BATCH_MODULES = (forecasts, stored_frame, games, plays, evaluation, reports, audits, loading)
+_JOB_MODULES = (*_BATCH_MODULES, play_streams, game_streams, file_streams)
 
 
 def find_jobs() -> dict[str, Job]:
@@ -71,8 +72,6 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     elif isinstance(default, Pace):
         command.add_argument("--files-per-batch", type=int, help="the most files in one batch")
         command.add_argument("--interval", help="keep running and look for input this often, as in '1 minute'")
-    elif isinstance(default, bool):
-        command.add_argument(flag, action="store_true")
     elif isinstance(default, tuple):
         command.add_argument(flag, type=type(default[0]), nargs="+", default=default, help="default: %(default)s")
     else:

@@ -14,8 +14,13 @@ from hashmark.plans import features, games, lines, play_form, ratings, scores
 from hashmark.runtime import materialize, run_concurrently, seasons_of, task_count
 from hashmark.sources import schemas
 from hashmark.sources.csv_files import read_feature_csv, read_season_files
+from hashmark.sources.files import Location
 from hashmark.sources.tables import scan_table
 
+STORED_FEATURES = "frame/game_features"
+STORED_FORM = "frame/play_form"
+STORED_FRAME = "frame/model_frame"
+
 _WEEKS_PER_TASK = 2_000_000
 
 
@@ -132,12 +137,11 @@ class Dataset:
     @cached_property
     def features_with_form(self) -> DataFrame:
         """The game feature table with both sides' play form."""
-        return self.with_play_form(lambda: materialize(self.features))
+        return self.with_play_form(lambda: self.features)
 
     def with_play_form(self, build_features: Callable[[], DataFrame]) -> DataFrame:
         """Build game features and play form side by side, since they share no source, and join them."""
-        steps = [build_features, lambda: materialize(self.play_form)]
-        return features.attach_play_form(*run_concurrently(self.spark, steps))
+        return features.attach_play_form(*run_concurrently(self.spark, [build_features, lambda: self.play_form]))
 
     @cached_property
     def encoded_games(self) -> DataFrame:
@@ -168,3 +172,29 @@ class CsvDataset(Dataset):
         """The plays of all season files. Some tools write a flag as ``1.0``, so flags are read as doubles."""
         columns = {**schemas.PLAYS.columns, **dict.fromkeys(play_form.PLAY_TYPES.values(), "double")}
         return read_season_files(self.spark, self.play_pattern, self.seasons, columns)
+
+
+class StoredDataset(Dataset):
+    """The tables that ``store_model_frame`` left in a folder, from which the models need no source."""
+
+    @cached_property
+    def features(self) -> DataFrame:
+        """The stored game feature table."""
+        return self.spark.read.parquet(f"{self.data_dir}/{STORED_FEATURES}")
+
+    @cached_property
+    def play_form(self) -> DataFrame:
+        """The stored play form."""
+        return self.spark.read.parquet(f"{self.data_dir}/{STORED_FORM}")
+
+    @cached_property
+    def model_games(self) -> DataFrame:
+        """The stored model frame with team indicators."""
+        return one_hot_drop_first(self.spark.read.parquet(f"{self.data_dir}/{STORED_FRAME}"), among=self.features)
+
+
+def open_dataset(spark: SparkSession, data_dir: str) -> Dataset:
+    """The source tables of a folder or, if it has a stored model frame and no schedule, that frame."""
+    folder = Location(spark, data_dir)
+    stored = (folder / STORED_FRAME).exists() and not (folder / f"{schemas.GAME_SCHEDULE.name}.parquet").exists()
+    return StoredDataset(spark, data_dir) if stored else Dataset(spark, data_dir)

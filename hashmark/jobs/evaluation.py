@@ -8,25 +8,25 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hashmark.dataset import Dataset
+from hashmark.dataset import Dataset, open_dataset
 from hashmark.functions.calendar import LAST_SEASON
 from hashmark.models import challengers, evaluation
 from hashmark.models.specs import DEFAULT_TARGET, LINE_MODELS, SPREAD, TOTAL, WIN, ModelSpec, is_target, training_games
 from hashmark.plans.games import GAME_KEY
 from hashmark.plans.play_form import compare_spans
 from hashmark.plans.scores import compare_smoothing
-from hashmark.runtime import run_concurrently
+from hashmark.runtime import materialize, run_concurrently
 
 
 def stratified_folds(spark: SparkSession, data_dir: str, target: str = DEFAULT_TARGET) -> DataFrame:
     """Deal the win model's training games to ten unshuffled folds with equal shares of home wins."""
-    games = Dataset(spark, data_dir).model_games
+    games = open_dataset(spark, data_dir).model_games
     return evaluation.assign_folds(games, WIN, target).select(*GAME_KEY, WIN.label, "fold")
 
 
 def shuffled_folds(spark: SparkSession, data_dir: str, target: str = DEFAULT_TARGET) -> DataFrame:
     """Deal each line model's training games to ten random but reproducible folds."""
-    games = Dataset(spark, data_dir).model_games
+    games = open_dataset(spark, data_dir).model_games
 
     def folds_of(spec: ModelSpec) -> DataFrame:
         return evaluation.assign_folds(games, spec, target).select(F.lit(spec.name).alias("model"), *GAME_KEY, "fold")
@@ -36,38 +36,38 @@ def shuffled_folds(spark: SparkSession, data_dir: str, target: str = DEFAULT_TAR
 
 def win_model_cv(spark: SparkSession, data_dir: str, target: str = DEFAULT_TARGET) -> DataFrame:
     """Cross-validate the win model's accuracy over ten folds."""
-    return evaluation.cv_accuracy(evaluation.cross_validate(Dataset(spark, data_dir).model_games, WIN, target))
+    return evaluation.cv_accuracy(evaluation.cross_validate(open_dataset(spark, data_dir).model_games, WIN, target))
 
 
 def spread_model_cv(spark: SparkSession, data_dir: str, target: str = DEFAULT_TARGET) -> DataFrame:
     """Cross-validate the spread model's mean absolute error and R squared over ten folds."""
-    return evaluation.cv_errors(evaluation.cross_validate(Dataset(spark, data_dir).model_games, SPREAD, target))
+    return evaluation.cv_errors(evaluation.cross_validate(open_dataset(spark, data_dir).model_games, SPREAD, target))
 
 
 def total_model_cv(spark: SparkSession, data_dir: str, target: str = DEFAULT_TARGET) -> DataFrame:
     """Cross-validate the over/under model's mean absolute error and R squared over ten folds."""
-    return evaluation.cv_errors(evaluation.cross_validate(Dataset(spark, data_dir).model_games, TOTAL, target))
+    return evaluation.cv_errors(evaluation.cross_validate(open_dataset(spark, data_dir).model_games, TOTAL, target))
 
 
 def model_quality_report(spark: SparkSession, data_dir: str, target: str = DEFAULT_TARGET) -> DataFrame:
     """Put the cross-validated scores of all three models in one table, with their spread over the folds."""
-    return evaluation.quality_report(Dataset(spark, data_dir).model_games, target)
+    return evaluation.quality_report(open_dataset(spark, data_dir).model_games, target)
 
 
 def win_calibration(spark: SparkSession, data_dir: str, target: str = DEFAULT_TARGET) -> DataFrame:
     """Compare cross-validated win probabilities with observed win rates, in ten bins."""
-    return evaluation.calibration(evaluation.cross_validate(Dataset(spark, data_dir).model_games, WIN, target))
+    return evaluation.calibration(evaluation.cross_validate(open_dataset(spark, data_dir).model_games, WIN, target))
 
 
 def walk_forward_backtest(spark: SparkSession, data_dir: str, target: str = DEFAULT_TARGET) -> DataFrame:
     """Predict each season's games with a win model that knows only the seasons before it."""
-    predictions = evaluation.walk_forward(training_games(Dataset(spark, data_dir).model_games, WIN, target))
+    predictions = evaluation.walk_forward(training_games(open_dataset(spark, data_dir).model_games, WIN, target))
     return predictions.select(*GAME_KEY, "train_rows", WIN.label, F.col("prediction").alias(WIN.output))
 
 
 def win_probability_scores(spark: SparkSession, data_dir: str, target: str = DEFAULT_TARGET) -> DataFrame:
     """Score each season's walk-forward win probabilities against those that Elo alone implies."""
-    predictions = evaluation.walk_forward(training_games(Dataset(spark, data_dir).model_games, WIN, target))
+    predictions = evaluation.walk_forward(training_games(open_dataset(spark, data_dir).model_games, WIN, target))
     return evaluation.probability_scores(predictions)
 
 
@@ -130,8 +130,8 @@ def score_smoothing_search(
 
 def epa_span_search(spark: SparkSession, data_dir: str, spans: Sequence[int] = (4, 10, 20, 40)) -> DataFrame:
     """Compare the dynamic span with fixed ones by how well form predicts a team's next weekly EPA."""
-    return compare_spans(Dataset(spark, data_dir).weekly_epa, spans)
+    return compare_spans(materialize(Dataset(spark, data_dir).weekly_epa), spans)
 
 
 def _past_games(spark: SparkSession, data_dir: str, target: str) -> DataFrame:
-    return Dataset(spark, data_dir).model_games.where(~is_target(target))
+    return open_dataset(spark, data_dir).model_games.where(~is_target(target))

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Sequence
 from dataclasses import replace
+from hashlib import sha256
 from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hashmark.dataset import CsvDataset, Dataset
+from hashmark.dataset import CsvDataset, Dataset, open_dataset
+from hashmark.functions.calendar import LAST_SEASON, last_regular_week
 from hashmark.models import outlooks
 from hashmark.models.fitting import fit_models, fit_models_by
 from hashmark.models.indicators import indicator_list, one_hot_drop_first, with_positions
@@ -19,10 +22,10 @@ from hashmark.models.scoring import (
     SPREAD_BOARD,
     WINNER_BOARD,
     coefficient_table,
+    explain_picks,
     forecast_games,
     load_models,
     predict,
-    save_models,
 )
 from hashmark.models.specs import (
     DEFAULT_TARGET,
@@ -30,8 +33,10 @@ from hashmark.models.specs import (
     MODELS,
     SPREAD,
     WIN,
+    WIN_FACTORS,
     Fit,
     assemble_features,
+    is_target,
     split_before_periods,
     split_by_period,
 )
@@ -40,6 +45,7 @@ from hashmark.plans.features import modelled_games
 from hashmark.plans.games import GAME_KEY, in_home_league
 from hashmark.plans.plays import points_by_half
 from hashmark.plans.reports import standings
+from hashmark.plans.season_outlook import play_out_season
 from hashmark.runtime import materialize
 from hashmark.sources.csv_files import ARCHIVE_PATTERN
 from hashmark.sources.schemas import TEAMS, ddl
@@ -62,7 +68,11 @@ def weekly_forecast(
     # The models read the features back from the export, so that every board can be traced to that file.
     exported = materialize(data.with_play_form(lambda: outputs.export_features(data)))
     board = _forecast(modelled_games(one_hot_drop_first(exported)), split_by_period(target))
-    return _store_week(_board_table(outputs, "forecast_boards"), board, target)
+    stored = _store_week(_board_table(outputs, "forecast_boards"), board, target)
+    if stored.isEmpty() and not exported.where(is_target(target)).isEmpty():
+        last_season = data.seasons[-1]
+        warnings.warn(f"no game of {target} has a play form; plays are read up to season {last_season}", stacklevel=2)
+    return stored
 
 
 def forecast_from_files(
@@ -82,12 +92,19 @@ def forecast_from_files(
 
 def winner_board(spark: SparkSession, data_dir: str, target: str = DEFAULT_TARGET) -> DataFrame:
     """Predict the winner of each game of the target week, and how likely the win is."""
-    return _forecast(Dataset(spark, data_dir).model_games, split_by_period(target, [WIN])).select(*WINNER_BOARD)
+    return _forecast(open_dataset(spark, data_dir).model_games, split_by_period(target, [WIN])).select(*WINNER_BOARD)
 
 
 def spread_board(spark: SparkSession, data_dir: str, target: str = DEFAULT_TARGET) -> DataFrame:
     """Put the predicted winner and home spread beside the bookmaker's spread for the target week."""
-    return _forecast(Dataset(spark, data_dir).model_games, split_by_period(target, [WIN, SPREAD])).select(*SPREAD_BOARD)
+    games = open_dataset(spark, data_dir).model_games
+    return _forecast(games, split_by_period(target, [WIN, SPREAD])).select(*SPREAD_BOARD)
+
+
+def win_pick_factors(spark: SparkSession, data_dir: str, target: str = DEFAULT_TARGET) -> DataFrame:
+    """Explain each pick of the target week by how far seven groups of features move it from an average game."""
+    games, (fit,) = open_dataset(spark, data_dir).model_games, split_by_period(target, [WIN])
+    return explain_picks(games, fit_models(games, [fit]), fit, WIN_FACTORS)
 
 
 def league_models_forecast(
@@ -102,23 +119,20 @@ def league_models_forecast(
 
 
 def forecast_backfill(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    targets: Sequence[str] = BACKFILL_TARGETS,
-    rebuild: bool = False,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, targets: Sequence[str] = BACKFILL_TARGETS
 ) -> DataFrame:
-    """Add the boards of several weeks to the forecast archive, each fitted only on games before that week.
+    """Put the boards of several weeks into the forecast archive, each fitted only on games before that week.
 
-    Weeks that the archive already holds are skipped, so a stopped backfill continues where it left
-    off. With ``rebuild``, the given weeks are forecast again and replace their own rows.
+    Each week replaces its own rows. If the last run for the same weeks stopped, only its unfinished ones are done.
     """
-    data, archive = Dataset(spark, data_dir), _board_table(Outputs(spark, output_dir), "forecast_archive")
-    finished = [] if rebuild else archive.partitions()
-    pending = [week for week in dict.fromkeys(targets) if week not in finished]
-    for weeks in batched(pending, WEEKS_PER_STEP):
-        boards = _forecast(data.model_games, split_before_periods(data.model_games, weeks))
-        archive.replace_partitions(materialize(boards), weeks)
+    data, outputs, weeks = open_dataset(spark, data_dir), Outputs(spark, output_dir), sorted(set(targets))
+    archive = _board_table(outputs, "forecast_archive")
+    run = outputs.run(f"backfill_{sha256(repr(weeks).encode()).hexdigest()}")
+    for step in batched([week for week in weeks if not run.receipt(week).exists()], WEEKS_PER_STEP):
+        archive.replace_partitions(_forecast(data.model_games, split_before_periods(data.model_games, step)), step)
+        for week in step:
+            run.receipt(week).write_note()
+    run.finish()
     return archive.read()
 
 
@@ -126,14 +140,14 @@ def stored_model_scoring(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, target: str = DEFAULT_TARGET
 ) -> DataFrame:
     """Save the target week's three models, then load them and store a prediction for every game."""
-    games, outputs = Dataset(spark, data_dir).model_games, Outputs(spark, output_dir)
-    save_models(fit_models(games, split_by_period(target)), outputs.path("models"))
+    games, outputs = open_dataset(spark, data_dir).model_games, Outputs(spark, output_dir)
+    outputs.write("models", fit_models(games, split_by_period(target)).rows())
     return _score_with_saved_models(games, outputs)
 
 
 def score_with_saved_models(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
     """Store a prediction for every game with the models that an earlier run saved, without refitting."""
-    games = modelled_games(Dataset(spark, data_dir).features_with_form)
+    games = modelled_games(open_dataset(spark, data_dir).features_with_form)
     return _score_with_saved_models(games, Outputs(spark, output_dir))
 
 
@@ -141,7 +155,7 @@ def win_model_coefficients(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, target: str = DEFAULT_TARGET
 ) -> DataFrame:
     """Fit the win model and store its coefficients by term."""
-    data, fits = Dataset(spark, data_dir), split_by_period(target, [WIN])
+    data, fits = open_dataset(spark, data_dir), split_by_period(target, [WIN])
     terms = coefficient_table(fit_models(data.model_games, fits), fits, indicator_list(data.encoded_games))
     return Outputs(spark, output_dir).write("win_model_coefficients", terms.select("term", "coefficient"))
 
@@ -150,7 +164,7 @@ def line_model_coefficients(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, target: str = DEFAULT_TARGET
 ) -> DataFrame:
     """Fit the spread and over/under models and store their coefficients by term, with their training error."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     fits = [replace(fit, test=fit.train) for fit in split_by_period(target, LINE_MODELS)]
     models = fit_models(data.model_games, fits)
     rmse = F.sqrt(F.avg(F.pow(F.col("label") - F.col("prediction"), 2)))
@@ -167,7 +181,7 @@ def team_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_inputs(spark: SparkSession, data_dir: str, target: str = DEFAULT_TARGET) -> DataFrame:
     """Show what each model sees of each game, and whether it learns from the game or forecasts it."""
-    return assemble_features(modelled_games(Dataset(spark, data_dir).features_with_form), target)
+    return assemble_features(modelled_games(open_dataset(spark, data_dir).features_with_form), target)
 
 
 def half_points_model(spark: SparkSession, data_dir: str, target: str = DEFAULT_TARGET) -> DataFrame:
@@ -176,6 +190,15 @@ def half_points_model(spark: SparkSession, data_dir: str, target: str = DEFAULT_
     return outlooks.forecast_halves(modelled_games(data.features_with_form), points_by_half(data.plays), target)
 
 
+def season_outlook(
+    spark: SparkSession, data_dir: str, season: int = LAST_SEASON, first_open_week: int = 9
+) -> DataFrame:
+    """Play out a regular season from one week on: each team's expected wins and its chance of finishing first."""
+    data, game_season = Dataset(spark, data_dir), F.col("schedule_season")
+    regular = data.results.where((game_season == season) & (F.col("schedule_week") <= last_regular_week(game_season)))
+    return play_out_season(regular, data.source(TEAMS), first_open_week)
+
+
 def season_wins_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict each team's regular-season wins for next season."""
     data = Dataset(spark, data_dir)
@@ -193,7 +216,7 @@ def _board_table(outputs: Outputs, name: str, **extra_columns: str) -> StoredTab
 
 def _store_week(table: StoredTable, board: DataFrame, week: str) -> DataFrame:
     """Replace one week in a table of boards, and return it as stored."""
-    table.replace_partitions(materialize(board), [week])
+    table.replace_partitions(board, [week])
     return table.read().where(F.col("season_week") == week).drop("season_week")
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
-from pyspark.ml import Estimator, Pipeline
+from pyspark.ml import Pipeline, Transformer
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
     GBTClassifier,
@@ -21,48 +21,78 @@ from pyspark.sql import functions as F
 from hashmark.functions.arrays import record
 from hashmark.models.evaluation import accuracy, brier, log_loss
 from hashmark.models.fitting import fit_models
-from hashmark.models.scoring import predict, usable
+from hashmark.models.scoring import predict
 from hashmark.models.specs import WIN, split_by_season
 from hashmark.plans.games import GAME_KEY
 from hashmark.runtime import materialize, run_concurrently
 
+# Fits a classifier to the ``features``, ``label`` and ``season`` of the training games.
+Family = Callable[[DataFrame], Transformer]
+
 _SEED = 1
 
+# The boosting settings to choose from.
+_STEP_SIZES = (0.05, 0.1)
+_TREE_COUNTS = (10, 20, 30)
+
 # A challenger wins only if its log loss is lower by more than this many standard errors.
 _STANDARD_ERRORS = 2
 
 
-def boosted_trees() -> Estimator:
-    """Few, shallow trees with large leaves, since a game's outcome is mostly noise.
+def boosted_trees(training: DataFrame) -> Transformer:
+    """Shallow trees with large leaves, since a game's outcome is mostly noise.
 
-    The settings were chosen by their log loss on the 2020 and 2021 seasons.
+    The step size and the number of trees are those with which the earlier training seasons predict the last best.
     """
-    return GBTClassifier(maxIter=20, maxDepth=2, stepSize=0.05, minWeightFractionPerNode=0.05, seed=_SEED)
+    trees = partial(GBTClassifier, maxDepth=2, minWeightFractionPerNode=0.05, seed=_SEED)
+    first_season, last_season = training.agg(F.min("season"), F.max("season")).first()
+    in_last = F.col("season") == last_season
+
+    def best_with(step: float) -> tuple[float, float, int]:
+        trial = trees(maxIter=max(_TREE_COUNTS), stepSize=step).fit(training.where(~in_last))
+        losses = trial.evaluateEachIteration(training.where(in_last))
+        return min((losses[count - 1], step, count) for count in _TREE_COUNTS)
+
+    step, count = _STEP_SIZES[0], _TREE_COUNTS[0]
+    if first_season < last_season:
+        trials = [partial(best_with, size) for size in _STEP_SIZES]
+        _, step, count = min(run_concurrently(training.sparkSession, trials))
+    return trees(maxIter=count, stepSize=step).fit(training)
 
 
-def neural_network() -> Estimator:
+def neural_network(training: DataFrame) -> Transformer:
     """One small hidden layer on standardised features, stopped early."""
     scaler = StandardScaler(inputCol="features", outputCol="scaled", withMean=True)
     layers = [len(WIN.features), 4, 2]
     network = MultilayerPerceptronClassifier(featuresCol="scaled", layers=layers, maxIter=15, seed=_SEED)
-    return Pipeline(stages=[scaler, network])
+    return Pipeline(stages=[scaler, network]).fit(training)
 
 
-def random_forest() -> Estimator:
+def random_forest(training: DataFrame) -> Transformer:
     """Deeper trees than boosting uses, whose noise averages out."""
-    return RandomForestClassifier(numTrees=50, maxDepth=5, minWeightFractionPerNode=0.01, seed=_SEED)
+    return RandomForestClassifier(numTrees=50, maxDepth=5, minWeightFractionPerNode=0.01, seed=_SEED).fit(training)
+
+
+def decision_tree(training: DataFrame) -> Transformer:
+    """A single tree with large leaves."""
+    return DecisionTreeClassifier(maxDepth=4, minWeightFractionPerNode=0.05, seed=_SEED).fit(training)
+
+
+def naive_bayes(training: DataFrame) -> Transformer:
+    """Independent normal features within each outcome."""
+    return NaiveBayes(modelType="gaussian").fit(training)
 
 
-FAMILIES: dict[str, Callable[[], Estimator]] = {
+FAMILIES: dict[str, Family] = {
     "boosted": boosted_trees,
     "random_forest": random_forest,
-    "decision_tree": partial(DecisionTreeClassifier, maxDepth=4, minWeightFractionPerNode=0.05, seed=_SEED),
-    "naive_bayes": partial(NaiveBayes, modelType="gaussian"),
+    "decision_tree": decision_tree,
+    "naive_bayes": naive_bayes,
     "neural_network": neural_network,
 }
 
 
-def challenge(games: DataFrame, season: int, families: Mapping[str, Callable[[], Estimator]]) -> DataFrame:
+def challenge(games: DataFrame, season: int, families: Mapping[str, Family]) -> DataFrame:
     """For each game of ``season``, a ``<family>_probability`` of a home win, and the ``logistic_probability``.
 
     All are fitted on the earlier seasons, on the win model's numeric features. There are no rows if
@@ -70,16 +100,16 @@ def challenge(games: DataFrame, season: int, families: Mapping[str, Callable[[],
     """
     fit = split_by_season(WIN.without_teams(), season)
     features = array_to_vector(WIN.feature_array()).alias("features")
-    logistic = usable(fit_models(games, [fit]))
+    logistic = fit_models(games, [fit]).usable()
     scored = predict(games, logistic, [fit]).select(
         *GAME_KEY, WIN.label, F.col("prediction").alias("logistic_probability"), features
     )
-    if logistic.isEmpty():
+    if logistic.terms.isEmpty():
         unknown = F.lit(None).cast("double")
         return scored.drop("features").withColumns({f"{name}_probability": unknown for name in families})
-    label = F.col(WIN.label).alias("label")
-    training = materialize(games.where(fit.train & WIN.is_trainable()).select(features, label))
-    models = run_concurrently(games.sparkSession, [partial(family().fit, training) for family in families.values()])
+    columns = [features, F.col(WIN.label).alias("label"), F.col("schedule_season").alias("season")]
+    training = materialize(games.where(fit.train & WIN.is_trainable()).select(*columns))
+    models = run_concurrently(games.sparkSession, [partial(family, training) for family in families.values()])
     for name, model in zip(families, models):
         probability = vector_to_array("probability")[1].alias(f"{name}_probability")
         scored = model.transform(scored).select(*scored.columns, probability)

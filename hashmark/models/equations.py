@@ -11,7 +11,6 @@ The equations are sums over games, so Spark can add up those of any number of ba
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -27,7 +26,7 @@ TOTALS_TERM = -1
 EQUATION_KEY = ["fit", "term", "indicator", "partner"]
 EQUATION_SCHEMA = pa.schema(
     {
-        "fit": pa.string(),
+        "fit": pa.int32(),
         "term": pa.int32(),
         "indicator": pa.string(),
         "partner": pa.string(),
@@ -39,49 +38,40 @@ EQUATION_SCHEMA = pa.schema(
 class Problem(NamedTuple):
     """A fit in terms of column names, so that it can be sent to a task.
 
-    The column ``selector`` is true for its training games, and ``c`` makes it logistic. Features are
+    ``fit`` is its number among those that are made together, and ``c`` makes it logistic. Features are
     measured from ``origin``, which changes only the intercept and keeps large values like the season precise.
     """
 
-    fit: str
-    selector: str
+    fit: int
+    name: str
     label: str
     features: Sequence[str]
     indicator_columns: Sequence[str]
     c: float | None
     origin: Sequence[float] = ()
 
+    @property
+    def selector(self) -> str:
+        """The column that is true for the training games."""
+        return f"_trains{self.fit}"
+
     @property
     def width(self) -> int:
         """The number of terms other than team indicators."""
         return 1 + len(self.features)
 
 
-class Estimate(NamedTuple):
-    """Where a fit stands. ``coefficients`` holds the intercept, the features and then the ``indicators``."""
-
-    fit: str
-    coefficients: Sequence[float]
-    indicators: Sequence[str] = ()
-    last_step: Sequence[float] = ()
-    objective_before_step: float = math.inf
-    train_rows: int = 0
-    done: bool = False
-
-
-def partial_equations(games: pa.Table, problem: Problem, estimate: Estimate) -> pa.Table:
-    """The equations of the training games among ``games``, at the current estimate."""
-    games = games.select([problem.label, *problem.features, *problem.indicator_columns]).filter(games[problem.selector])
+def partial_equations(games: pa.Table, problem: Problem, weights: np.ndarray, team_scores: np.ndarray) -> pa.Table:
+    """The equations of the training games among ``games``, at the dense ``weights`` and each game's summed effects."""
+    training = games[problem.selector].fill_null(False).to_numpy()
+    games = games.select([problem.label, *problem.features, *problem.indicator_columns]).filter(training)
     label = games[problem.label].to_numpy()
     x = np.ones((problem.width, len(games)))
     for row, feature, origin in zip(x[1:], problem.features, problem.origin, strict=True):
         np.subtract(games[feature].to_numpy(), origin, out=row)
     sides = [_encode(games[column]) for column in problem.indicator_columns]
 
-    weights, effects = np.split(np.append(estimate.coefficients, 0.0), [problem.width])
-    score = weights @ x
-    for names, codes in sides:
-        score += effects[positions_of(names, estimate.indicators)][codes]
+    score = weights @ x + team_scores[training]
     if problem.c is None:
         fitted, curvature, loss = score, np.ones(len(games)), (label - score) ** 2 / 2
     else:
@@ -103,9 +93,9 @@ def partial_equations(games: pa.Table, problem: Problem, estimate: Estimate) ->
     return pa.concat_tables(parts)
 
 
-def positions_of(names: pa.Array, indicators: Sequence[str]) -> np.ndarray:
+def positions_of(names: pa.Array, indicators: pa.Array) -> np.ndarray:
     """Where each name is among the indicators; -1 if it is not there, as for a baseline team."""
-    return pc.index_in(names, pa.array(indicators, pa.string())).fill_null(-1).to_numpy()
+    return pc.index_in(names, indicators).fill_null(-1).to_numpy()
 
 
 def _encode(names: pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:

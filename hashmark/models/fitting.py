@@ -1,87 +1,121 @@
-"""Fitting linear models on Spark.
+"""Fitting linear models on Spark, by Newton's method at every size.
 
 Cross-validation, backtests and searches need dozens of fits of the same games. ``fit_models`` makes
 them in step. In each pass, tasks reduce their games to the equations of all unfinished fits, Spark adds
-these up, and a task per fit solves them. Least squares takes one pass and logistic regression about
-four, where MLlib's optimiser takes a hundred or more for every single fit. MLlib holds nothing but the
-coefficients, though, so it takes over when there are too many teams for the equations.
+these up, and ``hashmark.models.blocks`` solves them. Least squares takes one pass and logistic regression
+about four, where MLlib's optimiser takes a hundred or more for every single fit.
 
-A set of fitted models is a DataFrame with one row per fit, which can be saved, joined and inspected.
+Team effects are rows of a DataFrame throughout, so there is no limit on the number of teams.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial, reduce
 from itertools import batched
+from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from hashmark.models.equations import EQUATION_KEY, EQUATION_SCHEMA, Estimate, Problem, partial_equations
+from hashmark.functions.values import any_of
+from hashmark.models.blocks import BLOCK_NUMBERS, Blocks, per_fit, plan_blocks, solve_steps
+from hashmark.models.equations import EQUATION_KEY, EQUATION_SCHEMA, Problem, partial_equations, positions_of
 from hashmark.models.indicators import INDICATORS
-from hashmark.models.newton import ESTIMATE_SCHEMA, MODEL_SCHEMA, Pending, advance, converge
+from hashmark.models.newton import TERMS_SCHEMA, Search, flat_sums, passes, start_block, team_rows, with_columns
 from hashmark.models.specs import Fit, specs_of
-from hashmark.models.wide import fit_with_mllib
-from hashmark.runtime import materialize, run_concurrently, task_count
+from hashmark.operators.joins import MAX_BROADCAST_BYTES
+from hashmark.operators.sides import SIDES, join_both_sides
+from hashmark.runtime import materialize, no_rows, run_concurrently, ship_with_tasks, task_count
 
-# The most numbers in the equations of one fit, about 80 MB. That takes some 50,000 teams.
-MAX_EQUATION_NUMBERS = 10_000_000
-
-# The most team indicators in any one model, whose coefficients then take 80 MB.
-MAX_INDICATORS = 10_000_000
+ship_with_tasks(__name__)
 
 # The most games that ``fit_models_by`` fits inside one task, about 40 MB of features.
 MAX_TASK_GAMES = 100_000
 
-# Together with the limit on the equations, this bounds the coefficients that travel with each pass.
+# This bounds the effects that each game carries in a pass.
 _FITS_PER_PASS = 32
 
 # Games per task, and Arrow batches that it reduces together. Fuller ones leave fewer partial sums per team.
 _GAMES_PER_TASK = 200_000
 _BATCHES_PER_SUM = 5
 
+# What one effect takes in a broadcast, with its names.
+_EFFECT_BYTES = 128
+
+_MODEL_SCHEMA = pa.schema([*TERMS_SCHEMA, ("indicator", pa.string()), ("effect", pa.float64())])
+
+
+class Models(NamedTuple):
+    """Fitted models: one row of dense ``terms`` per ``fit``, and one ``effect`` per fit and team ``indicator``."""
+
+    terms: DataFrame
+    effects: DataFrame
+
+    @classmethod
+    def from_rows(cls, rows: DataFrame) -> Models:
+        """The models in a table that ``rows`` made."""
+        terms = rows.where("indicator IS NULL").drop("indicator", "effect")
+        return cls(terms, rows.where("indicator IS NOT NULL").drop(*TERMS_SCHEMA.names[1:]))
+
+    def rows(self) -> DataFrame:
+        """Terms and effects in one table, which can be written in one piece."""
+        return self.terms.unionByName(self.effects, allowMissingColumns=True)
+
+    def usable(self) -> Models:
+        """The models that could be fitted: those with training games, of both outcomes for a classifier."""
+        return self._replace(terms=self.terms.where("intercept IS NOT NULL"))
 
-def fit_models(games: DataFrame, fits: Sequence[Fit], max_numbers: int = MAX_EQUATION_NUMBERS) -> DataFrame:
-    """Make one or more fits and return a row for each. ``games`` is read several times, so materialize it first."""
-    spark, design, problems, numbers = games.sparkSession, _design(games, fits), _problems(fits), _numbers(fits)
+
+def fit_models(games: DataFrame, fits: Sequence[Fit], block_numbers: int = BLOCK_NUMBERS) -> Models:
+    """Make one or more fits. ``games`` is read several times, so materialize it first.
+
+    ``block_numbers`` sizes the equations that one task holds, and does not change the result.
+
+    Raises:
+        ArithmeticError: if a fit does not converge.
+    """
+    spark, design, numbers = games.sparkSession, _design(games, fits), _numbers(fits)
+    design = design.where(any_of(F.col(problem.selector) for problem in _problems(fits)))
     game_count, *means = design.selectExpr("count(*)", *(f"avg(`{name}`)" for name in numbers)).first()
-    if _equations_fit_a_task(design, game_count, len(numbers), max_numbers):
+    searches = [Search(problem, dict(zip(numbers, means))) for problem in _problems(fits)]
+    effects = no_rows(spark, "fit int, indicator string, effect double")
+    if game_count:
+        blocks = plan_blocks(design, game_count, len(numbers), block_numbers)
         design = design.coalesce(task_count(spark, game_count, _GAMES_PER_TASK))
-        solve = partial(converge, means=dict(zip(numbers, means)), one_pass=partial(_pass_over_cluster, design))
-        models = [model for together in batched(problems, _FITS_PER_PASS) for model in solve(together)]
-    else:
-        models = run_concurrently(spark, [partial(fit_with_mllib, design, problem) for problem in problems])
-    return spark.createDataFrame(pa.Table.from_pylist(models, MODEL_SCHEMA))
+        for together in batched(searches, _FITS_PER_PASS):
+            effects = reduce(DataFrame.union, _converge(design, together, blocks), effects)
+    effects = effects.withColumn("fit", per_fit({number: fit.name for number, fit in enumerate(fits)}, "string"))
+    terms = spark.createDataFrame(pa.Table.from_pylist([search.terms() for search in searches], TERMS_SCHEMA))
+    return Models(terms, _broadcast_if_few(effects, searches))
 
 
-def fit_models_by(games: DataFrame, group: str, fits: Sequence[Fit], max_task_games: int = MAX_TASK_GAMES) -> DataFrame:
+def fit_models_by(games: DataFrame, group: str, fits: Sequence[Fit], max_task_games: int = MAX_TASK_GAMES) -> Models:
     """Make the fits separately for every value of the column ``group``.
 
-    Groups are fitted side by side, each inside a task. One that is too large for that gets the whole
-    cluster, through ``fit_models``.
+    Groups are fitted side by side, each inside a task. One that is too large for that takes the same steps
+    on the whole cluster, through ``fit_models``.
     """
     problems, numbers = _problems(fits), _numbers(fits)
 
     def fit_in_task(rows: pa.Table) -> pa.Table:
-        def one_pass(pending: Pending) -> list[Estimate]:
-            return [advance(partial_equations(rows, *state), *state) for state in pending.values()]
-
         means = {name: pc.mean(rows[name]).as_py() for name in numbers}
-        models = pa.Table.from_pylist(converge(problems, means, one_pass), MODEL_SCHEMA)
-        return models.append_column(group, pa.repeat(rows[group][0], len(models)))
+        found = [row for problem in problems for row in _fit_in_task(rows, Search(problem, means))]
+        return pa.Table.from_pylist(found, _MODEL_SCHEMA).append_column(group, pa.repeat(rows[group][0], len(found)))
 
     def fit_on_cluster(value: int | str) -> DataFrame:
-        return fit_models(materialize(games.where(F.col(group) == value)), fits).withColumn(group, F.lit(value))
+        return fit_models(materialize(games.where(F.col(group) == value)), fits).rows().withColumn(group, F.lit(value))
 
     large = [value for value, _ in games.groupBy(group).count().where(F.col("count") > max_task_games).collect()]
-    schema = from_arrow_schema(MODEL_SCHEMA).add(games.schema[group])
+    schema = from_arrow_schema(_MODEL_SCHEMA).add(games.schema[group])
     small_groups = _design(games.where(~F.col(group).isin(large)), fits, keep=[group]).groupBy(group)
     large_models = run_concurrently(games.sparkSession, [partial(fit_on_cluster, value) for value in large])
-    return materialize(reduce(DataFrame.unionByName, large_models, small_groups.applyInArrow(fit_in_task, schema)))
+    rows = reduce(DataFrame.unionByName, large_models, small_groups.applyInArrow(fit_in_task, schema))
+    return Models.from_rows(materialize(rows))
 
 
 def _numbers(fits: Sequence[Fit]) -> list[str]:
@@ -92,8 +126,8 @@ def _numbers(fits: Sequence[Fit]) -> list[str]:
 def _problems(fits: Sequence[Fit]) -> list[Problem]:
     return [
         Problem(
-            fit=fit.name,
-            selector=f"_trains{number}",
+            fit=number,
+            name=fit.name,
             label=fit.spec.label,
             features=fit.spec.features,
             indicator_columns=INDICATORS if fit.spec.team_indicators else (),
@@ -114,46 +148,75 @@ def _design(games: DataFrame, fits: Sequence[Fit], keep: Sequence[str] = ()) ->
     )
 
 
-def _equations_fit_a_task(design: DataFrame, game_count: int, width: int, max_numbers: int) -> bool:
-    """Check an upper bound on the size of one fit's equations, counting a row's key as four numbers.
-
-    Raises:
-        ValueError: if even the coefficients would be too many to send to the executors.
-    """
-
-    def within_limit(indicators: int, pairs: int) -> bool:
-        return (1 + width + indicators) * (width + 5) + pairs * 5 <= max_numbers
-
-    # Teams need counting only if there are so many games that it could matter.
-    if INDICATORS[0] not in design.columns or within_limit(2 * game_count, game_count):
-        return True
-    meetings = design.select(*INDICATORS).distinct()
-    indicators, pairs = meetings.agg(sum(F.count_distinct(name) for name in INDICATORS), F.count("*")).first()
-    if indicators > MAX_INDICATORS:
-        raise ValueError(f"{indicators} team indicators are too many for one model; fit a model per league")
-    return within_limit(indicators, pairs)
+def _converge(design: DataFrame, searches: Sequence[Search], blocks: Blocks) -> Iterator[DataFrame]:
+    """Advance the searches in step until all are done, and yield the effects of each as it finishes."""
+    teams = None
+    for pending in passes(searches):
+        teams, dense, steps = solve_steps(_equations(design, teams, pending), pending, blocks)
+        moves = {fit: search.advance(dense[fit], steps[fit]) for fit, search in pending.items()}
+        shares = per_fit(moves, "array<double>")
+        taken, undone = shares[0] * F.col("step"), shares[1] * F.col("last_step")
+        teams = teams.select(
+            "fit", "indicator", (F.col("effect") + taken - undone).alias("effect"), (taken + undone).alias("last_step")
+        )
+        if finished := [fit for fit, search in pending.items() if search.done]:
+            yield teams.where(F.col("fit").isin(finished)).drop("last_step")
+            teams = teams.where(~F.col("fit").isin(finished))
 
 
-def _pass_over_cluster(design: DataFrame, pending: Pending) -> list[Estimate]:
-    """Advance every pending fit by one step, in one Spark query. Only coefficients come back from it."""
+def _equations(design: DataFrame, teams: DataFrame | None, pending: Mapping[int, Search]) -> DataFrame:
+    """The summed equations of the pending fits, with each team's ``effect`` and ``last_step`` so far."""
+    columns = []
+    if teams is not None and any(search.teams for search in pending.values()):
+        effects = ", ".join(f"sum(if(fit = {fit}, effect, 0))" for fit in pending)
+        effects = teams.groupBy("indicator").agg(F.expr(f"array({effects})").alias("effects"))
+        effects = _broadcast_if_few(effects, list(pending.values()))
+        design = join_both_sides(design, effects, {"indicator": "{side}_indicator"}, {"effects": "_{side}_effects"})
+        columns = [f"_{side}_effects" for side in SIDES]
 
     def reduce_games(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for several in batched(batches, _BATCHES_PER_SUM):
             games = pa.Table.from_batches(several).combine_chunks()
-            for state in pending.values():
-                yield from partial_equations(games, *state).combine_chunks().to_batches()
-
-    def take_step(equations: pa.Table) -> pa.Table:
-        estimate = advance(equations, *pending[equations["fit"][0].as_py()])
-        return pa.Table.from_pylist([estimate._asdict()], ESTIMATE_SCHEMA)
-
-    longest = max(problem.width + 1 for problem, _ in pending.values())
-    sums = ", ".join(f"sum(get(sums, {position}))" for position in range(longest))
-    estimates = (
-        design.mapInArrow(reduce_games, from_arrow_schema(EQUATION_SCHEMA))
+            scores = np.zeros((len(games), len(pending)))
+            for side in games.select(columns).columns:
+                scores[side.is_valid().to_numpy()] += pc.list_flatten(side).to_numpy().reshape(-1, len(pending))
+            for search, score in zip(pending.values(), scores.T):
+                yield from partial_equations(games, search.problem, search.weights, score).combine_chunks().to_batches()
+
+    rows = design.mapInArrow(reduce_games, from_arrow_schema(EQUATION_SCHEMA))
+    rows = rows.withColumns({"effect": F.lit(0.0), "last_step": F.lit(0.0)})
+    longest = max(search.problem.width + 1 for search in pending.values())
+    sums = ", ".join(f"sum(get(sums, {position}))" for position in range(max(longest, 3)))
+    return (
+        (rows if teams is None else rows.unionByName(teams, allowMissingColumns=True))
         .groupBy(*EQUATION_KEY)
-        .agg(F.expr(f"slice(array({sums}), 1, max(size(sums)))").alias("sums"))
-        .groupBy("fit")
-        .applyInArrow(take_step, from_arrow_schema(ESTIMATE_SCHEMA))
+        .agg(
+            F.expr(f"slice(array({sums}), 1, max(size(sums)))").alias("sums"),
+            F.sum("effect").alias("effect"),
+            F.sum("last_step").alias("last_step"),
+        )
     )
-    return [Estimate(**row) for row in estimates.toArrow().to_pylist()]
+
+
+def _broadcast_if_few(effects: DataFrame, searches: Sequence[Search]) -> DataFrame:
+    size = sum(search.teams for search in searches) * _EFFECT_BYTES
+    return F.broadcast(effects) if size <= MAX_BROADCAST_BYTES else effects
+
+
+def _fit_in_task(games: pa.Table, search: Search) -> list[dict]:
+    """The rows of one model, from games that are all at hand and whose teams are one block."""
+    names, effects, last_step = pa.array([], pa.string()), np.empty(0), 0.0
+
+    def effect_of(indicators: pa.ChunkedArray) -> np.ndarray:
+        return np.append(effects, 0.0)[positions_of(indicators, names)]
+
+    for _ in passes([search]):
+        scores = sum((effect_of(games[side]) for side in search.problem.indicator_columns), np.zeros(len(games)))
+        rows = partial_equations(games, search.problem, search.weights, scores)
+        rows = start_block(with_columns(rows, effect=effect_of(rows["indicator"]), block=np.zeros(len(rows))), search)
+        (step, dense_sums), teams = search.team_sums(flat_sums(rows)), team_rows(rows)
+        take, undo = search.advance(search.dense_terms(dense_sums), step)
+        taken, undone = take * teams["step"].to_numpy(), undo * last_step
+        names, effects, last_step = teams["indicator"], teams["effect"].to_numpy() + taken - undone, taken + undone
+    fit, named = search.problem.name, zip(names.to_pylist(), effects)
+    return [search.terms(), *({"fit": fit, "indicator": name, "effect": effect} for name, effect in named)]

@@ -21,16 +21,18 @@ def indicator_name(side: str) -> Column:
     return F.concat(F.lit(f"{side}_"), f"team_{side}_id")
 
 
-def one_hot_drop_first(games: DataFrame, within: str | None = None) -> DataFrame:
+def one_hot_drop_first(games: DataFrame, within: str | None = None, among: DataFrame | None = None) -> DataFrame:
     """Add ``home_indicator`` and ``away_indicator``, which are null for the side's alphabetically first team.
 
-    Each value of the column ``within`` has baselines of its own. ``games`` is read twice.
+    Each value of the column ``within`` has baselines of its own. They are chosen ``among`` some other games, or
+    else from a second read of these.
     """
+    among = games if among is None else among
     first_teams = [F.min(f"team_{side}_id").alias(f"{side}_baseline") for side in SIDES]
     if within:
-        based = look_up(games, games.groupBy(within).agg(*first_teams), [within])
+        based = look_up(games, among.groupBy(within).agg(*first_teams), [within])
     else:
-        baselines = games.agg(*first_teams).first().asDict()
+        baselines = among.agg(*first_teams).first().asDict()
         based = games.withColumns({name: F.lit(team) for name, team in baselines.items()})
     indicators = [
         F.when(F.col(f"team_{side}_id") != F.col(f"{side}_baseline"), indicator_name(side)).alias(f"{side}_indicator")

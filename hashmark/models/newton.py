@@ -1,48 +1,42 @@
-"""Newton steps from summed equations to a fitted model. Least squares needs one step, logistic regression a few."""
+"""Newton steps from summed equations to a fitted model. Least squares needs one step, logistic regression a few.
+
+The intercept and the features are the dense terms. Given a step of the team effects, their best step follows
+from one small solve, so they are eliminated first and the effects are solved alone.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+import math
+from collections.abc import Iterator, Mapping, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from hashmark.models.equations import TOTALS_TERM, Estimate, Problem, positions_of
+from hashmark.models.equations import EQUATION_SCHEMA, Problem, positions_of
 from hashmark.numerics import conjugate_gradient
 from hashmark.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-ESTIMATE_SCHEMA = pa.schema(
-    {
-        "fit": pa.string(),
-        "coefficients": pa.list_(pa.float64()),
-        "indicators": pa.list_(pa.string()),
-        "last_step": pa.list_(pa.float64()),
-        "objective_before_step": pa.float64(),
-        "train_rows": pa.int64(),
-        "done": pa.bool_(),
-    }
-)
+# Equation rows, in which a team's row also carries the state of its solution.
+TEAM_STATE = ("effect", "last_step", "diagonal", "residual", "correction", "direction", "step")
+BLOCK_SCHEMA = pa.schema([*EQUATION_SCHEMA, ("block", pa.int64()), *((name, pa.float64()) for name in TEAM_STATE)])
+SUMMARY_TERM = -2
 
-# A fitted model. One that could not be fitted has a null intercept, and so predicts null.
-MODEL_SCHEMA = pa.schema(
+# The dense terms of a fitted model. One that could not be fitted has a null intercept, and so predicts null.
+TERMS_SCHEMA = pa.schema(
     {
         "fit": pa.string(),
         "train_rows": pa.int64(),
         "intercept": pa.float64(),
         "features": pa.list_(pa.string()),
         "weights": pa.list_(pa.float64()),
-        "indicators": pa.list_(pa.string()),
-        "effects": pa.list_(pa.float64()),
     }
 )
 
-# The unfinished fits, by name.
-Pending = Mapping[str, tuple[Problem, Estimate]]
-
-_MAX_PASSES = 200
+MAX_PASSES = 200
 
 # Every difference feature is collinear with two others. This much ridge, relative to each term's own
 # curvature, picks one of the equally good least-squares solutions without moving any prediction.
@@ -56,89 +50,146 @@ _SMALL_RELATIVE_GAIN = 1e-6
 _ROUNDING = 1e-12
 
 
-def converge(
-    problems: Sequence[Problem], means: Mapping[str, float | None], one_pass: Callable[[Pending], Sequence[Estimate]]
-) -> list[dict]:
-    """Advance all problems in step until each is done, and return their rows of ``MODEL_SCHEMA``."""
-    centered = {p.fit: p._replace(origin=[means[name] or 0.0 for name in p.features]) for p in problems}
-    estimates = {problem.fit: Estimate(problem.fit, np.zeros(problem.width)) for problem in problems}
-    advanced = list(estimates.values())
-    for _ in range(_MAX_PASSES):
-        pending = {estimate.fit: (centered[estimate.fit], estimate) for estimate in advanced if not estimate.done}
-        if not pending:
-            return [_model_row(centered[fit], estimate) for fit, estimate in estimates.items()]
-        advanced = one_pass(pending)
-        estimates |= {estimate.fit: estimate for estimate in advanced}
-    raise ArithmeticError(f"the models did not converge in {_MAX_PASSES} passes")
-
-
-def advance(equations: pa.Table, problem: Problem, estimate: Estimate) -> Estimate:
-    """The next estimate, given the equations of all training games at this one."""
-    ((train_rows, label_sum, loss),) = _matrix(equations.filter(pc.field("term") == TOTALS_TERM), 3)
-    estimate = estimate._replace(train_rows=int(train_rows))
-    if train_rows == 0 or (problem.c is not None and label_sum in (0, train_rows)):
-        return estimate._replace(done=True)
-
-    coefficients = np.asarray(estimate.coefficients)
-    objective = loss if problem.c is None else loss + (coefficients[1:] ** 2).sum() / (2 * problem.c)
-    if objective > estimate.objective_before_step * (1 + _ROUNDING):
-        half_step = np.asarray(estimate.last_step) / 2
-        return estimate._replace(coefficients=coefficients - half_step, last_step=half_step)
-
-    # The first pass reveals which indicators the training games use.
-    is_team_row = pc.field("indicator").is_valid() & pc.field("partner").is_null()
-    team_rows = equations.filter(is_team_row).sort_by("indicator")
-    coefficients = np.pad(coefficients, (0, problem.width + len(team_rows) - len(coefficients)))
-    step, gain = _newton_step(equations, team_rows, problem, coefficients)
-    return estimate._replace(
-        coefficients=coefficients + step,
-        indicators=team_rows["indicator"].to_pylist(),
-        last_step=step,
-        objective_before_step=objective,
-        done=problem.c is None or gain <= min(_SMALL_GAIN, _SMALL_RELATIVE_GAIN * objective),
-    )
-
-
-def _newton_step(
-    equations: pa.Table, team_rows: pa.Table, problem: Problem, coefficients: np.ndarray
-) -> tuple[np.ndarray, float]:
-    """Solve the penalised equations for the step, and say by how much it should lower the objective."""
-    width = problem.width
-    terms = _matrix(equations.filter(pc.field("term") >= 0).sort_by("term"), width + 1)
-    teams = _matrix(team_rows, width + 1)
-    pair_rows = equations.filter(pc.field("partner").is_valid())
-    pairs = _matrix(pair_rows, 1)[:, 0]
-    indicators = team_rows["indicator"].combine_chunks()
-    home, away = (width + positions_of(pair_rows[name], indicators) for name in ("indicator", "partner"))
-
+class DenseTerms(NamedTuple):
+    """A fit's totals, its dense terms' gradient, and the inverse ``root`` of their curvature."""
+
+    train_rows: int
+    fittable: bool
+    loss: float
+    gradient: np.ndarray
+    root: np.ndarray
+
+    def solve(self, vector: np.ndarray) -> np.ndarray:
+        """The inverse curvature times a vector."""
+        return self.root.T @ (self.root @ vector)
+
+
+class TeamSums(NamedTuple):
+    """Sums over a fit's teams, for some change of their effects.
+
+    ``descent`` is the change times the residual, and ``pull`` what the change takes from the dense terms' gradient.
+    """
+
+    teams: float
+    squared_effects: float
+    descent: float
+    pull: np.ndarray
+
+
+class Search:
+    """Where one fit stands, apart from its team effects."""
+
+    def __init__(self, problem: Problem, means: Mapping[str, float | None]) -> None:
+        self.problem = problem._replace(origin=[means[name] or 0.0 for name in problem.features])
+        self.penalty = 0.0 if problem.c is None else 1 / problem.c
+        self.weights, self.last_step = np.zeros(problem.width), None
+        self.objective_before_step, self.train_rows, self.teams, self.done = math.inf, 0, 0, False
+
+    def dense_terms(self, sums: np.ndarray) -> DenseTerms:
+        """Read the sums of the totals' row and the terms' rows, laid end to end."""
+        (train_rows, label_sum, loss), rows = sums[:3], sums[3:].reshape(self.problem.width, -1)
+        fittable = train_rows > 0 and (self.problem.c is None or 0 < label_sum < train_rows)
+        curvature, penalty = rows[:, :-1], np.append(0.0, np.full(len(rows) - 1, self.penalty))
+        curvature = curvature + np.diag(penalty + _TIE_BREAK * (np.diag(curvature) + 1))
+        root = np.linalg.inv(np.linalg.cholesky(curvature)) if fittable else np.zeros_like(curvature)
+        return DenseTerms(int(train_rows), fittable, loss, rows[:, -1] - penalty * self.weights, root)
+
+    def team_sums(self, sums: np.ndarray) -> tuple[TeamSums, np.ndarray]:
+        """Split the sums of a summary row from those that follow it."""
+        end = 3 + self.problem.width
+        return TeamSums(*sums[:3], sums[3:end]), sums[end:]
+
+    def advance(self, dense: DenseTerms, step: TeamSums) -> tuple[float, float]:
+        """Take a step, and say how much of their new step the effects take and how much of their last they undo."""
+        self.train_rows, self.teams = dense.train_rows, int(step.teams)
+        if not dense.fittable:
+            self.done = True
+            return 0.0, 0.0
+        objective = dense.loss + self.penalty * ((self.weights[1:] ** 2).sum() + step.squared_effects) / 2
+        if objective > self.objective_before_step * (1 + _ROUNDING):
+            self.last_step = self.last_step / 2
+            self.weights = self.weights - self.last_step
+            return 0.0, 0.5
+        self.last_step = dense.solve(dense.gradient - step.pull)
+        self.weights, self.objective_before_step = self.weights + self.last_step, objective
+        gain = (dense.gradient @ dense.solve(dense.gradient) + step.descent) / 2
+        self.done = self.problem.c is None or gain <= min(_SMALL_GAIN, _SMALL_RELATIVE_GAIN * objective)
+        return 1.0, 0.0
+
+    def terms(self) -> dict:
+        """The fit's row of ``TERMS_SCHEMA``."""
+        row = {"fit": self.problem.name, "train_rows": self.train_rows, "features": self.problem.features}
+        if self.last_step is None:
+            return row
+        intercept, weights = self.weights[0], self.weights[1:]
+        return row | {"intercept": intercept - weights @ self.problem.origin, "weights": weights}
+
+
+def passes(searches: Sequence[Search]) -> Iterator[dict[int, Search]]:
+    """The unfinished searches by their fit's number, again and again until all are done.
+
+    Raises:
+        ArithmeticError: if one is not done after ``MAX_PASSES``.
+    """
+    for _ in range(MAX_PASSES):
+        yield {search.problem.fit: search for search in searches if not search.done}
+        if all(search.done for search in searches):
+            return
+    raise ArithmeticError(f"the models did not converge in {MAX_PASSES} passes")
+
+
+def start_block(rows: pa.Table, search: Search) -> pa.Table:
+    """Solve for the ``step`` of one block's teams as if no others moved, from the equations of the block and the terms.
+
+    The teams' rows come back with a summary row, and from block 0 the dense rows as well.
+    """
+    dense_rows = rows.filter(pc.field("term").is_valid())
+    dense, teams = search.dense_terms(flat_sums(dense_rows)), team_rows(rows)
+    sums, effects = _matrix(teams, search.problem.width + 1), teams["effect"].to_numpy()
     # An indicator's curvature against the intercept is also its curvature against itself.
-    curvature, cross = terms[:, :width], teams[:, :width]
-    diagonal = np.concatenate([np.diag(curvature), cross[:, 0]])
-    penalty = _TIE_BREAK * (diagonal + 1) if problem.c is None else np.full_like(diagonal, 1 / problem.c)
-    penalty[0] = 0.0
-    gradient = np.concatenate([terms[:, width], teams[:, width]]) - penalty * coefficients
-    inverse_root = np.linalg.inv(np.linalg.cholesky(curvature + np.diag(penalty[:width])))
+    diagonal = sums[:, 0] + search.penalty + _TIE_BREAK * (sums[:, 0] + 1)
+    residual = sums[:, -1] - search.penalty * effects - sums[:, :-1] @ dense.solve(dense.gradient)
+    teams, summary = _solve(with_columns(teams, diagonal=diagonal, residual=residual), rows, dense.root)
+    teams = with_columns(teams, direction=teams["correction"], step=teams["correction"])
+    return pa.concat_tables([teams, summary, with_columns(dense_rows.filter(pc.field("block") == 0))])
 
-    def multiply(v: np.ndarray) -> np.ndarray:
-        dense, sparse = v[:width], v[width:]
-        product = np.concatenate([curvature @ dense + sparse @ cross, cross @ dense + cross[:, 0] * sparse])
-        meetings = np.bincount(home, pairs * v[away], len(v)) + np.bincount(away, pairs * v[home], len(v))
-        return product + meetings + penalty * v
 
-    def precondition(v: np.ndarray) -> np.ndarray:
-        return np.concatenate([inverse_root.T @ (inverse_root @ v[:width]), v[width:] / (diagonal + penalty)[width:]])
+def correct_block(rows: pa.Table, root: np.ndarray) -> pa.Table:
+    """Solve one block for the ``correction`` that would clear its teams' ``residual``, and add a summary row."""
+    return pa.concat_tables(_solve(team_rows(rows), rows, root))
 
-    step = conjugate_gradient(multiply, precondition, gradient)
-    return step, float(step @ gradient / 2)
 
+def team_rows(rows: pa.Table) -> pa.Table:
+    """The rows of single indicators."""
+    return rows.filter(pc.field("indicator").is_valid() & pc.field("partner").is_null())
+
+
+def flat_sums(rows: pa.Table) -> np.ndarray:
+    """The sums of the rows that have a ``term``, in its order."""
+    return pc.list_flatten(rows.filter(pc.field("term").is_valid()).sort_by("term")["sums"]).to_numpy()
+
+
+def with_columns(rows: pa.Table, **columns: Sequence) -> pa.Table:
+    """The rows in ``BLOCK_SCHEMA``, with some columns set and any that they lack null."""
+    given = dict(zip(rows.column_names, rows.columns)) | columns
+    return pa.table({name: given.get(name, pa.nulls(len(rows))) for name in BLOCK_SCHEMA.names}).cast(BLOCK_SCHEMA)
+
+
+def _solve(teams: pa.Table, rows: pa.Table, root: np.ndarray) -> tuple[pa.Table, pa.Table]:
+    pair_rows = rows.filter(pc.field("partner").is_valid())
+    pairs, cross = _matrix(pair_rows, 1)[:, 0], _matrix(teams, len(root) + 1)[:, :-1]
+    home, away = (positions_of(pair_rows[name], teams["indicator"]) for name in ("indicator", "partner"))
+    effects, diagonal, residual = (teams[name].to_numpy() for name in ("effect", "diagonal", "residual"))
+    absorbed = cross @ root.T
+
+    def multiply(v: np.ndarray) -> np.ndarray:
+        meetings = np.bincount(home, pairs * v[away], len(v)) + np.bincount(away, pairs * v[home], len(v))
+        return diagonal * v + meetings - absorbed @ (v @ absorbed)
 
-def _model_row(problem: Problem, estimate: Estimate) -> dict:
-    row = {"fit": problem.fit, "train_rows": estimate.train_rows, "features": problem.features}
-    if len(estimate.last_step) == 0:
-        return row
-    (intercept,), weights, effects = np.split(np.asarray(estimate.coefficients), [1, problem.width])
-    intercept -= weights @ problem.origin
-    return row | {"intercept": intercept, "weights": weights, "indicators": estimate.indicators, "effects": effects}
+    correction = conjugate_gradient(multiply, diagonal, residual)
+    sums = [len(teams), effects @ effects, residual @ correction, *(correction @ cross)]
+    summary = pa.table({"fit": rows["fit"][:1], "term": [SUMMARY_TERM], "sums": [sums]})
+    return with_columns(teams, correction=correction), with_columns(summary)
 
 
 def _matrix(rows: pa.Table, width: int) -> np.ndarray:

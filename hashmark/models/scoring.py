@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hashmark.functions.arrays import dot, record
+from hashmark.functions.values import named
+from hashmark.models.fitting import Models
 from hashmark.models.indicators import indicator_name
 from hashmark.models.specs import WIN, Fit, ModelSpec, specs_of
 from hashmark.operators.sides import SIDES, join_both_sides
@@ -22,18 +25,49 @@ SPREAD_BOARD = {**_PICK, "home_team_spread": "double", "predicted_home_spread":
 FORECAST_BOARD = {**SPREAD_BOARD, "over_under_line": "double", "predicted_over_under_line": "double"}
 
 
-def usable(models: DataFrame) -> DataFrame:
-    """The models that could be fitted: those with training games, of both outcomes for a classifier."""
-    return models.where(F.col("intercept").isNotNull())
-
-
-def predict(games: DataFrame, models: DataFrame, fits: Sequence[Fit], by: Sequence[str] = ()) -> DataFrame:
+def predict(games: DataFrame, models: Models, fits: Sequence[Fit], by: Sequence[str] = ()) -> DataFrame:
     """One row per game and fit that tests it, with ``fit``, ``model``, ``train_rows``, ``label`` and ``prediction``.
 
     Games meet their coefficients in joins, on the ``by`` columns too, so any number of models can be
     applied at once, to a stream as well. The prediction is null if a feature is missing or the model
     could not be fitted. A team that the fit never saw has no effect.
     """
+    score = F.col("intercept") + dot(F.col("_values"), F.col("weights")) + F.col("_team_score")
+    prediction = F.when(F.col("_logistic"), _probability(score)).otherwise(score).alias("prediction")
+    rows = _with_coefficients(games, models, fits, by)
+    return rows.select(*games.columns, "fit", "model", "train_rows", "label", prediction)
+
+
+def explain_picks(games: DataFrame, models: Models, fit: Fit, factors: Mapping[str, Sequence[str]]) -> DataFrame:
+    """One row per predicted game and ``factor``: how far it moves the log odds from those of the mean training game.
+
+    ``factors`` divides the features into groups. The team indicators are one more, ``teams``.
+    """
+    values, weights = F.col("_values"), F.col("weights")
+    places = {factor: map(fit.spec.features.index, features) for factor, features in factors.items()}
+    parts = {factor: sum(values[i] * weights[i] for i in own) for factor, own in places.items()}
+    parts["teams"] = F.col("_team_score")
+
+    def scored(chosen: Column) -> DataFrame:
+        rows = _with_coefficients(games, models.usable(), [replace(fit, test=chosen)])
+        return rows.select(*GAME_KEY, "intercept", *named(parts))
+
+    means = scored(fit.train & fit.spec.is_trainable()).agg(*(F.avg(factor).alias(factor) for factor in parts)).first()
+    shifts = [record(factor=factor, contribution=F.col(factor) - (means[factor] or 0.0)) for factor in parts]
+    return scored(fit.test & fit.spec.is_complete()).select(
+        *GAME_KEY,
+        F.inline(F.array(*shifts)),
+        (F.col("intercept") + sum(filter(None, means))).alias("base_log_odds"),
+        _probability(sum(map(F.col, parts), F.col("intercept"))).alias(fit.spec.output),
+    )
+
+
+def _probability(log_odds: Column) -> Column:
+    return 1 / (1 + F.exp(-log_odds))
+
+
+def _with_coefficients(games: DataFrame, models: Models, fits: Sequence[Fit], by: Sequence[str] = ()) -> DataFrame:
+    """One row per game and fit that tests it, with its feature ``_values``, the fit's terms and the ``_team_score``."""
     specs = specs_of(fits)
     cases = [
         record(
@@ -49,16 +83,14 @@ def predict(games: DataFrame, models: DataFrame, fits: Sequence[Fit], by: Sequen
     rows = (
         games.select("*", F.inline(F.array(*cases)))
         .withColumn("fit", F.explode("_fits"))
-        .join(models.select(*key, "train_rows", "intercept", "weights"), key)
+        .join(models.terms.select(*key, "train_rows", "intercept", "weights"), key)
     )
-    score = F.col("intercept") + dot(F.col("_values"), F.col("weights"))
-    if any(spec.team_indicators for spec in specs):
-        rows = rows.withColumns({f"_{side}": indicator_name(side) for side in SIDES})
-        keys = {**dict(zip(key, key)), "indicator": "_{side}"}
-        rows = join_both_sides(rows, _effects(models, key), keys, {"effect": "_{side}_effect"})
-        score += sum(F.coalesce(f"_{side}_effect", F.lit(0.0)) for side in SIDES)
-    prediction = F.when(F.col("_logistic"), 1 / (1 + F.exp(-score))).otherwise(score)
-    return rows.select(*games.columns, "fit", "model", "train_rows", "label", prediction.alias("prediction"))
+    if not any(spec.team_indicators for spec in specs):
+        return rows.withColumn("_team_score", F.lit(0.0))
+    rows = rows.withColumns({f"_{side}": indicator_name(side) for side in SIDES})
+    keys = {**dict(zip(key, key)), "indicator": "_{side}"}
+    rows = join_both_sides(rows, models.effects, keys, {"effect": "_{side}_effect"})
+    return rows.withColumn("_team_score", sum(F.coalesce(f"_{side}_effect", F.lit(0.0)) for side in SIDES))
 
 
 def side_by_side(predictions: DataFrame, keys: Sequence[str], specs: Sequence[ModelSpec]) -> DataFrame:
@@ -67,7 +99,7 @@ def side_by_side(predictions: DataFrame, keys: Sequence[str], specs: Sequence[Mo
     return predictions.groupBy(*keys).agg(*outputs)
 
 
-def forecast_games(games: DataFrame, models: DataFrame, fits: Sequence[Fit], by: Sequence[str] = ()) -> DataFrame:
+def forecast_games(games: DataFrame, models: Models, fits: Sequence[Fit], by: Sequence[str] = ()) -> DataFrame:
     """One row per tested game with the bookmaker's lines, each model's prediction and the predicted winner."""
     game = [*by, *GAME_KEY, "season_week", *LINES.values()]
     return pick_winner(side_by_side(predict(games, models, fits, by), game, specs_of(fits)))
@@ -80,35 +112,26 @@ def pick_winner(games: DataFrame) -> DataFrame:
     return games.withColumns({"predicted_winner": winner, "win_probability": F.greatest(home_chance, 1 - home_chance)})
 
 
-def coefficient_table(models: DataFrame, fits: Sequence[Fit], indicators: DataFrame) -> DataFrame:
+def coefficient_table(models: Models, fits: Sequence[Fit], indicators: DataFrame) -> DataFrame:
     """The ``coefficient`` of every ``term`` of each fitted model; 0 for ``indicators`` that training never saw."""
     terms = F.arrays_zip(F.array_prepend("features", "intercept"), F.array_prepend("weights", F.col("intercept")))
-    numeric = models.select("fit", F.inline(terms).alias("term", "coefficient"))
+    numeric = models.terms.select("fit", F.inline(terms).alias("term", "coefficient"))
     teams = (
         indicators.select(F.explode(F.lit([fit.name for fit in fits])).alias("fit"), "indicator")
-        .join(_effects(models, ["fit"]), ["fit", "indicator"], "left")
+        .join(models.effects, ["fit", "indicator"], "left")
         .select("fit", F.col("indicator").alias("term"), F.coalesce("effect", F.lit(0.0)).alias("coefficient"))
     )
-    return numeric.unionByName(teams).join(usable(models).select("fit", "train_rows"), "fit")
-
+    return numeric.unionByName(teams).join(models.usable().terms.select("fit", "train_rows"), "fit")
 
-def save_models(models: DataFrame, path: str) -> None:
-    """Store fitted models with their feature order and team lists, replacing any at that path."""
-    models.write.mode("overwrite").parquet(path)
 
-
-def load_models(spark: SparkSession, path: str, fits: Sequence[Fit]) -> DataFrame:
-    """Load the saved models of these fits.
+def load_models(spark: SparkSession, path: str, fits: Sequence[Fit]) -> Models:
+    """Load the models of these fits from a table of ``Models.rows``.
 
     Raises:
         ValueError: if one is missing, or was fitted on other features or in another order.
     """
-    models = spark.read.parquet(path).where(F.col("fit").isin([fit.name for fit in fits]))
-    saved = {(name, tuple(features)) for name, features in models.select("fit", "features").distinct().collect()}
+    models = Models.from_rows(spark.read.parquet(path).where(F.col("fit").isin([fit.name for fit in fits])))
+    saved = {(name, tuple(features)) for name, features in models.terms.select("fit", "features").distinct().collect()}
     if saved != {(fit.name, fit.spec.features) for fit in fits}:
         raise ValueError(f"the models at {path} do not match the features of {[fit.name for fit in fits]}")
     return models
-
-
-def _effects(models: DataFrame, key: Sequence[str]) -> DataFrame:
-    return models.select(*key, F.inline(F.arrays_zip("indicators", "effects")).alias("indicator", "effect"))

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hashmark.functions.arrays import record
 from hashmark.functions.values import all_present
-from hashmark.plans.features import FORM_MATCHUPS, GAME_MATCHUPS
+from hashmark.plans.features import FORM_MATCHUPS, GAME_MATCHUPS, RATING_MATCHUPS, RECORD_MATCHUPS, STRENGTH_MATCHUPS
 from hashmark.plans.games import GAME_KEY
 
 # The week that is forecast unless another is named.
@@ -74,6 +75,16 @@ SHARED_FEATURES = (*RATING_FEATURES, *(name for matchup in FORM_MATCHUPS.values(
 
 WIN = ModelSpec("win", "home_team_win", (*SHARED_FEATURES, "home_team_spread"), "home_team_win_probability", c=1.0)
 
+# The win model's features, in the groups by which a pick is explained.
+WIN_FACTORS = {
+    "calendar_record": ("schedule_season", "schedule_week", *chain(*RECORD_MATCHUPS.values())),
+    "elo": tuple(STRENGTH_MATCHUPS[0]),
+    "quarterback": tuple(chain(*STRENGTH_MATCHUPS[1:])),
+    "ratings": tuple(chain(*RATING_MATCHUPS.values())),
+    "play_form": tuple(chain(*FORM_MATCHUPS.values())),
+    "spread": ("home_team_spread",),
+}
+
 # The line models predict the bookmaker's lines, not the final margin or total.
 SPREAD = ModelSpec("spread", "home_team_spread", (*SHARED_FEATURES, "over_under_line"), "predicted_home_spread")
 TOTAL = ModelSpec(

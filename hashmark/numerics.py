@@ -12,24 +12,29 @@ ship_with_tasks(__name__)
 
 LinearMap = Callable[[np.ndarray], np.ndarray]
 
+MAX_STEPS = 20_000
+
 _RESIDUAL_REDUCTION = 1e-18
-_MAX_STEPS = 20_000
 
 
-def conjugate_gradient(multiply: LinearMap, precondition: LinearMap, target: np.ndarray) -> np.ndarray:
-    """Solve a sparse positive definite system, given as a function that multiplies by its matrix."""
-    solution, residual = np.zeros_like(target), target.copy()
-    direction = precondition(residual)
+def conjugate_gradient(
+    multiply: LinearMap, diagonal: np.ndarray, target: np.ndarray, tolerance: float | None = None
+) -> np.ndarray:
+    """Solve a sparse positive definite system, given its ``diagonal`` and a function that multiplies by its matrix.
+
+    It stops once no equation is off by more than ``tolerance``, or else at a billionth of the first residual.
+    """
+    solution, residual, direction = np.zeros_like(target), target.copy(), target / diagonal
     error = residual @ direction
     goal = error * _RESIDUAL_REDUCTION
-    for _ in range(_MAX_STEPS):
-        if error <= goal:
+    for _ in range(MAX_STEPS):
+        if error <= goal if tolerance is None else np.abs(residual).max(initial=0) <= tolerance:
             return solution
         product = multiply(direction)
         step = error / (direction @ product)
         solution += step * direction
         residual -= step * product
-        correction = precondition(residual)
+        correction = residual / diagonal
         error, last_error = residual @ correction, error
         direction = correction + error / last_error * direction
-    raise ArithmeticError(f"the equations did not converge in {_MAX_STEPS} steps")
+    raise ArithmeticError(f"the equations did not converge in {MAX_STEPS} steps")

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hashmark.numerics import conjugate_gradient
+from hashmark.numerics import MAX_STEPS, conjugate_gradient
 from hashmark.operators.joins import broadcast_if_small, look_up
 from hashmark.operators.sides import stack_sides
 from hashmark.runtime import materialize
@@ -24,9 +24,9 @@ from hashmark.runtime import materialize
 # The most links that one task solves; they take about 200 MB.
 MAX_TASK_LINKS = 2_000_000
 
-# No rating solved across the cluster is further than this from the exact one.
-TOLERANCE = 1e-6
-_MAX_STEPS = 1000
+# No rating is further than this from the exact one, wherever it is solved. Each diagonal entry exceeds the rest
+# of its row by the penalty, so it is enough that no equation is off by more than this times the penalty.
+TOLERANCE = 1e-8
 
 
 def pairwise_ratings(
@@ -68,8 +68,9 @@ def _solve_in_tasks(links: DataFrame, system: Sequence[str], penalty: float) ->
         weight, diagonal = table["weight"].to_numpy(), nodes["weight_sum"].to_numpy() + penalty
         ratings = conjugate_gradient(
             lambda v: diagonal * v - np.bincount(node, weight * v[rival]),
-            lambda v: v / diagonal,
+            diagonal,
             nodes["difference_sum"].to_numpy(),
+            TOLERANCE * penalty,
         )
         nodes = nodes.rename_columns({"weight_sum": "weight", "difference_sum": "difference"})
         return nodes.append_column("rating", pa.array(ratings))
@@ -88,19 +89,18 @@ def _solve_across_cluster(links: DataFrame, system: Sequence[str], penalty: floa
         .withColumns({"diagonal": F.col("weight") + penalty, "rating": F.lit(0.0), "residual": F.col("difference")})
         .withColumn("direction", residual / diagonal)
     )
-    for _ in range(_MAX_STEPS):
+    for _ in range(MAX_STEPS):
         nodes = materialize(_multiply(nodes, links, system))
         error, curvature, worst = nodes.agg(
             F.sum(residual * residual / diagonal), F.sum(direction * product), F.max(F.abs(residual))
         ).first()
-        # Each diagonal entry exceeds the rest of its row by the penalty, which bounds the error.
         if worst <= TOLERANCE * penalty:
             return nodes.select(*node_key, "weight", "difference", "rating")
         step = error / curvature
         nodes = nodes.withColumns({"rating": F.col("rating") + step * direction, "residual": residual - step * product})
         (next_error,) = nodes.agg(F.sum(residual * residual / diagonal)).first()
         nodes = nodes.withColumn("direction", residual / diagonal + next_error / error * direction)
-    raise ArithmeticError(f"the ratings did not converge in {_MAX_STEPS} steps")
+    raise ArithmeticError(f"the ratings did not converge in {MAX_STEPS} steps")
 
 
 def _multiply(nodes: DataFrame, links: DataFrame, system: Sequence[str]) -> DataFrame:

@@ -14,6 +14,7 @@ from hashmark.plans.games import GAME_KEY, GAME_ORDER, unusable_schedule_rows
 from hashmark.runtime import materialize, output_folder, run_concurrently
 from hashmark.sources.csv_files import read_feature_csv, write_feature_csv
 from hashmark.sources.files import Location
+from hashmark.sources.runs import Run
 from hashmark.sources.stored import StoredTable
 
 FEATURE_EXPORT = "game_features_csv"
@@ -46,6 +47,10 @@ class Outputs:
         table.replace(rows)
         return table.read()
 
+    def run(self, name: str) -> Run:
+        """The current run of some work in this folder: a stopped one, or else a new one."""
+        return Run(Location(self.spark, self.path(f"_runs/{name}")))
+
     def quarantine_schedule(self, data: Dataset) -> None:
         """Keep the schedule rows with unusable week labels for inspection."""
         self.write("quarantine/game_schedule", unusable_schedule_rows(data.schedule, data.seasons.start))
@@ -60,13 +65,18 @@ class Outputs:
     def refresh_features(self, fresh: DataFrame) -> DataFrame:
         """Make the stored game feature table equal ``fresh``, and return it with each game's ``change_type``.
 
-        Only the seasons with a change are rewritten.
+        Only the seasons with a change are rewritten. Run again after a stop, it gives the types of a clean run.
         """
         schema = StructType(list(fresh.schema)).add("change_type", "string")
-        table = self.table("game_features", schema, GAME_KEY, partition="schedule_season")
-        changes = feature_changes(table.read(), fresh)
-        change_type = F.col("change_type")
+        table, run = self.table("game_features", schema, GAME_KEY, partition="schedule_season"), self.run("refresh")
+        changes, merged = feature_changes(table.read(), fresh), run.receipt("merge")
+        change_type, stored_type = F.col("change_type"), F.col("stored.change_type")
+        if merged.exists():
+            # The stored types are this run's own, and so tell how the games differ from the table before it.
+            stands = (change_type == "unchanged") | ((change_type == "updated") & (stored_type == "inserted"))
+            changes = changes.withColumn("change_type", F.when(stands, stored_type).otherwise(change_type))
         # A game that an earlier refresh changed is rewritten once more, to be marked unchanged.
-        settled = (change_type == "unchanged") & (F.col("stored.change_type") == "unchanged")
-        table.merge(materialize(changes.where(~settled).drop("stored")), delete=change_type == "deleted")
+        settled = (change_type == "unchanged") & (stored_type == "unchanged")
+        table.merge(materialize(changes.where(~settled).drop("stored")), change_type == "deleted", merged)
+        run.finish()
         return table.read()

@@ -139,7 +139,7 @@ def play_revisions(stored: DataFrame, delivery: DataFrame) -> DataFrame:
     """What a delivery changes in the play table.
 
     A play's last line counts, and its non-null values overwrite the stored ones. ``origin`` becomes
-    ``added`` or ``revised``, and a repeated delivery changes nothing. A play that moves to another
+    ``added`` or ``revised``, and a repeated delivery gives no rows. A play that moves to another
     season also gives a row for its old season, marked ``moved_away``.
     """
     values = [name for name in LOADED_COLUMNS if name != "play_id"]
@@ -148,10 +148,12 @@ def play_revisions(stored: DataFrame, delivery: DataFrame) -> DataFrame:
     mentioned = stored.join(broadcast_if_small(latest.select("play_id")), "play_id", "semi")
     matched = mentioned.select("play_id", F.struct(*values, "origin").alias("old"))
     new, old = F.col("new"), F.col("old")
-    revised = latest.join(matched, "play_id", "left").select(
+    origin = F.when(old.origin != "added", "revised").otherwise("added").alias("origin")
+    merged = F.struct(*(F.coalesce(new[name], old[name]).alias(name) for name in values), origin)
+    changed = latest.join(matched, "play_id", "left").withColumn("merged", merged).where("NOT merged <=> old")
+    revised = changed.select(
         "play_id",
-        *(F.coalesce(new[name], old[name]).alias(name) for name in values),
-        F.when(old.origin != "added", "revised").otherwise("added").alias("origin"),
+        "merged.*",
         F.explode(F.array_distinct(F.array(new.season, F.coalesce(old.season, new.season)))).alias("stored_season"),
     )
     season = F.col("stored_season")

@@ -36,6 +36,18 @@ class Location:
         entries = self._file_system.listStatus(self._path) if self.exists() else []
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def move_data_to(self, target: Location) -> None:
+        """Move this folder's data files and partition folders into ``target``, beside what is there."""
+        self._file_system.mkdirs(target._path)
+        taken = set(target.names())
+        for name in self.names():
+            if name.startswith(("_", ".")):
+                continue
+            if name in taken and (self / name).is_folder():
+                (self / name).move_data_to(target / name)
+            elif name not in taken and not self._file_system.rename((self / name)._path, (target / name)._path):
+                raise OSError(f"could not move {self.path}/{name} to {target.path}")
+
     def write_note(self, text: str = "") -> None:
         """Write a short text file here. It appears whole or not at all."""
         draft = self._path.suffix(".draft")

@@ -1,9 +1,14 @@
-"""Parquet tables that jobs write, in ways that are safe to repeat after a stop."""
+"""Parquet tables that jobs write, in ways that are safe to repeat after a stop.
+
+New content is first written in full to a stage beside the table, and then published by moving its files.
+A stop before that leaves the old table. After a stop during it, the next read or write finishes the move.
+"""
 
 from __future__ import annotations
 
 import json
 from collections.abc import Collection, Sequence
+from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter
@@ -11,15 +16,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hashmark.operators.joins import broadcast_if_small
-from hashmark.runtime import materialize, no_rows
+from hashmark.runtime import materialize, no_rows, run_concurrently
 from hashmark.sources.files import Location, NewFolder
 
 # Names that start with an underscore are invisible to readers of the table.
 _CREATED = "_CREATED"
 _STAGES = "_stages"
-_STAGED_PARTITIONS = "_PARTITIONS"
+
+# The notes of a stage: it is complete; what it replaces has been emptied; its files have been moved.
+_PLAN = "_PLAN"
+_EMPTIED = "_EMPTIED"
 _PUBLISHED = "_PUBLISHED"
 
+PartitionValues = Collection[int | str]
+
 
 class StoredTable:
     """The one writer of a plain Parquet table, optionally divided by one column.
@@ -35,21 +45,42 @@ class StoredTable:
         self.schema = schema
         self.key = list(key)
         self.partition = partition
-
-    def read(self) -> DataFrame:
-        """The stored rows, after completing any merge that was stopped; none if nothing was written yet."""
-        self._publish_stopped_merges()
-        return self._read(self.location)
+        parent, name = location.path.rsplit("/", 1)
+        self._stages = Location(self.spark, f"{parent}/{_STAGES}/{name}")
+
+    def read(self, partitions: PartitionValues | None = None) -> DataFrame:
+        """The stored rows, if any were written yet. With ``partitions``, only the files of those are listed."""
+        self._publish_stopped_writes()
+        if partitions is None:
+            folders = [self.location] if self.location.exists() else []
+        else:
+            folders = self._partition_folders(partitions)
+        if not folders:
+            return no_rows(self.spark, self.schema)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.location.path)
+        return reader.parquet(*(folder.path for folder in folders)).select(*self.schema.names)
 
     def read_near(self, rows: DataFrame, column: str) -> DataFrame:
-        """The stored rows within the range that ``rows`` cover in one column, which lets Spark skip whole files."""
+        """The stored rows within the range that ``rows`` cover in one column, which lets Spark skip whole files.
+
+        If ``rows`` has the partition column, only its partitions are read.
+        """
         lowest, highest = rows.agg(F.min(column), F.max(column)).first()
-        return self.read().where(F.col(column).between(lowest, highest))
+        partitions = self._partition_values(rows) if self.partition in rows.columns else None
+        return self.read(partitions).where(F.col(column).between(lowest, highest))
+
+    def read_matching(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """The stored rows that equal one of the materialized ``rows`` in some columns, and in the partition.
+
+        While ``rows`` is small, the other stored rows are dropped in the scan and never shuffled.
+        """
+        if not self.location.exists():
+            return self.read()
+        return self.read_near(rows, columns[0]).join(broadcast_if_small(rows.select(*columns)), list(columns), "semi")
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        writer = self._writer(self._balanced(rows)).option("partitionOverwriteMode", "static")
-        writer.mode("overwrite").parquet(self.location.path)
+        self._swap(self._balanced(rows))
 
     def create_once(self, rows: DataFrame) -> None:
         """Give the table its first rows, unless an earlier run has finished doing so."""
@@ -58,18 +89,9 @@ class StoredTable:
             self.replace(rows)
             marker.write_note()
 
-    def replace_partitions(self, rows: DataFrame, values: Collection[int | str]) -> None:
-        """Make ``rows`` the content of the partitions with these values, and leave the others alone.
-
-        ``rows`` is written as it is laid out. It is read twice, and must not be computed from this table.
-        """
-        self._overwrite_partitions(rows)
-        for folder in self._partition_folders(set(values) - set(self._partition_values(rows))):
-            no_rows(self.spark, self.schema).drop(self.partition).write.mode("overwrite").parquet(folder.path)
-
-    def partitions(self) -> list[int | str]:
-        """The values of the partitions that hold rows."""
-        return self._partition_values(self.read())
+    def replace_partitions(self, rows: DataFrame, values: PartitionValues) -> None:
+        """Make ``rows`` the content of the partitions with these values, and leave the others alone."""
+        self._swap(rows, values)
 
     def append_new(self, rows: DataFrame) -> None:
         """Append one row for each key that the table lacks.
@@ -80,56 +102,58 @@ class StoredTable:
         fresh = rows.dropDuplicates(self.key)
         if self.location.exists():
             fresh = materialize(fresh)
-            stored = self.read_near(fresh, self.key[0])
-            if self.partition:
-                stored = stored.where(F.col(self.partition).isin(self._partition_values(fresh)))
-            fresh = fresh.join(stored, self.key, "anti")
+            fresh = fresh.join(self.read_matching(fresh, self.key), self.key, "anti")
         self._writer(self._balanced(fresh)).mode("append").parquet(self.location.path)
 
-    def merge(self, changes: DataFrame, delete: Column | None = None) -> None:
+    def merge(self, changes: DataFrame, delete: Column | None = None, receipt: Location | None = None) -> None:
         """Insert or overwrite rows by key, or remove them where ``delete`` holds.
 
-        The key must include the partition column, and only partitions with changes are rewritten.
-        Overwriting a partition is not atomic, so its new content is first staged in full. If the job
-        stops while publishing, the next ``read`` or ``merge`` publishes the stage again.
-        ``changes`` is read several times, so materialize it first.
+        The key must include the partition column. Only partitions with changes are written, and each once.
+        ``changes`` is read several times, so materialize it first. A note appears at ``receipt`` when changes
+        are published, even if it is a later run that finishes this.
         """
         if self.partition not in self.key:
             raise ValueError("a merge needs a key that includes the partition column")
-        touched = self._partition_values(changes)
-        if not touched:
-            return
-        written = self._balanced(changes if delete is None else changes.where(~delete))
-        stored = self.read().where(F.col(self.partition).isin(touched))
-        if not self._partition_folders(touched):
-            self._overwrite_partitions(written)
-            return
-        kept = stored.join(broadcast_if_small(changes.select(*self.key)), self.key, "anti")
-        stage = NewFolder(self.location / _STAGES)
-        kept.unionByName(written).write.parquet(stage.path)
-        (stage / _STAGED_PARTITIONS).write_note(json.dumps(touched))
-        self._publish(stage)
-        stage.remove(first=_STAGED_PARTITIONS)
+        if touched := self._partition_values(changes):
+            written = self._balanced(changes if delete is None else changes.where(~delete))
+            kept = self.read(touched).join(broadcast_if_small(changes.select(*self.key)), self.key, "anti")
+            self._swap(kept.unionByName(written), touched, receipt)
 
-    def _overwrite_partitions(self, rows: DataFrame) -> None:
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.location.path)
+    def _swap(
+        self, rows: DataFrame, partitions: PartitionValues | None = None, receipt: Location | None = None
+    ) -> None:
+        """Put ``rows`` in the place of some partitions, or of the whole table."""
+        self._publish_stopped_writes()
+        stage = NewFolder(self._stages)
+        self._writer(rows).parquet(stage.path)
+        plan = {"partitions": None if partitions is None else list(partitions), "receipt": receipt and receipt.path}
+        (stage / _PLAN).write_note(json.dumps(plan))
+        self._publish(stage)
+        stage.remove(first=_PLAN)
 
     def _publish(self, stage: Location) -> None:
-        self.replace_partitions(self._read(stage), json.loads((stage / _STAGED_PARTITIONS).read_note()))
-
-    def _publish_stopped_merges(self) -> None:
-        stages = self.location / _STAGES
-        for stage in (stages / name for name in stages.names()):
-            if (stage / _STAGED_PARTITIONS).exists() and not (stage / _PUBLISHED).exists():
+        plan = json.loads((stage / _PLAN).read_note())
+        if not (stage / _EMPTIED).exists():
+            replaced = [self.location] if plan["partitions"] is None else self._partition_folders(plan["partitions"])
+            run_concurrently(self.spark, [partial(self._empty, folder) for folder in replaced if folder.exists()])
+            (stage / _EMPTIED).write_note()
+        stage.move_data_to(self.location)
+        if plan["receipt"] and not (receipt := Location(self.spark, plan["receipt"])).exists():
+            receipt.write_note()
+
+    def _empty(self, folder: Location) -> None:
+        """Have Spark overwrite the table, or one partition, with no rows."""
+        nothing = no_rows(self.spark, self.schema)
+        writer = self._writer(nothing) if folder is self.location else nothing.drop(self.partition).write
+        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(folder.path)
+
+    def _publish_stopped_writes(self) -> None:
+        for stage in (self._stages / name for name in self._stages.names()):
+            if (stage / _PLAN).exists() and not (stage / _PUBLISHED).exists():
                 self._publish(stage)
                 # Another run made this stage, so it is marked and left in place.
                 (stage / _PUBLISHED).write_note()
 
-    def _read(self, location: Location) -> DataFrame:
-        if not location.exists():
-            return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(location.path).select(*self.schema.names)
-
     def _balanced(self, rows: DataFrame) -> DataFrame:
         """Gather each small partition in one task, and spread a large one over many."""
         rows = rows.select(*self.schema.names)
@@ -142,6 +166,6 @@ class StoredTable:
     def _partition_values(self, rows: DataFrame) -> list[int | str]:
         return [value for (value,) in rows.select(self.partition).distinct().collect()]
 
-    def _partition_folders(self, values: Collection[int | str]) -> list[Location]:
+    def _partition_folders(self, values: PartitionValues) -> list[Location]:
         wanted = {f"{self.partition}={value}" for value in values}
         return [self.location / name for name in self.location.names() if unquote(name) in wanted]

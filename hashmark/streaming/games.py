@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from hashmark.dataset import Dataset
 from hashmark.functions.values import all_present
 from hashmark.models.fitting import fit_models
-from hashmark.models.scoring import load_models, predict, save_models
+from hashmark.models.scoring import load_models, predict
 from hashmark.models.specs import DEFAULT_TARGET, WIN, is_target, split_by_period
 from hashmark.operators.joins import broadcast_if_small
 from hashmark.outputs import Outputs
@@ -20,9 +20,12 @@ from hashmark.plans.games import GAME_KEY, MATCH_KEY, SCORES, TEAM_IDS
 from hashmark.runtime import materialize, run_concurrently
 from hashmark.sources.files import Location
 from hashmark.sources.schemas import ELO_GAMES, LINE_UPDATES
+from hashmark.sources.stored import StoredTable
 from hashmark.sources.tables import stream_table
 from hashmark.streaming.running import CATCH_UP, Pace, run_stream
 
+_MONTH = "game_month"
+
 
 def stream_game_lines(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
@@ -54,21 +57,22 @@ def stream_score_forecast(
     results = _result_stream(spark, data_dir, pace)
     arrived = outputs.table(f"{name}_results", results.schema, key=MATCH_KEY)
 
-    def forecast(known_results: DataFrame, teams: DataFrame | None = None) -> DataFrame:
-        weekly = scores.weekly_scores(games.game_log(schedule.join(known_results, MATCH_KEY, "left")))
-        if teams is not None:
-            weekly = weekly.join(teams, "team_id", "semi")
+    def forecast(fixtures: DataFrame, known_results: DataFrame, teams: DataFrame | None = None) -> DataFrame:
+        log = games.game_log(fixtures.join(known_results, MATCH_KEY, "left"))
+        weekly = scores.weekly_scores(log if teams is None else log.join(teams, "team_id", "semi"))
         return scores.forecast_scores(weekly).select(*scores.TEAM_WEEK, "score", "forecast")
 
-    before_any_result = forecast(arrived.read().limit(0))
+    before_any_result = forecast(schedule, arrived.read().limit(0))
     table = outputs.table(name, before_any_result.schema, key=scores.TEAM_WEEK, partition="season")
     table.create_once(before_any_result)
 
     def write(batch: DataFrame) -> None:
         arrived.append_new(batch)
-        teams = broadcast_if_small(materialize(batch.select(F.explode(F.array(*TEAM_IDS)).alias("team_id")).distinct()))
-        changed_weeks = forecast(arrived.read(), teams).subtract(table.read().join(teams, "team_id", "semi"))
-        table.merge(materialize(changed_weeks))
+        team_id = F.explode(F.array(*TEAM_IDS)).alias("team_id")
+        teams = broadcast_if_small(materialize(batch.select(team_id).distinct()))
+        fixtures = materialize(schedule.select("*", team_id).join(teams, "team_id", "semi").drop("team_id").distinct())
+        current = forecast(fixtures, arrived.read_matching(fixtures, MATCH_KEY), teams)
+        table.merge(materialize(current.subtract(table.read().join(teams, "team_id", "semi"))))
 
     run_stream(results, write, outputs, name, pace)
     return table.read()
@@ -86,21 +90,28 @@ def stream_cover_settlement(
     names = Dataset(spark, data_dir).names
     updates = stream_table(spark, data_dir, LINE_UPDATES, pace.files_per_batch)
     results = games.played(_result_stream(spark, data_dir, pace))
-    postings = outputs.table(f"{name}_postings", lines.postings(updates, names).schema, key=["update_id"])
-    finals = outputs.table(f"{name}_results", results.schema, key=MATCH_KEY)
-    table = outputs.table(name, lines.settle_postings(postings.read(), finals.read()).schema, key=["update_id"])
+
+    def by_month(suffix: str, rows: DataFrame, key: list[str]) -> StoredTable:
+        return outputs.table(name + suffix, _with_month(rows).schema, key, partition=_MONTH)
+
+    def settle(posted: DataFrame, final: DataFrame) -> DataFrame:
+        return _with_month(lines.settle_postings(posted.drop(_MONTH), final.drop(_MONTH)))
+
+    postings = by_month("_postings", lines.postings(updates, names), ["update_id"])
+    finals = by_month("_results", results, MATCH_KEY)
+    table = by_month("", settle(postings.read([]), finals.read([])), ["update_id"])
 
     def write(batch: DataFrame) -> None:
         is_update = F.col("update_id").isNotNull()
-        new_postings = materialize(lines.postings(batch.where(is_update).select(*updates.columns), names))
-        new_finals = materialize(batch.where(~is_update).select(*results.columns).distinct())
+        new_postings = materialize(_with_month(lines.postings(batch.where(is_update).select(*updates.columns), names)))
+        new_finals = materialize(_with_month(batch.where(~is_update).select(*results.columns).distinct()))
         run_concurrently(spark, [partial(postings.append_new, new_postings), partial(finals.append_new, new_finals)])
-        came_second = lines.settle_postings(new_postings, finals.read_near(new_postings, "schedule_date"))
-        were_waiting = lines.settle_postings(postings.read_near(new_finals, "schedule_date"), new_finals)
+        came_second = settle(new_postings, finals.read_matching(new_postings, MATCH_KEY))
+        were_waiting = settle(postings.read_matching(new_finals, MATCH_KEY), new_finals)
         table.append_new(came_second.unionByName(were_waiting))
 
     run_stream(updates.unionByName(results, allowMissingColumns=True), write, outputs, name, pace)
-    return table.read()
+    return table.read().drop(_MONTH)
 
 
 def stream_board_rescoring(
@@ -119,7 +130,7 @@ def stream_board_rescoring(
     outputs, name = Outputs(spark, week_folder), "rescored_games"
     prepared = Location(spark, outputs.path("_PREPARED"))
     if not prepared.exists():
-        save_models(fit_models(data.model_games, fits), outputs.path("model"))
+        outputs.write("model", fit_models(data.model_games, fits).rows())
         outputs.write("games", data.model_games.where(is_target(target)).drop("home_team_spread"))
         prepared.write_note()
     model, week = load_models(spark, outputs.path("model"), fits), spark.read.parquet(outputs.path("games"))
@@ -136,6 +147,11 @@ def stream_board_rescoring(
     return table.read()
 
 
+def _with_month(rows: DataFrame) -> DataFrame:
+    """Add the month of the game, as in 202301, by which stored rows are divided."""
+    return rows.withColumn(_MONTH, F.year("schedule_date") * 100 + F.month("schedule_date"))
+
+
 def _result_stream(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
     """The scores that arrive. A row that only announces a game is no result, and must not stand in for one."""
     elo = stream_table(spark, data_dir, ELO_GAMES, pace.files_per_batch)

@@ -63,16 +63,18 @@ def stream_current_form(
     outputs, name = Outputs(spark, output_dir), "current_form"
     weekly = play_form.weekly_epa(_season_plays(spark, data_dir, pace))
     history = outputs.table(f"{name}_history", weekly.schema, key=[*SERIES_KEY, *PERIOD], partition="season")
-    forms = outputs.table(name, play_form.coming_form(history.read(), play_form.forecast_rows(history.read())).schema)
+    nothing = history.read([])
+    forms = outputs.table(name, play_form.coming_form(nothing, play_form.forecast_rows(nothing)).schema)
 
     def write(changed_weeks: DataFrame) -> None:
         history.merge(changed_weeks)
-        weeks = history.read()
-        coming = materialize(play_form.forecast_rows(weeks))
+        # A series' latest season is that of its stored forms, unless this batch starts a later one.
+        seasons = forms.read().select("series", "season").union(changed_weeks.select("series", "season"))
+        latest = {season for _, season in seasons.groupBy("series").agg(F.max("season")).collect()}
+        coming = materialize(play_form.forecast_rows(history.read(latest)))
         still_valid = forms.read().join(coming, coming.columns, "semi").join(changed_weeks, SERIES_KEY, "anti")
-        renewed = play_form.coming_form(weeks, coming.join(still_valid, SERIES_KEY, "anti"))
-        # If this write is cut short, the repeated batch finds forms missing and computes them again.
-        forms.replace(materialize(renewed.unionByName(still_valid)))
+        outdated = materialize(coming.join(still_valid, SERIES_KEY, "anti"))
+        forms.replace(play_form.coming_form(history.read(), outdated).unionByName(still_valid))
 
     run_stream(weekly, write, outputs, name, pace, mode="update")
     return forms.read()
