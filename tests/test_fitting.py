@@ -10,12 +10,15 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from hashmark.dataset import Dataset
+from hashmark.models.blocks import plan_blocks
 from hashmark.models.fitting import fit_models, fit_models_by
 from hashmark.models.indicators import one_hot_drop_first
-from hashmark.models.scoring import load_models, pick_winner, predict, save_models
-from hashmark.models.specs import Fit, ModelSpec
+from hashmark.models.scoring import load_models, pick_winner, predict
+from hashmark.models.specs import MODELS, Fit, ModelSpec
 from tests import by_hand
 from tests.by_hand import assert_matches
+from tests.comparing import assert_same_rows
 
 FEATURES = ("season", "home", "away", "gap", "tiny")
 CLASSIFIER = ModelSpec("win", "won", FEATURES, "probability", c=1.0)
@@ -73,16 +76,31 @@ def test_fit_reaches_the_optimum(spark, games):
     assert_optimal(predict(df, fit_models(df, fits), fits).toPandas(), games, 1e-5)
 
 
-def test_too_many_teams_for_the_equations_give_the_same_model(spark):
+def test_teams_in_many_blocks_give_the_dense_solution_and_the_same_coefficients(spark, sample_dir):
+    games, fits = Dataset(spark, sample_dir).model_games, fits_of(*MODELS)
+    assert plan_blocks(games, games.count(), 46, block_numbers=2500).count > 2
+    whole, divided = fit_models(games, fits), fit_models(games, fits, block_numbers=2500)
+    found = predict(games, divided, fits).toPandas()
+    for spec in MODELS:
+        rows = by_hand.inputs(sample_dir, spec.name)
+        training = rows[rows.complete & rows.label.notna()]
+        expected = by_hand.predictions(training, rows, by_hand.table(sample_dir, "game_features"))
+        assert_matches(found[found.model == spec.name], "prediction", expected, tolerance=1e-5)
+    assert_same_rows(*(models.terms.drop("intercept") for models in (whole, divided)), tolerance=1e-3)
+    assert_same_rows(whole.effects, divided.effects, tolerance=1e-4)
+
+
+def test_blocks_that_cut_through_one_league_reach_the_optimum(spark):
     games = invent_games(600)
     df, fits = to_spark(spark, games), fits_of(CLASSIFIER, REGRESSION)
-    assert_optimal(predict(df, fit_models(df, fits, max_numbers=10), fits).toPandas(), games, 1e-3)
+    assert_optimal(predict(df, fit_models(df, fits, block_numbers=120), fits).toPandas(), games, 1e-5)
 
 
-def test_too_many_teams_for_any_one_model_are_refused(spark, monkeypatch):
-    monkeypatch.setattr("hashmark.models.fitting.MAX_INDICATORS", 5)
-    with pytest.raises(ValueError, match="model per league"):
-        fit_models(to_spark(spark, invent_games(50)), fits_of(CLASSIFIER), max_numbers=10)
+@pytest.mark.parametrize("limit", ["newton.MAX_PASSES", "blocks.MAX_ROUNDS"])
+def test_a_fit_that_does_not_converge_raises(spark, monkeypatch, limit):
+    monkeypatch.setattr(f"hashmark.models.{limit}", 1)
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        fit_models(to_spark(spark, invent_games(600)), fits_of(CLASSIFIER), block_numbers=120)
 
 
 def test_a_group_too_large_for_a_task_gets_the_same_model(spark):
@@ -94,7 +112,7 @@ def test_a_group_too_large_for_a_task_gets_the_same_model(spark):
 
 
 def test_saved_models_are_refused_for_other_features(spark, tmp_path):
-    save_models(fit_models(to_spark(spark, invent_games(50)), fits_of(REGRESSION)), str(tmp_path / "models"))
+    fit_models(to_spark(spark, invent_games(50)), fits_of(REGRESSION)).rows().write.parquet(str(tmp_path / "models"))
     for spec in (replace(REGRESSION, features=FEATURES[::-1]), CLASSIFIER):
         with pytest.raises(ValueError, match="do not match"):
             load_models(spark, str(tmp_path / "models"), fits_of(spec))

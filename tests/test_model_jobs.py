@@ -7,12 +7,14 @@ from functools import cache
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from hashmark.dataset import Dataset
-from hashmark.jobs import evaluation, forecasts
+from hashmark.jobs import evaluation, forecasts, stored_frame
+from hashmark.models import challengers
 from tests import by_hand
 from tests.by_hand import GAME_KEY, OUTPUTS, assert_matches, inputs, predictions, table, training
-from tests.comparing import defined
+from tests.comparing import assert_same_rows, defined
 
 shared_dataset = cache(Dataset)
 
@@ -21,6 +23,7 @@ shared_dataset = cache(Dataset)
 def build_model_frame_once(monkeypatch):
     for module in (evaluation, forecasts):
         monkeypatch.setattr(module, "Dataset", shared_dataset)
+        monkeypatch.setattr(module, "open_dataset", shared_dataset)
 
 
 def weekly(folder, model, target="2022_Conference"):
@@ -99,6 +102,42 @@ def test_week_without_games_has_an_empty_board(spark, odd_dir):
     assert forecasts.winner_board(spark, odd_dir, "1950_1").isEmpty()
 
 
+def test_a_week_beyond_the_plays_is_not_empty_without_a_word(spark, odd_dir):
+    with pytest.warns(UserWarning, match="up to season 2022"):
+        assert forecasts.weekly_forecast(spark, odd_dir, target="2023_1").isEmpty()
+
+
+def test_factors_add_up_to_each_pick(spark, odd_dir):
+    factors = forecasts.win_pick_factors(spark, odd_dir).toPandas()
+    picks = factors.groupby([*GAME_KEY, "base_log_odds", OUTPUTS["win"]], as_index=False).contribution.sum()
+    games = weekly(odd_dir, "win").dropna(subset="expected")
+    assert len(factors) == 7 * len(games)
+    assert_matches(picks, OUTPUTS["win"], games)
+    np.testing.assert_allclose(1 / (1 + np.exp(-picks.base_log_odds - picks.contribution)), picks[OUTPUTS["win"]])
+
+    terms = forecasts.win_model_coefficients(spark, odd_dir).toPandas()
+    patterns = {"elo": "elo_", "quarterback": "_qb_", "ratings": "dvoa", "play_form": "rush|pass", "spread": "spread"}
+    for factor, pattern in {**patterns, "calendar_record": "schedule_|wins|losses"}.items():
+        own = terms[terms.term.str.contains(f"intercept|{pattern}")]
+        shift = apply_terms(own, games) - apply_terms(own, training(odd_dir, "win")).mean()
+        assert_matches(factors[factors.factor == factor], "contribution", games.assign(expected=shift))
+
+
+def test_jobs_give_the_same_results_from_the_stored_frame_alone(spark, odd_dir, tmp_path, monkeypatch):
+    from_sources, folder = evaluation.spread_model_cv(spark, odd_dir).toArrow(), str(tmp_path)
+    monkeypatch.undo()
+    report = stored_frame.stored_frame_report(spark, odd_dir, folder).toPandas()
+    assert_same_rows(spark.read.parquet(f"{folder}/frame/model_frame"), defined(odd_dir, "model_frame"))
+    assert_same_rows(spark.read.parquet(f"{folder}/report/label_summary"), defined(odd_dir, "label_summary"))
+    assert_board(report, {model: weekly(odd_dir, model) for model in OUTPUTS})
+    assert set(report.frame_rows) == {len(table(odd_dir, "model_frame"))}
+    np.testing.assert_allclose(report.spread_mae, from_sources["mean_mae"][0].as_py(), rtol=1e-6)
+    assert report[["win_accuracy", "spread_r2", "total_mae", "total_r2"]].notna().all(axis=None)
+
+    assert_board(forecasts.winner_board(spark, folder).toPandas(), {"win": weekly(odd_dir, "win")})
+    assert_same_rows(evaluation.spread_model_cv(spark, folder), from_sources, tolerance=1e-6)
+
+
 def test_spread_board(spark, odd_dir):
     assert_board(forecasts.spread_board(spark, odd_dir).toPandas(), {m: weekly(odd_dir, m) for m in ("win", "spread")})
 
@@ -281,6 +320,13 @@ def test_boosted_trees_are_nearly_as_good_given_a_thousand_games(spark, sample_d
     assert boosted < logistic + 0.02
 
 
+def test_the_tested_seasons_results_choose_no_boosting_setting(spark, odd_dir):
+    games, won = shared_dataset(spark, odd_dir).model_games, F.col("home_team_win")
+    flipped = games.withColumn("home_team_win", F.when(F.col("schedule_season") == 2022, 1 - won).otherwise(won))
+    scored = (challengers.challenge(rows, 2022, {"boosted": challengers.boosted_trees}) for rows in (games, flipped))
+    assert_same_rows(*(rows.drop("home_team_win") for rows in scored))
+
+
 def test_boosted_trees_pick_winners_from_a_few_odd_games(spark, odd_dir):
     games = evaluation.boosted_win_model(spark, odd_dir).toPandas()
     assert_matches(games, "logistic_probability", last_season(odd_dir, "win"))

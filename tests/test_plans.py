@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from hashmark.dataset import Dataset
 from hashmark.jobs import audits, games, plays, reports
 from hashmark.operators.joins import broadcast_if_small, look_up
+from hashmark.outputs import Outputs
+from hashmark.plans import play_form
+from hashmark.runtime import materialize
 from hashmark.sources.play_files import file_layouts, parse_lines
 
 
@@ -88,6 +91,23 @@ def test_huge_file_is_parsed_by_many_tasks(spark, final_plan):
     assert "skew=true" in final_plan(parse_lines(lines, file_layouts(lines)))
 
 
+def test_a_small_batch_meets_a_large_stored_table_without_shuffling_it(spark, tmp_path, final_plan):
+    rows = spark.range(20_000).withColumn("season", (F.col("id") % 10).cast("int"))
+    table = Outputs(spark, str(tmp_path)).table("large", rows.schema, ["id"], "season")
+    table.append_new(rows)
+    matching = table.read_matching(rows.where("id IN (3, 19993)"), ["id"])
+    plan = final_plan(matching)
+    assert "hashpartitioning" not in plan and "LeftSemi" in plan and "GreaterThanOrEqual(id,3)" in plan
+    assert all("season=3" in path for path in matching.inputFiles())
+
+
+def test_coming_form_drops_other_teams_history_before_its_shuffle(spark, odd_dir, final_plan):
+    weekly = materialize(Dataset(spark, odd_dir).weekly_epa)
+    coming = materialize(play_form.forecast_rows(weekly).where("team = 'ASH'"))
+    plan = final_plan(play_form.coming_form(weekly, coming))
+    assert re.search(r"partial_collect_list.*\n.*BroadcastHashJoin.*LeftSemi", plan)
+
+
 def test_keys_are_broadcast_only_within_the_limit(spark, final_plan):
     def plan(max_bytes):
         return final_plan(spark.range(1000).join(broadcast_if_small(spark.range(100), max_bytes), "id"))

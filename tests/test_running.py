@@ -24,7 +24,7 @@ def test_job_parameters_become_typed_options():
     parser = cli.build_parser()
     search = parser.parse_args(["win_penalty_search", "--input", "in", "--season", "2020", "--strengths", "0.5", "2"])
     assert (search.target, search.season, search.strengths) == ("2022_Conference", 2020, [0.5, 2.0])
-    assert parser.parse_args(["forecast_backfill", "--input", "in", "--rebuild"]).rebuild
+    assert parser.parse_args(["forecast_backfill", "--input", "in", "--targets", "2022_9"]).targets == ["2022_9"]
 
 
 def test_readme_names_every_job():

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import gzip
-import shutil
+from contextlib import contextmanager
 from pathlib import Path
 
 import pandas as pd
@@ -12,9 +12,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from hashmark.jobs import forecasts, games, loading
+from hashmark.dataset import STORED_FRAME
+from hashmark.jobs import forecasts, games, loading, stored_frame
 from hashmark.outputs import Outputs
 from hashmark.sources.csv_files import read_feature_csv, read_season_files, write_feature_csv, write_season_files
+from hashmark.sources.files import Location
 from hashmark.sources.schemas import TEAMS
 from hashmark.sources.stored import StoredTable
 from hashmark.sources.tables import SourceError, scan_table
@@ -34,6 +36,21 @@ def files_in(folder: Path) -> set[Path]:
     return set(folder.rglob("*.parquet"))
 
 
+@pytest.fixture
+def stop_after(monkeypatch):
+    """Expects a block to be stopped right after its first call of one step of a write."""
+
+    @contextmanager
+    def stopping(step: str):
+        owner = StoredTable if hasattr(StoredTable, step) else Location
+        original = getattr(owner, step)
+        with monkeypatch.context() as patch, pytest.raises(Stopped):
+            patch.setattr(owner, step, lambda *arguments: stop(original(*arguments)))
+            yield
+
+    return stopping
+
+
 @pytest.fixture
 def rows(spark):
     return lambda *values: spark.createDataFrame(values, "id int, season int, note string")
@@ -70,8 +87,17 @@ def test_feature_csv_keeps_every_value(spark, tmp_path):
     original = spark.createDataFrame(values, "id int, text string, x double")
     write_feature_csv(original, path, ["id"])
     assert_same_rows(read_feature_csv(spark, path, columns), original, tolerance=0)
-    with pytest.raises(Exception, match="header does not conform"):
-        read_feature_csv(spark, path, {"id": "int", "other": "string", "x": "double"}).collect()
+    with pytest.raises(SourceError, match="lacks the columns other"):
+        read_feature_csv(spark, path, {"id": "int", "other": "string", "x": "double"})
+
+
+def test_one_large_feature_file_is_read_by_name_in_several_tasks(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", "20k")
+    written = pd.DataFrame({"x": 0.5, "an extra.column": 'a "quoted", text', "id": range(5000)})
+    written.to_csv(tmp_path / "features.csv")
+    found = read_feature_csv(spark, str(tmp_path / "features.csv"), {"id": "bigint", "x": "double"})
+    assert found.select(F.spark_partition_id()).distinct().count() > 4
+    assert_same_rows(found, pa.table(written[["id", "x"]]))
 
 
 def test_feature_export_is_in_date_order_and_replaced_by_a_rerun(spark, odd_dir, sample_dir, tmp_path):
@@ -104,20 +130,42 @@ def test_merge_rewrites_only_changed_partitions(stored, rows, tmp_path):
     stored.merge(rows((2, 2021, "new"), (4, 2022, "gone"), (5, 2023, "e")), delete=F.col("note") == "gone")
     assert_same_rows(stored.read(), rows((1, 2020, "a"), (2, 2021, "new"), (3, 2021, "c"), (5, 2023, "e")))
     assert files_in(tmp_path / "table/season=2020") == untouched
-    assert not files_in(tmp_path / "table/_stages")
-
+    assert not files_in(tmp_path / "_stages")
 
-def test_merge_that_stops_while_overwriting_loses_nothing(stored, rows, tmp_path, monkeypatch):
-    def lose_partition(*_):
-        shutil.rmtree(tmp_path / "table/season=2021")
-        stop()
 
-    with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(StoredTable, "replace_partitions", lose_partition)
-        stored.merge(rows((2, 2021, "first")))
+@pytest.mark.parametrize("step", ["_empty", "move_data_to"])
+def test_merge_that_stops_while_publishing_loses_nothing(stored, rows, stop_after, step):
+    with stop_after(step):
+        stored.merge(rows((1, 2020, "first"), (2, 2021, "first")))
     stored.create_once(rows((9, 2021, "must not start again")))
     stored.merge(rows((2, 2021, "second")))
-    assert_same_rows(stored.read(), rows((1, 2020, "a"), (2, 2021, "second"), (3, 2021, "c"), (4, 2022, "d")))
+    assert_same_rows(stored.read(), rows((1, 2020, "first"), (2, 2021, "second"), (3, 2021, "c"), (4, 2022, "d")))
+
+
+def test_merge_publishes_the_very_files_that_it_staged(stored, rows, tmp_path, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(StoredTable, "_publish", stop)
+        stored.merge(rows((2, 2021, "new")))
+    staged = {path.stat().st_ino for path in files_in(tmp_path / "_stages")}
+    assert stored.read().count() == 4
+    assert staged and staged <= {path.stat().st_ino for path in files_in(tmp_path / "table/season=2021")}
+
+
+def test_stopped_replace_leaves_the_old_table_or_the_new(spark, stored, rows, tmp_path, stop_after):
+    old, new = stored.read().toArrow(), rows((8, 2023, "h"))
+    with pytest.raises(Exception, match="broken row"):
+        stored.replace(new.withColumn("note", F.raise_error("broken row").cast("string")))
+    assert_same_rows(spark.read.parquet(str(tmp_path / "table")).select(old.column_names), old)
+    with stop_after("_empty"):
+        stored.replace(new)
+    assert_same_rows(stored.read(), new)
+
+
+def test_repeating_a_delivery_rewrites_no_file_of_the_plays(spark, odd_dir, tmp_path):
+    loading.plays_upsert(spark, odd_dir, str(tmp_path))
+    files = files_in(tmp_path / "plays")
+    loading.plays_upsert(spark, odd_dir, str(tmp_path))
+    assert files_in(tmp_path / "plays") == files
 
 
 def test_append_drops_copies_however_late(stored, rows):
@@ -134,13 +182,17 @@ def test_loading_a_delivery_again_changes_nothing(spark, odd_dir, tmp_path, job)
     assert_same_rows(pq.read_table(tmp_path / loading.REJECTS), defined(odd_dir, "play_file_rejects"))
 
 
-def test_refresh_inserts_updates_and_deletes_games(spark, odd_dir, tmp_path):
+@pytest.mark.parametrize("last_step", [None, "_writer", "_empty", "_publish"])
+def test_refresh_inserts_updates_and_deletes_games(spark, odd_dir, tmp_path, stop_after, last_step):
     fresh = spark.createDataFrame(defined(odd_dir, "game_features"))
     week, elo = F.col("schedule_week"), F.col("elo_home_pre")
     stale = fresh.where(week != 5).withColumn("elo_home_pre", F.when(week == 6, elo + 1).when(week != 7, elo + 1e-11))
     vanished = fresh.where(F.col("schedule_season") == 2020).withColumn("schedule_season", F.lit(2010))
     outputs = Outputs(spark, str(tmp_path))
     outputs.refresh_features(stale.unionByName(vanished))
+    if last_step:
+        with stop_after(last_step):
+            outputs.refresh_features(fresh)
 
     change_type = F.when(week == 5, "inserted").when(week.isin(6, 7), "updated").otherwise("unchanged")
     refreshed = games.refresh_game_features(spark, odd_dir, str(tmp_path))
@@ -159,17 +211,27 @@ def test_rerunning_a_week_leaves_one_board_for_it(spark, odd_dir, empty_dir, tmp
     assert stored_weeks() == {"2022_10": sizes["2022_10"]}
 
 
-def test_stopped_backfill_continues_with_the_unfinished_weeks(spark, odd_dir, tmp_path, monkeypatch):
-    weeks, first_week = ["2022_9", "2022_10"], tmp_path / "forecast_archive/season_week=2022_9"
-    store = StoredTable.replace_partitions
-    with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(forecasts, "WEEKS_PER_STEP", 1)
-        patch.setattr(StoredTable, "replace_partitions", lambda *arguments: stop(store(*arguments)))
-        forecasts.forecast_backfill(spark, odd_dir, str(tmp_path), weeks)
-    finished = files_in(first_week)
-
-    archive = forecasts.forecast_backfill(spark, odd_dir, str(tmp_path), weeks).toArrow()
-    assert set(archive["season_week"].to_pylist()) == set(weeks)
-    assert files_in(first_week) == finished
-    assert_same_rows(forecasts.forecast_backfill(spark, odd_dir, str(tmp_path), weeks[:1], rebuild=True), archive, 1e-6)
-    assert files_in(first_week) != finished
+def test_backfill_resumes_after_a_stop_and_replaces_on_a_rerun(spark, odd_dir, tmp_path, monkeypatch):
+    weeks, archive, frame = ["2022_10", "2022_8", "2022_9"], tmp_path / "out/forecast_archive", str(tmp_path / "frame")
+    store, stored_weeks = StoredTable.replace_partitions, []
+
+    def store_one_week(table, rows, values):
+        stored_weeks.extend(values)
+        return stop() if len(stored_weeks) == 2 else store(table, rows, values)
+
+    def backfill(folder, targets):
+        return forecasts.forecast_backfill(spark, folder, str(tmp_path / "out"), targets).toPandas()
+
+    monkeypatch.setattr(forecasts, "WEEKS_PER_STEP", 1)
+    monkeypatch.setattr(StoredTable, "replace_partitions", store_one_week)
+    model_frame = stored_frame.store_model_frame(spark, odd_dir, frame)
+    with pytest.raises(Stopped):
+        backfill(frame, weeks)
+    before = backfill(frame, weeks).groupby("season_week").home_team_spread.mean()
+    assert stored_weeks[2:] == weeks[1:] and list(before.index) == weeks
+
+    others = files_in(archive) - files_in(archive / "season_week=2022_9")
+    Outputs(spark, frame).write(STORED_FRAME, model_frame.withColumn("home_team_spread", F.col("home_team_spread") + 7))
+    after = backfill(frame, ["2022_9"]).groupby("season_week").home_team_spread.mean()
+    assert list(after - before) == pytest.approx([0, 0, 7])
+    assert others < files_in(archive)
