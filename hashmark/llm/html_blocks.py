@@ -17,7 +17,7 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _FURNITURE = frozenset(
     "aside audio button canvas dialog footer form header label menu nav object select svg template video".split()
 )
-_CLOSED_BY_NEXT = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr"}}
+_CLOSED_BY_NEXT = {tag: kin for kin in ({"li"}, {"dd", "dt"}, {"td", "th"}, {"tr"}) for tag in kin}
 _LISTS = frozenset("dl menu ol table ul".split())
 
 # Words in a class, id or role by which authors mark what is not the article.
@@ -100,7 +100,8 @@ class _Reader:
             if tag in ("br", "hr"):
                 self.end_block()
             return
-        names, marked = _read_attributes(attributes) if attributes and (tag != "a" or "class" in attributes) else ("", False)
+        plain_link = tag == "a" and "class" not in attributes
+        names, marked = _read_attributes(attributes) if attributes and not plain_link else ("", False)
         is_block = tag in _PROSE or tag in _CONTAINERS
         if not is_block and (not marked and tag not in _FURNITURE or attributes.endswith("/")):
             # An inline element is followed only inside one of its own kind, whose end tag it must not be taken for.
@@ -141,8 +142,9 @@ class _Reader:
     def _add_node(self, tag: str, names: str, marked: bool) -> int:
         parent, kind = self.page.nodes[self.owners[-1]], f"{tag}.{names}"
         parent.children[kind] = ordinal = parent.children.get(kind, 0) + 1
-        # The header of an article holds its headline.
-        furniture = parent.furniture or marked or tag in _FURNITURE and not (tag == "header" and "article" in self.tags)
+        # The header of an article holds its headline, and some sites wrap even their main element in a form.
+        headline = tag == "header" and "article" in self.tags
+        furniture = tag != "main" and (parent.furniture or marked or tag in _FURNITURE and not headline)
         in_article = parent.in_article or tag in ("article", "main")
         self.page.nodes.append(Node(self.owners[-1], f"{kind}#{ordinal}", furniture, in_article))
         return len(self.page.nodes) - 1

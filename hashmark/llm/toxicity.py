@@ -28,8 +28,8 @@ def fit_toxicity(
 ) -> SubwordModel:
     """Learn from the whole texts of the documents whose ``toxic`` label is 0 or 1.
 
-    Null ids and labels are skipped, and a text counts once per label however often it occurs. Without
-    examples, or without toxic ones, the model calls every text clean.
+    Null ids and labels are skipped. An id gives one text, and a text counts once per label however often it
+    occurs. Without examples, or without toxic ones, the model calls every text clean.
 
     Args:
         max_examples: the most labelled documents to learn from, chosen by a hash of their ids.
@@ -40,6 +40,7 @@ def fit_toxicity(
     known = labels.select(doc_id(), F.col("toxic").cast("int")).where("doc_id IS NOT NULL AND toxic IN (0, 1)")
     chosen = known.distinct().orderBy(F.xxhash64("doc_id"), "toxic").limit(max_examples)
     texts = docs.select(doc_id(), whole_text()).join(F.broadcast(chosen), "doc_id")
+    texts = texts.groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
     with Scratch(docs.sparkSession) as scratch:
         examples = scratch.store(texts.select(F.make_valid_utf8("text").alias("text"), "toxic").distinct())
         buckets = _telling_buckets(examples, max_ngrams)
