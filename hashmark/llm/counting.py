@@ -54,7 +54,8 @@ def map_with_counts(
         batches = inner.store(packed.withColumn("batch", F.monotonically_increasing_id()))
         text_bytes = batches.agg(F.sum("text_bytes")).first()[0] or 0
         n_ranges = text_bytes // (bytes_per_key * KEYS_PER_RANGE) + 1
-        sent = batches.mapInArrow(partial(_send, keys_of, n_ranges), "batch long, range long, keys binary, counts binary")
+        send = partial(_send, keys_of, n_ranges)
+        sent = batches.mapInArrow(send, "batch long, range long, keys binary, counts binary")
         totals = inner.store(sent.groupBy("range").applyInArrow(_add_up, "batch long, range long, counts binary"))
 
         def answer(content: pa.Table, replies: pa.Table) -> pa.Table:

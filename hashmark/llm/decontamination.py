@@ -41,7 +41,8 @@ def find_leaks(
     if min_match < 1 or not 0 < min_coverage <= 1:
         raise ValueError("min_match must be positive, and min_coverage above 0 and at most 1")
     texts = keyed_texts(docs)
-    items = benchmark.groupBy(F.make_valid_utf8(whole_text()).alias("text")).agg(F.min("item_id").cast("long").alias("item_id"))
+    items = benchmark.groupBy(F.make_valid_utf8(whole_text()).alias("text"))
+    items = items.agg(F.min("item_id").cast("long").alias("item_id"))
     with Scratch(docs.sparkSession) as scratch:
         items = scratch.store(items.withColumn("item", F.monotonically_increasing_id()))
         seeds = scratch.store(items.mapInArrow(partial(_item_seeds, min_match), "item long, n_words long, seed long"))

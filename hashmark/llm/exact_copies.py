@@ -71,7 +71,8 @@ def find_copies(
         )
         verdicts = groups.select("winner", "group_size", F.explode("parts").alias("part"))
         decided = parts.select("part", "digest", "members").join(verdicts, "part")
-        members = decided.select("part", "digest", "winner", "group_size", F.posexplode("members").alias("place", "member"))
+        member = F.posexplode("members").alias("place", "member")
+        members = decided.select("part", "digest", "winner", "group_size", member)
         return store(
             members.select(
                 "member.doc_id",

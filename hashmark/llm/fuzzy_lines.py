@@ -62,13 +62,15 @@ def remove_repeated_lines(docs: DataFrame, percent: int = MIN_PERCENT) -> DataFr
         percent: the least edit similarity of two normalised lines, as a percentage of the longer one.
     """
     found = beside(docs, _find_repeats(docs, percent))
-    return updated_rows(found, text=_remaining_text(), removed_lines=F.coalesce("removed", F.array().cast("array<int>")))
+    removed = F.coalesce("removed", F.array().cast("array<int>"))
+    return updated_rows(found, text=_remaining_text(), removed_lines=removed)
 
 
 def drop_repeated_lines(docs: DataFrame, percent: int = MIN_PERCENT) -> DataFrame:
     """As ``remove_repeated_lines``, but adding no column, and without the rows that lose all their words."""
     found = beside(docs, _find_repeats(docs, percent)).withColumn("rest", _remaining_text())
-    return updated_rows(found.where(F.isnull("removed") | F.col("rest").rlike(r"[\p{L}\p{M}\p{N}]")), text=F.col("rest"))
+    has_words = F.col("rest").rlike(r"[\p{L}\p{M}\p{N}]")
+    return updated_rows(found.where(F.isnull("removed") | has_words), text=F.col("rest"))
 
 
 def _find_repeats(docs: DataFrame, percent: int) -> DataFrame:
@@ -83,7 +85,8 @@ def _find_repeats(docs: DataFrame, percent: int) -> DataFrame:
             schema=f"{DOC}, line_no int, digest binary, line string, buckets array<struct<bucket: long, count: int>>",
             bytes_per_key=16,
         )
-        occurrences = occurrences.withColumn("place", F.struct(F.isnull("doc.doc_id").alias("unnamed"), "doc", "line_no"))
+        place = F.struct(F.isnull("doc.doc_id").alias("unnamed"), "doc", "line_no")
+        occurrences = occurrences.withColumn("place", place)
         distinct = occurrences.groupBy("digest").agg(
             F.count("*").alias("copies"),
             F.min("place").alias("first"),

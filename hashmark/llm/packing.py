@@ -45,6 +45,9 @@ PARTITION_TOKENS = 2**21
 
 PIECE = "struct<doc_id: long, source: string, start: long, length: long, doc_tokens: long, offset: long>"
 
+# A partition's share of a run: ``count`` tokens, from the ``first`` in its queue and after ``skip`` in the run.
+_SHARE = ["run", "queue", "part", "first", "skip", "count"]
+
 # Credit is counted in these fractions of a token, so that it adds up exactly.
 _CREDIT = 2**32
 _BATCH_BYTES = 4 * 1024**2
@@ -129,7 +132,8 @@ def pack_mixture(
     encoder = load_encoder(docs.sparkSession, tokenizer_path, end_id)
     texts = docs.select(doc_id(), F.col("source").cast("string"), F.make_valid_utf8(whole_text()).alias("text"))
     schema = "source string, n_tokens long, doc_ids array<long>, doc_tokens array<long>, ids binary"
-    runs = store(texts.mapInArrow(partial(_tokenize, encoder), schema).withColumn("run", F.monotonically_increasing_id()))
+    runs = texts.mapInArrow(partial(_tokenize, encoder), schema)
+    runs = store(runs.withColumn("run", F.monotonically_increasing_id()))
 
     sources, schedule = _plan_queues(runs, weights or {}, length, max_queues)
     # Wrapped in arrays, a null source finds its queue like any other.
@@ -138,7 +142,7 @@ def pack_mixture(
     queued = runs.select("run", "n_tokens", F.when(place > 0, place - 1).otherwise(len(sources)).alias("queue"))
     span = max(1, partition_tokens // length) * length
     placed = running_total(queued, ["queue"], ["run"], "n_tokens")
-    shares = placed.mapInArrow(partial(_deal, schedule, span), "run long, queue long, part long, first long, skip long, count long")
+    shares = placed.mapInArrow(partial(_deal, schedule, span), ", ".join(f"{name} long" for name in _SHARE))
 
     width = encoder.dtype.itemsize
     ids = F.substring("ids", (F.col("skip") * width + 1).cast("int"), (F.col("count") * width).cast("int"))
@@ -197,10 +201,9 @@ def _deal(schedule: Schedule, span: int, batches: Iterator[pa.RecordBatch]) -> I
             while first < end:
                 part = schedule.position_of(queue, first) // span
                 count = min(end, sent_before((part + 1) * span)[queue]) - first
-                shares.append(dict(run=row["run"], queue=queue, part=part, first=first, skip=first - begin, count=count))
+                shares.append((row["run"], queue, part, first, first - begin, count))
                 first += count
-        if shares:
-            yield pa.RecordBatch.from_pylist(shares)
+        yield pa.record_batch(list(np.array(shares, np.int64).reshape(-1, len(_SHARE)).T), _SHARE)
 
 
 def _fill(shares: pa.Table, schedule: Schedule, span: int, length: int, dtype: np.dtype, pad_id: int) -> pa.Table:
@@ -208,7 +211,8 @@ def _fill(shares: pa.Table, schedule: Schedule, span: int, length: int, dtype: n
     shares = shares.sort_by([("queue", "ascending"), ("first", "ascending")]).combine_chunks().to_batches()[0]
     queues, counts = shares["queue"].to_numpy(), shares["count"].to_numpy()
     heads = run_starts(queues)
-    fronts = zip(queues[heads].tolist(), shares["first"].take(heads).to_pylist(), np.add.reduceat(counts, heads).tolist())
+    firsts, totals = shares["first"].take(heads).to_pylist(), np.add.reduceat(counts, heads).tolist()
+    fronts = zip(queues[heads].tolist(), firsts, totals)
     rounds, sizes = np.concatenate([schedule.turns(*front) for front in fronts], axis=1)
     order = np.argsort(rounds, kind="stable")
     turn_held, turn_sent = offsets_of(sizes)[:-1], np.empty_like(sizes)
@@ -251,7 +255,7 @@ def _fill(shares: pa.Table, schedule: Schedule, span: int, length: int, dtype: n
 
 
 def _documents_held(shares: pa.RecordBatch) -> tuple[np.ndarray, pa.RecordBatch]:
-    """The documents with tokens in the shares, with the first such token's held position and ``start`` in its document."""
+    """The documents with tokens in the shares, and where the first is: as held, and as ``start`` in its document."""
     owners = owners_of(shares["doc_tokens"].value_lengths().to_numpy())
     tokens, counts = shares["doc_tokens"].flatten().to_numpy(), shares["count"].to_numpy()
     share_starts = offsets_of(shares["n_tokens"].to_numpy())[:-1] + shares["skip"].to_numpy()

@@ -23,6 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hashmark.functions.arrays import record
 from hashmark.llm.bwt import bounded_lcp, sort_suffixes
 from hashmark.llm.counting import map_with_counts
 from hashmark.llm.documents import DOC, doc_key, whole_text
@@ -83,7 +84,7 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, shard_bytes: i
         found = look_up(segments.select("doc", "position", "segment"), stretches, ["segment"])
         found = found.select("doc", "position", F.inline("stretches"))
         start, end = F.col("position") + F.col("first"), F.col("position") + F.col("last") + min_length
-        cuts = store(found.groupBy("doc").agg(F.collect_set(F.struct(start.alias("start"), end.alias("end"))).alias("cuts")))
+        cuts = store(found.groupBy("doc").agg(F.collect_set(record(start=start, end=end)).alias("cuts")))
     schema = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
     return look_up(texts, cuts, ["doc"]).mapInArrow(_cut, schema)
 
@@ -154,7 +155,8 @@ def _anchors(data: np.ndarray, length: int) -> np.ndarray:
 
 def _repeated_windows(scratch: Scratch, segments: DataFrame, length: int, shard_bytes: int) -> DataFrame:
     """The stretches of repeated windows in each distinct ``segment``, by their ``first`` and ``last`` offset."""
-    sizes = scratch.store(segments.select("anchor", "segment", "size").distinct().groupBy("anchor").sum("size").toDF("anchor", "bytes"))
+    sizes = segments.select("anchor", "segment", "size").distinct().groupBy("anchor")
+    sizes = scratch.store(sizes.agg(F.sum("size").alias("bytes")))
     n_shards = (sizes.agg(F.sum("bytes")).first()[0] or 0) // shard_bytes + 1
     hot = sizes.select("anchor", F.ceil(F.col("bytes") / shard_bytes).alias("parts")).where("parts > 1")
     distinct = segments.groupBy("anchor", "segment", "content").agg(F.count("*").alias("copies"))

@@ -59,6 +59,10 @@ def _is_address(match: Column) -> Column:
     return F.forall(F.split(match, r"\."), lambda part: part.rlike("^0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])$"))
 
 
+def _is_phone(match: Column) -> Column:
+    return F.length(_digits(match)).between(9, 15)
+
+
 def _is_card(match: Column) -> Column:
     def luhn_term(digit: Column, place: Column) -> Column:
         value = digit.cast("int") * (1 + place % 2)
@@ -74,7 +78,7 @@ PERSONAL_DATA = {
     "email": EntityKind(r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", "@"),
     "ip": EntityKind(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}", ".", _is_address),
     "card": EntityKind(r"[0-9](?:[ -]?+[0-9])++", "", _is_card, _digits),
-    "phone": EntityKind(r"\+[0-9][ ().0-9-]+[0-9]", "+", lambda match: F.length(_digits(match)).between(9, 15), _digits),
+    "phone": EntityKind(r"\+[0-9][ ().0-9-]+[0-9]", "+", _is_phone, _digits),
 }
 
 
@@ -106,10 +110,12 @@ def sanitise(
         mentions = scratch.store(_mentions(texts, kinds, context_words))
         risks = scratch.store(disclosing_terms(scratch, texts, mentions, alpha, min_texts))
         masks = F.concat(F.lit("["), F.upper("kind"), F.lit("]")).alias("replacement")
-        found = mentions.select("doc", "kind", "start", "end", masks).unionByName(_term_spans(scratch, texts, mentions, risks))
+        found = mentions.select("doc", "kind", "start", "end", masks)
+        found = found.unionByName(_term_spans(scratch, texts, mentions, risks))
         rank = F.array_position(F.lit([*kinds, TERM]), F.col("kind"))
         span = F.struct("kind", "start", "end", "replacement")
-        spans = store(found.groupBy("doc").agg(F.sort_array(F.collect_list(record(rank=rank, span=span))).span.alias("spans")))
+        listed = F.sort_array(F.collect_list(record(rank=rank, span=span))).span
+        spans = store(found.groupBy("doc").agg(listed.alias("spans")))
     original = F.col("row.text")
     return updated_rows(
         beside(docs, spans),
@@ -118,7 +124,9 @@ def sanitise(
     )
 
 
-def disclosing_terms(scratch: Scratch, texts: DataFrame, mentions: DataFrame, alpha: float, min_texts: int) -> DataFrame:
+def disclosing_terms(
+    scratch: Scratch, texts: DataFrame, mentions: DataFrame, alpha: float, min_texts: int
+) -> DataFrame:
     """Each ``kind`` and ``entity`` with every ``term`` that discloses it, and whether the ``stem_discloses`` it too."""
     # Spellings are lower-cased after counting, when there are far fewer of them.
     spellings = texts.select(F.explode(F.split("text", _BETWEEN_TERMS)).alias("spelling")).groupBy("spelling").count()
@@ -174,7 +182,8 @@ def _mentions(texts: DataFrame, kinds: Mapping[str, EntityKind], context_words:
     def described(name: str, kind: EntityKind) -> Column:
         def describe(found: Column) -> Column:
             sides = (F.reverse(terms_in(found.before)), terms_in(found.after))
-            context = F.transform(F.concat(*(F.slice(side, 1, context_words) for side in sides)), lambda term: F.lower(term))
+            nearest = F.concat(*(F.slice(side, 1, context_words) for side in sides))
+            context = F.transform(nearest, lambda term: F.lower(term))
             return record(
                 kind=name,
                 number=found.number,
@@ -196,7 +205,8 @@ def _term_spans(scratch: Scratch, texts: DataFrame, mentions: DataFrame, risks:
     """The occurrences of disclosing terms in the documents that mention their entities."""
     exposed = mentions.join(risks.select("kind", "entity").distinct(), ["kind", "entity"])
     exposed = scratch.store(exposed.select("doc", "kind", "entity").distinct())
-    affected = texts.join(broadcast_if_small(exposed.select(F.col("doc.text_hash")).distinct()), texts.doc.text_hash == F.col("text_hash"), "left_semi")
+    hashes = broadcast_if_small(exposed.select("doc.text_hash").distinct())
+    affected = texts.withColumn("text_hash", F.col("doc.text_hash")).join(hashes, "text_hash", "left_semi")
     words = affected.distinct().select("doc", F.inline(_cut_at(_TERM_PATTERN)))
     words = words.select("doc", "number", "match", (F.length("before") + F.length("match")).alias("advance"))
     words = _placed(words, "doc").withColumn("term", F.lower("match"))
@@ -222,9 +232,11 @@ def _rewrite(text: Column, spans: Column) -> Column:
         def finish(done: Column) -> Column:
             pieces = F.array_append(done.pieces, between(done.end, (F.length(wide) / 4).cast("int")))
             byte_order_mark = F.lit(codecs.BOM_UTF32_BE)
-            return F.array_join(F.transform(pieces, lambda piece: F.decode(F.concat(byte_order_mark, piece), "UTF-32")), "")
+            decoded = F.transform(pieces, lambda piece: F.decode(F.concat(byte_order_mark, piece), "UTF-32"))
+            return F.array_join(decoded, "")
 
-        ordered = F.sort_array(F.transform(spans, lambda span: record(start=span.start, shortness=-span.end, span=span)))
+        keyed = F.transform(spans, lambda span: record(start=span.start, shortness=-span.end, span=span))
+        ordered = F.sort_array(keyed)
         return F.aggregate(ordered, record(pieces=F.array().cast("array<binary>"), end=0), add, finish)
 
     # With four bytes for every code point, a position is found without scanning the text.

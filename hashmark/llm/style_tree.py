@@ -18,7 +18,7 @@ from functools import partial
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -39,7 +39,9 @@ _OUTSIDE_ARTICLE = 0.25
 _HOST = re.compile(r"(?:[a-z][a-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:]*)")
 _PARSED = """
     page_id long, url string, layout long,
-    nodes array<struct<node: long, parent: int, style: long, has_text: boolean, furniture: boolean, in_article: boolean>>,
+    nodes array<struct<
+        node: long, parent: int, style: long, has_text: boolean, furniture: boolean, in_article: boolean
+    >>,
     features array<struct<node: long, feature: long, chars: long>>,
     blocks array<struct<owner: int, text: string>>
 """
@@ -69,7 +71,7 @@ def extract_main_text(pages: DataFrame, min_importance: float = MIN_IMPORTANCE)
     layouts = nodes.groupBy("layout").agg(F.sort_array(F.collect_list(F.struct("pos", *nodes.drop("pos").columns))))
     verdicts = store(layouts.mapInArrow(partial(_judge, min_importance), "layout long, kept binary"))
 
-    def stays(block):
+    def stays(block: Column) -> Column:
         return F.substring("kept", block.owner + 1, F.lit(1)) == F.lit(b"\x01")
 
     text = F.array_join(F.filter("blocks", stays).text, "\n")
@@ -77,14 +79,17 @@ def extract_main_text(pages: DataFrame, min_importance: float = MIN_IMPORTANCE)
 
 
 def site_style_tree(parsed: DataFrame) -> DataFrame:
-    """Each ``node``'s number of ``styles``, importance in ``presentation`` and ``content``, and mean ``chars`` of text."""
+    """Each ``node``'s number of ``styles``, importance in ``presentation`` and ``content``, and mean ``chars``."""
     styles = parsed.select(F.inline("nodes")).groupBy("node", "style").count()
     styles = styles.groupBy("node").agg(
-        F.sum("count").alias("pages"), F.count("*").alias("styles"), F.sum(F.col("count") * F.log("count")).alias("sameness")
+        F.sum("count").alias("pages"),
+        F.count("*").alias("styles"),
+        F.sum(F.col("count") * F.log("count")).alias("sameness"),
     )
     features = parsed.select(F.inline("features")).groupBy("node", "feature")
     features = features.agg(F.count("*").alias("count"), F.sum("chars").alias("chars"))
-    features = features.groupBy("node").agg(F.sum("chars").alias("chars"), F.sum(F.col("chars") * F.log("count")).alias("spread"))
+    spread = F.sum(F.col("chars") * F.log("count")).alias("spread")
+    features = features.groupBy("node").agg(F.sum("chars").alias("chars"), spread)
     # Entropies are taken to the base of one more than the pages, so that a few pages prove less than many.
     base = F.log(F.col("pages") + 1)
     return styles.join(features, "node", "left").select(
@@ -100,7 +105,8 @@ def important_nodes(nodes: list[dict], min_importance: float) -> list[bool]:
     """Whether the text of each node of a layout stays. A node comes after its parent."""
     has_text = [node["has_text"] and not node["furniture"] for node in nodes]
     marks_article = any(text and node["in_article"] for text, node in zip(has_text, nodes))
-    content = [node["content"] * (_OUTSIDE_ARTICLE if marks_article and not node["in_article"] else 1) for node in nodes]
+    outside = _OUTSIDE_ARTICLE if marks_article else 1
+    content = [node["content"] * (1 if node["in_article"] else outside) for node in nodes]
     chars = [node["chars"] * text for node, text in zip(nodes, has_text)]
     main = max(range(len(nodes)), key=lambda i: (has_text[i], nodes[i]["in_article"], content[i] * chars[i]))
     threshold = min_importance * content[main]
@@ -137,7 +143,8 @@ def _describe(page_id: int | None, url: str | None, html: str) -> dict:
         ids.append(_hash(f"{ids[node.parent]}/{node.label}" if ids else _HOST.match((url or "").strip().lower())[1]))
     owners = {owner for owner, _ in page.blocks}
     for i, node in enumerate(page.nodes):
-        nodes.append((ids[i], node.parent, _hash(" ".join(node.children)), i in owners, node.furniture, node.in_article))
+        style = _hash(" ".join(node.children))
+        nodes.append((ids[i], node.parent, style, i in owners, node.furniture, node.in_article))
     # Without their digits, the dates and counters of a template are the same on every page.
     features = defaultdict(int)
     for owner, text in page.blocks:

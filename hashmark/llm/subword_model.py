@@ -71,7 +71,8 @@ class Bags:
             rows = row_of_bucket[rows]
             sizes, rows = np.bincount(owners[rows >= 0], minlength=len(sizes)), rows[rows >= 0]
         held = sizes[words.codes]
-        cells = np.repeat(owners_of(words.counts()) << BUCKET_BITS, held) | rows[ranges(offsets_of(sizes)[words.codes], held)]
+        cells = np.repeat(owners_of(words.counts()) << BUCKET_BITS, held)
+        cells |= rows[ranges(offsets_of(sizes)[words.codes], held)]
         cells.sort()
         starts = run_starts(cells)
         owners, rows = np.divmod(cells[starts], 2**BUCKET_BITS)

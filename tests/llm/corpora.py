@@ -51,7 +51,7 @@ def awkward_documents() -> list[tuple]:
         "one two",
         " one\ttwo ",
         "onetwo",
-        "Été ÉTÉ été 漢字 😀 a   b It's <|endoftext|>  here.\n\n\x00",
+        "Été ÉTÉ été 漢字 😀 a\xa0 \u2003b It's <|endoftext|>  here.\n\n\x00",
         "ab" * 700,
         base,
         base,
@@ -63,7 +63,8 @@ def awkward_documents() -> list[tuple]:
         *(prose(random, size) for size in (3, 5, 50, 500)),
     ]
     rows = [(7 * number - 20, text, (None, "web", "web", "books")[number % 4]) for number, text in enumerate(texts)]
-    return rows + [(900, twin, "web"), (900, twin, "web"), (900, prose(random, 9), None), (None, base, "web"), (None, None, None)]
+    rows += [(900, twin, "web"), (900, twin, "web"), (900, prose(random, 9), None)]
+    return rows + [(None, base, "web"), (None, None, None)]
 
 
 def tokenizer_file(name: str) -> str:
@@ -73,7 +74,8 @@ def tokenizer_file(name: str) -> str:
 
 def token_ids(name: str, texts: list[str | None], end_id: int) -> list[list[int]]:
     """The ids of each whole text, straight from the tokenizer."""
-    encodings = Tokenizer.from_file(tokenizer_file(name)).encode_batch([text or "" for text in texts], add_special_tokens=False)
+    tokenizer = Tokenizer.from_file(tokenizer_file(name))
+    encodings = tokenizer.encode_batch([text or "" for text in texts], add_special_tokens=False)
     return [[*encoding.ids, end_id] for encoding in encodings]
 
 

@@ -19,7 +19,8 @@ def plain_tiles(item: list, doc: list, min_match: int) -> list[tuple]:
         best = (0, 0, 0)
         for i in range(len(item)):
             for j in range(len(doc)):
-                length = next((k for k, pair in enumerate(zip([*item[i:], "end"], [*doc[j:], None])) if pair[0] != pair[1]))
+                pairs = zip([*item[i:], "end"], [*doc[j:], None])
+                length = next(k for k, (a, b) in enumerate(pairs) if a != b)
                 best = (i, j, length) if length > best[2] else best
         i, j, length = best
         if length < min_match:
@@ -31,7 +32,8 @@ def plain_tiles(item: list, doc: list, min_match: int) -> list[tuple]:
 @settings(deadline=None, max_examples=200)
 @given(st.lists(st.integers(0, 2), max_size=45), st.lists(st.integers(0, 2), max_size=45), st.integers(1, 5))
 def test_tiling_equals_the_plain_greedy_search(item, doc, min_match):
-    assert greedy_tiles(np.array(item, np.uint64), np.array(doc, np.uint64), min_match) == plain_tiles(item, doc, min_match)
+    found = greedy_tiles(np.array(item, np.uint64), np.array(doc, np.uint64), min_match)
+    assert found == plain_tiles(item, doc, min_match)
 
 
 def test_whole_reordered_and_partial_passages(spark):
@@ -48,7 +50,8 @@ def test_whole_reordered_and_partial_passages(spark):
         (None, item),
         (None, item),
     ]
-    benchmark = spark.createDataFrame([(9, item), (8, item), (7, None), (6, "filler"), (None, prose(random, 20))], ITEMS)
+    items = [(9, item), (8, item), (7, None), (6, "filler"), (None, prose(random, 20))]
+    benchmark = spark.createDataFrame(items, ITEMS)
     found = flag_contaminated(documents(spark, rows), benchmark).orderBy("doc_id")
     assert found.select("doc_id", "contaminated", "n_items", "coverage", "item_id").collect() == [
         *[(None, True, 1, 1.0, 8)] * 2,

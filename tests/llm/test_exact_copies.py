@@ -18,7 +18,8 @@ def test_sample_matches_the_sql(spark, sample_dir):
 
 
 def test_colliding_digests_merge_nothing_and_salts_split_nothing(spark):
-    rows = [(number, "same text") for number in range(300)] + [(400, "same  text"), (399, "same\t\ttext"), (500, "other")]
+    rows = [(number, "same text") for number in range(300)]
+    rows += [(400, "same  text"), (399, "same\t\ttext"), (500, "other")]
     found = find_copies(documents(spark, rows, partitions=9), digest=lambda _: F.lit("x"), partitions_per_salt=2)
     assert {(row.keep_id, row.group_size) for row in found.collect()} == {(399, 302), (500, 1)}
     assert sorted(row.doc_id for row in found.where("kept").collect()) == [399, 500]

@@ -36,9 +36,11 @@ def test_every_batch_learns_the_corpus_wide_counts(spark, monkeypatch):
         return split_words(batch["text"]).hashes()
 
     with Scratch(spark) as scratch:
-        found = counting.map_with_counts(scratch, documents(spark, rows).select("text"), keys_of, finish, "word string, total long", 6)
+        texts = documents(spark, rows).select("text")
+        found = counting.map_with_counts(scratch, texts, keys_of, finish, "word string, total long", bytes_per_key=6)
         expected = Counter(word for _, text in rows for word in text.split())
-        assert set(map(tuple, found.distinct().collect())) == {(word, min(n, counting.MAX_COUNT)) for word, n in expected.items()}
+        saturated = {(word, min(count, counting.MAX_COUNT)) for word, count in expected.items()}
+        assert set(map(tuple, found.distinct().collect())) == saturated
 
 
 def test_scratch_tables_are_removed(spark):

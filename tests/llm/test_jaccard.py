@@ -15,12 +15,17 @@ def brute_force(rows: list[tuple], width: int, percent: int) -> list[tuple]:
     for _, text, *_ in rows:
         words = tuple((text or "").encode().lower().split())
         sets.append({words[i : i + width] for i in range(max(len(words) - width, 0) + 1)} - {()})
-    labels = components(len(rows), lambda i, j: sets[i] and 100 * len(sets[i] & sets[j]) >= percent * len(sets[i] | sets[j]))
+
+    def linked(i: int, j: int) -> bool:
+        return bool(sets[i]) and 100 * len(sets[i] & sets[j]) >= percent * len(sets[i] | sets[j])
+
+    labels = components(len(rows), linked)
     return [(row[0], len(own), rows[label][0], labels.count(label)) for row, own, label in zip(rows, sets, labels)]
 
 
 def test_awkward_rows(awkward, awkward_rows):
-    assert Counter(map(tuple, jaccard_components(awkward, 3, 90).collect())) == Counter(brute_force(awkward_rows, 3, 90))
+    found = jaccard_components(awkward, 3, 90).collect()
+    assert Counter(map(tuple, found)) == Counter(brute_force(awkward_rows, 3, 90))
 
 
 @pytest.mark.parametrize("width, percent", [(3, 90), (1, 60)])
@@ -39,7 +44,8 @@ def test_families_and_chains_lose_no_link_in_small_groups(spark, width, percent)
 
 def test_a_pair_exactly_at_the_threshold_links(spark):
     rows = [(1, "a b c d e f g h i j"), (2, "a b c d e f g h i"), (3, "a b c d e f g h")]
-    assert sorted(jaccard_components(documents(spark, rows), 1, 90).collect()) == [(1, 10, 1, 2), (2, 9, 1, 2), (3, 8, 3, 1)]
+    found = jaccard_components(documents(spark, rows), 1, 90).collect()
+    assert sorted(found) == [(1, 10, 1, 2), (2, 9, 1, 2), (3, 8, 3, 1)]
 
 
 def test_one_row_of_each_component_stays(awkward, awkward_rows):

@@ -48,7 +48,8 @@ def test_every_token_is_packed_once(awkward, awkward_rows, settings):
 
 def test_deficits_carry_across_sequences_and_partitions(spark):
     random = Random(4)
-    rows = [(number, prose(random, 40), "web" if number % 3 else "books") for number in range(45)] + [(99, "a b c d e f", "code")]
+    rows = [(number, prose(random, 40), "web" if number % 3 else "books") for number in range(45)]
+    rows.append((99, "a b c d e f", "code"))
     quanta = {"web": 40.25, "books": 23.5, "code": 0.25}
     sequences = packed(documents(spark, rows), weights=quanta, length=64, partition_tokens=200)
     sources = [[piece.source for piece in sequence.pieces for _ in range(piece.length)] for sequence in sequences]

@@ -53,7 +53,8 @@ def test_awkward_rows(awkward, awkward_rows):
 def test_split_anchors_lose_no_repeat(spark, length):
     random = Random(3)
     passage = prose(random, 14)
-    texts = [f"{prose(random, 6)} {edited(random, passage, random.randint(0, 2))} {prose(random, 6)}" for _ in range(200)]
+    variants = [edited(random, passage, random.randint(0, 2)) for _ in range(200)]
+    texts = [f"{prose(random, 6)} {variant} {prose(random, 6)}" for variant in variants]
     texts += ["a" * 3000, passage[:length], passage[: length - 1], "".join(random.choices("xy", k=2000))]
     rows = list(enumerate(texts))
     assert results_of(remove_repeats(documents(spark, rows), length, shard_bytes=400)) == brute_force(rows, length)

@@ -49,14 +49,15 @@ def test_base_spans_equal_a_plain_search(spark, awkward_rows, tmp_path):
 def test_disclosing_terms_are_generalised_or_removed(spark):
     random = Random(9)
     note = "ask the Harpooner Quixley at q@ship.example today"
-    rows = [(number, f"{prose(random, 30)} {note} {prose(random, 30)} 😀 QUIXLEY") for number in range(1, 2)]
+    rows = [(1, f"{prose(random, 30)} {note} {prose(random, 30)} 😀 QUIXLEY")]
     rows += [(number, f"{prose(random, 30)} {note} {prose(random, 30)}") for number in range(2, 16)]
     rows += [(number, f"ask the harbour at noon today {prose(random, 300)}") for number in range(16, 90)]
     rows += [(90, "Quixley alone"), *((number, "Zanzibar z@isle.example") for number in range(91, 96))]
     found = {row.doc_id: row for row in sanitise(documents(spark, rows)).collect()}
     expected = rows[0][1].replace("QUIXLEY", "[REMOVED]").replace(note, "ask the Har* [REMOVED] at [EMAIL] today")
     assert found[1].text == expected
-    assert [rows[0][1][span.start : span.end] for span in found[1].spans] == ["q@ship.example", "Harpooner", "Quixley", "QUIXLEY"]
+    replaced = [rows[0][1][span.start : span.end] for span in found[1].spans]
+    assert replaced == ["q@ship.example", "Harpooner", "Quixley", "QUIXLEY"]
     assert all((found[number].text, found[number].spans) == (text, []) for number, text in rows[15:90])
     # Copies of one text are no evidence.
     assert found[91].text == "Zanzibar [EMAIL]"
@@ -64,11 +65,13 @@ def test_disclosing_terms_are_generalised_or_removed(spark):
 
 def test_overlaps_nulls_and_very_long_runs(spark):
     runs = " x ".join(["1 " * 200_000, "7" * 200_000 + ".", "a" * 200_000 + "@", "+1" + "." * 200_000])
-    rows = [(1, "﻿see 10.0.0.1@host.example, +1 555 010.0.0.12!"), (2, None), (3, ""), (4, runs), (5, "a@b" + ".c" * 100_000)]
+    rows = [(1, "\ufeffsee 10.0.0.1@host.example, +1 555 010.0.0.12!"), (2, None), (3, "")]
+    rows += [(4, runs), (5, "a@b" + ".c" * 100_000)]
     docs = documents(spark, rows)
     found = sanitise(docs)
     assert found.columns == docs.columns
-    assert dict(found.select("doc_id", "text").collect()) == {**dict(rows), 1: "﻿see [EMAIL], [PHONE]!", 5: "[EMAIL]"}
+    expected = {**dict(rows), 1: "\ufeffsee [EMAIL], [PHONE]!", 5: "[EMAIL]"}
+    assert dict(found.select("doc_id", "text").collect()) == expected
 
 
 def test_empty_table(no_documents):

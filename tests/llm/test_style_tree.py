@@ -66,7 +66,8 @@ def test_sample_pages_give_their_articles(spark, sample_dir):
     def article(html: str) -> str:
         return "\n".join(text for _, text in parse_page(html.split("<article>")[1].split("</article>")[0]).blocks)
 
-    expected = {page["page_id"]: article(page["html"]) for page in pq.read_table(f"{sample_dir}/pages.parquet").to_pylist()}
+    pages = pq.read_table(f"{sample_dir}/pages.parquet").to_pylist()
+    expected = {page["page_id"]: article(page["html"]) for page in pages}
     assert dict(jobs.style_tree_extraction(spark, sample_dir).select("page_id", "text").collect()) == expected
 
 

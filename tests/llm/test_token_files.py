@@ -15,7 +15,7 @@ from hashmark.llm.tokenizing import load_encoder
 from tests.llm.corpora import id_order, token_ids, tokenizer_file
 
 VOCABULARY = "word_bpe_49k.json"
-FRAGMENTS = [*" \t\n\r.,'1aZs<éΣ漢́  　\x1c\x85", "  ", "'re", "the", "<|endoftext|>"]
+FRAGMENTS = [*" \t\n\r.,!#'1aZs<é×Σ漢\u0301\xa0\u2003\u3000\x1c\x85", "  ", "'re", " the", "<|endoftext|>"]
 
 
 @pytest.mark.parametrize("name", [VOCABULARY, "byte_bpe_50k.json"])
@@ -54,7 +54,8 @@ def test_damage_is_never_silent():
     ids = np.random.default_rng(2).integers(50, size=60)
     (block,) = encode_blocks([ids])
     # The damage is made up: each byte flipped in turn, and the block cut short.
-    damaged = [block[:i] + bytes([block[i] ^ 0x55]) + block[i + 1 :] for i in range(len(block))] + [block[:5], block[:-24]]
+    damaged = [block[:i] + bytes([block[i] ^ 0x55]) + block[i + 1 :] for i in range(len(block))]
+    damaged += [block[:5], block[:-24]]
     caught = 0
     for broken in damaged:
         try:
@@ -68,7 +69,8 @@ def test_files_hold_all_documents_in_id_order(spark, awkward, awkward_rows, tmp_
     write_token_files(awkward, f"{tmp_path}/tokens", tokenizer_file(VOCABULARY), 2)
     rows = read_token_files(spark, f"{tmp_path}/tokens").orderBy("start").collect()
     expected = zip(awkward_rows, token_ids(VOCABULARY, [row[1] for row in awkward_rows], 2))
-    assert Counter((row.doc_id, *np.frombuffer(row.ids, "<u4")) for row in rows) == Counter((row[0], *ids) for row, ids in expected)
+    found = Counter((row.doc_id, *np.frombuffer(row.ids, "<u4")) for row in rows)
+    assert found == Counter((row[0], *ids) for row, ids in expected)
     assert [row.doc_id for row in rows] == sorted((row[0] for row in awkward_rows), key=id_order)
     assert [row.start for row in rows] == [0, *np.cumsum([row.n_tokens for row in rows[:-1]])]
 

@@ -18,7 +18,8 @@ LABELS = "doc_id long, toxic int"
 
 def labelled_rows(count: int) -> tuple[list[tuple], list[tuple]]:
     random, labels = Random(10), [(number, int(number % 4 == 1)) for number in range(count)]
-    return [(number, " ".join([prose(random, 60), *random.choices(INSULTS, k=2 * toxic)])) for number, toxic in labels], labels
+    rows = [(number, " ".join([prose(random, 60), *random.choices(INSULTS, k=2 * toxic)])) for number, toxic in labels]
+    return rows, labels
 
 
 def test_a_bag_is_the_mean_over_all_ngrams():
@@ -45,14 +46,16 @@ def test_held_out_labels_change_no_score(spark, tmp_path):
     for flip, partitions in ((False, 2), (True, 5)):
         documents(spark, rows, partitions).write.parquet(f"{tmp_path}/{flip}/documents.parquet")
         toxic = F.when(jobs.is_held_out() & F.lit(flip), 1 - F.col("toxic")).otherwise(F.col("toxic"))
-        spark.createDataFrame(labels, LABELS).withColumn("toxic", toxic).write.parquet(f"{tmp_path}/{flip}/labels.parquet")
+        changed = spark.createDataFrame(labels, LABELS).withColumn("toxic", toxic)
+        changed.write.parquet(f"{tmp_path}/{flip}/labels.parquet")
         results.append(sorted(jobs.subword_toxicity(spark, f"{tmp_path}/{flip}").collect()))
     assert results[0] == results[1]
     assert [(row.doc_id, row.predicted) for row in results[0]] == labels
 
 
 def test_held_out_accuracy_on_the_sample(spark, sample_dir):
-    scored = jobs.subword_toxicity(spark, sample_dir).where("held_out").join(jobs.read_table(spark, sample_dir, "labels"), "doc_id")
+    labels = jobs.read_table(spark, sample_dir, "labels")
+    scored = jobs.subword_toxicity(spark, sample_dir).where("held_out").join(labels, "doc_id")
     right, clean = scored.agg(F.avg((F.col("predicted") == F.col("toxic")).cast("int")), 1 - F.avg("toxic")).first()
     assert right > max(clean, 0.9)
 
