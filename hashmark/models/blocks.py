@@ -2,7 +2,7 @@
 
 A task solves one block as if the others stood still. The solutions are then combined, and the blocks
 solved again for what is left, until nothing is. Teams that play each other share a block where they can,
-so few rounds are needed, and a single block is exact at once. Only sums reach the session.
+so few sweeps are needed, and a single block is exact at once. Only sums reach the session.
 """
 
 from __future__ import annotations
@@ -25,12 +25,12 @@ from hashmark.runtime import materialize
 
 # About how many numbers the equations of one block hold: 80 MB, or some 50,000 teams.
 BLOCK_NUMBERS = 10_000_000
-MAX_ROUNDS = 2000
+MAX_SWEEPS = 2000
 
 # What a row's key takes, counted in numbers.
 _KEY_NUMBERS = 4
 
-# The rounds end when the gain that is left is this share of the loss. A step of a logistic fit is corrected by
+# The sweeps end when the gain that is left is this share of the loss. A step of a logistic fit is corrected by
 # the next one anyway, so it may also leave a share of its own gain.
 _LEFT_OF_LOSS = 1e-17
 _LEFT_OF_STEP = 1e-6
@@ -132,7 +132,7 @@ def _combine(
     teams, idle = teams.withColumn("step", F.lit(0.0)), dict.fromkeys(searches, 0.0)
     steps = {fit: sums._replace(descent=0.0, pull=0 * sums.pull) for fit, sums in first.items()}
     directions = {fit: sums for fit, sums in first.items() if unfinished(fit, sums)}
-    for _ in range(MAX_ROUNDS):
+    for _ in range(MAX_SWEEPS):
         if not directions:
             return teams, steps
         dense_steps = {fit: np.append(-dense[fit].solve(sums.pull), 0.0) for fit, sums in directions.items()}
@@ -155,7 +155,7 @@ def _combine(
         teams = teams.withColumn("direction", F.col("correction") + per_fit(idle | carried) * F.col("direction"))
         pulls = {fit: left[fit].pull + share * directions[fit].pull for fit, share in carried.items()}
         directions = {fit: left[fit]._replace(pull=pull) for fit, pull in pulls.items()}
-    raise ArithmeticError(f"the team effects did not converge in {MAX_ROUNDS} rounds")
+    raise ArithmeticError(f"the team effects did not converge in {MAX_SWEEPS} sweeps")
 
 
 def _multiply(teams: DataFrame, pairs: DataFrame, dense_steps: Mapping[int, np.ndarray]) -> DataFrame:

@@ -96,7 +96,7 @@ def test_blocks_that_cut_through_one_league_reach_the_optimum(spark):
     assert_optimal(predict(df, fit_models(df, fits, block_numbers=120), fits).toPandas(), games, 1e-5)
 
 
-@pytest.mark.parametrize("limit", ["newton.MAX_PASSES", "blocks.MAX_ROUNDS"])
+@pytest.mark.parametrize("limit", ["newton.MAX_PASSES", "blocks.MAX_SWEEPS"])
 def test_a_fit_that_does_not_converge_raises(spark, monkeypatch, limit):
     monkeypatch.setattr(f"hashmark.models.{limit}", 1)
     with pytest.raises(ArithmeticError, match="did not converge"):
