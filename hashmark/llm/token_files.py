@@ -17,14 +17,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hashmark.llm.documents import doc_id, whole_text
-from hashmark.llm.range_coder import MAX_BLOCK_TOKENS, CorruptBlock, decode_blocks, encode_blocks
+from hashmark.llm.range_coder import CorruptBlock, decode_blocks, encode_blocks
 from hashmark.llm.scratch import store
 from hashmark.llm.tokenizing import Encoder, load_encoder
 from hashmark.llm.vectors import binary_array, list_array, offsets_of, small_batches
 from hashmark.operators.joins import broadcast_if_small
 from hashmark.operators.ordering import running_total
 
-MAX_LANES = 1280
+# Blocks half as long as they may be cost 2% more bytes, and fill twice as many lanes.
+BLOCK_TOKENS = 4096
+MAX_LANES = 2560
 
 _SEGMENT_TEXT_BYTES = 4 * 1024**2
 
@@ -66,7 +68,7 @@ def _write_segments(encoder: Encoder, batches: Iterator[pa.RecordBatch]) -> Iter
                 "doc_ids": list_array(batch["doc_id"], [0, batch.num_rows]),
                 "doc_tokens": list_array(np.diff(offsets), [0, batch.num_rows]),
             }
-            yield documents, np.array_split(ids, -(-len(ids) // MAX_BLOCK_TOKENS))
+            yield documents, np.array_split(ids, -(-len(ids) // BLOCK_TOKENS))
 
     for documents, blocks in _code_together(encode_blocks, tokenized()):
         yield pa.record_batch({**documents, "blocks": [blocks]})

@@ -6,10 +6,11 @@ import json
 import os
 from array import array
 from dataclasses import dataclass
-from itertools import islice
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -18,16 +19,29 @@ from hashmark.llm.vectors import binary_array, flat_bytes
 from hashmark.sources.files import Location
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
-MAX_CACHED_WORDS = 700_000
+MAX_CACHED_WORDS = 1_000_000
 
-_WORDS_PER_CALL = 2048
+_MAX_CACHED_BYTES = 32
+_WORDS_PER_CALL = 64
 
-# Bytes that certainly begin neither a white-space character nor a special token.
-_SOLID = np.array([byte > 0x20 and byte not in b"<\xc2\xe1\xe2\xe3" for byte in range(256)])
-_ASCII_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
+_PLAIN_WORD = "^ [A-Za-zÀ-ÖØ-öø-ÿ]+$"
+_LATIN_LEAD = 0xC3
+_UNSURE, _ASCII_LETTER, _LATIN_TAIL, _MARK, _OTHER = range(5)
 
 # A text with each kind of place at which ``_word_offsets`` cuts.
-_PROBE = "It's  one of the tests, isn't it... \n New York 1 234,5 é a.b,\n\nend. ) x"
+_PROBE = "It's  one of the tests, isn't it... \n New York 1 234,5 é! a.b,\n\nend. ) x#$%&*?:;"
+
+
+def _kind_of(byte: int) -> int:
+    # These may begin a white-space character or a special token.
+    if byte <= ord(" ") or byte in b"<\xc2\xe1\xe2\xe3":
+        return _UNSURE
+    if bytes([_LATIN_LEAD, byte]).decode(errors="replace").isalpha():
+        return _LATIN_TAIL
+    return _ASCII_LETTER if bytes([byte]).isalpha() else _MARK if byte in b".,:;!?#$%&*" else _OTHER
+
+
+_BYTE_KINDS = bytes(map(_kind_of, range(256)))
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -47,7 +61,7 @@ def load_encoder(spark: SparkSession, path: str, end_id: int) -> Encoder:
 class Encoder:
     """A tokenizer that can be used inside tasks.
 
-    Most vocabularies never merge across a space, or across a letter and a comma or full stop. Texts are
+    Most vocabularies never merge across a space, or across a letter and a punctuation mark. Texts are
     cut there, and each worker remembers the ids of the words that it has met. A vocabulary for which
     this changes the ids of a probe text gets whole texts instead.
     """
@@ -62,12 +76,11 @@ class Encoder:
         data, text_offsets = flat_bytes(texts)
         word_offsets = _word_offsets(data, text_offsets) if self.by_word else text_offsets
         words = binary_array(data, word_offsets).dictionary_encode()
-        spelled = self._look_up(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids, id_offsets = flat_bytes(pa.array(spelled, pa.large_binary()).take(words.indices))
+        ids, id_offsets = flat_bytes(self._look_up(words.dictionary).take(words.indices))
         offsets = id_offsets[np.searchsorted(word_offsets, text_offsets)] // self.dtype.itemsize
         return np.insert(ids.view(self.dtype), offsets[1:], self.end_id), offsets + np.arange(len(offsets))
 
-    def _look_up(self, words: list[bytes]) -> list[bytes]:
+    def _look_up(self, words: pa.Array) -> pa.Array:
         """The packed ids of each word."""
         # A broadcast value stays in a Python worker from task to task, and so does what is added to it.
         state = self.shared.value
@@ -76,26 +89,42 @@ class Encoder:
             os.environ["TOKENIZERS_PARALLELISM"] = "false"
             state.update(tokenizer=Tokenizer.from_str(state["definition"]), known={})
         tokenizer, known = state["tokenizer"], state["known"]
-        spelled = list(map(known.get, words))
-        missing = (place for place, ids in enumerate(spelled) if ids is None)
-        while places := list(islice(missing, _WORDS_PER_CALL)):
-            new_words = [words[place] for place in places]
-            encodings = tokenizer.encode_batch_fast(list(map(bytes.decode, new_words)), add_special_tokens=False)
-            new_ids = [array(self.dtype.char, encoding.ids).tobytes() for encoding in encodings]
-            for place, ids in zip(places, new_ids):
-                spelled[place] = ids
-            if len(known) < MAX_CACHED_WORDS:
-                known.update(pair for pair in zip(new_words, new_ids) if len(pair[0]) <= 32)
-        return spelled
+        keys = words.to_numpy(zero_copy_only=False)
+        spelled = np.fromiter(map(known.get, keys), object, len(keys))
+        missing = np.flatnonzero(pa.array(spelled, pa.binary()).is_null())
+        plain = pc.match_substring_regex(words.take(missing).view(pa.string()), _PLAIN_WORD)
+        plain = plain.to_numpy(zero_copy_only=False) & self.by_word
+        for places, spell in ((missing[plain], self._spell_together), (missing[~plain], self._spell_apart)):
+            for first in range(0, len(places), _WORDS_PER_CALL):
+                some = places[first : first + _WORDS_PER_CALL]
+                spelled[some] = np.array(spell(tokenizer, keys[some].tolist()), object)
+        if len(known) < MAX_CACHED_WORDS:
+            short = missing[pc.binary_length(words).to_numpy()[missing] <= _MAX_CACHED_BYTES]
+            known.update(zip(keys[short], spelled[short]))
+        return pa.array(spelled, pa.large_binary())
+
+    def _spell_apart(self, tokenizer: Tokenizer, words: list[bytes]) -> list[bytes]:
+        encodings = tokenizer.encode_batch_fast(list(map(bytes.decode, words)), add_special_tokens=False)
+        return [array(self.dtype.char, encoding.ids).tobytes() for encoding in encodings]
+
+    def _spell_together(self, tokenizer: Tokenizer, words: list[bytes]) -> list[bytes]:
+        """Encode plain words as one text, which is twice as fast, and split it at the full stops put between them."""
+        stop, packed = self._spell_apart(tokenizer, [b".", b".".join(words)])
+        size = self.dtype.itemsize
+        stops = np.flatnonzero(np.frombuffer(packed, self.dtype) == int.from_bytes(stop[:size], "little")) * size
+        if len(stop) != size or len(stops) != len(words) - 1:
+            return self._spell_apart(tokenizer, words)
+        return [packed[start + size : end] for start, end in pairwise([-size, *stops.tolist(), len(packed)])]
 
 
 def _word_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
-    """Cut between texts, before the last of some spaces, and between a letter and a comma or full stop."""
+    """Cut between texts, before the last of some spaces, and between a Latin letter and a punctuation mark."""
+    kinds = np.frombuffer(data.tobytes().translate(_BYTE_KINDS), np.uint8)
+    letter = kinds == _ASCII_LETTER
+    letter[1:] |= (data[:-1] == _LATIN_LEAD) & (kinds[1:] == _LATIN_TAIL)
     cuts = np.zeros(len(data) + 1, bool)
-    spaces = np.flatnonzero(data[:-1] == ord(" "))
-    cuts[spaces] = _SOLID[data[1:][spaces]]
-    stops = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")))
-    cuts[stops + 1] = _ASCII_LETTER[data[stops]]
+    cuts[:-2] = (data[:-1] == ord(" ")) & (kinds[1:] != _UNSURE)
+    cuts[1:-1] |= letter[:-1] & (kinds[1:] == _MARK)
     cuts[text_offsets] = True
     return np.flatnonzero(cuts)
 
