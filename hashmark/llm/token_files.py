@@ -7,7 +7,7 @@ on any file system. ``<path>/index`` gives each segment's position in the stream
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import batched, chain, islice
 
@@ -41,11 +41,13 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     encoder = load_encoder(docs.sparkSession, tokenizer_path, end_id)
     texts = docs.select(doc_id(), whole_text())
     order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
-    ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("text", F.make_valid_utf8("text"))
+    ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
+    ordered = ordered.withColumn("text", F.make_valid_utf8("text"))
     schema = "n_tokens long, doc_ids array<long>, doc_tokens array<long>, blocks array<binary>"
     coded = ordered.mapInArrow(partial(_write_segments, encoder), schema)
     segments = store(coded.withColumn("segment", F.monotonically_increasing_id()), f"{path}/segments")
-    placed = running_total(segments.select("segment", "n_tokens", F.lit(0).alias("stream")), ["stream"], ["segment"], "n_tokens")
+    sizes = segments.select("segment", "n_tokens", F.lit(0).alias("stream"))
+    placed = running_total(sizes, ["stream"], ["segment"], "n_tokens")
     store(placed.select("segment", (F.col("running_total") - F.col("n_tokens")).alias("start")), f"{path}/index")
 
 
@@ -90,7 +92,7 @@ def _read_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         )
 
 
-def _code_together(code, segments: Iterable[tuple[object, list]]) -> Iterator[tuple[object, list]]:
+def _code_together(code: Callable, segments: Iterable[tuple[object, list]]) -> Iterator[tuple[object, list]]:
     """Apply ``code`` to the blocks of the segments, ``MAX_LANES`` at a time whichever segments they are of."""
     waiting = []
 
