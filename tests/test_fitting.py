@@ -87,7 +87,8 @@ def test_teams_in_many_blocks_give_the_dense_solution_and_the_same_coefficients(
         expected = by_hand.predictions(training, rows, by_hand.table(sample_dir, "game_features"))
         assert_matches(found[found.model == spec.name], "prediction", expected, tolerance=1e-5)
     assert_same_rows(*(models.terms.drop("intercept") for models in (whole, divided)), tolerance=1e-3)
-    assert_same_rows(whole.effects, divided.effects, tolerance=1e-4)
+    # Only the penalised effects are unique. Least squares may trade a league's home effects against its away ones.
+    assert_same_rows(*(models.effects.where("fit = 'win'") for models in (whole, divided)), tolerance=1e-4)
 
 
 def test_blocks_that_cut_through_one_league_reach_the_optimum(spark):
