@@ -31,5 +31,6 @@ def broadcast_if_small(keys: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) ->
     Spark does not know the size of a checkpoint. It would shuffle the large side of a join before it
     found out that this side is small.
     """
-    (size,) = keys.agg(F.sum(F.octet_length(F.concat_ws("", *keys.columns)) + _ROW_OVERHEAD_BYTES)).first()
+    as_text = F.concat_ws("", *(F.col(name).cast("string") for name in keys.columns))
+    (size,) = keys.agg(F.sum(F.octet_length(as_text) + _ROW_OVERHEAD_BYTES)).first()
     return F.broadcast(keys) if (size or 0) <= max_bytes else keys
