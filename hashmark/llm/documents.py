@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hashmark.operators.joins import look_up
+from hashmark.operators.joins import broadcast_if_small, look_up
 
 
 def doc_id() -> Column:
@@ -40,9 +40,10 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
 def beside(docs: DataFrame, findings: DataFrame) -> DataFrame:
     """Each document as one ``row`` struct, beside its findings: at most one row per ``doc`` key, or else nulls.
 
-    Inside the struct, the document's columns cannot clash with any others.
+    Inside the struct, the document's columns cannot clash with any others. The texts are shuffled only if the
+    findings, which should be stored, are too large to broadcast.
     """
-    return look_up(docs.select(doc_key(), F.struct("*").alias("row")), findings, ["doc"])
+    return look_up(docs.select(doc_key(), F.struct("*").alias("row")), broadcast_if_small(findings), ["doc"])
 
 
 def updated_rows(found: DataFrame, **columns: Column) -> DataFrame:
