@@ -18,8 +18,8 @@ from hashmark.llm.vectors import list_array, small_batches
 MAX_EXAMPLES = 20_000
 MAX_NGRAMS = 4096
 
-# The G statistic that chance exceeds once in a thousand times.
-_MIN_EVIDENCE = 10.83
+# The G statistic that chance exceeds once in ten thousand times.
+_MIN_EVIDENCE = 15.14
 _BATCH_BYTES = 512 * 1024
 
 
