@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 from hashmark.llm.scratch import Scratch
 from hashmark.operators.joins import look_up
+from hashmark.runtime import task_count
 
 LINKS = "node long, parent long"
 
 _BATCHES_PER_CONTRACTION = 64
+_NODES_PER_TASK = 500_000
 
 
 def connected_components(scratch: Scratch, links: DataFrame) -> DataFrame:
@@ -27,12 +29,16 @@ def connected_components(scratch: Scratch, links: DataFrame) -> DataFrame:
     Args:
         links: ``node`` and a smaller ``parent``, as ``spanning_links`` gives them.
     """
+    dealt = links.repartition("node")
     while True:
-        forest = scratch.store(links.repartition("node").sortWithinPartitions("node").mapInArrow(_contract, LINKS))
-        if _only_stars(forest):
+        forest = scratch.store(dealt.sortWithinPartitions("node").mapInArrow(_contract, LINKS))
+        nodes, unsettled = _count_nodes(forest)
+        if not unsettled:
             return forest.withColumnRenamed("parent", "component")
         above = forest.groupBy("node").agg(F.min("parent")).toDF("parent", "grandparent")
         links = look_up(forest, above, ["parent"]).select("node", F.coalesce("grandparent", "parent").alias("parent"))
+        # The more links a task sees, the more it contracts.
+        dealt = links.repartition("node").coalesce(task_count(links.sparkSession, nodes, _NODES_PER_TASK))
 
 
 def with_component(rows: DataFrame, components: DataFrame, node: str) -> DataFrame:
@@ -61,8 +67,8 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield spanning_links(links["node"].to_numpy(), links["parent"].to_numpy())
 
 
-def _only_stars(forest: DataFrame) -> bool:
-    """Whether no node has two parents, or a parent and a child."""
+def _count_nodes(forest: DataFrame) -> tuple[int, int]:
+    """How many nodes there are, and how many of them still have two parents, or a parent and a child."""
     ends = forest.select(F.posexplode(F.array("parent", "node")).alias("as_child", "end"))
     roles = ends.groupBy("end").agg(F.sum("as_child").alias("parents"), F.count("*").alias("links"))
-    return roles.where("parents > 0 AND links > 1").count() == 0
+    return roles.selectExpr("count(*)", "count_if(parents > 0 AND links > 1)").first()
