@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections import defaultdict
 from os.path import commonprefix
 
-_RESYNC_WORDS = 4
+# How many words to skip on each side, fewest first, when looking for the place where two lines agree again.
+_SKIPS = [(skip, total - skip) for total in range(1, 8) for skip in range(total + 1)]
 
 
 def is_similar(left: str, right: str, percent: int) -> bool:
@@ -37,13 +38,12 @@ def levenshtein(left: str, right: str) -> int:
 
 def _word_alignment_cost(left: list[str], right: list[str]) -> int:
     """An upper bound on the distance in linear time: keep equal words, and rewrite the stretches between them."""
-    skips = [(skip, total - skip) for total in range(1, 2 * _RESYNC_WORDS) for skip in range(total + 1)]
     cost = i = j = 0
     while i < len(left) or j < len(right):
         if i < len(left) and j < len(right) and left[i] == right[j]:
             i, j = i + 1, j + 1
             continue
-        a, b = next(((a, b) for a, b in skips if left[i + a : i + a + 2] == right[j + b : j + b + 2]), (1, 1))
+        a, b = next(((a, b) for a, b in _SKIPS if left[i + a : i + a + 2] == right[j + b : j + b + 2]), (1, 1))
         cost += max(sum(len(word) + 1 for word in stretch) for stretch in (left[i : i + a], right[j : j + b]))
         i, j = i + a, j + b
     return cost

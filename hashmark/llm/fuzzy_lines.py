@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,7 @@ from hashmark.llm.vectors import (
     offsets_of,
     owners_of,
     ranges,
+    run_starts,
     sorted_distinct,
 )
 from hashmark.llm.words import Words, normal_words
@@ -46,7 +48,7 @@ BLOCK_BITS = 32
 
 _BITS = BLOCKS * BLOCK_BITS
 _MAX_BYTE_COUNT = 255
-_WORDS_AT_ONCE = 2048
+_WORDS_AT_ONCE = 1024
 
 
 def remove_repeated_lines(docs: DataFrame, percent: int = MIN_PERCENT) -> DataFrame:
@@ -106,25 +108,25 @@ def _find_repeats(docs: DataFrame, percent: int) -> DataFrame:
 
 def simhashes(words: Words) -> np.ndarray:
     """The blocks of each text's SimHash: a bit is set where most of its distinct words' hashes have it."""
-    vocabulary = max(len(words.vocabulary), 1)
-    owners, codes = np.divmod(sorted_distinct(owners_of(words.counts()) * vocabulary + words.codes), vocabulary)
-    sizes = np.bincount(owners, minlength=len(words.counts()))
-    starts = offsets_of(sizes)[:-1]
-    signs = mix(words.vocabulary_hashes()[:, None] + GOLDEN * np.arange(_BITS // 64, dtype=np.uint64)).view(np.uint8)
-    hashes = np.zeros((len(sizes), _BITS // 8), np.uint8)
+    cells = sorted_distinct(np.repeat(np.arange(len(words.counts())) << 32, words.counts()) | words.codes)
+    offsets = np.searchsorted(cells, np.arange(len(words.offsets)) << 32)
+    codes, sizes = cells.astype(np.int32), np.diff(offsets)
+    signs = mix(words.vocabulary_hashes()[:, None] + GOLDEN * np.arange(_BITS // 64, dtype=np.uint64))
+    hashes = np.zeros((len(sizes), _BITS // 64), np.uint64)
     # Texts with equally many words form a matrix, whose votes are summed in bytes.
-    for size in np.unique(sizes[sizes > 0]).tolist():
-        alike = np.flatnonzero(sizes == size)
-        step = max(1, _WORDS_AT_ONCE // size)
-        for texts in np.split(alike, range(step, len(alike), step)):
-            held = codes[np.arange(size)[:, None] + starts[texts]]
+    by_size = np.argsort(sizes, kind="stable")[np.count_nonzero(sizes == 0) :]
+    for start, end in pairwise([*run_starts(sizes[by_size]).tolist(), len(by_size)]):
+        size = int(sizes[by_size[start]])
+        step, places = max(1, _WORDS_AT_ONCE // size), np.arange(size)[:, None]
+        for first in range(start, end, step):
+            texts = by_size[first : min(first + step, end)]
+            held = signs.take(codes.take(places + offsets[texts]), axis=0).view(np.uint8)
             votes = [
-                np.unpackbits(signs.take(held[first : first + _MAX_BYTE_COUNT], axis=0))
-                .reshape(-1, len(texts), _BITS)
-                .sum(axis=0, dtype=np.uint8)
-                for first in range(0, size, _MAX_BYTE_COUNT)
+                np.unpackbits(held[row : row + _MAX_BYTE_COUNT]).reshape(-1, len(texts) * _BITS).sum(0, np.uint8)
+                for row in range(0, size, _MAX_BYTE_COUNT)
             ]
-            hashes[texts] = np.packbits((votes[0] if len(votes) == 1 else np.sum(votes, axis=0)) > size // 2, axis=1)
+            majority = (votes[0] if len(votes) == 1 else np.sum(votes, axis=0)) > size // 2
+            hashes[texts] = np.packbits(majority).view(np.uint64).reshape(len(texts), -1)
     return hashes.view("<u4")
 
 

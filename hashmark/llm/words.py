@@ -12,7 +12,7 @@ import xxhash
 from hashmark.llm.vectors import binary_array, flat_bytes, list_array, owners_of, ranges, window_hashes
 
 _NON_ASCII_SEPARATOR = r"[^\pL\pM\pN\x00-\x7f]"
-_BLANK_ASCII_SEPARATORS = bytes(byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256))
+_PLAIN_ASCII = bytes(byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256)).lower()
 
 
 @dataclass(frozen=True)
@@ -59,7 +59,7 @@ def split_words(texts: pa.Array) -> Words:
 def normal_words(texts: pa.Array) -> Words:
     """The runs of letters, marks and digits, in lower case."""
     data, offsets = flat_bytes(pc.replace_substring_regex(texts, _NON_ASCII_SEPARATOR, " "))
-    blanked = np.frombuffer(data.tobytes().translate(_BLANK_ASCII_SEPARATORS), np.uint8)
+    blanked = np.frombuffer(data.tobytes().translate(_PLAIN_ASCII), np.uint8)
     words = split_words(binary_array(blanked, offsets).view(pa.string()))
     lowered = pc.utf8_lower(words.vocabulary).dictionary_encode()
     return Words(lowered.dictionary, lowered.indices.to_numpy()[words.codes], words.offsets)
