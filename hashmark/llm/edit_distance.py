@@ -2,38 +2,64 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
 from os.path import commonprefix
 
+import numpy as np
+
 # How many words to skip on each side, fewest first, when looking for the place where two lines agree again.
 _SKIPS = [(skip, total - skip) for total in range(1, 8) for skip in range(total + 1)]
 
+_COLUMNS_PER_STRETCH = 256
+
 
 def is_similar(left: str, right: str, percent: int) -> bool:
     """Whether the Levenshtein distance is at most ``100 - percent`` percent of the longer line's length."""
     allowed = max(len(left), len(right)) * (100 - percent) // 100
     if abs(len(left) - len(right)) > allowed:
         return False
-    return _word_alignment_cost(left.split(" "), right.split(" ")) <= allowed or levenshtein(left, right) <= allowed
-
-
-def levenshtein(left: str, right: str) -> int:
-    """The edit distance in characters, by Myers's bit-parallel method: a column of the table is one integer."""
-    head = len(commonprefix([left, right]))
-    left, right = left[head:], right[head:]
-    if not left:
-        return len(right)
-    places = defaultdict(int)
-    for place, character in enumerate(left):
-        places[character] |= 1 << place
-    column = (1 << len(left)) - 1
-    rises, falls = column, 0
-    for character in right:
-        equal = places[character] | falls
-        level = ((equal & rises) + rises ^ rises) | equal
-        grows, shrinks = (falls | column ^ (level | rises)) << 1 | 1, (rises & level) << 1
-        rises, falls = (shrinks | column ^ (level | grows)) & column, grows & level & column
-    return len(right) + rises.bit_count() - falls.bit_count()
+    return _word_alignment_cost(left.split(" "), right.split(" ")) <= allowed or within_distance(left, right, allowed)
+
+
+def within_distance(left: str, right: str, limit: int, stretch: int = _COLUMNS_PER_STRETCH) -> bool:
+    """Whether the edit distance in characters is at most ``limit``, by Myers's bit-parallel method.
+
+    A column of the distance table is two integers, whose bits say where it ``rises`` and ``falls``. Only the rows
+    within ``limit`` of the diagonal are kept. After every ``stretch`` of columns that band moves on, and the
+    search ends if the diagonal that leads to the last cell is already past the limit.
+    """
+    for _ in ("start", "end"):
+        shared = len(commonprefix([left, right]))
+        left, right = left[shared:][::-1], right[shared:][::-1]
+    right, left = sorted((left, right), key=len)
+    if len(left) - len(right) > limit or len(left) <= limit:
+        return len(left) <= limit
+
+    characters = np.frombuffer(left.encode("utf-32-le"), "<u4")
+    top = bottom = at_top = rises = falls = 0
+
+    def distance_at(row: int) -> int:
+        above = (1 << row - top) - 1
+        return at_top + (rises & above).bit_count() - (falls & above).bit_count()
+
+    for start in range(0, len(right), stretch):
+        part = right[start : start + stretch]
+        new_top, new_bottom = max(0, start - limit), min(len(left), start + len(part) + limit)
+        rises |= (1 << new_bottom - bottom) - 1 << bottom - top
+        at_top, rises, falls = distance_at(new_top) + len(part), rises >> new_top - top, falls >> new_top - top
+        top, bottom, band = new_top, new_bottom, (1 << new_bottom - new_top) - 1
+        places = {character: _as_bits(characters[top:bottom] == ord(character)) for character in set(part)}
+        for character in part:
+            equal = places[character] | falls
+            level = ((equal & rises) + rises ^ rises) | equal
+            grows, shrinks = (falls | band ^ (level | rises)) << 1 | 1, (rises & level) << 1
+            rises, falls = (shrinks | band ^ (level | grows)) & band, grows & level & band
+        if distance_at(start + len(part) + len(left) - len(right)) > limit:
+            return False
+    return True
+
+
+def _as_bits(mask: np.ndarray) -> int:
+    return int.from_bytes(np.packbits(mask, bitorder="little").tobytes(), "little")
 
 
 def _word_alignment_cost(left: list[str], right: list[str]) -> int:
