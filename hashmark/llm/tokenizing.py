@@ -6,7 +6,7 @@ import json
 import os
 from array import array
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -15,14 +15,14 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from hashmark.llm.vectors import binary_array, flat_bytes
+from hashmark.llm.vectors import binary_array, flat_bytes, list_array
 from hashmark.sources.files import Location
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
-MAX_CACHED_WORDS = 1_000_000
+MAX_CACHED_BYTES = 20 * 1024**2
 
-_MAX_CACHED_BYTES = 32
-_WORDS_PER_CALL = 64
+_WORDS_PER_TEXT = 32
+_TEXTS_PER_CALL = 16
 
 _PLAIN_WORD = "^ [A-Za-zÀ-ÖØ-öø-ÿ]+$"
 _LATIN_LEAD = 0xC3
@@ -87,34 +87,39 @@ class Encoder:
         if "tokenizer" not in state:
             # Spark already runs one task per core.
             os.environ["TOKENIZERS_PARALLELISM"] = "false"
-            state.update(tokenizer=Tokenizer.from_str(state["definition"]), known={})
-        tokenizer, known = state["tokenizer"], state["known"]
-        keys = words.to_numpy(zero_copy_only=False)
-        spelled = np.fromiter(map(known.get, keys), object, len(keys))
-        missing = np.flatnonzero(pa.array(spelled, pa.binary()).is_null())
+            nothing = pa.array([], pa.binary())
+            state.update(tokenizer=Tokenizer.from_str(state["definition"]), words=nothing, ids=nothing)
+        # Hashing the batch's few words and probing with the many known ones stays in the processor's cache.
+        found, places = pc.index_in(state["words"], words), np.full(len(words), -1)
+        places[found.drop_null().to_numpy()] = pc.indices_nonzero(found.is_valid()).to_numpy()
+        missing = np.flatnonzero(places < 0)
         plain = pc.match_substring_regex(words.take(missing).view(pa.string()), _PLAIN_WORD)
         plain = plain.to_numpy(zero_copy_only=False) & self.by_word
-        for places, spell in ((missing[plain], self._spell_together), (missing[~plain], self._spell_apart)):
-            for first in range(0, len(places), _WORDS_PER_CALL):
-                some = places[first : first + _WORDS_PER_CALL]
-                spelled[some] = np.array(spell(tokenizer, keys[some].tolist()), object)
-        if len(known) < MAX_CACHED_WORDS:
-            short = missing[pc.binary_length(words).to_numpy()[missing] <= _MAX_CACHED_BYTES]
-            known.update(zip(keys[short], spelled[short]))
-        return pa.array(spelled, pa.large_binary())
-
-    def _spell_apart(self, tokenizer: Tokenizer, words: list[bytes]) -> list[bytes]:
-        encodings = tokenizer.encode_batch_fast(list(map(bytes.decode, words)), add_special_tokens=False)
-        return [array(self.dtype.char, encoding.ids).tobytes() for encoding in encodings]
-
-    def _spell_together(self, tokenizer: Tokenizer, words: list[bytes]) -> list[bytes]:
-        """Encode plain words as one text, which is twice as fast, and split it at the full stops put between them."""
-        stop, packed = self._spell_apart(tokenizer, [b".", b".".join(words)])
-        size = self.dtype.itemsize
-        stops = np.flatnonzero(np.frombuffer(packed, self.dtype) == int.from_bytes(stop[:size], "little")) * size
-        if len(stop) != size or len(stops) != len(words) - 1:
-            return self._spell_apart(tokenizer, words)
-        return [packed[start + size : end] for start, end in pairwise([-size, *stops.tolist(), len(packed)])]
+        together, apart = words.take(missing[plain]), words.take(missing[~plain])
+        places[np.append(missing[plain], missing[~plain])] = len(state["words"]) + np.arange(len(missing))
+        ids = pa.concat_arrays([state["ids"], self._spell_together(together), self._spell_apart(apart)])
+        if state["words"].nbytes < MAX_CACHED_BYTES:
+            state.update(words=pa.concat_arrays([state["words"], together, apart]), ids=ids)
+        return ids.take(places)
+
+    def _spell_apart(self, texts: pa.Array) -> pa.Array:
+        ids = []
+        for some in batched(texts.view(pa.string()).to_numpy(zero_copy_only=False), _TEXTS_PER_CALL):
+            encodings = self.shared.value["tokenizer"].encode_batch_fast(list(some), add_special_tokens=False)
+            ids += (array(self.dtype.char, encoding.ids).tobytes() for encoding in encodings)
+        return pa.array(ids, pa.binary())
+
+    def _spell_together(self, words: pa.Array) -> pa.Array:
+        """Encode plain words as longer texts, which is twice as fast, and split at full stops put between them."""
+        groups = list_array(words, np.append(np.arange(0, len(words), _WORDS_PER_TEXT), len(words)))
+        stop = flat_bytes(self._spell_apart(pa.array([b"."])))[0].view(self.dtype)
+        ids, offsets = flat_bytes(self._spell_apart(pc.binary_join(groups, b".")))
+        if len(stop) == 1:
+            ids = np.insert(ids.view(self.dtype), offsets[1:] // self.dtype.itemsize, stop[0])
+            stops = np.flatnonzero(ids == stop[0])
+            if len(stops) == len(words):
+                return binary_array(np.delete(ids, stops), np.append(0, stops - np.arange(len(stops))))
+        return self._spell_apart(words)
 
 
 def _word_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
