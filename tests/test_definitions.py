@@ -30,7 +30,6 @@ DEFINED_JOBS = [
     plays.play_form_features,
     plays.red_zone_turnover_form,
     plays.half_points,
-    plays.play_expected_points,
     loading.source_tables_load,
     loading.play_files_load,
     loading.play_file_rejects,
@@ -64,7 +63,14 @@ def test_job_matches_its_definition_on_odd_rows(spark, odd_dir, job):
 
 
 @pytest.mark.parametrize(
-    "job", [games.model_frame, games.line_movement, loading.plays_upsert, audits.game_drop_reasons]
+    "job",
+    [
+        games.model_frame,
+        games.line_movement,
+        plays.play_expected_points,
+        loading.plays_upsert,
+        audits.game_drop_reasons,
+    ],
 )
 def test_job_matches_its_definition_on_sample_tables(spark, sample_dir, job):
     assert_same_rows(job(spark, sample_dir), defined(sample_dir, job.__name__))
