@@ -141,7 +141,9 @@ class Dataset:
 
     def with_play_form(self, build_features: Callable[[], DataFrame]) -> DataFrame:
         """Build game features and play form side by side, since they share no source, and join them."""
-        return features.attach_play_form(*run_concurrently(self.spark, [build_features, lambda: self.play_form]))
+        # The form is narrow, and is looked up once for each side.
+        steps = [build_features, lambda: materialize(self.play_form)]
+        return features.attach_play_form(*run_concurrently(self.spark, steps))
 
     @cached_property
     def encoded_games(self) -> DataFrame:

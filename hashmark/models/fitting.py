@@ -10,7 +10,7 @@ Team effects are rows of a DataFrame throughout, so there is no limit on the num
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import partial, reduce
 from itertools import batched
 from typing import NamedTuple
@@ -91,7 +91,7 @@ def fit_models(games: DataFrame, fits: Sequence[Fit], block_numbers: int = BLOCK
             effects = reduce(DataFrame.union, _converge(design, together, blocks), effects)
     effects = effects.withColumn("fit", per_fit({number: fit.name for number, fit in enumerate(fits)}, "string"))
     terms = spark.createDataFrame(pa.Table.from_pylist([search.terms() for search in searches], TERMS_SCHEMA))
-    return Models(terms, _broadcast_if_few(effects, searches))
+    return Models(terms, F.broadcast(effects) if _can_broadcast(searches) else effects)
 
 
 def fit_models_by(games: DataFrame, group: str, fits: Sequence[Fit], max_task_games: int = MAX_TASK_GAMES) -> Models:
@@ -169,9 +169,11 @@ def _equations(design: DataFrame, teams: DataFrame | None, pending: Mapping[int,
     columns = []
     if teams is not None and any(search.teams for search in pending.values()):
         effects = ", ".join(f"sum(if(fit = {fit}, effect, 0))" for fit in pending)
-        effects = teams.groupBy("indicator").agg(F.expr(f"array({effects})").alias("effects"))
-        effects = _broadcast_if_few(effects, list(pending.values()))
-        design = join_both_sides(design, effects, {"indicator": "{side}_indicator"}, {"effects": "_{side}_effects"})
+        few = _can_broadcast(pending.values())
+        # What is few enough to broadcast needs no shuffle to be grouped.
+        effects = (teams.coalesce(1) if few else teams).groupBy("indicator").agg(F.expr(f"array({effects}) AS effects"))
+        keys, values = {"indicator": "{side}_indicator"}, {"effects": "_{side}_effects"}
+        design = join_both_sides(design, F.broadcast(effects) if few else effects, keys, values)
         columns = [f"_{side}_effects" for side in SIDES]
 
     def reduce_games(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -198,9 +200,8 @@ def _equations(design: DataFrame, teams: DataFrame | None, pending: Mapping[int,
     )
 
 
-def _broadcast_if_few(effects: DataFrame, searches: Sequence[Search]) -> DataFrame:
-    size = sum(search.teams for search in searches) * _EFFECT_BYTES
-    return F.broadcast(effects) if size <= MAX_BROADCAST_BYTES else effects
+def _can_broadcast(searches: Iterable[Search]) -> bool:
+    return sum(search.teams for search in searches) * _EFFECT_BYTES <= MAX_BROADCAST_BYTES
 
 
 def _fit_in_task(games: pa.Table, search: Search) -> list[dict]:
