@@ -175,11 +175,11 @@ def _partition(scratch: Scratch, sets: DataFrame, percent: int, group_tokens: in
     led = scratch.store(led.select(*sets.columns, "leader", linked.alias("linked")))
 
     splits = led.groupBy("leader", "linked").agg(F.ceil(F.sum("size") / group_tokens).alias("parts"))
-    led = look_up(led, splits, ["leader", "linked"]).withColumn("part", F.pmod(F.xxhash64("set_id"), F.col("parts")))
-    groups = led.groupBy("leader", "linked", "part").agg(
-        F.min("set_id").alias("group"), F.collect_list(F.struct(*sets.columns)).alias("members")
-    )
-    family = F.when(F.col("linked"), F.col("leader")).otherwise(-1 - F.col("group"))
+    # As one struct, the key forces a new shuffle. Spark would otherwise keep a whole family where the join put it.
+    part = F.struct("leader", "linked", F.pmod(F.xxhash64("set_id"), F.col("parts")).alias("number")).alias("part")
+    groups = look_up(led, splits, ["leader", "linked"]).groupBy(part)
+    groups = groups.agg(F.min("set_id").alias("group"), F.collect_list(F.struct(*sets.columns)).alias("members"))
+    family = F.when(F.col("part.linked"), F.col("part.leader")).otherwise(-1 - F.col("group"))
     union = F.sort_array(F.array_distinct(F.flatten("members.tokens")))
     return groups.select("group", family.alias("family"), "members", union.alias("token_union"))
 
