@@ -57,7 +57,8 @@ def jaccard_components(
     """
     with Scratch(docs.sparkSession) as scratch:
         rows = _classify(scratch, docs, width, percent, group_tokens)
-        return store(rows.select("doc.doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"), "component_size"))
+        component_id = F.col("first.doc_id").alias("component_id")
+        return store(rows.select("doc.doc_id", "n_shingles", component_id, "component_size"))
 
 
 def drop_near_copies(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = MIN_PERCENT) -> DataFrame:
@@ -128,7 +129,8 @@ def _shared_tokens(width: int, percent: int, batch: pa.RecordBatch, counts: np.n
         own = b"" if end - start == size else repr(doc).encode()
         digests.append(xxhash.xxh3_128_digest(tokens[start:end].tobytes() + own) if end > start else None)
     digests = pa.array(digests, pa.binary())
-    return pa.record_batch({"doc": batch["doc"], "size": sizes, "digest": digests, "tokens": list_array(tokens, offsets)})
+    lists = list_array(tokens, offsets)
+    return pa.record_batch({"doc": batch["doc"], "size": sizes, "digest": digests, "tokens": lists})
 
 
 def _link_sets(scratch: Scratch, sets: DataFrame, percent: int, group_tokens: int) -> DataFrame:
@@ -185,7 +187,7 @@ def _partition(scratch: Scratch, sets: DataFrame, percent: int, group_tokens: in
 
 
 def _reachable_groups(matrix: DataFrame) -> DataFrame:
-    """Each ``query_group`` with every ``group`` outside its family that shares a rare token at sizes that allow a link."""
+    """Each ``query_group`` with every ``group`` of another family that it can reach through a shared rare token."""
     # The smaller set of a link can reach its own size, so only such entries need to be looked up.
     entries = matrix.where("reach >= size")
     queries = matrix.toDF("token", "query_group", "query_family", "query_size", "query_reach")
