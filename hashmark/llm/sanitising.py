@@ -26,7 +26,7 @@ from hashmark.llm.scratch import Scratch, store
 from hashmark.operators.joins import broadcast_if_small, look_up
 
 ALPHA = 1.05
-MIN_TEXTS = 3
+MIN_TEXTS = 2
 CONTEXT_WORDS = 10
 STEM_LETTERS = 3
 
@@ -167,8 +167,12 @@ def _cut_at(pattern: str) -> Column:
     return let(F.split("text", pattern), with_gaps)
 
 
+def _advance(found: Column) -> Column:
+    return F.length(found.before) + F.length(found.match)
+
+
 def _placed(matches: DataFrame, *keys: str) -> DataFrame:
-    """Add ``start`` and ``end`` from each match's ``advance``: its length and that of the gap before it."""
+    """Add ``start`` and ``end`` from each match's ``advance``: how far it ends after the one before it."""
     end = F.sum("advance").over(Window.partitionBy(*keys).orderBy("number")).cast("int")
     return matches.withColumn("end", end).withColumn("start", F.col("end") - F.length("match"))
 
@@ -188,7 +192,7 @@ def _mentions(texts: DataFrame, kinds: Mapping[str, EntityKind], context_words:
                 kind=name,
                 number=found.number,
                 match=found.match,
-                advance=F.length(found.before) + F.length(found.match),
+                advance=_advance(found),
                 entity=kind.identity(found.match),
                 context=F.when(kind.valid(found.match), context),
             )
@@ -203,17 +207,28 @@ def _mentions(texts: DataFrame, kinds: Mapping[str, EntityKind], context_words:
 
 def _term_spans(scratch: Scratch, texts: DataFrame, mentions: DataFrame, risks: DataFrame) -> DataFrame:
     """The occurrences of disclosing terms in the documents that mention their entities."""
-    exposed = mentions.join(risks.select("kind", "entity").distinct(), ["kind", "entity"])
+    exposed = mentions.join(risks, ["kind", "entity"], "left_semi")
     exposed = scratch.store(exposed.select("doc", "kind", "entity").distinct())
-    hashes = broadcast_if_small(exposed.select("doc.text_hash").distinct())
-    affected = texts.withColumn("text_hash", F.col("doc.text_hash")).join(hashes, "text_hash", "left_semi")
-    words = affected.distinct().select("doc", F.inline(_cut_at(_TERM_PATTERN)))
-    words = words.select("doc", "number", "match", (F.length("before") + F.length("match")).alias("advance"))
-    words = _placed(words, "doc").withColumn("term", F.lower("match"))
-    risky = words.join(risks, "term").join(exposed, ["doc", "kind", "entity"])
-    risky = risky.groupBy("doc", "start", "end", "match").agg(F.bool_or("stem_discloses").alias("remove"))
-    replacement = F.when(F.col("remove"), REMOVED).otherwise(F.concat(_stem("match"), F.lit("*")))
-    return risky.select("doc", F.lit(TERM).alias("kind"), "start", "end", replacement.alias("replacement"))
+    affected = texts.join(broadcast_if_small(exposed.select("doc")), "doc", "left_semi")
+    spellings = affected.select("doc", F.explode(F.array_distinct(F.split("text", _BETWEEN_TERMS))).alias("spelling"))
+    risky = spellings.withColumn("term", F.lower("spelling")).join(broadcast_if_small(risks), "term")
+    risky = risky.join(exposed, ["doc", "kind", "entity"]).groupBy("doc", "spelling")
+    replacement = F.when(F.bool_or("stem_discloses"), REMOVED).otherwise(F.concat(_stem("spelling"), F.lit("*")))
+    changes = F.map_from_entries(F.collect_list(F.struct("spelling", "replacement"))).alias("changes")
+    plans = scratch.store(risky.agg(replacement.alias("replacement")).groupBy("doc").agg(changes))
+
+    def locate(words: Column) -> Column:
+        def describe(hits: Column, hit: Column, place: Column) -> Column:
+            last = F.coalesce(F.get(hits, place - 1).number, F.lit(-1))
+            passed = F.slice(words, last + 2, hit.number - last)
+            advance = F.aggregate(passed, F.lit(0), lambda total, word: total + _advance(word))
+            return record(number=place, match=hit.match, advance=advance, replacement=F.col("changes")[hit.match])
+
+        changed = F.filter(words, lambda word: F.col("changes")[word.match].isNotNull())
+        return let(changed, lambda hits: F.transform(hits, lambda hit, place: describe(hits, hit, place)))
+
+    hits = texts.join(broadcast_if_small(plans), "doc").select("doc", F.inline(let(_cut_at(_TERM_PATTERN), locate)))
+    return _placed(hits.distinct(), "doc").select("doc", F.lit(TERM).alias("kind"), "start", "end", "replacement")
 
 
 def _rewrite(text: Column, spans: Column) -> Column:
