@@ -27,11 +27,11 @@ def connected_components(scratch: Scratch, links: DataFrame) -> DataFrame:
     halve. Links are dealt by their larger end, which keeps the members of a huge component apart.
 
     Args:
-        links: ``node`` and a smaller ``parent``, as ``spanning_links`` gives them.
+        links: ``node`` and a smaller ``parent``, as ``contract`` and ``spanning_links`` give them.
     """
     dealt = links.repartition("node")
     while True:
-        forest = scratch.store(dealt.sortWithinPartitions("node").mapInArrow(_contract, LINKS))
+        forest = scratch.store(contract(dealt.sortWithinPartitions("node")))
         nodes, unsettled = _count_nodes(forest)
         if not unsettled:
             return forest.withColumnRenamed("parent", "component")
@@ -41,6 +41,11 @@ def connected_components(scratch: Scratch, links: DataFrame) -> DataFrame:
         dealt = links.repartition("node").coalesce(task_count(links.sparkSession, nodes, _NODES_PER_TASK))
 
 
+def contract(pairs: DataFrame) -> DataFrame:
+    """The ``spanning_links`` of the pairs of nodes in each task, without a shuffle."""
+    return pairs.toDF("node", "parent").mapInArrow(_contract, LINKS)
+
+
 def with_component(rows: DataFrame, components: DataFrame, node: str) -> DataFrame:
     """Set ``component`` to that of the column ``node``. A node without links is its own component."""
     found = look_up(rows, components.toDF(node, "_root"), [node])

@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hashmark.llm.components import LINKS, connected_components, spanning_links, with_component
+from hashmark.llm.components import LINKS, connected_components, contract, spanning_links, with_component
 from hashmark.llm.counting import map_with_counts
 from hashmark.llm.documents import DOC, beside, keyed_texts
 from hashmark.llm.scratch import Scratch, store
@@ -143,7 +143,7 @@ def _link_sets(scratch: Scratch, sets: DataFrame, percent: int, group_tokens: in
     meetings = _reachable_groups(matrix).join(queries, "query_group").join(groups, "group")
     found = meetings.select("queries", "members", "token_union").mapInArrow(partial(_open_groups, percent), LINKS)
     known = members.where("family >= 0 AND family != set_id")
-    known = known.select(F.greatest("set_id", "family"), F.least("set_id", "family"))
+    known = contract(known.select("set_id", "family"))
     return connected_components(scratch, found.union(known))
 
 
