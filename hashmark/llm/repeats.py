@@ -86,7 +86,7 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, shard_bytes: i
         start, end = F.col("position") + F.col("first"), F.col("position") + F.col("last") + min_length
         cuts = store(found.groupBy("doc").agg(F.collect_set(record(start=start, end=end)).alias("cuts")))
     schema = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
-    return look_up(texts, cuts, ["doc"]).mapInArrow(_cut, schema)
+    return look_up(texts, broadcast_if_small(cuts), ["doc"]).mapInArrow(_cut, schema)
 
 
 def _gram_hashes(data: np.ndarray) -> np.ndarray:
