@@ -5,11 +5,27 @@ from __future__ import annotations
 from os.path import commonprefix
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from hashmark.llm.vectors import code_points
 
 # How many words to skip on each side, fewest first, when looking for the place where two lines agree again.
 _SKIPS = [(skip, total - skip) for total in range(1, 8) for skip in range(total + 1)]
 
 _COLUMNS_PER_STRETCH = 256
+_PAIRS_AT_ONCE = 128
+_TRIGRAM_MIXER = np.uint32(0x9E3779B1)
+
+
+def are_similar(left: pa.Array, right: pa.Array, percent: int) -> np.ndarray:
+    """``is_similar`` for many pairs. Those whose trigrams already prove too many edits are not aligned."""
+    similar = np.zeros(len(left), bool)
+    for start in range(0, len(left), _PAIRS_AT_ONCE):
+        sides = [side.slice(start, _PAIRS_AT_ONCE) for side in (left, right)]
+        for pair in (start + np.flatnonzero(_share_enough_trigrams(sides, percent))).tolist():
+            similar[pair] = is_similar(left[pair].as_py(), right[pair].as_py(), percent)
+    return similar
 
 
 def is_similar(left: str, right: str, percent: int) -> bool:
@@ -58,6 +74,22 @@ def within_distance(left: str, right: str, limit: int, stretch: int = _COLUMNS_P
     return True
 
 
+def _share_enough_trigrams(sides: list[pa.Array], percent: int) -> np.ndarray:
+    """An edit spoils at most three trigrams. Counting them by hash can only make more of them look shared."""
+    sizes = [pc.utf8_length(side).to_numpy().astype(np.int64) for side in sides]
+    longer, profiles = np.maximum(*sizes), []
+    bits = min(int(longer.mean()).bit_length() + 3, 13)
+    for side, size in zip(sides, sizes):
+        # Two blanks after each line give it as many trigrams as characters.
+        characters = code_points(pc.binary_join_element_wise(side.cast(pa.string()), "  ", ""))
+        hashes = (characters[:-2] * _TRIGRAM_MIXER + characters[1:-1]) * _TRIGRAM_MIXER + characters[2:]
+        cells = np.repeat(np.arange(len(size)) << bits, size + 2)[:-2] + (hashes * _TRIGRAM_MIXER >> 32 - bits)
+        ends = np.cumsum(size + 2)[:-1]
+        cells[ends - 1] = cells[ends - 2] = unused = len(size) << bits
+        profiles.append(np.bincount(cells, minlength=unused)[:unused].reshape(len(size), -1))
+    return np.minimum(*profiles).sum(axis=1) >= longer - 3 * (longer * (100 - percent) // 100)
+
+
 def _as_bits(mask: np.ndarray) -> int:
     return int.from_bytes(np.packbits(mask, bitorder="little").tobytes(), "little")
 

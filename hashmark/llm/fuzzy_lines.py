@@ -1,10 +1,11 @@
 """Removing lines that repeat, exactly or with small changes, anywhere in a corpus.
 
 A line is normalised to its lower-case words, and gets a 512-bit SimHash of its distinct words. The hash is
-cut into 16 blocks. By the pigeonhole principle, hashes that differ in at most 15 bits agree in a block, and
-most that differ in 40 still do. Two lines link if they agree in a block and pass the edit-similarity test.
+cut into 16 blocks. By the pigeonhole principle, hashes that differ in at most 15 bits agree in a block. That
+reaches only lines with nearly the same words, so a line also gets the keys of ``line_keys``, which follow from
+the edit similarity asked for. Two lines link if they share a block or key and pass the edit-similarity test.
 
-The lines of one block value are not compared pair by pair. Each is first compared with the commonest of
+The lines of one block or key are not compared pair by pair. Each is first compared with the commonest of
 them. After that, only lines that are still in different components meet, so the components are those of
 all links, and a large family of variants costs few comparisons.
 """
@@ -25,7 +26,8 @@ from pyspark.sql import functions as F
 from hashmark.llm.components import LINKS, connected_components, spanning_links, with_component
 from hashmark.llm.counting import MAX_COUNT, map_with_counts
 from hashmark.llm.documents import DOC, beside, keyed_texts, let, updated_rows
-from hashmark.llm.edit_distance import is_similar
+from hashmark.llm.edit_distance import are_similar
+from hashmark.llm.line_keys import similarity_keys
 from hashmark.llm.scratch import Scratch, store
 from hashmark.llm.vectors import (
     GOLDEN,
@@ -81,11 +83,11 @@ def _find_repeats(docs: DataFrame, percent: int) -> DataFrame:
         occurrences = map_with_counts(
             scratch,
             keyed_texts(docs),
-            prepare=_hashed_lines,
+            prepare=partial(_hashed_lines, percent),
             keys_of=_block_keys,
             finish=_lines_with_shared_blocks,
             schema=f"{DOC}, line_no int, digest binary, line string, buckets array<struct<bucket: long, count: int>>",
-            bytes_per_key=16,
+            bytes_per_key=4,
         )
         place = F.struct(F.isnull("doc.doc_id").alias("unnamed"), "doc", "line_no")
         occurrences = occurrences.withColumn("place", place)
@@ -97,7 +99,8 @@ def _find_repeats(docs: DataFrame, percent: int) -> DataFrame:
         )
         # A block that only the line's own copies have leads nowhere.
         others = F.filter("buckets", lambda block: (block["count"] > F.col("copies")) | (block["count"] == MAX_COUNT))
-        lines = scratch.store(distinct.withColumns({"buckets": others, "line_id": F.monotonically_increasing_id()}))
+        added = {"buckets": others, "size": F.length("line"), "line_id": F.monotonically_increasing_id()}
+        lines = scratch.store(distinct.withColumns(added))
 
         grouped = _group_lines(scratch, lines, percent)
         keepers = look_up(grouped, grouped.groupBy("component").agg(F.min("first").alias("keeper")), ["component"])
@@ -130,30 +133,34 @@ def simhashes(words: Words) -> np.ndarray:
     return hashes.view("<u4")
 
 
-def _hashed_lines(batch: pa.RecordBatch) -> pa.RecordBatch:
-    """The lines that have words, with their SimHash."""
+def _hashed_lines(percent: int, batch: pa.RecordBatch) -> pa.RecordBatch:
+    """The normalised lines that have words, with the ``keys`` of their buckets."""
     split = pc.split_pattern(batch["text"], "\n")
     counts, words = split.value_lengths().to_numpy(), normal_words(split.flatten())
-    lines = {
+    has_words = words.counts() > 0
+    columns = {
         "doc": batch["doc"].take(owners_of(counts)),
         "line_no": ranges(np.zeros_like(counts), counts).astype(np.int32),
-        "line": split.flatten(),
-        "simhash": binary_array(simhashes(words).ravel(), np.arange(counts.sum() + 1) * BLOCKS),
+        "line": words.joined(),
     }
-    return pa.record_batch(lines).filter(words.counts() > 0)
+    lines = pa.record_batch(columns).filter(has_words)
+    blocks = mix(np.arange(BLOCKS, dtype=np.uint64) << np.uint64(BLOCK_BITS) | simhashes(words)[has_words])
+    groups = [(np.arange(lines.num_rows), blocks), *similarity_keys(lines["line"], percent)]
+    owners = np.concatenate([np.repeat(numbers, keys.shape[1]) for numbers, keys in groups])
+    keys = np.concatenate([keys.ravel() for _, keys in groups])[np.argsort(owners, kind="stable")]
+    return lines.append_column("keys", binary_array(keys, offsets_of(np.bincount(owners))))
 
 
 def _block_keys(lines: pa.RecordBatch) -> np.ndarray:
-    blocks = flat_bytes(lines["simhash"])[0].view("<u4").reshape(-1, BLOCKS)
-    return mix((np.arange(BLOCKS, dtype=np.uint64) << np.uint64(BLOCK_BITS) | blocks).ravel())
+    return flat_bytes(lines["keys"])[0].view(np.uint64)
 
 
 def _lines_with_shared_blocks(lines: pa.RecordBatch, counts: np.ndarray) -> pa.RecordBatch:
     shared = counts > 1
-    n_shared = shared.reshape(-1, BLOCKS).sum(axis=1)
+    n_shared = np.diff(offsets_of(shared)[flat_bytes(lines["keys"])[1] // 8])
     buckets = {"bucket": _block_keys(lines)[shared].view(np.int64), "count": counts[shared].astype(np.int32)}
     lines = lines.filter(n_shared > 0)
-    normal = normal_words(lines["line"]).joined()
+    normal = lines["line"]
     return pa.record_batch(
         {
             "doc": lines["doc"],
@@ -167,24 +174,27 @@ def _lines_with_shared_blocks(lines: pa.RecordBatch, counts: np.ndarray) -> pa.R
 
 def _group_lines(scratch: Scratch, lines: DataFrame, percent: int) -> DataFrame:
     """The ``digest``, ``first`` occurrence and ``component`` of each distinct line."""
-    lines, texts = lines.drop("line"), lines.where(F.size("buckets") > 0).select("line_id", "line")
-    members = lines.select("line_id", "copies", F.explode("buckets.bucket").alias("bucket"))
-    leaders = members.groupBy("bucket").agg(F.max(F.struct("copies", "line_id")).line_id.alias("other"))
+    texts = lines.where(F.size("buckets") > 0).select("line_id", "line")
+    members = lines.select("line_id", "copies", "size", F.explode("buckets.bucket").alias("bucket"))
+    leaders = members.groupBy("bucket").agg(F.max(F.struct("copies", "line_id", "size")).alias("top"))
+    leaders = leaders.select("bucket", F.col("top.line_id").alias("other"), F.col("top.size").alias("other_size"))
     followers = scratch.store(look_up(members, leaders, ["bucket"]).where("line_id != other"))
     stars = connected_components(scratch, _similar_pairs(followers, texts, "line_id", "other", percent))
 
-    followers = scratch.store(with_component(followers.select("bucket", "line_id"), stars, "line_id"))
-    others = followers.select("bucket", F.col("line_id").alias("other"), F.col("component").alias("other_component"))
+    followers = scratch.store(with_component(followers.select("bucket", "line_id", "size"), stars, "line_id"))
+    others = followers.withColumnsRenamed({"line_id": "other", "size": "other_size", "component": "other_component"})
     # Going through the components first keeps the lines of one component from meeting each other in the join.
-    apart = followers.join(others.drop("other").distinct(), "bucket").where("component < other_component")
-    apart = apart.join(others, ["bucket", "other_component"])
+    apart = followers.join(others.select("bucket", "other_component").distinct(), "bucket")
+    apart = apart.where("component < other_component").join(others, ["bucket", "other_component"])
     bridges = connected_components(scratch, _similar_pairs(apart, texts, "component", "other_component", percent))
-    grouped = with_component(with_component(lines, stars, "line_id"), bridges, "component")
+    grouped = with_component(with_component(lines.drop("line"), stars, "line_id"), bridges, "component")
     return scratch.store(grouped.select("digest", "first", "component"))
 
 
 def _similar_pairs(pairs: DataFrame, texts: DataFrame, left: str, right: str, percent: int) -> DataFrame:
     """Links between the columns ``left`` and ``right`` wherever the lines ``line_id`` and ``other`` are similar."""
+    sizes = [F.col(name).cast("long") for name in ("size", "other_size")]
+    pairs = pairs.where(F.least(*sizes) * 100 >= F.greatest(*sizes) * percent)
     pairs = pairs.select("line_id", "other", F.col(left).alias("left"), F.col(right).alias("right")).distinct()
     paired = pairs.join(texts, "line_id").join(texts.toDF("other", "other_line"), "other")
     return paired.select("left", "right", "line", "other_line").mapInArrow(partial(_verify, percent), LINKS)
@@ -192,8 +202,7 @@ def _similar_pairs(pairs: DataFrame, texts: DataFrame, left: str, right: str, pe
 
 def _verify(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        pairs = zip(batch["line"].to_pylist(), batch["other_line"].to_pylist())
-        similar = np.fromiter((is_similar(*pair, percent) for pair in pairs), bool, batch.num_rows)
+        similar = are_similar(batch["line"], batch["other_line"], percent)
         yield spanning_links(batch["left"].to_numpy()[similar], batch["right"].to_numpy()[similar])
 
 

@@ -1,0 +1,104 @@
+"""Keys that lines share if they reach a given edit similarity.
+
+A pair is served by the scheme for the length of its longer line:
+
+* A short line that may take k edits is cut into k + 1 segments. One of them stands unchanged, and nearly in
+  place, in the other line, so every similar pair shares a key.
+* Longer lines get bands of min-hashes of their character n-grams. The size and number of the bands follow from the
+  similarity: a pair right at it, with edits the size of words, is missed with a chance of about ``MISS_CHANCE``.
+  Single-character edits all over a line spoil more n-grams, and such pairs are missed more often.
+"""
+
+from __future__ import annotations
+
+import math
+from functools import cache
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from hashmark.llm.vectors import GOLDEN, code_points, mix, offsets_of, owners_of, ranges, window_hashes
+
+SHORT_LINE = 32
+MISS_CHANCE = 0.001
+
+# The lengths above and up to which an n-gram width serves. Unrelated long lines have many narrow n-grams in common.
+_WIDTHS = ((SHORT_LINE, 128, 5), (128, math.inf, 8))
+_WORD_LENGTH = 6
+_LEAST_BAND_CHANCE = 1 / 16
+_LINES_AT_ONCE = 64
+_EMPTY = np.uint64(2**64 - 1)
+_HALF = np.uint64(32)
+
+
+def similarity_keys(lines: pa.Array, percent: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Groups of line numbers, each with a matrix that has a row of 64-bit keys for each line. No line may be empty."""
+    sizes = pc.utf8_length(lines).to_numpy().astype(np.int64)
+    if percent >= 100:
+        return []
+    if _least_jaccard(percent, _WIDTHS[-1][2]) < _LEAST_BAND_CHANCE:
+        # Lines this far apart cannot be told from unrelated ones by their n-grams, so all have to meet.
+        return [(np.arange(len(sizes)), np.zeros((len(sizes), 1), np.uint64))]
+    groups = []
+    for size in np.unique(sizes[sizes <= SHORT_LINE]).tolist():
+        chosen = np.flatnonzero(sizes == size)
+        labels, weights = _segment_layout(size, percent)
+        groups.append((chosen, mix(code_points(lines.take(chosen)).reshape(-1, size) @ weights + labels)))
+    for above, up_to, width in _WIDTHS:
+        served = np.flatnonzero((sizes * 100 // percent > above) & (sizes <= up_to))
+        for start in range(0, len(served), _LINES_AT_ONCE):
+            chosen = served[start : start + _LINES_AT_ONCE]
+            groups.append((chosen, _band_keys(lines.take(chosen), sizes[chosen], width, percent)))
+    return groups
+
+
+@cache
+def _segment_layout(size: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """A label, and a column of hash weights, for each place where a line may hold a segment of one at least as long."""
+    labels, weights, factors = [], [], mix(GOLDEN * np.arange(1, size + 1, dtype=np.uint64))
+    for longer in range(size, min(SHORT_LINE, size * 100 // percent) + 1):
+        edits, gap = longer * (100 - percent) // 100, size - longer
+        for number in range(edits + 1):
+            start, end = (longer * bound // (edits + 1) for bound in (number, number + 1))
+            # Some unchanged segment has at most one edit for each segment before it, and likewise after it.
+            for shift in range(max(-number, gap - edits + number), min(number, gap + edits - number) + 1):
+                if start + shift >= 0 and end + shift <= size:
+                    labels.append(longer << 16 | number)
+                    weights.append(np.pad(factors[: end - start], (start + shift, size - end - shift)))
+    return mix(np.array(labels, np.uint64)), np.stack(weights, axis=1)
+
+
+def _least_jaccard(percent: int, width: int) -> float:
+    """The expected Jaccard similarity of the n-grams of two lines in which ``percent`` of the words are equal."""
+    unchanged = (percent / 100) ** (1 + (width - 1) / _WORD_LENGTH)
+    return unchanged / (2 - unchanged)
+
+
+def _band_keys(lines: pa.Array, sizes: np.ndarray, width: int, percent: int) -> np.ndarray:
+    jaccard = _least_jaccard(percent, width)
+    per_band = int(math.log(_LEAST_BAND_CHANCE, jaccard))
+    bands = math.ceil(math.log(MISS_CHANCE, 1 - jaccard**per_band))
+    counts = sizes - width + 1
+    grams = window_hashes(code_points(lines), width)[ranges(offsets_of(sizes)[:-1], counts)]
+    least = _min_hashes(grams, counts, bands * per_band)
+    return mix(mix(least).reshape(-1, per_band, bands).sum(axis=1))
+
+
+def _min_hashes(grams: np.ndarray, counts: np.ndarray, slots: int) -> np.ndarray:
+    """Each line's least hash in every slot. Its n-grams are thrown at the slots until none is empty."""
+    least = np.full((len(counts), slots), _EMPTY)
+    waiting, firsts, throw = np.arange(len(counts)), owners_of(counts) * slots, 0
+    while len(waiting):
+        for _ in range(2):
+            grams = grams * GOLDEN
+            high = grams >> _HALF
+            places = (high.view(np.int64) * slots >> 32) + firsts
+            # An earlier throw always wins, so a slot does not depend on how many throws its line needed.
+            np.minimum.at(least.ravel(), places, high | np.uint64(throw << 32))
+            grams ^= high
+            throw += 1
+        unfilled = least[waiting].max(axis=1) == _EMPTY
+        kept = np.repeat(unfilled, counts[waiting])
+        waiting, grams, firsts = waiting[unfilled], grams[kept] + GOLDEN, firsts[kept]
+    return least

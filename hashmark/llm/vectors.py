@@ -87,6 +87,11 @@ def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def code_points(texts: pa.Array) -> np.ndarray:
+    """The characters of a string array laid end to end."""
+    return np.frombuffer(flat_bytes(texts)[0].tobytes().decode().encode("utf-32-le"), "<u4")
+
+
 def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """The binary array whose elements are the bytes of ``data`` between consecutive offsets."""
     buffers = [None, pa.py_buffer((offsets * data.itemsize).astype(np.int32)), pa.py_buffer(data)]
