@@ -14,7 +14,9 @@ from __future__ import annotations
 from bisect import bisect_right
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from functools import cache, partial
+from functools import partial
+from itertools import accumulate
+from math import sumprod
 
 import numpy as np
 import pyarrow as pa
@@ -36,11 +38,10 @@ from hashmark.llm.vectors import (
     small_batches,
     sorted_distinct,
 )
-from hashmark.operators.joins import broadcast_if_small
-from hashmark.operators.ordering import running_total
+from hashmark.operators.joins import broadcast_if_small, look_up
+from hashmark.operators.ordering import number_rows, running_total
 
 SEQUENCE_LENGTH = 1024
-MAX_QUEUES = 256
 PARTITION_TOKENS = 2**21
 
 PIECE = "struct<doc_id: long, source: string, start: long, length: long, doc_tokens: long, offset: long>"
@@ -48,6 +49,9 @@ PIECE = "struct<doc_id: long, source: string, start: long, length: long, doc_tok
 # A partition's share of a run: ``count`` tokens, from the ``first`` in its queue and after ``skip`` in the run.
 _SHARE = ["run", "queue", "part", "first", "skip", "count"]
 
+# A place in the order of sending: the round, the queue, and the number of the token in its queue.
+Cut = tuple[int, int, int]
+
 # Credit is counted in these fractions of a token, so that it adds up exactly.
 _CREDIT = 2**32
 _BATCH_BYTES = 4 * 1024**2
@@ -55,45 +59,57 @@ _BATCH_BYTES = 4 * 1024**2
 
 @dataclass(frozen=True)
 class Schedule:
-    """Deficit round-robin over queues that hold ``totals`` tokens and earn ``quanta`` of credit per round."""
+    """Deficit round-robin over queues that hold ``totals`` tokens and earn ``quanta`` of credit per round.
+
+    An entry stands for ``counts`` equal queues, numbered on from its ``firsts``. Each has its own deficit, but
+    the schedule grows only with the number of different sizes, which is about the root of all tokens at most.
+    """
 
     totals: tuple[int, ...]
     quanta: tuple[int, ...]
+    counts: tuple[int, ...]
+    firsts: tuple[int, ...]
 
     @classmethod
-    def of(cls, totals: list[int], weights: list[float], round_tokens: int) -> Schedule:
+    def of(cls, totals: list[int], weights: list[float], counts: list[int], round_tokens: int) -> Schedule:
         """The schedule whose rounds send ``round_tokens`` tokens in the proportions of ``weights``."""
-        quanta = (max(1, round(weight / sum(weights) * round_tokens * _CREDIT)) for weight in weights)
-        return cls(tuple(totals), tuple(quanta))
+        whole = sum(weight * count for weight, count in zip(weights, counts))
+        quanta = (max(1, round(weight / whole * round_tokens * _CREDIT)) for weight in weights)
+        return cls(tuple(totals), tuple(quanta), tuple(counts), tuple(accumulate(counts, initial=0)))
 
     def sent_after(self, rounds: int) -> list[int]:
-        """How many tokens each queue has sent after some whole rounds."""
+        """How many tokens a queue of each entry has sent after some whole rounds."""
         return [min(total, rounds * quantum // _CREDIT) for total, quantum in zip(self.totals, self.quanta)]
 
+    def quantum_of(self, queue: int) -> int:
+        """The credit that a queue earns per round."""
+        return self.quanta[bisect_right(self.firsts, queue) - 1]
+
     def round_of(self, queue: int, token: int) -> int:
         """The round in which a queue sends one of its tokens, both counted from 0."""
-        return ((token + 1) * _CREDIT - 1) // self.quanta[queue]
+        return ((token + 1) * _CREDIT - 1) // self.quantum_of(queue)
 
-    def position_of(self, queue: int, token: int) -> int:
-        """How many tokens of all queues are sent before one token of a queue."""
-        number = self.round_of(queue, token)
-        return sum(self.sent_after(number + 1)[:queue]) + token + sum(self.sent_after(number)[queue + 1 :])
-
-    def sent_before(self, position: int) -> list[int]:
-        """How many of the first ``position`` tokens come from each queue."""
-        last = max(self.round_of(queue, total - 1) for queue, total in enumerate(self.totals))
-        rounds = bisect_right(range(last + 1), position, key=lambda number: sum(self.sent_after(number))) - 1
+    def cut_at(self, position: int) -> Cut:
+        """The token that is sent after ``position`` others."""
+        last = max(self.round_of(queue, total - 1) for queue, total in zip(self.firsts, self.totals))
+        rounds = bisect_right(range(last + 1), position, key=lambda n: sumprod(self.sent_after(n), self.counts)) - 1
         sent = self.sent_after(rounds)
-        rest = position - sum(sent)
-        for queue, after_turn in enumerate(self.sent_after(rounds + 1)):
-            turn = min(after_turn - sent[queue], rest)
-            sent[queue] += turn
-            rest -= turn
-        return sent
+        rest = position - sumprod(sent, self.counts)
+        for first, count, before, after in zip(self.firsts, self.counts, sent, self.sent_after(rounds + 1)):
+            turn = after - before
+            if rest < turn * count:
+                return rounds, first + rest // turn, before + rest % turn
+            rest -= turn * count
+        raise IndexError("the position is past the last token")
+
+    def sent_before(self, queue: int, cut: Cut) -> int:
+        """How many tokens a queue sends before a cut, if it does not run dry."""
+        rounds, served, token = cut
+        return token if queue == served else (rounds + (queue < served)) * self.quantum_of(queue) // _CREDIT
 
     def turns(self, queue: int, first: int, count: int) -> tuple[np.ndarray, np.ndarray]:
         """The rounds in which a queue sends ``count`` tokens from its ``first`` on, and how many in each."""
-        quantum, start = self.quanta[queue], self.round_of(queue, first)
+        quantum, start = self.quantum_of(queue), self.round_of(queue, first)
         deficit = start * quantum - first * _CREDIT
         if quantum < _CREDIT:
             # Most rounds only add to the deficit, so go by tokens.
@@ -108,7 +124,7 @@ def pack_mixture(
     end_id: int,
     weights: Mapping[str | None, float] | None = None,
     length: int = SEQUENCE_LENGTH,
-    max_queues: int = MAX_QUEUES,
+    max_queues: int | None = None,
     partition_tokens: int = PARTITION_TOKENS,
 ) -> DataFrame:
     """Pack all tokens into sequences: ``sequence_id``, ``n_tokens``, ``input_ids`` and the ``pieces`` in them.
@@ -123,8 +139,8 @@ def pack_mixture(
     Args:
         weights: the relative share of each ``source``. By default, and for sources that are not named, it is
             their share of all tokens, with which all queues run dry together.
-        max_queues: how many of the largest sources get a queue of their own, besides those with a weight.
-            All others share one.
+        max_queues: by default every source has its own queue. If given, only so many of the largest do, besides
+            those with a weight, and all others share one.
         partition_tokens: about how many tokens are packed at a time. It does not change the result.
     """
     if length < 1 or any(not weight > 0 for weight in (weights or {}).values()):
@@ -135,14 +151,16 @@ def pack_mixture(
     runs = texts.mapInArrow(partial(_tokenize, encoder), schema)
     runs = store(runs.withColumn("run", F.monotonically_increasing_id()))
 
-    sources, schedule = _plan_queues(runs, weights or {}, length, max_queues)
-    # Wrapped in arrays, a null source finds its queue like any other.
-    listed = F.array(*(F.array(F.lit(source).cast("string")) for source in sources)).cast("array<array<string>>")
-    place = F.array_position(listed, F.array("source"))
-    queued = runs.select("run", "n_tokens", F.when(place > 0, place - 1).otherwise(len(sources)).alias("queue"))
+    queues, schedule = _plan_queues(runs, weights or {}, length, max_queues)
+    # Wrapped in a struct, a null source finds its queue like any other.
+    key = F.struct("source").alias("key")
+    queued = look_up(runs.select("run", "n_tokens", key), queues.select(key, "queue"), ["key"]).drop("key")
     span = max(1, partition_tokens // length) * length
+    positions = docs.sparkSession.range(span, sumprod(schedule.totals, schedule.counts), span)
+    cuts = positions.mapInArrow(partial(_find_cuts, schedule), "cut array<long>").collect()
+    deal = partial(_deal, schedule, sorted(tuple(row.cut) for row in cuts))
     placed = running_total(queued, ["queue"], ["run"], "n_tokens")
-    shares = placed.mapInArrow(partial(_deal, schedule, span), ", ".join(f"{name} long" for name in _SHARE))
+    shares = placed.mapInArrow(deal, ", ".join(f"{name} long" for name in _SHARE))
 
     width = encoder.dtype.itemsize
     ids = F.substring("ids", (F.col("skip") * width + 1).cast("int"), (F.col("count") * width).cast("int"))
@@ -172,35 +190,42 @@ def _tokenize(encoder: Encoder, batches: Iterator[pa.RecordBatch]) -> Iterator[p
 
 
 def _plan_queues(
-    runs: DataFrame, weights: Mapping[str | None, float], length: int, max_queues: int
-) -> tuple[list[str | None], Schedule]:
-    """The sources with a queue of their own, and the schedule of these and of a last queue for any others."""
+    runs: DataFrame, weights: Mapping[str | None, float], length: int, max_queues: int | None
+) -> tuple[DataFrame, Schedule]:
+    """The ``queue`` of each ``source``, the weighted and then the largest first, and the schedule of the queues."""
     sizes = runs.groupBy("source").agg(F.sum("n_tokens").alias("tokens"))
     named = F.coalesce(F.col("source").isin([name for name in weights if name is not None]), F.lit(False))
     named |= F.isnull("source") & F.lit(None in weights)
-    own = dict(sizes.orderBy(named.desc(), F.desc("tokens"), "source").head(max_queues + len(weights)))
-    all_tokens = sizes.agg(F.sum("tokens")).first()[0] or 0
-    totals = list(own.values())
+    ranked = number_rows(sizes.withColumn("named", named), [F.desc("named"), F.desc("tokens"), "source"])
+    pool = F.lit(None if max_queues is None else max_queues + len(weights)).cast("long")
+    queues = ranked.withColumn("queue", F.least("row_no", pool))
+    weighted = dict(queues.where("named").orderBy("queue").select("source", "tokens").collect())
+    others = queues.where("NOT named").groupBy("queue").agg(F.sum("tokens").alias("tokens"))
+    equal = others.groupBy("tokens", F.col("queue") == pool)
+    entries = equal.agg(F.min("queue").alias("first"), F.count("*").alias("queues")).orderBy("first").collect()
     # The weighted sources divide among themselves the room that their tokens would take.
-    weighted = [source for source in own if source in weights]
-    scale = sum(own[source] for source in weighted) / (sum(weights[source] for source in weighted) or 1)
-    shares = [weights[source] * scale if source in weights else tokens for source, tokens in own.items()]
-    if others := all_tokens - sum(totals):
-        totals, shares = [*totals, others], [*shares, others]
-    return list(own), Schedule.of(totals, shares, length)
+    scale = sum(weighted.values()) / (sum(weights[source] for source in weighted) or 1)
+    totals = [entry.tokens for entry in entries]
+    shares = [weights[source] * scale for source in weighted] + totals
+    counts = [1] * len(weighted) + [entry.queues for entry in entries]
+    return queues, Schedule.of([*weighted.values(), *totals], shares, counts, length)
+
+
+def _find_cuts(schedule: Schedule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield pa.record_batch({"cut": pa.array(map(schedule.cut_at, batch["id"].to_pylist()), pa.list_(pa.int64()))})
 
 
-def _deal(schedule: Schedule, span: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut each run where the schedule passes from one partition of ``span`` tokens to the next."""
-    sent_before = cache(schedule.sent_before)
+def _deal(schedule: Schedule, cuts: list[Cut], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Divide each run at the ``cuts``, where the schedule passes from one partition to the next."""
     for batch in batches:
         shares = []
         for row in batch.to_pylist():
             queue, end = row["queue"], row["running_total"]
             first = begin = end - row["n_tokens"]
             while first < end:
-                part = schedule.position_of(queue, first) // span
-                count = min(end, sent_before((part + 1) * span)[queue]) - first
+                part = bisect_right(cuts, (schedule.round_of(queue, first), queue, first))
+                count = (min(end, schedule.sent_before(queue, cuts[part])) if part < len(cuts) else end) - first
                 shares.append((row["run"], queue, part, first, first - begin, count))
                 first += count
         yield pa.record_batch(list(np.array(shares, np.int64).reshape(-1, len(_SHARE)).T), _SHARE)

@@ -58,6 +58,16 @@ def test_deficits_carry_across_sequences_and_partitions(spark):
     assert all(abs(own.count(source) - quantum) < 3 for own in sources[:25] for source, quantum in quanta.items())
 
 
+def test_each_of_many_sources_carries_its_own_deficit(spark):
+    random = Random(19)
+    rows = [(number, prose(random, random.randint(3, 12)), f"host{number % 400:03}") for number in range(800)]
+    sequences = packed(documents(spark, rows), length=512, partition_tokens=1600)
+    stream = [piece.source for sequence in sequences for piece in sequence.pieces for _ in range(piece.length)]
+    totals = Counter(sorted(stream))
+    quanta = {source: round(total / len(stream) * 512 * 2**32) / 2**32 for source, total in totals.items()}
+    assert len(totals) == 400 and stream == round_robin(totals, quanta)
+
+
 @pytest.mark.parametrize("text, size", [("a b c", 4), ("a b", 1024)])
 def test_the_last_sequence_is_padded_unless_it_is_a_power_of_two(spark, text, size):
     assert [len(sequence.input_ids) // 4 for sequence in packed(documents(spark, [(1, text)]))] == [size]
