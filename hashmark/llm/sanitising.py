@@ -26,7 +26,6 @@ from hashmark.llm.scratch import Scratch, store
 from hashmark.operators.joins import broadcast_if_small, look_up
 
 ALPHA = 1.05
-MIN_TEXTS = 2
 CONTEXT_WORDS = 10
 STEM_LETTERS = 3
 
@@ -86,7 +85,6 @@ def sanitise(
     docs: DataFrame,
     kinds: Mapping[str, EntityKind] = PERSONAL_DATA,
     alpha: float = ALPHA,
-    min_texts: int = MIN_TEXTS,
     context_words: int = CONTEXT_WORDS,
 ) -> DataFrame:
     """All rows and columns, with the sanitised ``text`` and the ``spans`` of the original that were replaced.
@@ -100,7 +98,6 @@ def sanitise(
 
     Args:
         alpha: 1 acts only on terms that give an entity away entirely; larger values act on more.
-        min_texts: in how many different texts a term must stand near an entity before that counts as evidence.
         context_words: how many words on each side of a mention, up to the next match of its kind, are near it.
     """
     if alpha < 1:
@@ -108,7 +105,7 @@ def sanitise(
     texts = keyed_texts(docs)
     with Scratch(docs.sparkSession) as scratch:
         mentions = scratch.store(_mentions(texts, kinds, context_words))
-        risks = scratch.store(disclosing_terms(scratch, texts, mentions, alpha, min_texts))
+        risks = scratch.store(disclosing_terms(scratch, texts, mentions, alpha))
         masks = F.concat(F.lit("["), F.upper("kind"), F.lit("]")).alias("replacement")
         found = mentions.select("doc", "kind", "start", "end", masks)
         found = found.unionByName(_term_spans(scratch, texts, mentions, risks))
@@ -124,9 +121,7 @@ def sanitise(
     )
 
 
-def disclosing_terms(
-    scratch: Scratch, texts: DataFrame, mentions: DataFrame, alpha: float, min_texts: int
-) -> DataFrame:
+def disclosing_terms(scratch: Scratch, texts: DataFrame, mentions: DataFrame, alpha: float) -> DataFrame:
     """Each ``kind`` and ``entity`` with every ``term`` that discloses it, and whether the ``stem_discloses`` it too."""
     # Spellings are lower-cased after counting, when there are far fewer of them.
     spellings = texts.select(F.explode(F.split("text", _BETWEEN_TERMS)).alias("spelling")).groupBy("spelling").count()
@@ -136,9 +131,8 @@ def disclosing_terms(
     stems = terms.groupBy("stem").agg(F.sum("anywhere").alias("stem_anywhere"))
 
     entity = ["kind", "entity"]
-    near = mentions.select(*entity, "doc", "copies", F.explode("context").alias("term")).groupBy(*entity, "term")
-    near = near.agg(F.sum("copies").alias("near"), F.count_distinct("doc.text_hash").alias("texts"))
-    near = scratch.store(near)
+    near = mentions.select(*entity, "copies", F.explode("context").alias("term")).groupBy(*entity, "term")
+    near = scratch.store(near.agg(F.sum("copies").alias("near")))
     entities = near.groupBy(*entity).agg(F.sum("near").alias("words_near"))
     near_stems = near.groupBy(*entity, _stem("term").alias("stem")).agg(F.sum("near").alias("stem_near"))
 
@@ -147,7 +141,7 @@ def disclosing_terms(
     def discloses(close: str, anywhere: str) -> Column:
         return F.log(F.col(close) / F.col(anywhere)) + information >= information / alpha
 
-    risks = look_up(look_up(near.where(F.col("texts") >= min_texts), terms, ["term"]), entities, entity)
+    risks = look_up(look_up(near, terms, ["term"]), entities, entity)
     risks = look_up(look_up(risks.where(discloses("near", "anywhere")), stems, ["stem"]), near_stems, [*entity, "stem"])
     stem_discloses = discloses("stem_near", "stem_anywhere") | (F.col("stem") == F.col("term"))
     return risks.select(*entity, "term", stem_discloses.alias("stem_discloses"))

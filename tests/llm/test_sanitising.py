@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import re
 from collections import Counter
 from random import Random
@@ -11,6 +12,8 @@ from hashmark.llm import jobs
 from hashmark.llm.sanitising import sanitise
 from tests.llm.corpora import documents, prose
 
+WORD = r"[^\W\d_]+"
+
 
 def digits(match: str) -> list[int]:
     return [int(digit) for digit in re.findall("[0-9]", match)]
@@ -36,6 +39,27 @@ def plain_report(doc_id: int | None, text: str | None) -> tuple:
     return doc_id, *map(len, spans), hashlib.sha256(",".join(sum(spans, [])).encode()).hexdigest()
 
 
+def plain_replacements(texts: list[str], address: str) -> dict[str, str]:
+    """What becomes of each term that discloses an address, which no text holds twice."""
+    anywhere, near = Counter(), Counter()
+    for text in texts:
+        anywhere.update(re.findall(WORD, text.lower()))
+        if address in text:
+            before, after = (re.findall(WORD, side) for side in text.lower().split(address))
+            near.update(before[-10:] + after[:10])
+    information = -math.log(near.total() / anywhere.total())
+
+    def disclose(terms: list[str]) -> bool:
+        share = sum(near[term] for term in terms) / sum(anywhere[term] for term in terms)
+        return math.log(share) + information >= information / 1.05
+
+    def replacement(term: str) -> str:
+        kin = [other for other in anywhere if other[:3] == term[:3]]
+        return "[REMOVED]" if len(term) <= 3 or disclose(kin) else f"{term[:3]}*"
+
+    return {term: replacement(term) for term in near if disclose([term])}
+
+
 def test_base_spans_equal_a_plain_search(spark, awkward_rows, tmp_path):
     random = Random(8)
     fragments = [*"@.+- ()_a😀é\n019", "255", "256", "x@y.z", "10.0.0.1", "4111 1111 1111 1111", "+1 (555) 010-0000"]
@@ -54,13 +78,21 @@ def test_disclosing_terms_are_generalised_or_removed(spark):
     rows += [(number, f"ask the harbour at noon today {prose(random, 300)}") for number in range(16, 90)]
     rows += [(90, "Quixley alone"), *((number, "Zanzibar z@isle.example") for number in range(91, 96))]
     found = {row.doc_id: row for row in sanitise(documents(spark, rows)).collect()}
-    expected = rows[0][1].replace("QUIXLEY", "[REMOVED]").replace(note, "ask the Har* [REMOVED] at [EMAIL] today")
-    assert found[1].text == expected
+    changes = plain_replacements([text for _, text in rows], "q@ship.example")
+    sides = rows[0][1].removesuffix("QUIXLEY").split(note)
+    before, after = (re.sub(WORD, lambda word: changes.get(word[0], word[0]), side) for side in sides)
+    assert found[1].text == f"{before}ask the Har* [REMOVED] at [EMAIL] today{after}[REMOVED]"
     replaced = [rows[0][1][span.start : span.end] for span in found[1].spans]
-    assert replaced == ["q@ship.example", "Harpooner", "Quixley", "QUIXLEY"]
+    before, after = ([word for word in side.split() if word in changes] for side in sides)
+    assert replaced == ["q@ship.example", *before, "Harpooner", "Quixley", *after, "QUIXLEY"]
     assert all((found[number].text, found[number].spans) == (text, []) for number, text in rows[15:90])
-    # Copies of one text are no evidence.
-    assert found[91].text == "Zanzibar [EMAIL]"
+    assert found[91].text == "[REMOVED] [EMAIL]"
+
+
+def test_an_entity_in_one_text_is_judged_too(spark):
+    rows = [(1, "write to Zanzibar at z@isle.example"), *((number, "write to us at noon") for number in range(2, 40))]
+    found = dict(sanitise(documents(spark, rows)).select("doc_id", "text").collect())
+    assert found == {**dict(rows), 1: "write to [REMOVED] at [EMAIL]"}
 
 
 def test_overlaps_nulls_and_very_long_runs(spark):
@@ -70,7 +102,8 @@ def test_overlaps_nulls_and_very_long_runs(spark):
     docs = documents(spark, rows)
     found = sanitise(docs)
     assert found.columns == docs.columns
-    expected = {**dict(rows), 1: "\ufeffsee [EMAIL], [PHONE]!", 5: "[EMAIL]"}
+    # "see" occurs nowhere else in these rows, so it gives the address away.
+    expected = {**dict(rows), 1: "\ufeff[REMOVED] [EMAIL], [PHONE]!", 5: "[EMAIL]"}
     assert dict(found.select("doc_id", "text").collect()) == expected
 
 
