@@ -61,9 +61,13 @@ class Location:
 
     def read_note(self) -> str:
         """Read what ``write_note`` wrote."""
+        return self.read_bytes().decode()
+
+    def read_bytes(self) -> bytes:
+        """The whole content of a small file."""
         stream = self._file_system.open(self._path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
