@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hashmark.llm.alignment import align_tokens, count_links, describe_alignments
 from hashmark.llm.decontamination import flag_contaminated
 from hashmark.llm.exact_copies import find_copies
 from hashmark.llm.fuzzy_lines import remove_repeated_lines
@@ -12,6 +13,7 @@ from hashmark.llm.jaccard import jaccard_components
 from hashmark.llm.packing import pack_mixture
 from hashmark.llm.repeats import remove_repeats
 from hashmark.llm.sanitising import PERSONAL_DATA, TERM, sanitise
+from hashmark.llm.scratch import Scratch, store
 from hashmark.llm.style_tree import extract_main_text
 from hashmark.llm.token_files import read_token_files, write_token_files
 from hashmark.llm.tokenizing import vocabulary_path
@@ -21,6 +23,7 @@ from hashmark.runtime import output_folder
 # The vocabulary of each kind of output, and the id that ends a document in it.
 STREAM_VOCABULARY, STREAM_END_ID = "word_bpe_49k.json", 2
 PACKING_VOCABULARY, PACKING_END_ID = "byte_bpe_50k.json", 0
+ALIGNED_VOCABULARIES = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 
 TOXIC_FROM = 0.5
 
@@ -125,3 +128,13 @@ def jaccard_join(spark: SparkSession, data_dir: str, width: int = 3, percent: in
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which document stays of each group whose texts are equal but for white space."""
     return find_copies(read_table(spark, data_dir, "documents")).withColumnRenamed("digest", "text_sha256")
+
+
+def token_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How two vocabularies divide each document, and how usual its links between their tokens are in the corpus."""
+    paths = (vocabulary_path(name, tokenizer_dir) for name in ALIGNED_VOCABULARIES)
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    with Scratch(spark) as scratch:
+        aligned = scratch.store(align_tokens(read_table(spark, data_dir, "documents"), *paths))
+        described = describe_alignments(aligned, count_links(aligned))
+        return store(described.withColumn("groups_sha256", digest).drop("groups"))
