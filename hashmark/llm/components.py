@@ -55,15 +55,40 @@ def with_component(rows: DataFrame, components: DataFrame, node: str) -> DataFra
 def spanning_links(left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
     """The fewest links that connect what the given ones do: from each node to the smallest that it reaches."""
     nodes, ends = np.unique(np.concatenate([left, right]).astype(np.int64), return_inverse=True)
-    ends, roots = ends.reshape(2, -1), np.arange(len(nodes))
+    roots = _roots(ends.reshape(2, -1), len(nodes))
+    linked = roots != np.arange(len(nodes))
+    return pa.record_batch({"node": nodes[linked], "parent": nodes[roots[linked]]})
+
+
+def nearest_first_forest(ends: np.ndarray) -> np.ndarray:
+    """Which links join something that the links before them do not, by Borůvka's method.
+
+    Args:
+        ends: two rows of small node numbers.
+    """
+    chosen, numbers, size = np.zeros(ends.shape[1], bool), np.arange(ends.shape[1]), ends.max(initial=0) + 1
+    while len(numbers):
+        firsts, places = np.full(size, len(numbers)), np.arange(len(numbers))
+        for side in ends:
+            np.minimum.at(firsts, side, places)
+        firsts = firsts[firsts < len(numbers)]
+        chosen[numbers[firsts]] = True
+        ends = _roots(ends[:, firsts], size)[ends]
+        apart = ends[0] != ends[1]
+        ends, numbers = ends.compress(apart, axis=1), numbers[apart]
+    return chosen
+
+
+def _roots(ends: np.ndarray, size: int) -> np.ndarray:
+    """The smallest node that each of ``size`` nodes reaches."""
+    roots = np.arange(size)
     while ends.size:
         np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
         while not np.array_equal(higher := roots[roots], roots):
             roots = higher
         ends = roots[ends]
         ends = ends[:, ends[0] != ends[1]]
-    linked = roots != np.arange(len(nodes))
-    return pa.record_batch({"node": nodes[linked], "parent": nodes[roots[linked]]})
+    return roots
 
 
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,107 +1,97 @@
-"""Edit similarity of two lines."""
+"""Edit similarity of many pairs of lines at once, by bit-parallel diagonal bands (Myers, 1999; Hyyrö, 2003)."""
 
 from __future__ import annotations
 
-from os.path import commonprefix
+from collections.abc import Sequence
+from itertools import pairwise
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 
-from hashmark.llm.vectors import code_points
+from hashmark.llm.vectors import run_starts
 
-# How many words to skip on each side, fewest first, when looking for the place where two lines agree again.
-_SKIPS = [(skip, total - skip) for total in range(1, 8) for skip in range(total + 1)]
-
-_COLUMNS_PER_STRETCH = 256
-_PAIRS_AT_ONCE = 128
-_TRIGRAM_MIXER = np.uint32(0x9E3779B1)
-
-
-def are_similar(left: pa.Array, right: pa.Array, percent: int) -> np.ndarray:
-    """``is_similar`` for many pairs. Those whose trigrams already prove too many edits are not aligned."""
-    similar = np.zeros(len(left), bool)
-    for start in range(0, len(left), _PAIRS_AT_ONCE):
-        sides = [side.slice(start, _PAIRS_AT_ONCE) for side in (left, right)]
-        for pair in (start + np.flatnonzero(_share_enough_trigrams(sides, percent))).tolist():
-            similar[pair] = is_similar(left[pair].as_py(), right[pair].as_py(), percent)
-    return similar
+_FIRST_MARGIN = 8
+_WIDENING = 16
+_CHARACTERS_AT_ONCE = 2**18
+_CELLS_AT_ONCE = 2**20
+_COUNTER_BITS = 32
+# Values that no character has, to fill the table before and after a line.
+_BEFORE, _AFTER = -2, -1
 
 
 def is_similar(left: str, right: str, percent: int) -> bool:
     """Whether the Levenshtein distance is at most ``100 - percent`` percent of the longer line's length."""
-    allowed = max(len(left), len(right)) * (100 - percent) // 100
-    if abs(len(left) - len(right)) > allowed:
-        return False
-    return _word_alignment_cost(left.split(" "), right.split(" ")) <= allowed or within_distance(left, right, allowed)
+    sides = ([np.frombuffer(line.encode("utf-32-le"), "<u4")] for line in (left, right))
+    return bool(are_similar(*sides, percent)[0])
+
 
+def are_similar(left: Sequence[np.ndarray], right: Sequence[np.ndarray], percent: int) -> np.ndarray:
+    """``is_similar`` for many pairs of lines, given as arrays of code points."""
+    longer = np.array([max(len(a), len(b)) for a, b in zip(left, right)], np.int64)
+    return within_distance(left, right, longer * (100 - percent) // 100)
 
-def within_distance(left: str, right: str, limit: int, stretch: int = _COLUMNS_PER_STRETCH) -> bool:
-    """Whether the edit distance in characters is at most ``limit``, by Myers's bit-parallel method.
 
-    A column of the distance table is two integers, whose bits say where it ``rises`` and ``falls``. Only the rows
-    within ``limit`` of the diagonal are kept. After every ``stretch`` of columns that band moves on, and the
-    search ends if the diagonal that leads to the last cell is already past the limit.
+def within_distance(
+    left: Sequence[np.ndarray], right: Sequence[np.ndarray], limits: np.ndarray, margin: int = _FIRST_MARGIN
+) -> np.ndarray:
+    """Whether the edit distance of each pair is at most its limit.
+
+    An alignment is first sought within ``margin`` of the direct way through the table, which settles most similar
+    pairs in linear time. For the others the band widens until no alignment within the limit could leave it.
+    """
+    pairs = [sorted(pair, key=len) for pair in zip(left, right)]
+    sizes = np.array([list(map(len, pair)) for pair in pairs], np.int64).reshape(-1, 2)
+    gaps, within = sizes[:, 1] - sizes[:, 0], np.zeros(len(pairs), bool)
+    waiting = np.flatnonzero(gaps <= limits)
+    while len(waiting):
+        margins = np.minimum((limits - gaps) // 2, margin)
+        # Pairs of about the same length and band width are aligned side by side.
+        lengths = np.log2(sizes[waiting, 0] + _COUNTER_BITS) // 0.5
+        widths = np.log2(gaps[waiting] + 2 * margins[waiting] + _COUNTER_BITS) // 1
+        order = np.lexsort((widths, lengths))
+        waiting = waiting[order]
+        starts = run_starts(lengths[order], widths[order], np.cumsum(sizes[waiting, 1]) // _CHARACTERS_AT_ONCE)
+        for start, end in pairwise([*starts, len(waiting)]):
+            group = waiting[start:end]
+            within[group] = _banded_distances([pairs[i] for i in group], gaps[group], margins[group]) <= limits[group]
+        waiting = waiting[~within[waiting] & ((limits - gaps)[waiting] // 2 > margin)]
+        margin *= _WIDENING
+    return within
+
+
+def _banded_distances(pairs: list[list[np.ndarray]], gaps: np.ndarray, margins: np.ndarray) -> np.ndarray:
+    """The cost of each pair's best alignment inside a band that holds its margins.
+
+    A column of a distance table is two rows of bits, which say where it ``rises`` and ``falls``. Each pair has
+    a lane of these in one long integer. Its ``middle`` bit lies on the diagonal that leads to the last cell.
     """
-    for _ in ("start", "end"):
-        shared = len(commonprefix([left, right]))
-        left, right = left[shared:][::-1], right[shared:][::-1]
-    right, left = sorted((left, right), key=len)
-    if len(left) - len(right) > limit or len(left) <= limit:
-        return len(left) <= limit
-
-    characters = np.frombuffer(left.encode("utf-32-le"), "<u4")
-    top = bottom = at_top = rises = falls = 0
-
-    def distance_at(row: int) -> int:
-        above = (1 << row - top) - 1
-        return at_top + (rises & above).bit_count() - (falls & above).bit_count()
-
-    for start in range(0, len(right), stretch):
-        part = right[start : start + stretch]
-        new_top, new_bottom = max(0, start - limit), min(len(left), start + len(part) + limit)
-        rises |= (1 << new_bottom - bottom) - 1 << bottom - top
-        at_top, rises, falls = distance_at(new_top) + len(part), rises >> new_top - top, falls >> new_top - top
-        top, bottom, band = new_top, new_bottom, (1 << new_bottom - new_top) - 1
-        places = {character: _as_bits(characters[top:bottom] == ord(character)) for character in set(part)}
-        for character in part:
-            equal = places[character] | falls
-            level = ((equal & rises) + rises ^ rises) | equal
-            grows, shrinks = (falls | band ^ (level | rises)) << 1 | 1, (rises & level) << 1
-            rises, falls = (shrinks | band ^ (level | grows)) & band, grows & level & band
-        if distance_at(start + len(part) + len(left) - len(right)) > limit:
-            return False
-    return True
-
-
-def _share_enough_trigrams(sides: list[pa.Array], percent: int) -> np.ndarray:
-    """An edit spoils at most three trigrams. Counting them by hash can only make more of them look shared."""
-    sizes = [pc.utf8_length(side).to_numpy().astype(np.int64) for side in sides]
-    longer, profiles = np.maximum(*sizes), []
-    bits = min(int(longer.mean()).bit_length() + 3, 13)
-    for side, size in zip(sides, sizes):
-        # Two blanks after each line give it as many trigrams as characters.
-        characters = code_points(pc.binary_join_element_wise(side.cast(pa.string()), "  ", ""))
-        hashes = (characters[:-2] * _TRIGRAM_MIXER + characters[1:-1]) * _TRIGRAM_MIXER + characters[2:]
-        cells = np.repeat(np.arange(len(size)) << bits, size + 2)[:-2] + (hashes * _TRIGRAM_MIXER >> 32 - bits)
-        ends = np.cumsum(size + 2)[:-1]
-        cells[ends - 1] = cells[ends - 2] = unused = len(size) << bits
-        profiles.append(np.bincount(cells, minlength=unused)[:unused].reshape(len(size), -1))
-    return np.minimum(*profiles).sum(axis=1) >= longer - 3 * (longer * (100 - percent) // 100)
+    middle, length = int((gaps + margins).max()), max(len(shorter) for shorter, _ in pairs)
+    width = max(middle + int(margins.max()) + 9, _COUNTER_BITS) // 8 * 8
+    # Filling both lines of a pair up with the same characters does not change their distance.
+    down, across = (np.full((len(pairs), size), _AFTER, np.int32) for size in (length + width, length))
+    for lane, ((shorter, longer), top) in enumerate(zip(pairs, (middle - gaps).tolist())):
+        down[lane, top : top + len(longer)], across[lane, : len(shorter)] = longer, shorter
+    places = np.broadcast_to(np.arange(width), (len(pairs), width))
+    above = places < (middle - gaps)[:, None]
+    down[:, :width][above] = _BEFORE
+    narrow = np.min_scalar_type(max(down.max(), across.max(initial=0)) + 2)
+    down, across = down.astype(narrow), across.astype(narrow)
+
+    # The last bit of each lane stays clear, and keeps carries out of the next.
+    band, falls, units = _as_bits(places < width - 1), _as_bits(above), _as_bits(places == 0)
+    rises, matches, step = band ^ falls, 0, _CELLS_AT_ONCE // places.size + 1
+    windows = sliding_window_view(down, width, axis=1).swapaxes(0, 1)[:length]
+    for start in range(0, length, step):
+        cells = np.equal(windows[start : start + step], across.T[start : start + step, :, None], order="C")
+        for column in np.packbits(cells, bitorder="little").reshape(len(cells), -1):
+            equal = int.from_bytes(column.tobytes(), "little") | falls
+            level = (((equal & rises) + rises ^ rises) | equal) & band
+            grows, below = falls | band ^ (level | rises), level >> 1 & band
+            rises, falls = level & rises | band ^ (below | grows), below & grows
+            matches += level >> middle & units
+    counters = np.frombuffer(matches.to_bytes(places.size // 8, "little"), np.uint8).reshape(len(pairs), -1)
+    return gaps + length - counters[:, : _COUNTER_BITS // 8].copy().view("<u4")[:, 0]
 
 
 def _as_bits(mask: np.ndarray) -> int:
     return int.from_bytes(np.packbits(mask, bitorder="little").tobytes(), "little")
-
-
-def _word_alignment_cost(left: list[str], right: list[str]) -> int:
-    """An upper bound on the distance in linear time: keep equal words, and rewrite the stretches between them."""
-    cost = i = j = 0
-    while i < len(left) or j < len(right):
-        if i < len(left) and j < len(right) and left[i] == right[j]:
-            i, j = i + 1, j + 1
-            continue
-        a, b = next(((a, b) for a, b in _SKIPS if left[i + a : i + a + 2] == right[j + b : j + b + 2]), (1, 1))
-        cost += max(sum(len(word) + 1 for word in stretch) for stretch in (left[i : i + a], right[j : j + b]))
-        i, j = i + a, j + b
-    return cost

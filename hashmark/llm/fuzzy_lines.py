@@ -1,208 +1,133 @@
 """Removing lines that repeat, exactly or with small changes, anywhere in a corpus.
 
-A line is normalised to its lower-case words, and gets a 512-bit SimHash of its distinct words. The hash is
-cut into 16 blocks. By the pigeonhole principle, hashes that differ in at most 15 bits agree in a block. That
-reaches only lines with nearly the same words, so a line also gets the keys of ``line_keys``, which follow from
-the edit similarity asked for. Two lines link if they share a block or key and pass the edit-similarity test.
-
-The lines of one block or key are not compared pair by pair. Each is first compared with the commonest of
-them. After that, only lines that are still in different components meet, so the components are those of
-all links, and a large family of variants costs few comparisons.
+Lines are normalised, equal ones become one, and each distinct line is stored as one SimHash. ``hamming_join``
+finds the signatures that are near each other. Only their lines are read again and take the edit-similarity test,
+and those that pass it link. Of each connected group, one occurrence stays.
+
+No line goes without a verified link, but the search is by hashes and can miss one. At every length it finds
+over nine in ten of the pairs that are right at the threshold, and nearly all closer ones.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hashmark.functions.arrays import record
 from hashmark.llm.components import LINKS, connected_components, spanning_links, with_component
-from hashmark.llm.counting import MAX_COUNT, map_with_counts
 from hashmark.llm.documents import DOC, beside, keyed_texts, let, updated_rows
 from hashmark.llm.edit_distance import are_similar
-from hashmark.llm.line_keys import similarity_keys
+from hashmark.llm.hamming_join import BUCKET_LINES, near_pairs
+from hashmark.llm.lines import Lines
 from hashmark.llm.scratch import Scratch, store
-from hashmark.llm.vectors import (
-    GOLDEN,
-    binary_array,
-    flat_bytes,
-    list_array,
-    mix,
-    offsets_of,
-    owners_of,
-    ranges,
-    run_starts,
-    sorted_distinct,
-)
-from hashmark.llm.words import Words, normal_words
-from hashmark.operators.joins import look_up
+from hashmark.llm.simhash import simhashes
+from hashmark.llm.vectors import binary_array, owners_of, ranges, small_batches
+from hashmark.operators.joins import broadcast_if_small, look_up
 
 MIN_PERCENT = 80
-BLOCKS = 16
-BLOCK_BITS = 32
 
-_BITS = BLOCKS * BLOCK_BITS
-_MAX_BYTE_COUNT = 255
-_WORDS_AT_ONCE = 1024
+# Below this, the signatures of similar lines differ as much as those of unrelated ones can.
+_LOWEST_PERCENT = 70
+_BATCH_BYTES = 512 * 1024
 
 
-def remove_repeated_lines(docs: DataFrame, percent: int = MIN_PERCENT) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, percent: int = MIN_PERCENT, bucket_lines: int = BUCKET_LINES) -> DataFrame:
     """Keep only the first occurrence, by id and line number, of each connected group of similar lines.
 
     Returns all rows and columns, with the ``text`` rewritten and the numbers, from 0, of its ``removed_lines``.
     Lines end at line feeds. Those without a letter or digit always stay.
 
     A null text stays null, and null ids come last. Rows that repeat id and text are one document and get
-    the same result. A column named ``removed_lines`` is replaced, and an empty table gives no rows.
+    the same result. A very long line is hashed and compared whole; proving two such lines unlike takes time in the
+    square of their length. A column named ``removed_lines`` is replaced, and an empty table gives no rows.
 
     Args:
-        percent: the least edit similarity of two normalised lines, as a percentage of the longer one.
+        percent: the least edit similarity of two normalised lines, as a percentage of the longer one, from 70 on.
+            The search for n distinct lines costs about n^1.47 at 80, n^1.32 at 90 and n^1.22 at 95.
+        bucket_lines: the most signatures that one task holds.
     """
-    found = beside(docs, _find_repeats(docs, percent))
+    found = beside(docs, _find_repeats(docs, percent, bucket_lines))
     removed = F.coalesce("removed", F.array().cast("array<int>"))
     return updated_rows(found, text=_remaining_text(), removed_lines=removed)
 
 
 def drop_repeated_lines(docs: DataFrame, percent: int = MIN_PERCENT) -> DataFrame:
     """As ``remove_repeated_lines``, but adding no column, and without the rows that lose all their words."""
-    found = beside(docs, _find_repeats(docs, percent)).withColumn("rest", _remaining_text())
+    found = beside(docs, _find_repeats(docs, percent, BUCKET_LINES)).withColumn("rest", _remaining_text())
     has_words = F.col("rest").rlike(r"[\p{L}\p{M}\p{N}]")
     return updated_rows(found.where(F.isnull("removed") | has_words), text=F.col("rest"))
 
 
-def _find_repeats(docs: DataFrame, percent: int) -> DataFrame:
+def _find_repeats(docs: DataFrame, percent: int, bucket_lines: int) -> DataFrame:
     """The ``removed`` line numbers of each ``doc`` that has any."""
+    if not _LOWEST_PERCENT <= percent <= 100:
+        raise ValueError(f"percent must be between {_LOWEST_PERCENT} and 100")
+    texts = keyed_texts(docs)
     with Scratch(docs.sparkSession) as scratch:
-        occurrences = map_with_counts(
-            scratch,
-            keyed_texts(docs),
-            prepare=partial(_hashed_lines, percent),
-            keys_of=_block_keys,
-            finish=_lines_with_shared_blocks,
-            schema=f"{DOC}, line_no int, digest binary, line string, buckets array<struct<bucket: long, count: int>>",
-            bytes_per_key=4,
-        )
+        schema = f"{DOC}, line_no int, digest binary, size long, signature binary"
         place = F.struct(F.isnull("doc.doc_id").alias("unnamed"), "doc", "line_no")
-        occurrences = occurrences.withColumn("place", place)
+        occurrences = scratch.store(texts.mapInArrow(_sign, schema)).withColumn("place", place)
         distinct = occurrences.groupBy("digest").agg(
             F.count("*").alias("copies"),
             F.min("place").alias("first"),
-            F.first("line").alias("line"),
-            F.first("buckets").alias("buckets"),
+            *(F.first(name).alias(name) for name in ("size", "signature")),
         )
-        # A block that only the line's own copies have leads nowhere.
-        others = F.filter("buckets", lambda block: (block["count"] > F.col("copies")) | (block["count"] == MAX_COUNT))
-        added = {"buckets": others, "size": F.length("line"), "line_id": F.monotonically_increasing_id()}
-        lines = scratch.store(distinct.withColumns(added))
-
-        grouped = _group_lines(scratch, lines, percent)
+        lines = scratch.store(distinct.withColumn("line_id", F.monotonically_increasing_id()))
+        pairs = scratch.store(near_pairs(scratch, lines, percent, bucket_lines))
+
+        # From here on, only the lines that have a copy or a candidate matter.
+        ends = pairs.select(F.explode(F.array("left", "right")).alias("line_id"), F.lit(True).alias("paired"))
+        lines = look_up(lines.drop("signature"), broadcast_if_small(ends.distinct()), ["line_id"])
+        lines = scratch.store(lines.where("paired OR copies > 1"))
+        wordings = scratch.store(_wordings(texts, lines.where("paired")))
+        compared = pairs.join(wordings.toDF("left", "left_line"), "left")
+        compared = compared.join(wordings.toDF("right", "right_line"), "right")
+        components = connected_components(scratch, compared.mapInArrow(partial(_verify, percent), LINKS))
+
+        grouped = with_component(lines, components, "line_id")
         keepers = look_up(grouped, grouped.groupBy("component").agg(F.min("first").alias("keeper")), ["component"])
-        judged = look_up(occurrences.select("digest", "place"), keepers.select("digest", "keeper"), ["digest"])
+        judged = occurrences.select("digest", "place").join(keepers.select("digest", "keeper"), "digest")
         removed = judged.where("place != keeper").groupBy("place.doc")
         return store(removed.agg(F.sort_array(F.collect_set("place.line_no")).alias("removed")))
 
 
-def simhashes(words: Words) -> np.ndarray:
-    """The blocks of each text's SimHash: a bit is set where most of its distinct words' hashes have it."""
-    cells = sorted_distinct(np.repeat(np.arange(len(words.counts())) << 32, words.counts()) | words.codes)
-    offsets = np.searchsorted(cells, np.arange(len(words.offsets)) << 32)
-    codes, sizes = cells.astype(np.int32), np.diff(offsets)
-    signs = mix(words.vocabulary_hashes()[:, None] + GOLDEN * np.arange(_BITS // 64, dtype=np.uint64))
-    hashes = np.zeros((len(sizes), _BITS // 64), np.uint64)
-    # Texts with equally many words form a matrix, whose votes are summed in bytes.
-    by_size = np.argsort(sizes, kind="stable")[np.count_nonzero(sizes == 0) :]
-    for start, end in pairwise([*run_starts(sizes[by_size]).tolist(), len(by_size)]):
-        size = int(sizes[by_size[start]])
-        step, places = max(1, _WORDS_AT_ONCE // size), np.arange(size)[:, None]
-        for first in range(start, end, step):
-            texts = by_size[first : min(first + step, end)]
-            held = signs.take(codes.take(places + offsets[texts]), axis=0).view(np.uint8)
-            votes = [
-                np.unpackbits(held[row : row + _MAX_BYTE_COUNT]).reshape(-1, len(texts) * _BITS).sum(0, np.uint8)
-                for row in range(0, size, _MAX_BYTE_COUNT)
-            ]
-            majority = (votes[0] if len(votes) == 1 else np.sum(votes, axis=0)) > size // 2
-            hashes[texts] = np.packbits(majority).view(np.uint64).reshape(len(texts), -1)
-    return hashes.view("<u4")
-
-
-def _hashed_lines(percent: int, batch: pa.RecordBatch) -> pa.RecordBatch:
-    """The normalised lines that have words, with the ``keys`` of their buckets."""
-    split = pc.split_pattern(batch["text"], "\n")
-    counts, words = split.value_lengths().to_numpy(), normal_words(split.flatten())
-    has_words = words.counts() > 0
-    columns = {
-        "doc": batch["doc"].take(owners_of(counts)),
-        "line_no": ranges(np.zeros_like(counts), counts).astype(np.int32),
-        "line": words.joined(),
-    }
-    lines = pa.record_batch(columns).filter(has_words)
-    blocks = mix(np.arange(BLOCKS, dtype=np.uint64) << np.uint64(BLOCK_BITS) | simhashes(words)[has_words])
-    groups = [(np.arange(lines.num_rows), blocks), *similarity_keys(lines["line"], percent)]
-    owners = np.concatenate([np.repeat(numbers, keys.shape[1]) for numbers, keys in groups])
-    keys = np.concatenate([keys.ravel() for _, keys in groups])[np.argsort(owners, kind="stable")]
-    return lines.append_column("keys", binary_array(keys, offsets_of(np.bincount(owners))))
-
-
-def _block_keys(lines: pa.RecordBatch) -> np.ndarray:
-    return flat_bytes(lines["keys"])[0].view(np.uint64)
-
-
-def _lines_with_shared_blocks(lines: pa.RecordBatch, counts: np.ndarray) -> pa.RecordBatch:
-    shared = counts > 1
-    n_shared = np.diff(offsets_of(shared)[flat_bytes(lines["keys"])[1] // 8])
-    buckets = {"bucket": _block_keys(lines)[shared].view(np.int64), "count": counts[shared].astype(np.int32)}
-    lines = lines.filter(n_shared > 0)
-    normal = lines["line"]
-    return pa.record_batch(
-        {
-            "doc": lines["doc"],
-            "line_no": lines["line_no"],
-            "digest": pa.array(map(xxhash.xxh3_128_digest, normal.cast(pa.binary()).to_pylist()), pa.binary()),
-            "line": normal,
-            "buckets": list_array(pa.record_batch(buckets).to_struct_array(), offsets_of(n_shared[n_shared > 0])),
-        }
-    )
-
-
-def _group_lines(scratch: Scratch, lines: DataFrame, percent: int) -> DataFrame:
-    """The ``digest``, ``first`` occurrence and ``component`` of each distinct line."""
-    texts = lines.where(F.size("buckets") > 0).select("line_id", "line")
-    members = lines.select("line_id", "copies", "size", F.explode("buckets.bucket").alias("bucket"))
-    leaders = members.groupBy("bucket").agg(F.max(F.struct("copies", "line_id", "size")).alias("top"))
-    leaders = leaders.select("bucket", F.col("top.line_id").alias("other"), F.col("top.size").alias("other_size"))
-    followers = scratch.store(look_up(members, leaders, ["bucket"]).where("line_id != other"))
-    stars = connected_components(scratch, _similar_pairs(followers, texts, "line_id", "other", percent))
-
-    followers = scratch.store(with_component(followers.select("bucket", "line_id", "size"), stars, "line_id"))
-    others = followers.withColumnsRenamed({"line_id": "other", "size": "other_size", "component": "other_component"})
-    # Going through the components first keeps the lines of one component from meeting each other in the join.
-    apart = followers.join(others.select("bucket", "other_component").distinct(), "bucket")
-    apart = apart.where("component < other_component").join(others, ["bucket", "other_component"])
-    bridges = connected_components(scratch, _similar_pairs(apart, texts, "component", "other_component", percent))
-    grouped = with_component(with_component(lines.drop("line"), stars, "line_id"), bridges, "component")
-    return scratch.store(grouped.select("digest", "first", "component"))
-
-
-def _similar_pairs(pairs: DataFrame, texts: DataFrame, left: str, right: str, percent: int) -> DataFrame:
-    """Links between the columns ``left`` and ``right`` wherever the lines ``line_id`` and ``other`` are similar."""
-    sizes = [F.col(name).cast("long") for name in ("size", "other_size")]
-    pairs = pairs.where(F.least(*sizes) * 100 >= F.greatest(*sizes) * percent)
-    pairs = pairs.select("line_id", "other", F.col(left).alias("left"), F.col(right).alias("right")).distinct()
-    paired = pairs.join(texts, "line_id").join(texts.toDF("other", "other_line"), "other")
-    return paired.select("left", "right", "line", "other_line").mapInArrow(partial(_verify, percent), LINKS)
+def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The place, digest, size and signature of every line that has words."""
+    for batch in small_batches(batches, max_bytes=_BATCH_BYTES):
+        counts, lines = pc.count_substring(batch["text"], "\n").to_numpy() + 1, Lines.of(batch["text"])
+        has_words, lines = lines.sizes() > 0, lines.with_words()
+        signatures = simhashes(lines)
+        yield pa.record_batch(
+            {
+                "doc": batch["doc"].take(owners_of(counts)[has_words]),
+                "line_no": ranges(np.zeros_like(counts), counts)[has_words].astype(np.int32),
+                "digest": lines.digests(),
+                "size": lines.sizes(),
+                "signature": binary_array(signatures.ravel(), np.arange(len(signatures) + 1) * signatures.shape[1]),
+            }
+        )
+
+
+def _wordings(texts: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each ``line_id`` with the ``line`` as its first occurrence has it."""
+    wanted = lines.groupBy("first.doc").agg(F.collect_list(F.struct("line_id", "first.line_no")).alias("wanted"))
+
+    def picked(split: Column) -> Column:
+        return F.transform("wanted", lambda line: record(line_id=line.line_id, line=split[line.line_no]))
+
+    holders = texts.join(broadcast_if_small(wanted), "doc")
+    return holders.select(F.inline(let(F.split("text", "\n"), picked))).dropDuplicates(["line_id"])
 
 
 def _verify(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        similar = are_similar(batch["line"], batch["other_line"], percent)
+    for batch in small_batches(batches, "left_line"):
+        similar = are_similar(Lines.of(batch["left_line"]).split(), Lines.of(batch["right_line"]).split(), percent)
         yield spanning_links(batch["left"].to_numpy()[similar], batch["right"].to_numpy()[similar])
 
 
