@@ -2,12 +2,16 @@
 
 One row per shingle or passage would shuffle many times the size of the text. Here each batch sends its
 distinct keys as packed arrays, one per hash range, and gets the totals back in the same order. A key
-reaches its range once per batch however frequent it is, and no positions or document ids travel.
+reaches its range once per sender however frequent it is, and no positions or document ids travel.
+
+No sender addresses more than ``FAN_OUT`` ranges, so messages stay full at any size. Where there are more, keys go
+to a coarse range first. Relays there merge the messages of some senders each, and pass them on to finer ranges.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -22,10 +26,13 @@ from hashmark.llm.vectors import binary_array, flat_bytes, run_starts, small_bat
 
 MAX_COUNT = 2**16 - 1
 KEYS_PER_RANGE = 1_000_000
+FAN_OUT = 1024
 
 KeyFunction = Callable[[pa.RecordBatch], np.ndarray]
 
 _HALF = np.uint64(32)
+_MESSAGES = "sender long, range long, keys binary, counts binary"
+_REPLIES = "sender long, range long, counts binary"
 
 
 def map_with_counts(
@@ -35,7 +42,6 @@ def map_with_counts(
     finish: Callable[[pa.RecordBatch, np.ndarray], pa.RecordBatch],
     schema: str,
     bytes_per_key: int,
-    prepare: Callable[[pa.RecordBatch], pa.RecordBatch] = lambda batch: batch,
 ) -> DataFrame:
     """Store ``finish(batch, counts)`` for all batches of rows, with a corpus-wide count for each of ``keys_of(batch)``.
 
@@ -46,33 +52,69 @@ def map_with_counts(
         rows: any columns, with a ``text`` by whose size the batches are cut.
         keys_of: evenly spread 64-bit keys; each of a key's repeats is counted.
         bytes_per_key: roughly how much text yields one key. It sizes the hash ranges.
-        prepare: turns a batch of rows, once, into the batch that the other two functions get.
     """
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
     with Scratch(rows.sparkSession) as inner:
-        packed = rows.mapInArrow(partial(_pack, prepare), "text_bytes long, content binary")
-        batches = inner.store(packed.withColumn("batch", F.monotonically_increasing_id()))
+        packed = rows.mapInArrow(_pack, "text_bytes long, content binary")
+        batches = inner.store(packed.withColumn("sender", F.monotonically_increasing_id()))
         text_bytes = batches.agg(F.sum("text_bytes")).first()[0] or 0
-        n_ranges = text_bytes // (bytes_per_key * KEYS_PER_RANGE) + 1
-        send = partial(_send, keys_of, n_ranges)
-        sent = batches.mapInArrow(send, "batch long, range long, keys binary, counts binary")
-        totals = inner.store(sent.groupBy("range").applyInArrow(_add_up, "batch long, range long, counts binary"))
+        level = _Level.coarsest(text_bytes // (bytes_per_key * KEYS_PER_RANGE) + 1)
+        totals = _exchange(inner, batches.mapInArrow(partial(_send, keys_of, level), _MESSAGES), level)
 
         def answer(content: pa.Table, replies: pa.Table) -> pa.Table:
             batch = _unpack(content["content"][0])
-            counts = np.frombuffer(b"".join(replies.sort_by("range")["counts"].to_pylist()), np.uint16)
             _, places = np.unique(keys_of(batch), return_inverse=True)
-            return pa.Table.from_batches([finish(batch, counts[places])]).cast(arrow_schema)
-
-        return scratch.store(batches.groupBy("batch").cogroup(totals.groupBy("batch")).applyInArrow(answer, schema))
-
-
-def _pack(prepare: Callable, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return pa.Table.from_batches([finish(batch, _totals_in(replies)[places])]).cast(arrow_schema)
+
+        return scratch.store(batches.groupBy("sender").cogroup(totals.groupBy("sender")).applyInArrow(answer, schema))
+
+
+@dataclass(frozen=True)
+class _Level:
+    """A hop of the exchange, at which each message addresses ``span`` neighbours among the finest ``ranges``."""
+
+    ranges: int
+    span: int
+
+    @classmethod
+    def coarsest(cls, ranges: int) -> _Level:
+        span = 1
+        while span * FAN_OUT < ranges:
+            span *= FAN_OUT
+        return cls(ranges, span)
+
+    def messages(self, sender: int, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        """Divide sorted, distinct keys by range. Inside one of the finest, their low halves are enough."""
+        key_ranges = ((keys >> _HALF) * np.uint64(self.ranges) >> _HALF).view(np.int64) // self.span
+        starts = run_starts(key_ranges)
+        offsets = np.append(starts, len(keys))
+        return pa.record_batch(
+            {
+                "sender": np.full(len(starts), sender),
+                "range": key_ranges[starts],
+                "keys": binary_array(keys if self.span > 1 else keys.astype(np.uint32), offsets),
+                "counts": binary_array(np.minimum(counts, MAX_COUNT).astype(np.uint16), offsets),
+            }
+        )
+
+
+def _exchange(scratch: Scratch, messages: DataFrame, level: _Level) -> DataFrame:
+    """A stored reply to each message, with the corpus-wide counts of its keys."""
+    if level.span == 1:
+        return scratch.store(messages.groupBy("range").applyInArrow(_add_up, _REPLIES))
+    # A coarse range has a relay for each finest range in it, so that a relay gets no more keys than one of those.
+    relay = F.col("range") * level.span + F.pmod(F.xxhash64("sender"), F.lit(level.span))
+    inboxes = scratch.store(messages.withColumn("relay", relay)).groupBy("relay")
+    finer = replace(level, span=level.span // FAN_OUT)
+    totals = _exchange(scratch, inboxes.applyInArrow(lambda inbox: _pass_on(inbox, finer), _MESSAGES), finer)
+    return scratch.store(inboxes.cogroup(totals.groupBy("sender")).applyInArrow(_pass_back, _REPLIES))
+
+
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
-        prepared, sink = prepare(batch), pa.BufferOutputStream()
-        options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
-        with pa.ipc.new_stream(sink, prepared.schema, options=options) as writer:
-            writer.write_batch(prepared)
+        sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+        with pa.ipc.new_stream(sink, batch.schema, options=options) as writer:
+            writer.write_batch(batch)
         yield pa.record_batch({"text_bytes": [batch["text"].nbytes], "content": [sink.getvalue().to_pybytes()]})
 
 
@@ -80,30 +122,43 @@ def _unpack(content: pa.Scalar) -> pa.RecordBatch:
     return pa.ipc.open_stream(content.as_py(), options=pa.ipc.IpcReadOptions(use_threads=False)).read_next_batch()
 
 
-def _send(keys_of: KeyFunction, n_ranges: int, stored: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _send(keys_of: KeyFunction, level: _Level, stored: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in stored:
-        for batch, content in zip(rows["batch"].to_pylist(), rows["content"]):
-            keys, counts = np.unique(keys_of(_unpack(content)), return_counts=True)
-            key_ranges = ((keys >> _HALF) * np.uint64(n_ranges) >> _HALF).view(np.int64)
-            starts = run_starts(key_ranges)
-            offsets = np.append(starts, len(keys))
-            yield pa.record_batch(
-                {
-                    "batch": np.full(len(starts), batch),
-                    "range": key_ranges[starts],
-                    "keys": binary_array(keys.astype(np.uint32), offsets),
-                    "counts": binary_array(np.minimum(counts, MAX_COUNT).astype(np.uint16), offsets),
-                }
-            )
-
-
-def _add_up(sent: pa.Table) -> pa.Table:
-    keys = flat_bytes(sent["keys"].combine_chunks())[0].view(np.uint32)
-    counts, offsets = flat_bytes(sent["counts"].combine_chunks())
+        for sender, content in zip(rows["sender"].to_pylist(), rows["content"]):
+            yield level.messages(sender, *np.unique(keys_of(_unpack(content)), return_counts=True))
+
+
+def _joined(messages: pa.Table, column: str, dtype: type) -> np.ndarray:
+    return flat_bytes(messages[column].combine_chunks())[0].view(dtype)
+
+
+def _replies(messages: pa.Table, totals: np.ndarray) -> pa.Table:
+    offsets = flat_bytes(messages["counts"].combine_chunks())[1] // totals.itemsize
+    return messages.select(["sender", "range"]).append_column("counts", binary_array(totals, offsets))
+
+
+def _totals_in(replies: pa.Table) -> np.ndarray:
+    """The counts of one sender's distinct keys, in the order of the keys."""
+    return np.frombuffer(b"".join(replies.sort_by("range")["counts"].to_pylist()), np.uint16)
+
+
+def _pass_on(inbox: pa.Table, level: _Level) -> pa.Table:
+    keys, places = np.unique(_joined(inbox, "keys", np.uint64), return_inverse=True)
+    counts = np.bincount(places, _joined(inbox, "counts", np.uint16))
+    return pa.table(level.messages(inbox["relay"][0].as_py(), keys, counts))
+
+
+def _pass_back(inbox: pa.Table, replies: pa.Table) -> pa.Table:
+    _, places = np.unique(_joined(inbox, "keys", np.uint64), return_inverse=True)
+    return _replies(inbox, _totals_in(replies)[places])
+
+
+def _add_up(messages: pa.Table) -> pa.Table:
+    keys = _joined(messages, "keys", np.uint32)
     # Sorting keys with their positions in the low bits is several times faster than an indirect sort.
     tagged = np.sort(keys.astype(np.uint64) << _HALF | np.arange(len(keys), dtype=np.uint64))
     order, starts = tagged.astype(np.uint32), run_starts(tagged >> _HALF)
-    sums = np.add.reduceat(counts.view(np.uint16)[order].astype(np.int64), starts)
+    sums = np.add.reduceat(_joined(messages, "counts", np.uint16)[order].astype(np.int64), starts)
     totals = np.empty(len(keys), np.uint16)
     totals[order] = np.repeat(np.minimum(sums, MAX_COUNT), np.diff(starts, append=len(keys)))
-    return pa.table({"batch": sent["batch"], "range": sent["range"], "counts": binary_array(totals, offsets // 2)})
+    return _replies(messages, totals)

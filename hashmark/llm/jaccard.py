@@ -49,8 +49,8 @@ def jaccard_components(
     intersection is at least ``percent`` percent of their union. A component is named by its smallest id.
 
     A null, empty or blank text has an empty set and links with nothing. Repeated rows link like any copies.
-    A null id never names a component, unless it has no other. Other columns are ignored, and an empty table
-    gives no rows.
+    A null id never names a component, unless it has no other. A very long text is held whole by one task, with
+    eight bytes for each shingle. Other columns are ignored, and an empty table gives no rows.
 
     Args:
         group_tokens: about how many tokens the members of one group hold together. It does not change the result.

@@ -1,17 +1,22 @@
 from __future__ import annotations
 
 from collections import Counter
+from functools import partial
 from itertools import pairwise
 from pathlib import Path
 from random import Random
 
+import numpy as np
 import pyarrow as pa
+import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from hashmark.llm import counting
-from hashmark.llm.components import LINKS, connected_components
+from hashmark.llm.components import LINKS, connected_components, nearest_first_forest
 from hashmark.llm.scratch import Scratch
 from hashmark.llm.words import split_words
-from hashmark.runtime import shared_folder
+from hashmark.runtime import run_concurrently, shared_folder
 from tests.llm.corpora import documents, prose
 
 
@@ -24,10 +29,7 @@ def test_components_of_a_long_path_and_a_large_star(spark, configure):
     assert found == dict.fromkeys(range(1, 300), 0) | dict.fromkeys([9999, *range(1001, 3000)], 1000)
 
 
-def test_every_batch_learns_the_corpus_wide_counts(spark, monkeypatch):
-    monkeypatch.setattr(counting, "KEYS_PER_RANGE", 3000)
-    rows = [(number, prose(Random(number), 80)) for number in range(30)] + [(30, "x " * 70_000), (31, "")]
-
+def word_totals(spark, rows: list[tuple], partitions: int = 3) -> set[tuple[str, int]]:
     def finish(batch: pa.RecordBatch, counts) -> pa.RecordBatch:
         words = split_words(batch["text"])
         return pa.record_batch({"word": words.vocabulary.take(words.codes), "total": counts})
@@ -36,11 +38,54 @@ def test_every_batch_learns_the_corpus_wide_counts(spark, monkeypatch):
         return split_words(batch["text"]).hashes()
 
     with Scratch(spark) as scratch:
-        texts = documents(spark, rows).select("text")
+        texts = documents(spark, rows, partitions).select("text")
         found = counting.map_with_counts(scratch, texts, keys_of, finish, "word string, total long", bytes_per_key=6)
-        expected = Counter(word for _, text in rows for word in text.split())
-        saturated = {(word, min(count, counting.MAX_COUNT)) for word, count in expected.items()}
-        assert set(map(tuple, found.distinct().collect())) == saturated
+        return set(map(tuple, found.distinct().collect()))
+
+
+@pytest.mark.parametrize("fan_out", [1024, 4, 3], ids=["one hop", "two hops", "three hops"])
+def test_every_batch_learns_the_corpus_wide_counts(spark, monkeypatch, fan_out):
+    monkeypatch.setattr(counting, "KEYS_PER_RANGE", 2000)
+    monkeypatch.setattr(counting, "FAN_OUT", fan_out)
+    rows = [(number, prose(Random(number), 80)) for number in range(30)] + [(30, "x " * 70_000), (31, "")]
+    expected = Counter(word for _, text in rows for word in text.split())
+    assert word_totals(spark, rows) == {(word, min(count, counting.MAX_COUNT)) for word, count in expected.items()}
+
+
+def test_messages_grow_in_proportion_to_the_corpus(spark, configure, monkeypatch):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "1")
+    monkeypatch.setattr(counting, "KEYS_PER_RANGE", 200)
+    monkeypatch.setattr(counting, "FAN_OUT", 16)
+    exchange, messages = counting._exchange, Counter()
+
+    def counted(*arguments):
+        replies = exchange(*arguments)
+        messages[size] += replies.count()
+        return replies
+
+    monkeypatch.setattr(counting, "_exchange", counted)
+    for size in (50, 200):
+        word_totals(spark, [(number, prose(Random(number), 200)) for number in range(size)])
+    # With a message from each batch to each range, the larger corpus would take over 20,000.
+    assert all(count < 2 * 16 * 1.2 * size for size, count in messages.items())
+
+
+@given(st.lists(st.tuples(st.integers(0, 25), st.integers(0, 25)).filter(lambda link: link[0] != link[1])))
+def test_the_forest_has_the_links_that_join_something_new(links):
+    labels, expected = list(range(26)), []
+    for a, b in links:
+        expected.append(labels[a] != labels[b])
+        labels = [labels[a] if label == labels[b] else label for label in labels]
+    assert nearest_first_forest(np.array(links, int).reshape(-1, 2).T).tolist() == expected
+
+
+def test_writes_side_by_side_leave_the_session_as_it_was(spark):
+    before = spark.conf.getAll
+    with Scratch(spark) as scratch:
+        scratch.store(spark.range(1))
+        settings = spark.conf.getAll
+        run_concurrently(spark, [partial(scratch.store, spark.range(10**power)) for power in range(6)])
+    assert spark.conf.getAll == settings and before.items() <= settings.items()
 
 
 def test_scratch_tables_are_removed(spark):
