@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,6 +24,9 @@ _PARQUET_OPTIONS = {
     "parquet.enable.dictionary": "false",
 }
 
+_settings_lock = threading.Lock()
+_earlier_settings: WeakKeyDictionary[SparkSession, list[str]] = WeakKeyDictionary()
+
 
 def store(df: DataFrame, path: str | None = None) -> DataFrame:
     """Write ``df`` as a new table, by default in the shared folder, and read it back.
@@ -28,15 +35,25 @@ def store(df: DataFrame, path: str | None = None) -> DataFrame:
     """
     spark = df.sparkSession
     path = output_folder(spark, path)
-    earlier = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with _releasing_shuffles(spark):
         df.write.options(**_PARQUET_OPTIONS).parquet(path)
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, earlier)
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Spark has this setting only per session, so of several writes side by side, the last to end restores it."""
+    with _settings_lock:
+        earlier = _earlier_settings.setdefault(spark, [])
+        earlier.append(spark.conf.get(_SHUFFLE_CLEANUP))
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        with _settings_lock:
+            spark.conf.set(_SHUFFLE_CLEANUP, earlier.pop())
+
+
 class Scratch:
     """Intermediate tables that are removed at the end of a ``with`` block."""
 
