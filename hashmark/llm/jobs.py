@@ -76,7 +76,10 @@ def style_tree_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_span_removal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in strings of 400 bytes that occur twice, and a digest of the rest."""
+    """How much of each document lies in strings of 400 bytes that occur twice, and the rest, with its digest.
+
+    In ``kept_text``, what a cut leaves of a character becomes U+FFFD.
+    """
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)
     return remove_repeats(read_table(spark, data_dir, "documents")).select(
         "doc_id",
@@ -84,6 +87,8 @@ def repeated_span_removal(spark: SparkSession, data_dir: str) -> DataFrame:
         removed.alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        (F.size("spans") > 0).alias("has_repeats"),
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("kept_text"),
     )
 
 

@@ -62,6 +62,7 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, shard_bytes: i
     occurrences go, overlapping ones and those in one document too. A match never crosses documents.
 
     A null text is empty, and a null id is carried along. Repeated rows are occurrences of each other.
+    A very long text is cut into segments by one task, whose memory grows in step with it, and indexed by many.
     Other columns are ignored, and an empty table gives no rows.
 
     Args:
