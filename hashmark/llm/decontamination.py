@@ -1,7 +1,8 @@
 """Finding documents that contain test items of a benchmark, also with their passages reordered.
 
-Documents and items are joined on seeds: runs of ``min_match`` words. Where the shared seeds could cover
-enough of an item, the two are tiled, and the tiles' share of the item's words is its coverage.
+Documents and items are joined on seeds: runs of ``min_match`` words. An item joins only on its rarer seeds,
+so a common phrase pairs nothing. Where the shared seeds could cover enough of an item, the two are tiled, and
+the tiles' share of the item's words is its coverage. Neither filter loses a pair that tiling would accept.
 """
 
 from __future__ import annotations
@@ -12,20 +13,22 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hashmark.llm.documents import DOC, beside, keyed_texts, updated_rows, whole_text
 from hashmark.llm.scratch import Scratch, store
 from hashmark.llm.string_tiling import Tile, greedy_tiles
-from hashmark.llm.vectors import small_batches
+from hashmark.llm.vectors import ranges, small_batches
 from hashmark.llm.words import normal_words
+from hashmark.operators.joins import broadcast_if_small, look_up
 
 MIN_MATCH = 4
 MIN_COVERAGE = 0.5
 
 # The bitmap of the benchmark's seeds has a fixed size. A larger benchmark only lets more seeds into the join.
 _BITMAP_WORDS = 2**21
+_ITEM_SEEDS = "item long, n_words long, place long, seed long"
 _TILES = pa.list_(pa.struct([(name, pa.int64()) for name in Tile._fields]))
 
 
@@ -35,8 +38,9 @@ def find_leaks(
     """Every ``doc`` key and ``item_id`` with a ``coverage`` of at least ``min_coverage``, and their ``tiles``.
 
     Words are runs of letters and digits in lower case, and tiles are placed by word. A null text is empty,
-    and an item with fewer than ``min_match`` words matches nothing. Items with the same text count as the one
-    with the smallest id, and repeated documents as one.
+    and an item with fewer than ``min_match`` words matches nothing; ``untestable_items`` lists those. Items with
+    the same text count as the one with the smallest id, and repeated documents as one. A very long text is tiled
+    whole, by one task, once for each item that it may hold.
     """
     if min_match < 1 or not 0 < min_coverage <= 1:
         raise ValueError("min_match must be positive, and min_coverage above 0 and at most 1")
@@ -45,21 +49,21 @@ def find_leaks(
     items = items.agg(F.min("item_id").cast("long").alias("item_id"))
     with Scratch(docs.sparkSession) as scratch:
         items = scratch.store(items.withColumn("item", F.monotonically_increasing_id()))
-        seeds = scratch.store(items.mapInArrow(partial(_item_seeds, min_match), "item long, n_words long, seed long"))
-        bitmap = docs.sparkSession.sparkContext.broadcast(_seed_bitmap(seeds))
-        shared = texts.mapInArrow(partial(_doc_seeds, min_match, bitmap), f"{DOC}, seed long").join(seeds, "seed")
-        # Each seed of an item covers at most its own words.
-        pairs = shared.groupBy("doc", "item", "n_words").count()
-        pairs = pairs.where(F.col("count") * min_match / F.col("n_words") >= min_coverage)
-        paired = pairs.join(items.withColumnRenamed("text", "item_text"), "item").join(texts, "doc")
-        tiled = paired.select("doc", "item", "item_id", "text", "item_text").mapInArrow(
+        seeds = scratch.store(items.mapInArrow(partial(_item_seeds, min_match), _ITEM_SEEDS))
+        pairs = scratch.store(_candidates(scratch, texts, seeds, min_match, min_coverage))
+        suspects = texts.join(broadcast_if_small(pairs.select("doc")), "doc", "semi").dropDuplicates(["doc"])
+        paired = pairs.join(items.withColumnRenamed("text", "item_text"), "item").join(suspects, "doc")
+        tiled = paired.select("doc", "item_id", "text", "item_text").mapInArrow(
             partial(_tile, min_match),
-            f"{DOC}, item long, item_id long, coverage double, "
+            f"{DOC}, item_id long, coverage double, "
             "tiles array<struct<item_start: long, doc_start: long, length: long>>",
         )
-        leaks = store(tiled.where(F.col("coverage") >= min_coverage).dropDuplicates(["doc", "item"]).drop("item"))
-        bitmap.unpersist()
-        return leaks
+        return store(tiled.where(F.col("coverage") >= min_coverage))
+
+
+def untestable_items(benchmark: DataFrame, min_match: int = MIN_MATCH) -> DataFrame:
+    """The benchmark's rows that have too few words for a tile. Clean documents would hold them by chance."""
+    return benchmark.where(F.regexp_count(whole_text(), F.lit(r"[\p{L}\p{M}\p{N}]+")) < min_match)
 
 
 def flag_contaminated(
@@ -94,12 +98,40 @@ def drop_contaminated(
     return updated_rows(beside(docs, leaks).where(F.isnull("count")))
 
 
+def _candidates(scratch: Scratch, texts: DataFrame, seeds: DataFrame, min_match: int, min_coverage: float) -> DataFrame:
+    """Each ``doc`` and ``item`` whose shared seeds could reach the coverage."""
+    bitmap = texts.sparkSession.sparkContext.broadcast(_seed_bitmap(seeds))
+    held = scratch.store(texts.mapInArrow(partial(_doc_seeds, min_match, bitmap), f"{DOC}, seed long"))
+    bitmap.unpersist()
+    met = held.join(_rare_seeds(seeds, held, min_match, min_coverage), "seed").select("doc", "item").distinct()
+    shared = met.join(seeds, "item").join(held, ["doc", "seed"], "semi").groupBy("doc", "item", "n_words").count()
+    # Each seed of an item covers at most its own words.
+    return shared.where(F.col("count") * min_match / F.col("n_words") >= min_coverage).select("doc", "item")
+
+
+def _rare_seeds(seeds: DataFrame, held: DataFrame, min_match: int, min_coverage: float) -> DataFrame:
+    """Each ``item`` with enough of its rarest seeds that all the others together cover too few of its words."""
+    found = look_up(seeds, held.groupBy("seed").count(), ["seed"]).dropna()
+    words = found.withColumn("word", F.explode(F.sequence("place", F.col("place") + min_match - 1)))
+    words = words.groupBy("item", "n_words", "word").agg(F.max("count").alias("commonest"))
+    covered = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("commonest"))) / F.col("n_words")
+    needed = words.withColumn("covered", covered).where(F.col("covered") >= min_coverage)
+    limits = needed.groupBy("item").agg(F.max("commonest").alias("highest"))
+    return found.join(limits, "item").where("count <= highest").select("item", "seed").distinct()
+
+
 def _item_seeds(min_match: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
         words = normal_words(batch["text"])
         owners, seeds = words.shingles(min_match)
+        counts = np.bincount(owners)
         yield pa.record_batch(
-            {"item": batch["item"].take(owners), "n_words": words.counts()[owners], "seed": seeds.view(np.int64)}
+            {
+                "item": batch["item"].take(owners),
+                "n_words": words.counts()[owners],
+                "place": ranges(np.zeros_like(counts), counts),
+                "seed": seeds.view(np.int64),
+            }
         )
 
 
@@ -126,7 +158,7 @@ def _tile(min_match: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
         items, docs = (_word_hashes(batch[column]) for column in ("item_text", "text"))
         tilings = [greedy_tiles(item, doc, min_match) for item, doc in zip(items, docs)]
         coverage = [sum(tile.length for tile in tiles) / len(item) for tiles, item in zip(tilings, items)]
-        found = batch.select(["doc", "item", "item_id"]).append_column("coverage", pa.array(coverage))
+        found = batch.select(["doc", "item_id"]).append_column("coverage", pa.array(coverage))
         yield found.append_column("tiles", pa.array(tilings, _TILES))
 
 

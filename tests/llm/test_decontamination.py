@@ -3,10 +3,12 @@ from __future__ import annotations
 from random import Random
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from hashmark.llm.decontamination import drop_contaminated, flag_contaminated
+from hashmark.llm import decontamination
+from hashmark.llm.decontamination import drop_contaminated, find_leaks, flag_contaminated, untestable_items
 from hashmark.llm.string_tiling import greedy_tiles
 from tests.llm.corpora import documents, prose
 
@@ -62,6 +64,52 @@ def test_whole_reordered_and_partial_passages(spark):
     ]
 
 
+def all_pairs(rows: list[tuple], items: list[tuple], min_match: int, min_coverage: float) -> list[tuple]:
+    """Every leak, from tiling each document with each item."""
+    leaks = []
+    for doc_id, text in rows:
+        for item_id, item in items:
+            tiles = plain_tiles(item.split(), text.split(), min_match)
+            if (coverage := sum(length for *_, length in tiles) / len(item.split())) >= min_coverage:
+                leaks.append((doc_id, item_id, coverage, tiles))
+    return leaks
+
+
+def found_leaks(spark, rows: list[tuple], items: list[tuple], *settings) -> list[tuple]:
+    leaks = find_leaks(documents(spark, rows), spark.createDataFrame(items, ITEMS), *settings)
+    return sorted(leaks.select("doc.doc_id", "item_id", "coverage", "tiles").collect())
+
+
+def test_a_phrase_in_every_item_and_document_joins_nothing(spark, monkeypatch):
+    random, phrase, rare_seeds, joined = Random(24), "which of the following is true", decontamination._rare_seeds, []
+    items = [(number, f"{phrase} {prose(random, 10)}") for number in range(30)]
+    rows = [(number, f"{prose(random, 3)} {phrase} {prose(random, 3)}") for number in range(90)]
+    rows += [(100 + number, " ".join([*item.split()[-number % 10 - 10 :], phrase])) for number, item in items]
+
+    def counted(seeds, held, *settings):
+        rare = rare_seeds(seeds, held, *settings)
+        joined.append(held.join(rare, "seed").count())
+        return rare
+
+    monkeypatch.setattr(decontamination, "_rare_seeds", counted)
+    assert found_leaks(spark, rows, items, 4, 0.5) == all_pairs(rows, items, 4, 0.5) != []
+    # All seeds would give 10,800 rows for the phrase alone.
+    assert joined[0] < 200
+
+
+@pytest.mark.parametrize("settings", [(3, 0.7), (2, 1.0)])
+def test_texts_of_few_different_words_equal_all_pairs_tiling(spark, settings):
+    random = Random(25)
+    texts = [" ".join(random.choices("abcde", [9, 5, 3, 1, 1], k=random.randint(6, 14))) for _ in range(110)]
+    rows, items = list(enumerate(texts[:80])), list(enumerate(sorted(set(texts[80:]))))
+    assert found_leaks(spark, rows, items, *settings) == all_pairs(rows, items, *settings) != []
+
+
+def test_items_too_short_for_a_tile_are_listed(spark):
+    benchmark = spark.createDataFrame([(1, "One, two: 3!"), (2, "it's é 4"), (3, None)], ITEMS)
+    assert sorted(row.item_id for row in untestable_items(benchmark).collect()) == [1, 3]
+
+
 def test_clean_rows_keep_all_their_columns(spark, awkward, awkward_rows):
     leaked = awkward_rows[-4][1]
     kept = drop_contaminated(awkward, spark.createDataFrame([(1, leaked)], ITEMS))
