@@ -14,7 +14,7 @@ from __future__ import annotations
 from bisect import bisect_right
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from itertools import accumulate
 from math import sumprod
 
@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hashmark.llm.documents import doc_id, whole_text
-from hashmark.llm.scratch import store
+from hashmark.llm.scratch import Scratch, store
 from hashmark.llm.tokenizing import Encoder, load_encoder
 from hashmark.llm.vectors import (
     binary_array,
@@ -117,6 +117,20 @@ class Schedule:
         rounds = np.arange(self.round_of(queue, first + count - 1) - start + 1)
         return start + rounds, np.diff(np.minimum((deficit + (rounds + 1) * quantum) // _CREDIT, count), prepend=0)
 
+    def progress(self, rounds: np.ndarray | int) -> np.ndarray:
+        """How many tokens the rounds would send if queues could send fractions. It never falls as the rounds rise."""
+        dry, sent = self._dry_points
+        return np.minimum(np.interp(rounds, dry, sent), sent.take(np.searchsorted(dry, rounds), mode="clip"))
+
+    @cached_property
+    def _dry_points(self) -> tuple[np.ndarray, np.ndarray]:
+        """The start and the rounds at which queues run dry, and the progress at each."""
+        rates = np.array(self.quanta) / _CREDIT
+        dry = np.array(self.totals) / rates
+        order = np.argsort(dry)
+        dry, rates = np.append(0, dry[order]), np.cumsum((rates * self.counts)[order[::-1]])[::-1]
+        return dry, np.append(0, np.cumsum(rates * np.diff(dry)))
+
 
 def pack_mixture(
     docs: DataFrame,
@@ -126,15 +140,18 @@ def pack_mixture(
     length: int = SEQUENCE_LENGTH,
     max_queues: int | None = None,
     partition_tokens: int = PARTITION_TOKENS,
+    scratch: Scratch | None = None,
 ) -> DataFrame:
     """Pack all tokens into sequences: ``sequence_id``, ``n_tokens``, ``input_ids`` and the ``pieces`` in them.
 
     ``input_ids`` holds little-endian 32-bit ids. Every sequence but the last is full. The last is padded with
     ``end_id``, unless its length is a power of two. Each token is used once, so when a source runs dry, the
-    others share its room in proportion. A queue sends its documents in the order of the input.
+    others share its room in proportion. A queue sends its documents in the order of the input. In a round, sources
+    with a weight come first, then larger ones before smaller, and equally large ones go by name, with null first.
 
     A null text is empty and gives the end id alone. A null source is a source, and a null id is carried along.
-    Repeated rows are packed as often as they occur. Other columns are ignored, and an empty table gives no rows.
+    Repeated rows are packed as often as they occur. A very long text is tokenized whole by one task, and cut across
+    as many sequences as it needs. Other columns are ignored, and an empty table gives no rows.
 
     Args:
         weights: the relative share of each ``source``. By default, and for sources that are not named, it is
@@ -142,6 +159,8 @@ def pack_mixture(
         max_queues: by default every source has its own queue. If given, only so many of the largest do, besides
             those with a weight, and all others share one.
         partition_tokens: about how many tokens are packed at a time. It does not change the result.
+        scratch: holds the tokens that the result reads, if it is used only inside that block. By default they
+            stay in the shared folder.
     """
     if length < 1 or any(not weight > 0 for weight in (weights or {}).values()):
         raise ValueError("the length and all weights must be positive")
@@ -149,22 +168,19 @@ def pack_mixture(
     texts = docs.select(doc_id(), F.col("source").cast("string"), F.make_valid_utf8(whole_text()).alias("text"))
     schema = "source string, n_tokens long, doc_ids array<long>, doc_tokens array<long>, ids binary"
     runs = texts.mapInArrow(partial(_tokenize, encoder), schema)
-    runs = store(runs.withColumn("run", F.monotonically_increasing_id()))
+    keep = scratch.store if scratch else store
+    runs = keep(runs.withColumn("run", F.monotonically_increasing_id()))
 
     queues, schedule = _plan_queues(runs, weights or {}, length, max_queues)
     # Wrapped in a struct, a null source finds its queue like any other.
     key = F.struct("source").alias("key")
     queued = look_up(runs.select("run", "n_tokens", key), queues.select(key, "queue"), ["key"]).drop("key")
     span = max(1, partition_tokens // length) * length
-    positions = docs.sparkSession.range(span, sumprod(schedule.totals, schedule.counts), span)
-    cuts = positions.mapInArrow(partial(_find_cuts, schedule), "cut array<long>").collect()
-    deal = partial(_deal, schedule, sorted(tuple(row.cut) for row in cuts))
-    placed = running_total(queued, ["queue"], ["run"], "n_tokens")
-    shares = placed.mapInArrow(deal, ", ".join(f"{name} long" for name in _SHARE))
+    shares = _shares(running_total(queued, ["queue"], ["run"], "n_tokens"), schedule, span)
 
     width = encoder.dtype.itemsize
     ids = F.substring("ids", (F.col("skip") * width + 1).cast("int"), (F.col("count") * width).cast("int"))
-    dealt = runs.join(broadcast_if_small(store(shares)), "run").withColumn("ids", ids)
+    dealt = runs.join(broadcast_if_small(keep(shares)), "run").withColumn("ids", ids)
     return dealt.groupBy("part").applyInArrow(
         lambda rows: _fill(rows, schedule, span, length, encoder.dtype, end_id),
         f"sequence_id long, n_tokens long, input_ids binary, pieces array<{PIECE}>",
@@ -211,23 +227,50 @@ def _plan_queues(
     return queues, Schedule.of([*weighted.values(), *totals], shares, counts, length)
 
 
-def _find_cuts(schedule: Schedule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _shares(runs: DataFrame, schedule: Schedule, span: int) -> DataFrame:
+    """Divide the runs among the partitions of ``span`` tokens, by a range join on the rounds that each of them covers.
+
+    Rounds are binned into zones of about one partition's tokens, so a run meets only the partitions near its own.
+    """
+    parts = runs.sparkSession.range(-(-sumprod(schedule.totals, schedule.counts) // span))
+    bounds = "zone long, part long, opening array<long>, closing array<long>"
+    parts = parts.mapInArrow(partial(_partitions_by_zone, schedule, span), bounds)
+    runs = runs.selectExpr("run", "queue", "running_total - n_tokens AS begin", "n_tokens")
+    zoned = "run long, queue long, begin long, n_tokens long, zone long"
+    met = runs.mapInArrow(partial(_runs_by_zone, schedule, span), zoned).join(parts, "zone")
+    return met.mapInArrow(partial(_overlaps, schedule, span), ", ".join(f"{name} long" for name in _SHARE))
+
+
+def _partitions_by_zone(schedule: Schedule, span: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each partition's first and last token, once for every zone from the one to the other."""
+    total = sumprod(schedule.totals, schedule.counts)
+    for batch in batches:
+        rows = []
+        for part in batch["id"].to_pylist():
+            opening, closing = schedule.cut_at(part * span), schedule.cut_at(min((part + 1) * span, total) - 1)
+            low, high = (int(schedule.progress(cut[0]) // span) for cut in (opening, closing))
+            rows += (dict(zone=zone, part=part, opening=opening, closing=closing) for zone in range(low, high + 1))
+        yield pa.RecordBatch.from_pylist(rows)
+
+
+def _runs_by_zone(schedule: Schedule, span: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each run, once for every zone in which it sends a token."""
     for batch in batches:
-        yield pa.record_batch({"cut": pa.array(map(schedule.cut_at, batch["id"].to_pylist()), pa.list_(pa.int64()))})
+        fronts = zip(*(batch[name].to_pylist() for name in ("queue", "begin", "n_tokens")))
+        zones = [sorted_distinct(schedule.progress(schedule.turns(*front)[0]) // span) for front in fronts]
+        yield batch.take(owners_of(list(map(len, zones)))).append_column("zone", np.concatenate(zones).astype(np.int64))
 
 
-def _deal(schedule: Schedule, cuts: list[Cut], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Divide each run at the ``cuts``, where the schedule passes from one partition to the next."""
+def _overlaps(schedule: Schedule, span: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         shares = []
         for row in batch.to_pylist():
-            queue, end = row["queue"], row["running_total"]
-            first = begin = end - row["n_tokens"]
-            while first < end:
-                part = bisect_right(cuts, (schedule.round_of(queue, first), queue, first))
-                count = (min(end, schedule.sent_before(queue, cuts[part])) if part < len(cuts) else end) - first
-                shares.append((row["run"], queue, part, first, first - begin, count))
-                first += count
+            queue, begin, (rounds, served, token) = row["queue"], row["begin"], row["closing"]
+            first = max(begin, schedule.sent_before(queue, row["opening"]))
+            end = min(begin + row["n_tokens"], schedule.sent_before(queue, (rounds, served, token + 1)))
+            # A run and a partition may meet in several zones. That of their first common token reports them.
+            if first < end and schedule.progress(schedule.round_of(queue, first)) // span == row["zone"]:
+                shares.append((row["run"], queue, row["part"], first, first - begin, end - first))
         yield pa.record_batch(list(np.array(shares, np.int64).reshape(-1, len(_SHARE)).T), _SHARE)
 
 

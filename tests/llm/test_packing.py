@@ -1,12 +1,15 @@
 from __future__ import annotations
 
 from collections import Counter
+from pathlib import Path
 from random import Random
 
 import numpy as np
 import pytest
 
 from hashmark.llm.packing import pack_mixture
+from hashmark.llm.scratch import Scratch
+from hashmark.runtime import shared_folder
 from tests.llm.corpora import documents, prose, token_ids, tokenizer_file
 
 VOCABULARY = "byte_bpe_50k.json"
@@ -68,6 +71,19 @@ def test_each_of_many_sources_carries_its_own_deficit(spark):
     assert len(totals) == 400 and stream == round_robin(totals, quanta)
 
 
+def test_many_partitions_change_nothing_and_send_nothing_more_to_the_driver(spark, monkeypatch):
+    random, collected = Random(26), []
+    docs = documents(spark, [(number, prose(random, 30), ("web", "books", None)[number % 3]) for number in range(60)])
+    settings = {"weights": {"web": 1, "books": 1e-7, None: 0.1}, "length": 16}
+    expected, collect = packed(docs, **settings), type(docs).collect
+    monkeypatch.setattr(type(docs), "collect", lambda table: collected.append(rows := collect(table)) or rows)
+    tables_before = set(Path(shared_folder(spark)).glob("output-*"))
+    with Scratch(spark) as scratch:
+        assert packed(docs, partition_tokens=16, scratch=scratch, **settings) == expected
+    assert len(expected) > 200 and max(map(len, collected[:-1])) <= 3
+    assert set(Path(shared_folder(spark)).glob("output-*")) == tables_before
+
+
 @pytest.mark.parametrize("text, size", [("a b c", 4), ("a b", 1024)])
 def test_the_last_sequence_is_padded_unless_it_is_a_power_of_two(spark, text, size):
     assert [len(sequence.input_ids) // 4 for sequence in packed(documents(spark, [(1, text)]))] == [size]
