@@ -6,9 +6,9 @@ is asked how much each term says about each protected entity:
     IC(e)     = -log P(e)                  the information in the entity
     PMI(e; t) = log (P(e | t) / P(e))      how much of that the term gives away
 
-P(e) is the share of all words that stand near a mention of the entity, and P(e | t) is that share among the
-occurrences of the term. A term discloses the entity if PMI >= IC / alpha. In the documents that mention the
-entity, such a term is generalised to its stem if the stem discloses nothing, and is otherwise removed.
+P(e) is the share of all documents that mention the entity, and P(e | t) is that share among the documents that
+hold the term, however often and wherever. A term discloses the entity if PMI >= IC / alpha > 0. In the documents
+that mention the entity, such a term is generalised to its stem if the stem discloses nothing, and is otherwise removed.
 """
 
 from __future__ import annotations
@@ -26,12 +26,12 @@ from hashmark.llm.scratch import Scratch, store
 from hashmark.operators.joins import broadcast_if_small, look_up
 
 ALPHA = 1.05
-CONTEXT_WORDS = 10
 STEM_LETTERS = 3
 
 REMOVED = "[REMOVED]"
 TERM = "term"
 
+_STEM_MARK = "*"
 _TERM_PATTERN = r"[\p{L}\p{M}]+"
 _BETWEEN_TERMS = r"[^\p{L}\p{M}]+"
 _SPANS = "array<struct<kind: string, start: int, end: int, replacement: string>>"
@@ -81,34 +81,31 @@ PERSONAL_DATA = {
 }
 
 
-def sanitise(
-    docs: DataFrame,
-    kinds: Mapping[str, EntityKind] = PERSONAL_DATA,
-    alpha: float = ALPHA,
-    context_words: int = CONTEXT_WORDS,
-) -> DataFrame:
+def sanitise(docs: DataFrame, kinds: Mapping[str, EntityKind] = PERSONAL_DATA, alpha: float = ALPHA) -> DataFrame:
     """All rows and columns, with the sanitised ``text`` and the ``spans`` of the original that were replaced.
 
     A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points, and a ``replacement``. Spans are
-    listed by kind, with the disclosing terms last, and then by start. Those of different kinds may overlap.
-    A document that mentions no entity is never changed.
+    listed by kind, with the disclosing terms last, and then by start. Those of different kinds may overlap, but
+    a term inside a mention gets none. A document that mentions no entity is never changed.
 
-    A null text stays null and has no spans. Null ids and repeated rows are sanitised like any other. A column
-    named ``spans`` is replaced, and an empty table gives no rows.
+    A null text stays null and has no spans. Null ids are sanitised like any other, and repeated rows count as so
+    many documents. A very long text is rewritten by one task, in time that grows with its words times its distinct
+    disclosing terms. A column named ``spans`` is replaced, and an empty table gives no rows.
 
     Args:
         alpha: 1 acts only on terms that give an entity away entirely; larger values act on more.
-        context_words: how many words on each side of a mention, up to the next match of its kind, are near it.
     """
     if alpha < 1:
         raise ValueError("alpha must be at least 1")
     texts = keyed_texts(docs)
     with Scratch(docs.sparkSession) as scratch:
-        mentions = scratch.store(_mentions(texts, kinds, context_words))
-        risks = scratch.store(disclosing_terms(scratch, texts, mentions, alpha))
+        mentions = scratch.store(_mentions(texts, kinds))
         masks = F.concat(F.lit("["), F.upper("kind"), F.lit("]")).alias("replacement")
         found = mentions.select("doc", "kind", "start", "end", masks)
-        found = found.unionByName(_term_spans(scratch, texts, mentions, risks))
+        found = found.unionByName(_term_spans(texts, scratch.store(_replacements(scratch, texts, mentions, alpha))))
+        is_mention = F.col("kind") != TERM
+        masked_to = F.max(F.when(is_mention, F.col("end")).otherwise(0)).over(Window.partitionBy("doc").orderBy("start"))
+        found = found.withColumn("needed", is_mention | (F.col("end") > masked_to)).where("needed")
         rank = F.array_position(F.lit([*kinds, TERM]), F.col("kind"))
         span = F.struct("kind", "start", "end", "replacement")
         listed = F.sort_array(F.collect_list(record(rank=rank, span=span))).span
@@ -121,42 +118,65 @@ def sanitise(
     )
 
 
-def disclosing_terms(scratch: Scratch, texts: DataFrame, mentions: DataFrame, alpha: float) -> DataFrame:
-    """Each ``kind`` and ``entity`` with every ``term`` that discloses it, and whether the ``stem_discloses`` it too."""
-    # Spellings are lower-cased after counting, when there are far fewer of them.
-    spellings = texts.select(F.explode(F.split("text", _BETWEEN_TERMS)).alias("spelling")).groupBy("spelling").count()
-    terms = spellings.where("spelling != ''").groupBy(F.lower("spelling").alias("term"))
-    terms = scratch.store(terms.agg(F.sum("count").alias("anywhere")).withColumn("stem", _stem("term")))
-    all_words = terms.agg(F.sum("anywhere")).first()[0] or 1
-    stems = terms.groupBy("stem").agg(F.sum("anywhere").alias("stem_anywhere"))
+def _replacements(scratch: Scratch, texts: DataFrame, mentions: DataFrame, alpha: float) -> DataFrame:
+    """For each ``doc`` with disclosing terms, the ``changes``: a map from their spellings to what replaces them."""
+    subjects = scratch.store(_subjects(mentions))
+    exposed = texts.join(broadcast_if_small(subjects), "doc")
+    risks = scratch.store(_disclosing_clues(texts, exposed, alpha))
+    is_stem = F.col("clue").endswith(_STEM_MARK)
+    terms = risks.where(~is_stem).toDF("subject", "term")
+    stems = risks.where(is_stem).toDF("subject", "stem").withColumn("stem_discloses", F.lit(True))
+
+    spelt = exposed.select("doc", "subject", F.explode(_spellings()).alias("spelling"))
+    risky = spelt.withColumn("term", F.lower("spelling")).join(broadcast_if_small(terms), ["subject", "term"])
+    risky = look_up(risky.withColumn("stem", _stem(F.col("term"))), broadcast_if_small(stems), ["subject", "stem"])
+    removed = F.bool_or(F.col("stem_discloses") | (F.length("term") <= STEM_LETTERS))
+    replacement = F.when(removed, REMOVED).otherwise(_stem(F.col("spelling"))).alias("replacement")
+    changes = F.map_from_entries(F.collect_list(F.struct("spelling", "replacement"))).alias("changes")
+    return risky.groupBy("doc", "spelling").agg(replacement).groupBy("doc").agg(changes)
+
+
+def _subjects(mentions: DataFrame) -> DataFrame:
+    """Each ``doc`` with every ``subject`` that it mentions, and the number of documents ``with_subject``.
 
+    Entities that occur in just the same documents are disclosed by the same terms, so they form one subject.
+    A directory of a thousand addresses then meets its words once, and not a thousand times.
+    """
     entity = ["kind", "entity"]
-    near = mentions.select(*entity, "copies", F.explode("context").alias("term")).groupBy(*entity, "term")
-    near = scratch.store(near.agg(F.sum("copies").alias("near")))
-    entities = near.groupBy(*entity).agg(F.sum("near").alias("words_near"))
-    near_stems = near.groupBy(*entity, _stem("term").alias("stem")).agg(F.sum("near").alias("stem_near"))
+    holders = mentions.select(*entity, "doc", "copies").distinct()
+    subjects = holders.groupBy(*entity)
+    subjects = subjects.agg(F.bit_xor(F.xxhash64("doc")).alias("subject"), F.sum("copies").alias("with_subject"))
+    return look_up(holders, subjects, entity).select("doc", "subject", "with_subject").distinct()
+
 
-    information = -F.log(F.col("words_near") / all_words)
+def _disclosing_clues(texts: DataFrame, exposed: DataFrame, alpha: float) -> DataFrame:
+    """Each ``subject`` with every ``clue``, a term or a stem, that discloses it."""
+    terms = F.transform(_spellings(), lambda spelling: F.lower(spelling))
+    clue = F.explode(let(terms, lambda own: F.array_union(own, F.transform(own, _stem)))).alias("clue")
+    anywhere = texts.select(clue).groupBy("clue").agg(F.count("*").alias("with_clue"))
+    together = exposed.select("subject", "with_subject", clue)
+    together = together.groupBy(*together.columns).agg(F.count("*").alias("with_both"))
 
-    def discloses(close: str, anywhere: str) -> Column:
-        return F.log(F.col(close) / F.col(anywhere)) + information >= information / alpha
+    information = -F.log(F.col("with_subject") / (texts.count() or 1))
+    mutual_information = F.log(F.col("with_both") / F.col("with_clue")) + information
+    risks = look_up(together, anywhere, ["clue"]).where((mutual_information >= information / alpha) & (information > 0))
+    return risks.select("subject", "clue")
 
-    risks = look_up(look_up(near, terms, ["term"]), entities, entity)
-    risks = look_up(look_up(risks.where(discloses("near", "anywhere")), stems, ["stem"]), near_stems, [*entity, "stem"])
-    stem_discloses = discloses("stem_near", "stem_anywhere") | (F.col("stem") == F.col("term"))
-    return risks.select(*entity, "term", stem_discloses.alias("stem_discloses"))
 
+def _spellings() -> Column:
+    return F.array_except(F.split("text", _BETWEEN_TERMS), F.array(F.lit("")))
 
-def _stem(term: str) -> Column:
-    return F.substring(term, 1, STEM_LETTERS)
+
+def _stem(term: Column) -> Column:
+    return F.concat(F.substring(term, 1, STEM_LETTERS), F.lit(_STEM_MARK))
 
 
 def _cut_at(pattern: str) -> Column:
-    """Each ``match`` in the text, with the text ``before`` and ``after`` it up to the neighbouring matches."""
+    """Each ``match`` in the text, with the text ``before`` it back to the last match."""
 
     def with_gaps(gaps: Column) -> Column:
         matches = F.regexp_extract_all("text", F.lit(pattern), 0)
-        return F.transform(matches, lambda match, i: record(number=i, match=match, before=gaps[i], after=gaps[i + 1]))
+        return F.transform(matches, lambda match, i: record(number=i, match=match, before=gaps[i]))
 
     return let(F.split("text", pattern), with_gaps)
 
@@ -171,24 +191,18 @@ def _placed(matches: DataFrame, *keys: str) -> DataFrame:
     return matches.withColumn("end", end).withColumn("start", F.col("end") - F.length("match"))
 
 
-def _mentions(texts: DataFrame, kinds: Mapping[str, EntityKind], context_words: int) -> DataFrame:
-    """Each valid match: its place, ``entity``, ``context`` terms, and the number of ``copies`` of its row."""
-
-    def terms_in(gap: Column) -> Column:
-        return F.regexp_extract_all(gap, F.lit(_TERM_PATTERN), 0)
+def _mentions(texts: DataFrame, kinds: Mapping[str, EntityKind]) -> DataFrame:
+    """Each valid match: its place, its ``entity``, and the number of ``copies`` of its row."""
 
     def described(name: str, kind: EntityKind) -> Column:
         def describe(found: Column) -> Column:
-            sides = (F.reverse(terms_in(found.before)), terms_in(found.after))
-            nearest = F.concat(*(F.slice(side, 1, context_words) for side in sides))
-            context = F.transform(nearest, lambda term: F.lower(term))
             return record(
                 kind=name,
                 number=found.number,
                 match=found.match,
                 advance=_advance(found),
                 entity=kind.identity(found.match),
-                context=F.when(kind.valid(found.match), context),
+                valid=kind.valid(found.match),
             )
 
         return F.when(F.col("text").contains(kind.clue), F.transform(_cut_at(kind.pattern), describe))
@@ -196,20 +210,11 @@ def _mentions(texts: DataFrame, kinds: Mapping[str, EntityKind], context_words:
     found = F.flatten(F.array_compact(F.array(*(described(name, kind) for name, kind in kinds.items()))))
     matches = texts.select("doc", F.inline(found))
     matches = matches.groupBy(*matches.columns).agg(F.count("*").alias("copies"))
-    return _placed(matches, "doc", "kind").where("context IS NOT NULL")
-
-
-def _term_spans(scratch: Scratch, texts: DataFrame, mentions: DataFrame, risks: DataFrame) -> DataFrame:
-    """The occurrences of disclosing terms in the documents that mention their entities."""
-    exposed = mentions.join(risks, ["kind", "entity"], "left_semi")
-    exposed = scratch.store(exposed.select("doc", "kind", "entity").distinct())
-    affected = texts.join(broadcast_if_small(exposed.select("doc")), "doc", "left_semi")
-    spellings = affected.select("doc", F.explode(F.array_distinct(F.split("text", _BETWEEN_TERMS))).alias("spelling"))
-    risky = spellings.withColumn("term", F.lower("spelling")).join(broadcast_if_small(risks), "term")
-    risky = risky.join(exposed, ["doc", "kind", "entity"]).groupBy("doc", "spelling")
-    replacement = F.when(F.bool_or("stem_discloses"), REMOVED).otherwise(F.concat(_stem("spelling"), F.lit("*")))
-    changes = F.map_from_entries(F.collect_list(F.struct("spelling", "replacement"))).alias("changes")
-    plans = scratch.store(risky.agg(replacement.alias("replacement")).groupBy("doc").agg(changes))
+    return _placed(matches, "doc", "kind").where("valid")
+
+
+def _term_spans(texts: DataFrame, plans: DataFrame) -> DataFrame:
+    """Every occurrence of the spellings that a document's plan ``changes``."""
 
     def locate(words: Column) -> Column:
         def describe(hits: Column, hit: Column, place: Column) -> Column:

@@ -6,6 +6,7 @@ import hashlib
 import math
 import re
 from collections import Counter
+from functools import cache, partial
 from random import Random
 
 from hashmark.llm import jobs
@@ -39,25 +40,27 @@ def plain_report(doc_id: int | None, text: str | None) -> tuple:
     return doc_id, *map(len, spans), hashlib.sha256(",".join(sum(spans, [])).encode()).hexdigest()
 
 
-def plain_replacements(texts: list[str], address: str) -> dict[str, str]:
-    """What becomes of each term that discloses an address, which no text holds twice."""
-    anywhere, near = Counter(), Counter()
-    for text in texts:
-        anywhere.update(re.findall(WORD, text.lower()))
-        if address in text:
-            before, after = (re.findall(WORD, side) for side in text.lower().split(address))
-            near.update(before[-10:] + after[:10])
-    information = -math.log(near.total() / anywhere.total())
+def plain_sanitised(texts: list[str], alpha: float = 1.05) -> list[str]:
+    """The texts, whose only entities are addresses, with every term tried against every address."""
+    address = PLAIN_RULES["email"][0]
+    entities = [{match[0].lower() for match in re.finditer(address, text)} for text in texts]
+    clues = [{clue for term in re.findall(WORD, text.lower()) for clue in (term, f"{term[:3]}*")} for text in texts]
 
-    def disclose(terms: list[str]) -> bool:
-        share = sum(near[term] for term in terms) / sum(anywhere[term] for term in terms)
-        return math.log(share) + information >= information / 1.05
+    @cache
+    def discloses(clue: str, entity: str) -> bool:
+        prior = sum(entity in own for own in entities) / len(texts)
+        holders = [entity in own for own, held in zip(entities, clues) if clue in held]
+        return math.log(sum(holders) / len(holders) / prior) >= -math.log(prior) / alpha > 0
 
-    def replacement(term: str) -> str:
-        kin = [other for other in anywhere if other[:3] == term[:3]]
-        return "[REMOVED]" if len(term) <= 3 or disclose(kin) else f"{term[:3]}*"
+    def replaced(own: set[str], word: re.Match) -> str:
+        term = word[0].lower()
+        if not any(discloses(term, entity) for entity in own):
+            return word[0]
+        vague = len(term) > 3 and not any(discloses(f"{term[:3]}*", entity) for entity in own)
+        return f"{word[0][:3]}*" if vague else "[REMOVED]"
 
-    return {term: replacement(term) for term in near if disclose([term])}
+    masked = (re.sub(WORD, partial(replaced, own), re.sub(address, "\0", text)) for text, own in zip(texts, entities))
+    return [text.replace("\0", "[EMAIL]") for text in masked]
 
 
 def test_base_spans_equal_a_plain_search(spark, awkward_rows, tmp_path):
@@ -78,13 +81,11 @@ def test_disclosing_terms_are_generalised_or_removed(spark):
     rows += [(number, f"ask the harbour at noon today {prose(random, 300)}") for number in range(16, 90)]
     rows += [(90, "Quixley alone"), *((number, "Zanzibar z@isle.example") for number in range(91, 96))]
     found = {row.doc_id: row for row in sanitise(documents(spark, rows)).collect()}
-    changes = plain_replacements([text for _, text in rows], "q@ship.example")
-    sides = rows[0][1].removesuffix("QUIXLEY").split(note)
-    before, after = (re.sub(WORD, lambda word: changes.get(word[0], word[0]), side) for side in sides)
-    assert found[1].text == f"{before}ask the Har* [REMOVED] at [EMAIL] today{after}[REMOVED]"
+    assert [found[number].text for number, _ in rows] == plain_sanitised([text for _, text in rows])
+    assert "ask the Har* [REMOVED] at [EMAIL] today" in found[1].text and found[1].text.endswith("😀 [REMOVED]")
     replaced = [rows[0][1][span.start : span.end] for span in found[1].spans]
-    before, after = ([word for word in side.split() if word in changes] for side in sides)
-    assert replaced == ["q@ship.example", *before, "Harpooner", "Quixley", *after, "QUIXLEY"]
+    changed = [word for word, now in zip(rows[0][1].split(), found[1].text.split()) if word != now]
+    assert replaced == sorted(changed, key=lambda word: "@" not in word)
     assert all((found[number].text, found[number].spans) == (text, []) for number, text in rows[15:90])
     assert found[91].text == "[REMOVED] [EMAIL]"
 
@@ -95,6 +96,32 @@ def test_an_entity_in_one_text_is_judged_too(spark):
     assert found == {**dict(rows), 1: "write to [REMOVED] at [EMAIL]"}
 
 
+def test_a_name_goes_however_often_and_however_far_from_its_address(spark):
+    filler = "and so on " * 30
+    rows = [(1, f"Quixley {filler}q@ship.example {filler}Quixley {filler}Quixley")]
+    rows += [(number, "quite so and on") for number in range(2, 40)]
+    found = dict(sanitise(documents(spark, rows)).select("doc_id", "text").collect())
+    assert found == {**dict(rows), 1: f"Qui* {filler}[EMAIL] {filler}Qui* {filler}Qui*"}
+
+
+def test_several_entities_equal_the_plain_counts(spark):
+    random, texts = Random(27), []
+    people = [(f"{prose(random, 1).title()}xq", f"user{number}@mail.example") for number in range(12)]
+    for _ in range(150):
+        parts = [prose(random, 25), *(name for name, _ in people if random.random() < 0.02)]
+        for name, address in random.sample(people, random.choice([0, 0, 1, 3])):
+            parts += [address] * random.randint(1, 2) + [name] * random.randint(0, 3)
+        texts.append(" ".join(random.sample(parts, len(parts))))
+    texts.append(" ".join(f"{prose(random, 2)} member{number}@club.example" for number in range(200)))
+    rows = sorted([*enumerate(texts), *enumerate(texts[:20])])
+    found = sanitise(documents(spark, rows), alpha=1.2).orderBy("doc_id").collect()
+    assert [row.text for row in found] == plain_sanitised([text for _, text in rows], 1.2)
+
+
+def test_an_entity_in_every_document_is_given_away_by_nothing(spark):
+    assert sanitise(documents(spark, [(1, "write to z@isle.example")])).first().text == "write to [EMAIL]"
+
+
 def test_overlaps_nulls_and_very_long_runs(spark):
     runs = " x ".join(["1 " * 200_000, "7" * 200_000 + ".", "a" * 200_000 + "@", "+1" + "." * 200_000])
     rows = [(1, "\ufeffsee 10.0.0.1@host.example, +1 555 010.0.0.12!"), (2, None), (3, "")]
