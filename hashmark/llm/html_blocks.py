@@ -3,30 +3,41 @@
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from dataclasses import dataclass, field
 from html import unescape
 
+# The priors that markup gives an element: it is named as furniture; it is named after some, or may wrap a whole
+# page; its name has a word that furniture and articles both use.
+FURNITURE, SUSPECT, DOUBTFUL = 0.002, 0.2, 0.7
+
 # Elements by the part that they play in a page.
 _CONTAINERS = frozenset(
     "article aside center details dialog div fieldset footer form header main menu nav section table td".split()
 )
-_PROSE = frozenset(
-    "address blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre summary th tr ul".split()
-)
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_PROSE = _HEADINGS.union("address blockquote caption dd dl dt figcaption figure li ol p pre summary th tr ul".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_FURNITURE = frozenset(
-    "aside audio button canvas dialog footer form header label menu nav object select svg template video".split()
-)
+_CONTROLS = frozenset("audio button canvas label object select svg template video".split())
+_TAG_PRIORS = dict.fromkeys("aside dialog footer header menu nav".split(), FURNITURE) | {"form": SUSPECT}
 _CLOSED_BY_NEXT = {tag: kin for kin in ({"li"}, {"dd", "dt"}, {"td", "th"}, {"tr"}) for tag in kin}
 _LISTS = frozenset("dl menu ol table ul".split())
 
-# Words in a class, id or role by which authors mark what is not the article.
+# Words in a class, id or role: those by which authors mark what is not the article; those that can also be its
+# topic, as in "market-share"; and those that only say where or how something is shown.
 _FURNITURE_WORDS = frozenset(
-    """ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies disqus footer masthead menu modal nav navbar navigation newsletter
-    notice pager pagination popup promo related replies reply share sharing sidebar social sponsor sponsored subscribe
-    toolbar widget""".split()
+    """ad ads adsbygoogle advert advertisement adverts breadcrumb breadcrumbs comment comments complementary contentinfo
+    disqus footer masthead modal nav navbar pager pagination popup promo sidebar sponsored toolbar widget""".split()
+)
+_AMBIGUOUS_WORDS = frozenset(
+    """advertising alert banner consent cookie cookies menu navigation newsletter notice related replies reply share
+    sharing social sponsor subscribe""".split()
+)
+_LAYOUT_WORDS = frozenset(
+    """area articles bar block bottom box buttons container form icons item left link links list main media page panel
+    posts primary reader right section signup site slot stories top user wrap wrapper""".split()
 )
+_KNOWN_WORDS = _FURNITURE_WORDS | _AMBIGUOUS_WORDS | _LAYOUT_WORDS
 # A name that starts with one of these, as in "has-sidebar", describes the layout around the element.
 _QUALIFIERS = frozenset("category has no tag with without".split())
 
@@ -41,17 +52,28 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_MAX_DEPTH = 256
+
+# What the open elements make of the text inside them, as bits.
+_UNSEEN, _MARKED, _LINK, _HEADING, _PARAGRAPH = (1 << bit for bit in range(5))
 
 
 @dataclass
 class Node:
-    """An element that shapes the layout. ``label`` tells it from its siblings, and is the same on other pages."""
+    """An element that shapes the layout. ``label`` tells it from its siblings, and is the same on other pages.
+
+    ``prior`` is how likely its own markup makes it content. Of its own characters, ``linked`` are in links and
+    ``body`` in neither links nor headings. ``structured`` says that some are in paragraphs, headings, lists or cells.
+    """
 
     parent: int
     label: str
-    furniture: bool = False
+    prior: float = 1.0
     in_article: bool = False
+    is_main: bool = False
+    headline: bool = False
+    structured: bool = False
+    linked: int = 0
+    body: int = 0
     children: dict[str, int] = field(default_factory=dict)
 
 
@@ -66,18 +88,19 @@ class Page:
 def parse_page(html: str) -> Page:
     """Split a page into blocks, with character references decoded and white space reduced to single spaces.
 
-    Containers, and other elements with a class or id, become nodes. Plain paragraphs, headings and lists
-    belong to the node around them. Scripts, styles, comments and the title give no text.
+    Containers, and other block elements with a class or id, become nodes, at any depth. Plain paragraphs, headings
+    and lists belong to the node around them. An inline element never splits a block. Scripts, styles, comments, the
+    title, controls and hidden inline elements give no text.
     """
     reader, pieces = _Reader(), _MARKUP.split(html)
-    reader.text.append(unescape(pieces[0]))
+    reader.read(pieces[0])
     for closing, tag, attributes, text in zip(pieces[2::5], pieces[3::5], pieces[4::5], pieces[5::5]):
         if closing:
             reader.close(tag.lower())
         elif tag:
             reader.open(tag.lower(), attributes)
         if text:
-            reader.text.append(unescape(text))
+            reader.read(text)
     reader.end_block()
     return reader.page
 
@@ -85,80 +108,110 @@ def parse_page(html: str) -> Page:
 class _Reader:
     def __init__(self) -> None:
         self.page = Page([Node(-1, "")], [])
-        self.text: list[str] = []
-        # The open elements, and the node to which the text of each belongs.
-        self.tags, self.owners = [""], [0]
+        self.pieces: list[tuple[str, int]] = []
+        # The open elements, each with the node and the bits of its text, and where each tag is among them.
+        self.stack: list[tuple[str, int, int]] = [("", 0, 0)]
+        self.depths: dict[str, list[int]] = defaultdict(list)
+
+    def read(self, text: str) -> None:
+        if not (bits := self.stack[-1][2]) & _UNSEEN:
+            self.pieces.append((unescape(text), bits))
 
     def end_block(self) -> None:
-        if self.text:
-            if block := " ".join("".join(self.text).split()):
-                self.page.blocks.append((self.owners[-1], block))
-            self.text.clear()
+        pieces, self.pieces = self.pieces, []
+        if not pieces or not (block := " ".join("".join(text for text, _ in pieces).split())):
+            return
+        sizes = [(size, bits) for text, bits in pieces if (size := len(text.strip()))]
+        all_marked = all(bits & _MARKED for _, bits in sizes)
+        owner = self._add_node("span", "", FURNITURE) if all_marked else self.stack[-1][1]
+        node = self.page.nodes[owner]
+        for size, bits in sizes:
+            node.linked += size if bits & _LINK else 0
+            node.body += 0 if bits & (_LINK | _HEADING) else size
+            node.structured |= bool(bits & (_PARAGRAPH | _HEADING))
+        node.headline |= bool(self.depths["h1"])
+        self.page.blocks.append((owner, block))
 
     def open(self, tag: str, attributes: str) -> None:
-        if tag in _VOID or tag in ("html", "head", "body"):
-            if tag in ("br", "hr"):
-                self.end_block()
-            return
-        plain_link = tag == "a" and "class" not in attributes
-        names, marked = _read_attributes(attributes) if attributes and not plain_link else ("", False)
-        is_block = tag in _PROSE or tag in _CONTAINERS
-        if not is_block and (not marked and tag not in _FURNITURE or attributes.endswith("/")):
-            # An inline element is followed only inside one of its own kind, whose end tag it must not be taken for.
-            if tag in self.tags:
-                self._push(tag, self.owners[-1])
-            return
-        self.end_block()
-        if is_block:
-            self._close_implied(tag)
-        plain = tag in _PROSE and not marked and (not names or self.page.nodes[self.owners[-1]].in_article)
-        self._push(tag, self.owners[-1] if plain else self._add_node(tag, names, marked))
+        if tag in _PROSE or tag in _CONTAINERS:
+            self._open_block(tag, attributes)
+        elif tag in ("br", "hr"):
+            self.end_block()
+        elif tag not in _VOID and tag not in ("html", "head", "body") and not attributes.endswith("/"):
+            self._open_inline(tag, attributes)
 
     def close(self, tag: str) -> None:
-        if tag not in self.tags:
+        if not self.depths[tag]:
             if tag == "p":
                 self.end_block()
             return
-        depth = len(self.tags) - 1 - self.tags[::-1].index(tag)
-        if tag in _PROSE or self.owners[depth - 1] != self.owners[-1]:
+        closed = [name for name, _, _ in self.stack[self.depths[tag][-1] :]]
+        if not _PROSE.isdisjoint(closed) or not _CONTAINERS.isdisjoint(closed):
             self.end_block()
-        del self.tags[depth:], self.owners[depth:]
-
-    def _push(self, tag: str, owner: int) -> None:
-        if len(self.tags) == _MAX_DEPTH:
-            # As in browsers, deeper elements become siblings.
-            del self.tags[-1], self.owners[-1]
-        self.tags.append(tag)
-        self.owners.append(owner)
+        del self.stack[-len(closed) :]
+        for name in closed:
+            self.depths[name].pop()
+
+    def _open_inline(self, tag: str, attributes: str) -> None:
+        _, prior, hidden = _read_attributes(tag, attributes)
+        own = _UNSEEN * (hidden or tag in _CONTROLS) | _MARKED * (prior <= SUSPECT)
+        own |= _LINK * (tag == "a" and "href" in attributes.lower())
+        # A plain inline element is followed only inside one of its own kind, whose end tag it must not be taken for.
+        if own or self.depths[tag]:
+            self._push(tag, self.stack[-1][1], self.stack[-1][2] | own)
+
+    def _open_block(self, tag: str, attributes: str) -> None:
+        self.end_block()
+        self._close_implied(tag)
+        (_, owner, bits), (names, prior, hidden) = self.stack[-1], _read_attributes(tag, attributes)
+        in_article = self.page.nodes[owner].in_article
+        # The header of an article holds its headline.
+        prior = min(prior, 1 if tag == "header" and in_article else _TAG_PRIORS.get(tag, 1))
+        if hidden or bits & (_UNSEEN | _MARKED):
+            prior = min(prior, SUSPECT)
+        if tag in _CONTAINERS or prior < 1 or names and not in_article:
+            owner = self._add_node(tag, names, prior)
+        kind = _HEADING if tag in _HEADINGS else _PARAGRAPH if tag in _PROSE or tag == "td" else 0
+        self._push(tag, owner, bits & _LINK | kind)
+
+    def _push(self, tag: str, owner: int, bits: int) -> None:
+        self.depths[tag].append(len(self.stack))
+        self.stack.append((tag, owner, bits))
 
     def _close_implied(self, tag: str) -> None:
-        if "p" in self.tags:
+        if self.depths["p"]:
             self.close("p")
         if siblings := _CLOSED_BY_NEXT.get(tag):
-            nearest = next((name for name in reversed(self.tags) if name in siblings or name in _LISTS), None)
+            nearest = max(siblings | _LISTS, key=lambda name: self.depths[name][-1:])
             if nearest in siblings:
                 self.close(nearest)
 
-    def _add_node(self, tag: str, names: str, marked: bool) -> int:
-        parent, kind = self.page.nodes[self.owners[-1]], f"{tag}.{names}"
+    def _add_node(self, tag: str, names: str, prior: float) -> int:
+        above, kind = self.stack[-1][1], f"{tag}.{names}"
+        parent = self.page.nodes[above]
         parent.children[kind] = ordinal = parent.children.get(kind, 0) + 1
-        # The header of an article holds its headline, and some sites wrap even their main element in a form.
-        headline = tag == "header" and "article" in self.tags
-        furniture = tag != "main" and (parent.furniture or marked or tag in _FURNITURE and not headline)
         in_article = parent.in_article or tag in ("article", "main")
-        self.page.nodes.append(Node(self.owners[-1], f"{kind}#{ordinal}", furniture, in_article))
+        self.page.nodes.append(Node(above, f"{kind}#{ordinal}", prior, in_article, tag == "main"))
         return len(self.page.nodes) - 1
 
 
-def _read_attributes(attributes: str) -> tuple[str, bool]:
-    """The words of an element's class, id and role, and whether it is marked as furniture or hidden."""
-    words, marked = [], False
+def _read_attributes(tag: str, attributes: str) -> tuple[str, float, bool]:
+    """The words of an element's class, id and role, the prior that they give it, and whether it is hidden."""
+    words, prior, hidden = [], 1.0, False
     for attribute, *forms in _ATTRIBUTE.findall(attributes):
         attribute, value = attribute.lower(), "".join(forms)
-        if attribute in ("class", "id", "role"):
+        # The id of a heading is made of its own words.
+        if attribute in ("class", "role") or attribute == "id" and tag not in _HEADINGS:
             for name in value.split():
                 parts = [part.lower() for part in _NAME_WORD.findall(name)]
-                marked |= not _FURNITURE_WORDS.isdisjoint(parts) and parts[0] not in _QUALIFIERS
+                prior = min(prior, _name_prior(parts))
                 words += parts
-        marked |= attribute == "hidden" or attribute == "style" and "display:none" in value.replace(" ", "")
-    return ".".join(words), marked
+        hidden |= attribute == "hidden" or attribute == "style" and "display:none" in value.replace(" ", "")
+    return ".".join(words), prior, hidden
+
+
+def _name_prior(words: list[str]) -> float:
+    plain = not _FURNITURE_WORDS.isdisjoint(words)
+    if not plain and _AMBIGUOUS_WORDS.isdisjoint(words) or words[0] in _QUALIFIERS:
+        return 1.0
+    return FURNITURE if _KNOWN_WORDS.issuperset(words) else SUSPECT if plain else DOUBTFUL

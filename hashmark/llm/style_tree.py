@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 
 from hashmark.llm.documents import whole_text
 from hashmark.llm.html_blocks import parse_page
-from hashmark.llm.scratch import store
+from hashmark.llm.scratch import Scratch, store
 from hashmark.llm.vectors import small_batches
 from hashmark.operators.joins import broadcast_if_small, look_up
 
@@ -33,60 +33,76 @@ MIN_IMPORTANCE = 0.5
 
 # How much of a branch's importance comes from below it when its node has one style. More styles lower it.
 _ATTENUATION = 0.9
-# What is left of the importance of text outside the article, on a page that marks one.
+# What is left of the importance of text outside the article, on a page that marks one, and of text in links.
 _OUTSIDE_ARTICLE = 0.25
+_ALL_LINKS = 0.05
+# So many characters that stand alone, about two sentences, are as likely content as not.
+_STANDALONE_CHARS = 150
 
 _HOST = re.compile(r"(?:[a-z][a-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:]*)")
-_PARSED = """
-    page_id long, url string, layout long,
+_STRUCTURE = """
+    layout long,
     nodes array<struct<
-        node: long, parent: int, style: long, has_text: boolean, furniture: boolean, in_article: boolean
+        node: long, parent: int, style: long, has_text: boolean, prior: double,
+        in_article: boolean, is_main: boolean, headline: boolean, structured: boolean
     >>,
-    features array<struct<node: long, feature: long, chars: long>>,
-    blocks array<struct<owner: int, text: string>>
+    amounts array<struct<linked: long, body: long>>,
+    features array<struct<node: long, feature: long, chars: long>>
 """
+_CONTENT = "page_id long, url string, layout long, blocks array<struct<owner: int, text: string>>"
 
 
 def extract_main_text(pages: DataFrame, min_importance: float = MIN_IMPORTANCE) -> DataFrame:
     """Each row's ``page_id``, ``url`` and ``text``: the blocks outside unimportant branches, one per line.
 
     Entropy cannot tell reader comments or rotating adverts from an article, and knows nothing of a host with
-    one page. So markup is weighed in as well: what a page marks as furniture has no importance, and what
-    lies outside an article that it marks has little.
+    one page. So it is weighted by priors: an element's markup, its share of link text, and whether it is a short
+    text apart from the main content. None of them is ever zero, and nothing around the main content counts against it.
 
-    Null or empty HTML gives an empty text. Pages without a url or host form one site. Null ids are carried
-    along, and repeated rows each get their row. Other columns are ignored, and an empty table gives no rows.
+    Null or empty HTML gives an empty text. Pages without a url or host form one site. Null ids are carried along,
+    and repeated rows each get their row. Of nodes that tie for the main content, the first in the page wins. A very
+    long or deep page is read whole by one task, in linear time. Other columns are ignored, and an empty table gives
+    no rows.
 
     Args:
         min_importance: the share of the importance of a page's main content that a branch needs to stay.
     """
-    html = F.make_valid_utf8(whole_text("html")).alias("html")
-    schema = StructType.fromDDL(_PARSED)
-    rows = pages.select(F.col("page_id").cast("long"), F.make_valid_utf8("url").alias("url"), html)
-    parsed = store(rows.mapInArrow(partial(_parse, to_arrow_schema(schema)), schema))
-
-    # Pages with the same nodes lose the same branches, so each such layout is judged once.
-    nodes = parsed.select("layout", F.posexplode("nodes")).select("layout", "pos", "col.*").distinct()
-    nodes = look_up(nodes, site_style_tree(parsed), ["node"])
-    layouts = nodes.groupBy("layout").agg(F.sort_array(F.collect_list(F.struct("pos", *nodes.drop("pos").columns))))
-    verdicts = store(layouts.mapInArrow(partial(_judge, min_importance), "layout long, kept binary"))
+    with Scratch(pages.sparkSession) as scratch:
+        structures = scratch.store(page_structures(pages))
+        # Pages with the same nodes lose the same branches, so each such layout is judged once.
+        nodes = structures.select("layout", F.posexplode("nodes")).select("layout", "pos", "col.*").distinct()
+        nodes = look_up(nodes, site_style_tree(structures), ["node"])
+        listed = F.sort_array(F.collect_list(F.struct("pos", *nodes.drop("pos").columns)))
+        layouts = nodes.groupBy("layout").agg(listed)
+        verdicts = store(layouts.mapInArrow(partial(_judge, min_importance), "layout long, kept binary"))
 
     def stays(block: Column) -> Column:
         return F.substring("kept", block.owner + 1, F.lit(1)) == F.lit(b"\x01")
 
-    text = F.array_join(F.filter("blocks", stays).text, "\n")
-    return parsed.join(broadcast_if_small(verdicts), "layout").select("page_id", "url", text.alias("text"))
+    text = F.array_join(F.filter("blocks", stays).text, "\n").alias("text")
+    return _parsed(pages, _CONTENT).join(broadcast_if_small(verdicts), "layout").select("page_id", "url", text)
+
+
+def page_structures(pages: DataFrame) -> DataFrame:
+    """What each page adds to the tree of its site: its ``nodes``, and the ``features`` that stand for their texts."""
+    return _parsed(pages, _STRUCTURE)
 
 
-def site_style_tree(parsed: DataFrame) -> DataFrame:
-    """Each ``node``'s number of ``styles``, importance in ``presentation`` and ``content``, and mean ``chars``."""
-    styles = parsed.select(F.inline("nodes")).groupBy("node", "style").count()
+def site_style_tree(structures: DataFrame) -> DataFrame:
+    """Each ``node``'s number of ``styles`` and its importance in ``presentation`` and ``content``.
+
+    Beside them are its mean ``chars`` per page, the mean ``body`` among those, and the share that is ``linked``.
+    """
+    nodes = structures.select(F.inline(F.arrays_zip("nodes", "amounts"))).select("nodes.*", "amounts.*")
+    amounts = [F.sum(name).alias(name) for name in ("linked", "body")]
+    styles = nodes.groupBy("node", "style").agg(F.count("*").alias("count"), *amounts)
     styles = styles.groupBy("node").agg(
         F.sum("count").alias("pages"),
         F.count("*").alias("styles"),
         F.sum(F.col("count") * F.log("count")).alias("sameness"),
+        *amounts,
     )
-    features = parsed.select(F.inline("features")).groupBy("node", "feature")
+    features = structures.select(F.inline("features")).groupBy("node", "feature")
     features = features.agg(F.count("*").alias("count"), F.sum("chars").alias("chars"))
     spread = F.sum(F.col("chars") * F.log("count")).alias("spread")
     features = features.groupBy("node").agg(F.sum("chars").alias("chars"), spread)
@@ -98,20 +114,31 @@ def site_style_tree(parsed: DataFrame) -> DataFrame:
         ((F.log("pages") - F.col("sameness") / F.col("pages")) / base).alias("presentation"),
         F.zeroifnull(1 - F.col("spread") / F.col("chars") / base).alias("content"),
         F.zeroifnull(F.col("chars") / F.col("pages")).alias("chars"),
+        (F.col("body") / F.col("pages")).alias("body"),
+        F.least(F.zeroifnull(F.col("linked") / F.col("chars")), F.lit(1.0)).alias("linked"),
     )
 
 
 def important_nodes(nodes: list[dict], min_importance: float) -> list[bool]:
     """Whether the text of each node of a layout stays. A node comes after its parent."""
-    has_text = [node["has_text"] and not node["furniture"] for node in nodes]
-    marks_article = any(text and node["in_article"] for text, node in zip(has_text, nodes))
-    outside = _OUTSIDE_ARTICLE if marks_article else 1
-    content = [node["content"] * (1 if node["in_article"] else outside) for node in nodes]
-    chars = [node["chars"] * text for node, text in zip(nodes, has_text)]
-    main = max(range(len(nodes)), key=lambda i: (has_text[i], nodes[i]["in_article"], content[i] * chars[i]))
+    main = _main_node(nodes)
+    if main is None:
+        return [False] * len(nodes)
+    trunk, above = set(), main
+    while above >= 0:
+        trunk.add(above)
+        above = nodes[above]["parent"]
+
+    priors, beside_main, content = [], [], []
+    for i, node in enumerate(nodes):
+        priors.append(1 if i in trunk else node["prior"] * priors[node["parent"]])
+        beside_main.append(i in (main, nodes[main]["parent"]) or i not in trunk and beside_main[node["parent"]])
+        support = 1 if i == main else _support(node, beside_main[i] or i in trunk, nodes[main]["in_article"])
+        content.append(node["content"] * priors[i] * support)
     threshold = min_importance * content[main]
 
     # A branch weighs the importance of all text in it by its amount, and blends in its own presentation.
+    chars = [node["chars"] * node["has_text"] * prior for node, prior in zip(nodes, priors)]
     weighted = [importance * amount for importance, amount in zip(content, chars)]
     branch, inner = [0.0] * len(nodes), {node["parent"] for node in nodes}
     for i, node in reversed(list(enumerate(nodes))):
@@ -121,14 +148,36 @@ def important_nodes(nodes: list[dict], min_importance: float) -> list[bool]:
             weighted[node["parent"]] += max(weighted[i], branch[i] * chars[i])
             chars[node["parent"]] += chars[i]
 
-    trunk = set()
-    while main >= 0:
-        trunk.add(main)
-        main = nodes[main]["parent"]
     alive = []
     for i, node in enumerate(nodes):
         alive.append(i in trunk or alive[node["parent"]] and branch[i] >= threshold)
-    return [living and text and importance >= threshold for living, text, importance in zip(alive, has_text, content)]
+    return [living and importance >= threshold for living, importance in zip(alive, content)]
+
+
+def _main_node(nodes: list[dict]) -> int | None:
+    """The node with the most important running text; none if the page has only scraps in its furniture."""
+    priors, scores = [], {}
+    for i, node in enumerate(nodes):
+        priors.append(1 if node["is_main"] or not i else node["prior"] * priors[node["parent"]])
+        if node["has_text"] and (node["in_article"] or priors[i] * (node["body"] + 1) >= 1):
+            scores[i] = node["content"] * priors[i] * _support(node, True, True) * (node["body"] + 1)
+    return max(scores, key=scores.get, default=None)
+
+
+def _support(node: dict, near_main: bool, marks_article: bool) -> float:
+    """How far a node's place and kind of text speak for it. Links count against an article only where markup does."""
+    unlinked = 1 if node["in_article"] and node["prior"] == 1 else 1 - (1 - _ALL_LINKS) * node["linked"]
+    if node["in_article"]:
+        return unlinked
+    belongs = node["headline"] or node["structured"] and near_main
+    length = 1 if belongs else node["chars"] ** 3 / (node["chars"] ** 3 + _STANDALONE_CHARS**3)
+    return unlinked * length * (_OUTSIDE_ARTICLE if marks_article else 1)
+
+
+def _parsed(pages: DataFrame, columns: str) -> DataFrame:
+    html, schema = F.make_valid_utf8(whole_text("html")).alias("html"), StructType.fromDDL(columns)
+    rows = pages.select(F.col("page_id").cast("long"), F.make_valid_utf8("url").alias("url"), html)
+    return rows.mapInArrow(partial(_parse, to_arrow_schema(schema)), schema)
 
 
 def _parse(schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,14 +186,14 @@ def _parse(schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
 
 
 def _describe(page_id: int | None, url: str | None, html: str) -> dict:
-    """What one page adds to its site's tree, and its blocks."""
+    """A page's structure and content."""
     page, ids, nodes = parse_page(html), [], []
     for node in page.nodes:
         ids.append(_hash(f"{ids[node.parent]}/{node.label}" if ids else _HOST.match((url or "").strip().lower())[1]))
     owners = {owner for owner, _ in page.blocks}
     for i, node in enumerate(page.nodes):
-        style = _hash(" ".join(node.children))
-        nodes.append((ids[i], node.parent, style, i in owners, node.furniture, node.in_article))
+        traits = node.prior, node.in_article, node.is_main, node.headline, node.structured
+        nodes.append((ids[i], node.parent, _hash(" ".join(node.children)), i in owners, *traits))
     # Without their digits, the dates and counters of a template are the same on every page.
     features = defaultdict(int)
     for owner, text in page.blocks:
@@ -154,6 +203,7 @@ def _describe(page_id: int | None, url: str | None, html: str) -> dict:
         "url": url,
         "layout": _hash(repr(nodes)),
         "nodes": nodes,
+        "amounts": [(node.linked, node.body) for node in page.nodes],
         "features": [(*key, chars) for key, chars in features.items()],
         "blocks": page.blocks,
     }

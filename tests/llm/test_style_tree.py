@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from collections import Counter
+import math
+import re
+from collections import Counter, defaultdict
+from html import unescape
 from random import Random
 
 import pyarrow.parquet as pq
@@ -11,12 +14,15 @@ from pyspark.sql import functions as F
 
 from hashmark.llm import jobs
 from hashmark.llm.html_blocks import parse_page
-from hashmark.llm.style_tree import extract_main_text
+from hashmark.llm.style_tree import extract_main_text, page_structures, site_style_tree
 from tests.llm.corpora import prose
 
+PAGES = "page_id long, url string, html string"
+STORY = "The council met on Tuesday and agreed to mend the bridge before winter."
+
 
 def extracted(spark, rows: list[tuple]) -> list[tuple]:
-    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    pages = spark.createDataFrame(rows, PAGES)
     pages = pages.withColumns(dict.fromkeys(["text", "layout", "nodes", "kept"], F.lit("extra")))
     return [(row.page_id, row.text) for row in extract_main_text(pages).collect()]
 
@@ -62,13 +68,84 @@ def test_markup_decides_where_entropy_cannot(spark):
     assert Counter(extracted(spark, rows)) == Counter(expected)
 
 
-def test_sample_pages_give_their_articles(spark, sample_dir):
+def test_markup_never_costs_a_lone_page_its_article(spark):
+    story, links = f"<p>{STORY}</p>", '<a href="/">Home</a> | <a href="/about">About</a>'
+    menu, legal, comments = f"<nav>{links}</nav>", "<div>Copyright 2020</div>", "<p>I disagree with this.</p>" * 300
+    cases = {
+        f'{menu}<article class="post comments-open">{story}</article>{legal}': STORY,
+        f'<div class="content-sidebar-wrap"><article>{story}</article><aside>More</aside></div>{legal}': STORY,
+        f'<form id="aspnetForm">{menu}<div><h1>Title</h1>{story}</div><footer>Legal</footer></form>': f"Title\n{STORY}",
+        '<p>See the <a class="related-link">earlier report</a> for details.</p>': "See the earlier report for details.",
+        f'<article><h2 id="market-share">Market share</h2>{story}</article>': f"Market share\n{STORY}",
+        f"<main><header><h1>Title</h1></header>{story}</main>": f"Title\n{STORY}",
+        f"<div>{links}</div><div>{STORY}</div>{legal}": STORY,
+        f"<div>Home | About</div><div><h1>Title</h1></div><div>{story}</div>{legal}": f"Title\n{STORY}",
+        f"<div><ul>{f'<li>{links}' * 40}</ul></div><div>{story}</div><div><p>Short.</p></div>": f"{STORY}\nShort.",
+        f'<article>{story}<section id="market-share"><p>It fell.</p></section></article>': f"{STORY}\nIt fell.",
+        f'<article>{story}<div class="fb-share">{links}</div><span class="ad">Buy</span></article>': STORY,
+        f'<article>{story}</article><div id="comments"><article>{comments}</article></div>': STORY,
+        f'<article><h1>Title</h1><div class="post-body comments-open">{story}</div></article>': f"Title\n{STORY}",
+        f'<div style="display: none"><label>Never closed<article>{story}</article></div>{legal}': STORY,
+        f"<nav>{links}<main>{story}</main>": STORY,
+        "<p>Press <button>OK</button>to <span hidden>not </span>go on.</p>": "Press to go on.",
+    }
+    rows = [(number, f"https://host{number}.example", html) for number, html in enumerate(cases)]
+    assert dict(extracted(spark, rows)) == dict(enumerate(cases.values()))
+
+
+def test_entropy_keeps_or_drops_a_node_whose_name_is_doubtful(spark):
+    random, rows, expected = Random(28), [], {}
+    for number in range(16):
+        story, note = prose(random, 60), prose(random, 9) if number % 2 else "Tell your friends about us"
+        html = f'<article><p>{story}</p><div class="social-history"><p>{note}</p></div></article>'
+        rows.append((number, f"https://host{number % 2}.example/{number}", html))
+        expected[number] = f"{story}\n{note}" if number % 2 else story
+    assert dict(extracted(spark, rows)) == expected
+
+
+def test_importances_equal_those_of_a_plain_tree(spark):
+    random, rows, styles, texts = Random(29), [], defaultdict(list), defaultdict(list)
+
+    def element(path: tuple) -> str:
+        children = random.sample("abc", random.randint(0, 2)) if len(path) < 3 else []
+        styles[path].append(tuple(children))
+        texts[path].append(text := random.choice(["Welcome", "See you soon", prose(random, 5)]))
+        return text + "".join(f'<div class="{name}">{element((*path, name))}</div>' for name in children)
+
+    for number in range(60):
+        rows.append((number, f"https://{(host := 'xyz'[min(number, 2)])}.example", element((host,))))
+    expected = []
+    for path, seen in styles.items():
+        pages, chars = len(seen), sum(map(len, texts[path]))
+        presentation = -sum(n / pages * math.log(n / pages, pages + 1) for n in Counter(seen).values())
+        spread = sum(len(text) / chars * math.log(texts[path].count(text), pages + 1) for text in texts[path])
+        expected.append((len(set(seen)), presentation, 1 - spread, chars / pages))
+    tree = site_style_tree(page_structures(spark.createDataFrame(rows, PAGES)))
+    found = tree.select("styles", "presentation", "content", "chars").collect()
+    found, expected = (sorted([round(value, 9) for value in node] for node in nodes) for nodes in (found, expected))
+    assert found == expected
+
+
+def test_ties_and_very_long_or_deep_pages(spark):
+    paragraphs = [prose(Random(number), 20) for number in range(20_000)]
+    deep = "<div>" * 3000 + f"<nav>{'<div>' * 500}Home{'</div>' * 500}</nav><p>{STORY}"
+    pages = ["<div>First</div><div>Other</div>", "<nav>Home</nav><article><p>" + "<p>".join(paragraphs), deep]
+    rows = [(number, f"https://host{number}.example", html) for number, html in enumerate(pages)]
+    assert dict(extracted(spark, rows)) == {0: "First", 1: "\n".join(paragraphs), 2: STORY}
+
+
+def test_sample_pages_give_their_articles_with_or_without_telling_markup(spark, sample_dir):
     def article(html: str) -> str:
-        return "\n".join(text for _, text in parse_page(html.split("<article>")[1].split("</article>")[0]).blocks)
+        blocks = re.split("</?(?:h1|p|br)>", re.sub("</?b>", "", html.split("<article>")[1].split("</article>")[0]))
+        return "\n".join(" ".join(unescape(block).split()) for block in blocks if block.strip())
+
+    def stripped(html: str) -> str:
+        return re.sub(r"<(/?)(?:article|nav|footer)>", r"<\1div>", re.sub(' class="[^"]*"', "", html))
 
     pages = pq.read_table(f"{sample_dir}/pages.parquet").to_pylist()
     expected = {page["page_id"]: article(page["html"]) for page in pages}
     assert dict(jobs.style_tree_extraction(spark, sample_dir).select("page_id", "text").collect()) == expected
+    assert dict(extracted(spark, [(page["page_id"], page["url"], stripped(page["html"])) for page in pages])) == expected
 
 
 def test_empty_table(spark):
