@@ -45,6 +45,7 @@ class StoredTable:
         self.schema = schema
         self.key = list(key)
         self.partition = partition
+        self._columns = [f"`{name.replace('`', '``')}`" for name in schema.names]
         parent, name = location.path.rsplit("/", 1)
         self._stages = Location(self.spark, f"{parent}/{_STAGES}/{name}")
 
@@ -58,7 +59,7 @@ class StoredTable:
         if not folders:
             return no_rows(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.location.path)
-        return reader.parquet(*(folder.path for folder in folders)).select(*self.schema.names)
+        return reader.parquet(*(folder.path for folder in folders)).select(*self._columns)
 
     def read_near(self, rows: DataFrame, column: str) -> DataFrame:
         """The stored rows within the range that ``rows`` cover in one column, which lets Spark skip whole files.
@@ -156,11 +157,11 @@ class StoredTable:
 
     def _balanced(self, rows: DataFrame) -> DataFrame:
         """Gather each small partition in one task, and spread a large one over many."""
-        rows = rows.select(*self.schema.names)
+        rows = rows.select(*self._columns)
         return rows.hint("rebalance", self.partition) if self.partition else rows
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        writer = rows.select(*self.schema.names).write
+        writer = rows.select(*self._columns).write
         return writer.partitionBy(self.partition) if self.partition else writer
 
     def _partition_values(self, rows: DataFrame) -> list[int | str]:
