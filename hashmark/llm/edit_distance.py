@@ -12,9 +12,10 @@ from hashmark.llm.vectors import run_starts
 
 _FIRST_MARGIN = 8
 _WIDENING = 16
+# A narrow band is worth trying only if the full one is this many times wider.
+_LEAST_SAVING = 3
 _CHARACTERS_AT_ONCE = 2**18
 _CELLS_AT_ONCE = 2**20
-_COUNTER_BITS = 32
 # Values that no character has, to fill the table before and after a line.
 _BEFORE, _AFTER = -2, -1
 
@@ -42,19 +43,18 @@ def within_distance(
     pairs = [sorted(pair, key=len) for pair in zip(left, right)]
     sizes = np.array([list(map(len, pair)) for pair in pairs], np.int64).reshape(-1, 2)
     gaps, within = sizes[:, 1] - sizes[:, 0], np.zeros(len(pairs), bool)
-    waiting = np.flatnonzero(gaps <= limits)
+    waiting, full_margins = np.flatnonzero(gaps <= limits), (limits - gaps) // 2
     while len(waiting):
-        margins = np.minimum((limits - gaps) // 2, margin)
+        margins = np.where((gaps + 2 * margin) * _LEAST_SAVING <= limits, margin, full_margins)
         # Pairs of about the same length and band width are aligned side by side.
-        lengths = np.log2(sizes[waiting, 0] + _COUNTER_BITS) // 0.5
-        widths = np.log2(gaps[waiting] + 2 * margins[waiting] + _COUNTER_BITS) // 1
+        lengths, widths = np.log2(np.stack([sizes[:, 0], gaps + 2 * margins])[:, waiting] + 16) // 0.5
         order = np.lexsort((widths, lengths))
         waiting = waiting[order]
         starts = run_starts(lengths[order], widths[order], np.cumsum(sizes[waiting, 1]) // _CHARACTERS_AT_ONCE)
         for start, end in pairwise([*starts, len(waiting)]):
             group = waiting[start:end]
             within[group] = _banded_distances([pairs[i] for i in group], gaps[group], margins[group]) <= limits[group]
-        waiting = waiting[~within[waiting] & ((limits - gaps)[waiting] // 2 > margin)]
+        waiting = waiting[(~within & (margins < full_margins))[waiting]]
         margin *= _WIDENING
     return within
 
@@ -63,22 +63,24 @@ def _banded_distances(pairs: list[list[np.ndarray]], gaps: np.ndarray, margins:
     """The cost of each pair's best alignment inside a band that holds its margins.
 
     A column of a distance table is two rows of bits, which say where it ``rises`` and ``falls``. Each pair has
-    a lane of these in one long integer. Its ``middle`` bit lies on the diagonal that leads to the last cell.
+    a lane of these in one long integer. One bit of the lane lies on the ``diagonal`` that leads to the last cell.
     """
-    middle, length = int((gaps + margins).max()), max(len(shorter) for shorter, _ in pairs)
-    width = max(middle + int(margins.max()) + 9, _COUNTER_BITS) // 8 * 8
+    middles, length = gaps + margins, max(len(shorter) for shorter, _ in pairs)
+    # Matches on the diagonal are counted in place, so a lane has room for the digits of that count.
+    digits = np.arange(length.bit_length())
+    width = (int((middles + np.maximum(margins, len(digits))).max()) + 9) // 8 * 8
     # Filling both lines of a pair up with the same characters does not change their distance.
     down, across = (np.full((len(pairs), size), _AFTER, np.int32) for size in (length + width, length))
-    for lane, ((shorter, longer), top) in enumerate(zip(pairs, (middle - gaps).tolist())):
+    for lane, ((shorter, longer), top) in enumerate(zip(pairs, margins.tolist())):
         down[lane, top : top + len(longer)], across[lane, : len(shorter)] = longer, shorter
     places = np.broadcast_to(np.arange(width), (len(pairs), width))
-    above = places < (middle - gaps)[:, None]
+    above = places < margins[:, None]
     down[:, :width][above] = _BEFORE
     narrow = np.min_scalar_type(max(down.max(), across.max(initial=0)) + 2)
     down, across = down.astype(narrow), across.astype(narrow)
 
     # The last bit of each lane stays clear, and keeps carries out of the next.
-    band, falls, units = _as_bits(places < width - 1), _as_bits(above), _as_bits(places == 0)
+    band, falls, diagonal = _as_bits(places < width - 1), _as_bits(above), _as_bits(places == middles[:, None])
     rises, matches, step = band ^ falls, 0, _CELLS_AT_ONCE // places.size + 1
     windows = sliding_window_view(down, width, axis=1).swapaxes(0, 1)[:length]
     for start in range(0, length, step):
@@ -88,9 +90,9 @@ def _banded_distances(pairs: list[list[np.ndarray]], gaps: np.ndarray, margins:
             level = (((equal & rises) + rises ^ rises) | equal) & band
             grows, below = falls | band ^ (level | rises), level >> 1 & band
             rises, falls = level & rises | band ^ (below | grows), below & grows
-            matches += level >> middle & units
-    counters = np.frombuffer(matches.to_bytes(places.size // 8, "little"), np.uint8).reshape(len(pairs), -1)
-    return gaps + length - counters[:, : _COUNTER_BITS // 8].copy().view("<u4")[:, 0]
+            matches += level & diagonal
+    bits = np.unpackbits(np.frombuffer(matches.to_bytes(places.size // 8, "little"), np.uint8), bitorder="little")
+    return gaps + length - np.take_along_axis(bits.reshape(places.shape), middles[:, None] + digits, 1) @ (1 << digits)
 
 
 def _as_bits(mask: np.ndarray) -> int:

@@ -34,7 +34,8 @@ MIN_PERCENT = 80
 
 # Below this, the signatures of similar lines differ as much as those of unrelated ones can.
 _LOWEST_PERCENT = 70
-_BATCH_BYTES = 512 * 1024
+_SIGNED_BYTES = 512 * 1024
+_VERIFIED_BYTES = 6 * 1024**2
 
 
 def remove_repeated_lines(docs: DataFrame, percent: int = MIN_PERCENT, bucket_lines: int = BUCKET_LINES) -> DataFrame:
@@ -99,7 +100,7 @@ def _find_repeats(docs: DataFrame, percent: int, bucket_lines: int) -> DataFrame
 
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The place, digest, size and signature of every line that has words."""
-    for batch in small_batches(batches, max_bytes=_BATCH_BYTES):
+    for batch in small_batches(batches, max_bytes=_SIGNED_BYTES):
         counts, lines = pc.count_substring(batch["text"], "\n").to_numpy() + 1, Lines.of(batch["text"])
         has_words, lines = lines.sizes() > 0, lines.with_words()
         signatures = simhashes(lines)
@@ -126,7 +127,7 @@ def _wordings(texts: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def _verify(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in small_batches(batches, "left_line"):
+    for batch in small_batches(batches, "left_line", _VERIFIED_BYTES):
         similar = are_similar(Lines.of(batch["left_line"]).split(), Lines.of(batch["right_line"]).split(), percent)
         yield spanning_links(batch["left"].to_numpy()[similar], batch["right"].to_numpy()[similar])
 
