@@ -8,9 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hashmark.llm.vectors import small_batches
 from hashmark.operators.joins import broadcast_if_small, look_up
 
 
@@ -54,6 +57,16 @@ def updated_rows(found: DataFrame, **columns: Column) -> DataFrame:
     return found.select(row.alias("row")).select("row.*")
 
 
+def text_score(score: Callable[[pa.Array], np.ndarray], column: str = "text") -> Column:
+    """A number for each whole text, from a function that gets a few megabytes of texts at a time."""
+
+    def score_batch(texts: pa.Array) -> pa.Array:
+        parts = small_batches([pa.record_batch({"text": texts})])
+        return pa.array(np.concatenate([np.empty(0), *(score(part["text"]) for part in parts)]))
+
+    return F.arrow_udf(score_batch, "double")(F.make_valid_utf8(whole_text(column)))
+
+
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with ``value`` computed once. Inside a lambda, Spark would compute it for every element."""
     return F.transform(F.array(value), lambda bound: use(bound))[0]

@@ -1,137 +1,127 @@
 """A bag-of-subwords classifier (Joulin et al., 2017; Bojanowski et al., 2017), in NumPy.
 
 A text is the mean of the vectors of its words' character n-grams, and a linear softmax classifies that
-mean. A misspelt word shares most n-grams with the right spelling, and so most of its vector.
+mean. A misspelt word shares most n-grams with the right spelling, and so most of its vector. Every n-gram has
+a row in one hashed table, and a training step touches only the rows of its own texts.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import replace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from hashmark.llm.vectors import GOLDEN, mix, offsets_of, owners_of, ranges, run_starts
+from hashmark.llm.subwords import Bags, Subwords
 from hashmark.llm.words import normal_words
 
-BUCKET_BITS = 24
+BUCKET_BITS = 20
 NGRAM_SIZES = range(3, 8)
-
-_BATCH_SIZE = 256
-_LEARNING_RATE = 0.02
-_MOMENT_DECAYS = (0.9, 0.999)
-_WEIGHT_DECAY = 1e-3
+DIMENSIONS = 8
+
+_BATCH_SIZE = 64
+_EPOCHS = 4
+_LEAST_STEPS = 100
+# An n-gram is about a thousandth of a text, so its vector has to grow that much faster than the softmax's weights.
+_VECTOR_RATE, _SOFTMAX_RATE = 1000.0, 0.1
+_BIAS_RATE = 0.2
 _MAX_DROPOUT = 0.5
-# A penalty on the length of each vector drives those of chance n-grams to zero.
-_LENGTH_PENALTY = 1e-4
-# An n-gram is about a thousandth of a text. Training on per-mille shares keeps the vectors near unit length.
-_INPUT_SCALE = 1000
+# The G statistic at which a row learns at half its full rate.
+_HALF_EVIDENCE = 40
 # Imagined clean and toxic examples, which decide when there are no real ones.
 _PRIOR_COUNTS = (2, 1)
+_TINY = 1e-18
+
 
+class SubwordModel(NamedTuple):
+    """A vector for each hash bucket, and the softmax layer that tells clean from toxic by their mean."""
 
-def subwords(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The word number and the hash bucket of every n-gram of ``<word>``, ordered by word."""
-    marked = "".join(f"<{word}>" for word in vocabulary.to_numpy(zero_copy_only=False))
-    characters = np.frombuffer(marked.encode("utf-32-le"), "<u4")
-    ends = np.flatnonzero(characters == ord(">")) + 1
-    owners = owners_of(np.diff(ends, prepend=0))
-    fits = (ends[owners] - np.arange(len(characters)))[:, None] >= NGRAM_SIZES
-    buckets, hashes = np.zeros(fits.shape, np.int32), np.zeros(len(characters), np.uint64)
-    for size in range(1, min(NGRAM_SIZES.stop, len(characters) + 1)):
-        hashes = hashes[: len(characters) - size + 1] * GOLDEN + characters[size - 1 :]
-        if size in NGRAM_SIZES:
-            buckets[: len(hashes), size - NGRAM_SIZES.start] = mix(hashes) >> np.uint64(64 - BUCKET_BITS)
-    return np.repeat(owners, fits.sum(axis=1)), buckets[fits]
+    embeddings: np.ndarray
+    weights: np.ndarray
+    bias: np.ndarray
 
+    def gradients(self, bags: Bags, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The slopes of the summed cross-entropy, by the vectors of the bags' buckets, the weights and the bias."""
+        # Both layers are linear, and only the difference of two classes counts. So it can be taken before the mean.
+        vectors, signs = self.embeddings.take(bags.buckets, axis=0), np.array([-1, 1], self.weights.dtype)
+        contrast = self.weights @ signs
+        errors = logistic(bags.times(vectors @ contrast) + self.bias @ signs) - labels
+        pulls = bags.transposed_times(errors).astype(vectors.dtype)
+        return np.outer(pulls, contrast), np.outer(pulls @ vectors, signs), errors.sum() * signs
 
-def rows_of(buckets: np.ndarray) -> np.ndarray:
-    """For every possible bucket, its place among ``buckets``, or -1."""
-    rows = np.full(2**BUCKET_BITS, -1, np.int32)
-    rows[buckets] = np.arange(len(buckets))
-    return rows
+    def scorer(self) -> Scorer:
+        """The model with its two layers multiplied, which is all that scoring needs."""
+        return Scorer(self.embeddings @ (self.weights[:, 1] - self.weights[:, 0]), float(self.bias[1] - self.bias[0]))
 
 
-@dataclass(frozen=True)
-class Bags:
-    """Texts as sparse vectors: the ``shares`` of each one's n-grams that fall on some ``rows``."""
+class Scorer(NamedTuple):
+    """What each bucket, and the bias, adds to the log odds of a text."""
 
-    rows: np.ndarray
-    shares: np.ndarray
-    offsets: np.ndarray
+    effects: np.ndarray
+    bias: float
 
-    @classmethod
-    def of(cls, texts: pa.Array, row_of_bucket: np.ndarray | None = None) -> Bags:
-        """The bags over all buckets, or over those that have a row. The other n-grams still count in the mean."""
+    def probabilities(self, texts: pa.Array) -> np.ndarray:
+        """The probability that each text is toxic."""
         words = normal_words(texts)
-        owners, rows = subwords(words.vocabulary)
-        sizes = np.bincount(owners, minlength=len(words.vocabulary))
-        totals = np.diff(offsets_of(sizes[words.codes])[words.offsets])
-        if row_of_bucket is not None:
-            rows = row_of_bucket[rows]
-            sizes, rows = np.bincount(owners[rows >= 0], minlength=len(sizes)), rows[rows >= 0]
-        held = sizes[words.codes]
-        cells = np.repeat(owners_of(words.counts()) << BUCKET_BITS, held)
-        cells |= rows[ranges(offsets_of(sizes)[words.codes], held)]
-        cells.sort()
-        starts = run_starts(cells)
-        owners, rows = np.divmod(cells[starts], 2**BUCKET_BITS)
-        shares = np.diff(starts, append=len(cells)) / totals[owners]
-        return cls(rows.astype(np.int32), shares.astype(np.float32), np.searchsorted(owners, np.arange(len(texts) + 1)))
-
-    def thinned(self, texts: np.ndarray, width: int, random: np.random.Generator) -> np.ndarray:
-        """Some of the bags as the rows of a matrix, each without a random part of its n-grams, as if misspelt."""
-        sizes = np.diff(self.offsets)[texts]
-        entries, matrix = ranges(self.offsets[texts], sizes), np.zeros((len(texts), width), np.float32)
-        kept = random.random(len(entries)) >= np.repeat(random.uniform(0, _MAX_DROPOUT, len(texts)), sizes)
-        matrix[owners_of(sizes), self.rows[entries]] = self.shares[entries] * kept
-        return matrix
-
-
-@dataclass(frozen=True)
-class SubwordModel:
-    """A vector for each of some n-gram ``buckets``, the others being zero, and the softmax layer on their mean."""
-
-    buckets: np.ndarray
-    embeddings: np.ndarray
-    weights: np.ndarray
-    bias: np.ndarray
+        subwords = Subwords.of(words, NGRAM_SIZES, BUCKET_BITS)
+        means = subwords.text_sums(words, self.effects) / np.maximum(subwords.text_counts(words), 1)
+        return logistic(means + self.bias)
+
+
+def logistic(log_odds: np.ndarray) -> np.ndarray:
+    """The softmax of two classes."""
+    return (1 + np.tanh(log_odds / 2)) / 2
+
 
-    def probabilities(self, bags: Bags) -> np.ndarray:
-        """The probability of each class for each bag. The two layers are linear, so they are multiplied first."""
-        owners = owners_of(np.diff(bags.offsets))
-        effects = (self.embeddings.astype(float) @ self.weights).T
-        logits = [np.bincount(owners, bags.shares * effect[bags.rows], len(bags.offsets) - 1) for effect in effects]
-        return _softmax(np.stack(logits, axis=1) + self.bias)
+def bags_of(texts: pa.Array) -> Bags:
+    """The n-grams of the texts' normalised words."""
+    words = normal_words(texts)
+    return Bags.of(*Subwords.of(words, NGRAM_SIZES, BUCKET_BITS).in_texts(words), len(texts))
 
 
-def train(buckets: np.ndarray, bags: Bags, labels: np.ndarray, dimensions: int = 16, steps: int = 1000) -> SubwordModel:
-    """Fit the vectors and the softmax together, by Adam on the cross-entropy of the labels 0 and 1."""
+def train(texts: pa.Array, labels: np.ndarray) -> SubwordModel:
+    """Fit the vectors and the softmax together, by AdaGrad on the cross-entropy of the labels 0 and 1."""
     random = np.random.default_rng(0)
-    embeddings = np.zeros((len(buckets), dimensions), np.float32)
-    weights = random.normal(0, dimensions**-0.5, (dimensions, 2)).astype(np.float32)
+    weights = np.linalg.qr(random.normal(size=(DIMENSIONS, 2)))[0].astype(np.float32)
     bias = np.log(np.bincount(labels, minlength=2) + _PRIOR_COUNTS).astype(np.float32)
-    parameters = (embeddings, weights, bias)
-    moments = [np.zeros((2, *values.shape), np.float32) for values in parameters]
-    for step in range(1, steps + 1 if len(buckets) else 1):
-        chosen = random.integers(len(labels), size=_BATCH_SIZE)
-        inputs = bags.thinned(chosen, len(buckets), random) * _INPUT_SCALE
-        means = inputs @ embeddings
-        errors = (_softmax(means @ weights + bias) - np.eye(2, dtype=np.float32)[labels[chosen]]) / _BATCH_SIZE
-        directions = embeddings / (np.linalg.norm(embeddings, axis=1, keepdims=True) + 1e-3)
-        gradients = (
-            inputs.T @ (errors @ weights.T) + _LENGTH_PENALTY * directions,
-            means.T @ errors + _WEIGHT_DECAY * weights,
-            errors.sum(axis=0),
-        )
-        for values, gradient, (mean, square) in zip(parameters, gradients, moments):
-            mean += (1 - _MOMENT_DECAYS[0]) * (gradient - mean)
-            square += (1 - _MOMENT_DECAYS[1]) * (gradient**2 - square)
-            spread = np.sqrt(square / (1 - _MOMENT_DECAYS[1] ** step)) + 1e-8
-            values -= _LEARNING_RATE * (1 - step / steps) * mean / spread
-    return SubwordModel(buckets, embeddings * _INPUT_SCALE, weights, bias)
-
-
-def _softmax(logits: np.ndarray) -> np.ndarray:
-    odds = np.exp(logits - logits.max(axis=1, keepdims=True))
-    return odds / odds.sum(axis=1, keepdims=True)
+    model = SubwordModel(np.zeros((2**BUCKET_BITS, DIMENSIONS), np.float32), weights, bias)
+    starts = range(0, len(labels), _BATCH_SIZE)
+    batches = [(bags_of(texts.slice(start, _BATCH_SIZE)), labels[start : start + _BATCH_SIZE]) for start in starts]
+    if not batches:
+        return model
+
+    rates, steps = _VECTOR_RATE * _relevance(batches), max(_EPOCHS * len(batches), _LEAST_STEPS)
+    row_squares, weight_squares, bias_squares = np.full(2**BUCKET_BITS, _TINY, np.float32), _TINY, _TINY
+    for step in range(steps):
+        (bags, own_labels), decay = batches[step % len(batches)], 1 - step / steps
+        by_vectors, by_weights, by_bias = model.gradients(_thinned(bags, random), own_labels)
+        rows = bags.buckets
+        row_squares[rows] += np.einsum("ij,ij->i", by_vectors, by_vectors)
+        weight_squares, bias_squares = weight_squares + np.sum(by_weights**2), bias_squares + np.sum(by_bias**2)
+        by_vectors *= (decay * rates[rows] / np.sqrt(row_squares[rows]))[:, None]
+        model.embeddings[rows] = model.embeddings.take(rows, axis=0) - by_vectors
+        weights -= decay * _SOFTMAX_RATE * by_weights / np.sqrt(weight_squares)
+        bias -= decay * _BIAS_RATE * by_bias / np.sqrt(bias_squares)
+    return model
+
+
+def _relevance(batches: list[tuple[Bags, np.ndarray]]) -> np.ndarray:
+    """A factor on each row's rate, which rises smoothly with the evidence that its n-gram leans to either class.
+
+    Toxic words are a small part of a text. At one rate for all, the thousands of other n-grams would memorise it.
+    """
+    holders = np.zeros((2, 2**BUCKET_BITS), np.float32)
+    for bags, labels in batches:
+        cells = np.repeat(labels, np.diff(bags.offsets)) * len(bags.buckets) + bags.columns
+        holders[:, bags.buckets] += np.bincount(cells, minlength=2 * len(bags.buckets)).reshape(2, -1)
+    texts = sum(np.bincount(labels, minlength=2) for _, labels in batches)
+    expected = holders.sum(axis=0) * (texts / texts.sum()).astype(np.float32)[:, None]
+    evidence = 1 + 2 * np.sum(holders * np.log((holders + _TINY) / (expected + _TINY)), axis=0)
+    return evidence**3 / (evidence**3 + _HALF_EVIDENCE**3)
+
+
+def _thinned(bags: Bags, random: np.random.Generator) -> Bags:
+    """The bags, each without a random part of its n-grams, as if misspelt."""
+    dropouts = np.repeat(random.uniform(0, _MAX_DROPOUT, len(bags.offsets) - 1), np.diff(bags.offsets))
+    return replace(bags, shares=bags.shares * (random.random(len(dropouts), np.float32) >= dropouts))

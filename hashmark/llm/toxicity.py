@@ -2,96 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import partial
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from hashmark.llm.documents import doc_id, whole_text
-from hashmark.llm.scratch import Scratch
-from hashmark.llm.subword_model import BUCKET_BITS, Bags, SubwordModel, rows_of, train
-from hashmark.llm.vectors import list_array, small_batches
-
-MAX_EXAMPLES = 20_000
-MAX_NGRAMS = 4096
 
-# The G statistic that chance exceeds once in ten thousand times.
-_MIN_EVIDENCE = 15.14
-_BATCH_BYTES = 512 * 1024
+from hashmark.llm.documents import text_score
+from hashmark.llm.examples import MAX_EXAMPLES, fit_in_shards
+from hashmark.llm.subword_model import SubwordModel, train
 
 
-def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES, max_ngrams: int = MAX_NGRAMS
-) -> SubwordModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> SubwordModel:
     """Learn from the whole texts of the documents whose ``toxic`` label is 0 or 1.
 
     Null ids and labels are skipped. An id gives one text, and a text counts once per label however often it
-    occurs. Without examples, or without toxic ones, the model calls every text clean.
+    occurs. Other columns are ignored. Without examples, or without toxic ones, the model calls every text clean.
 
     Args:
         max_examples: the most labelled documents to learn from, chosen by a hash of their ids.
-        max_ngrams: how many n-grams get a vector: those most clearly more frequent in toxic texts. Toxic words
-            are a small part of a text, and vectors for all other n-grams would only learn noise. The two limits
-            bound what is gathered for training.
     """
-    known = labels.select(doc_id(), F.col("toxic").cast("int")).where("doc_id IS NOT NULL AND toxic IN (0, 1)")
-    chosen = known.distinct().orderBy(F.xxhash64("doc_id"), "toxic").limit(max_examples)
-    texts = docs.select(doc_id(), whole_text()).join(F.broadcast(chosen), "doc_id")
-    texts = texts.groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
-    with Scratch(docs.sparkSession) as scratch:
-        examples = scratch.store(texts.select(F.make_valid_utf8("text").alias("text"), "toxic").distinct())
-        buckets = _telling_buckets(examples, max_ngrams)
-        schema = "order long, toxic int, rows array<int>, shares array<float>"
-        bags = examples.withColumn("order", F.xxhash64("text", "toxic")).mapInArrow(partial(_bags, buckets), schema)
-        gathered = bags.toArrow().sort_by("order")
-    rows, shares = gathered["rows"].combine_chunks(), gathered["shares"].combine_chunks()
-    bags = Bags(rows.values.to_numpy(), shares.values.to_numpy(), rows.offsets.to_numpy())
-    return train(buckets, bags, gathered["toxic"].to_numpy())
+    return fit_in_shards(docs, labels, "toxic", train, max_examples)
 
 
 def toxicity_score(model: SubwordModel, column: str = "text") -> Column:
-    """The probability that a whole text is toxic. Null, empty and wordless texts get that of an empty bag."""
-
-    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        rows = rows_of(model.buckets)
-        for texts in batches:
-            parts = small_batches([pa.record_batch({"text": texts})])
-            scores = [model.probabilities(Bags.of(part["text"], rows))[:, 1] for part in parts]
-            yield pa.array(np.concatenate([np.empty(0), *scores]))
-
-    return F.arrow_udf(score, "double")(F.make_valid_utf8(whole_text(column)))
-
+    """The probability that a whole text is toxic. No other column is read or changed, so equal texts tie.
 
-def _telling_buckets(examples: DataFrame, max_ngrams: int) -> np.ndarray:
-    """The n-gram buckets whose presence in a text is the strongest evidence of toxicity."""
-    (rate,) = examples.agg(F.avg("toxic")).first()
-    if not rate or rate == 1:
-        return np.empty(0, np.int64)
-    counts = examples.mapInArrow(_texts_per_bucket, "bucket long, clean int, toxic int").groupBy("bucket")
-    counts = counts.agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-    toxic, clean = F.col("toxic"), F.col("clean")
-    surprises = (seen * F.log(seen / ((toxic + clean) * share)) for seen, share in ((toxic, rate), (clean, 1 - rate)))
-    counts = counts.where(toxic > (toxic + clean) * rate).withColumn("evidence", 2 * sum(map(F.zeroifnull, surprises)))
-    best = counts.where(F.col("evidence") >= _MIN_EVIDENCE).orderBy(F.desc("evidence"), "bucket").head(max_ngrams)
-    return np.array([row.bucket for row in best], np.int64)
-
-
-def _texts_per_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros((2, 2**BUCKET_BITS), np.int32)
-    for batch in small_batches(batches, max_bytes=_BATCH_BYTES):
-        bags = Bags.of(batch["text"])
-        labels = np.repeat(batch["toxic"].to_numpy(), np.diff(bags.offsets))
-        np.add.at(counts.reshape(-1), labels << BUCKET_BITS | bags.rows, np.int32(1))
-    seen = np.flatnonzero(counts.any(axis=0))
-    yield pa.record_batch({"bucket": seen, "clean": counts[0, seen], "toxic": counts[1, seen]})
-
-
-def _bags(buckets: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = rows_of(buckets)
-    for batch in small_batches(batches, max_bytes=_BATCH_BYTES):
-        bags = Bags.of(batch["text"], rows)
-        found = batch.select(["order", "toxic"]).append_column("rows", list_array(bags.rows, bags.offsets))
-        yield found.append_column("shares", list_array(bags.shares, bags.offsets))
+    Null, empty and wordless texts get that of an empty bag. A very long text is scored by one task in linear time;
+    as the score comes from a mean, a few toxic words count for less in it.
+    """
+    return text_score(model.scorer().probabilities, column)

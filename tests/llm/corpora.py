@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import os
+from functools import reduce
 from random import Random
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from hashmark.llm.vectors import GOLDEN, mix
+
 # Names that the operators use inside, or for their results.
 CLASHING = (
     "doc row digest content salt part count size tokens removed spans cuts first line place rest coverage kind start "
@@ -79,6 +83,14 @@ def token_ids(name: str, texts: list[str | None], end_id: int) -> list[list[int]
     return [[*encoding.ids, end_id] for encoding in encodings]
 
 
+def ngram_buckets(words: list[str], sizes: range, bits: int) -> list[int]:
+    """The hash bucket of every n-gram of the marked words, one at a time."""
+    marked = [f"<{word}>" for word in words]
+    ngrams = [word[at : at + size] for word in marked for size in sizes for at in range(len(word) - size + 1)]
+    hashes = [reduce(lambda total, letter: (total * int(GOLDEN) + ord(letter)) % 2**64, ngram, 0) for ngram in ngrams]
+    return [value >> 64 - bits for value in mix(np.array(hashes, np.uint64)).tolist()]
+
+
 def id_order(doc_id: int | None) -> tuple[bool, int]:
     """A sort key with null ids last."""
     return doc_id is None, doc_id or 0

@@ -7,9 +7,10 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from hashmark.llm import jobs
-from hashmark.llm.subword_model import Bags
+from hashmark.llm.subword_model import BUCKET_BITS, NGRAM_SIZES, SubwordModel, bags_of, train
 from hashmark.llm.toxicity import fit_toxicity, toxicity_score
-from tests.llm.corpora import documents, prose
+from tests.llm.corpora import documents, ngram_buckets, prose
+from tests.llm.gradients import assert_slopes, plain_probabilities, random_model
 
 # Made-up insults.
 INSULTS = ("grumblewart", "snotwhistle", "dunderclod")
@@ -23,12 +24,37 @@ def labelled_rows(count: int) -> tuple[list[tuple], list[tuple]]:
 
 
 def test_a_bag_is_the_mean_over_all_ngrams():
-    bags = Bags.of(pa.array(["Ab, ab a", "", "?!"]))
+    bags = bags_of(pa.array(["Ab, ab a", "", "?!"]))
     # "<ab", "ab>" and "<ab>" twice each, and "<a>".
     np.testing.assert_allclose(sorted(bags.shares), [1 / 7, 2 / 7, 2 / 7, 2 / 7], rtol=1e-6)
     assert bags.offsets.tolist() == [0, 4, 4, 4]
 
 
+def test_scores_and_gradients_equal_a_plain_forward_pass():
+    model, texts = random_model(SubwordModel, 2**BUCKET_BITS, 3), ["été a été", "", "dunderclod a"]
+    labels, bags = np.array([0, 1, 1]), bags_of(pa.array(texts))
+    features = [ngram_buckets(text.split(), NGRAM_SIZES, BUCKET_BITS) for text in texts]
+
+    def plain() -> np.ndarray:
+        return np.array([plain_probabilities(model, rows) for rows in features])
+
+    np.testing.assert_allclose(model.scorer().probabilities(pa.array(texts)), plain()[:, 1])
+    assert_slopes(model, bags.buckets, model.gradients(bags, labels), lambda: -np.log(plain()[range(3), labels]).sum())
+
+
+def test_every_ngram_that_training_meets_gets_a_vector():
+    # These labels have nothing to do with the texts, so no n-gram is telling and every text has an error to learn from.
+    texts = pa.array([prose(Random(number), 60) for number in range(100)])
+    model = train(texts, np.arange(100) % 2)
+    assert np.flatnonzero(model.embeddings.any(axis=1)).tolist() == sorted(bags_of(texts).buckets)
+
+
+def test_clean_or_wordless_examples_alone_call_everything_clean():
+    for texts in (["", "?!"], ["one two", "three"]):
+        model = train(pa.array(texts), np.zeros(2, int))
+        assert (model.scorer().probabilities(pa.array(["", "one", "dunderclod"])) < 0.5).all()
+
+
 def test_unseen_misspellings_are_caught_and_awkward_rows_are_clean(spark, awkward):
     rows, labels = labelled_rows(300)
     labels += [(None, 1), (0, None), (1, 1), (999, 1)]
