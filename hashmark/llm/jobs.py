@@ -11,6 +11,7 @@ from hashmark.llm.exact_copies import find_copies
 from hashmark.llm.fuzzy_lines import remove_repeated_lines
 from hashmark.llm.jaccard import jaccard_components
 from hashmark.llm.packing import pack_mixture
+from hashmark.llm.quality import fit_quality, quality_score
 from hashmark.llm.repeats import remove_repeats
 from hashmark.llm.sanitising import PERSONAL_DATA, TERM, sanitise
 from hashmark.llm.scratch import Scratch, store
@@ -26,6 +27,7 @@ PACKING_VOCABULARY, PACKING_END_ID = "byte_bpe_50k.json", 0
 ALIGNED_VOCABULARIES = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 
 TOXIC_FROM = 0.5
+GOOD_FROM = 0.3
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -95,9 +97,13 @@ def repeated_span_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 def subword_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document with a model that has seen no held-out label."""
     docs = read_table(spark, data_dir, "documents")
-    score = toxicity_score(fit_toxicity(docs, training_labels(spark, data_dir)))
-    scored = docs.select("doc_id", is_held_out().alias("held_out"), score.alias("score"))
-    return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
+    return _classified(docs, toxicity_score(fit_toxicity(docs, training_labels(spark, data_dir))), TOXIC_FROM)
+
+
+def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's quality with a model that has seen no held-out label."""
+    docs = read_table(spark, data_dir, "documents")
+    return _classified(docs, quality_score(fit_quality(docs, training_labels(spark, data_dir))), GOOD_FROM)
 
 
 def benchmark_tiling(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,3 +149,8 @@ def token_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | Non
         aligned = scratch.store(align_tokens(read_table(spark, data_dir, "documents"), *paths))
         described = describe_alignments(aligned, count_links(aligned))
         return store(described.withColumn("groups_sha256", digest).drop("groups"))
+
+
+def _classified(docs: DataFrame, score: Column, threshold: float) -> DataFrame:
+    scored = docs.select("doc_id", is_held_out().alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
