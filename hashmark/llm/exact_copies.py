@@ -54,7 +54,8 @@ def find_copies(
     No task holds more of a group than the ids of ``partitions_per_salt`` partitions, or one entry per salt.
 
     A null text is empty, and a null id loses ties. Repeated rows each count and get a row, and exactly one
-    row of a group is kept. Other columns are ignored, and an empty table gives no rows.
+    row of a group is kept. A very long text is shuffled and compared whole, as one value. Other columns are
+    ignored, and an empty table gives no rows.
     """
     rank = record(shortness=-F.length(whole_text()), unnamed=F.isnull("doc_id"), doc_id=doc_id())
     rows = docs.select(normalize(whole_text()).alias("content"), rank.alias("member"))

@@ -35,8 +35,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     """Tokenize every text, append ``end_id``, and write the stream into the new folder ``path``.
 
     A null text is empty and gives the end id alone. Null ids come last, and rows with equal ids follow each
-    other, repeated rows as often as they occur. Other columns are ignored, and an empty table gives files
-    without documents.
+    other, repeated rows as often as they occur. A very long text is tokenized whole by one task, and coded in as
+    many blocks as it needs. Other columns are ignored, and an empty table gives files without documents.
     """
     encoder = load_encoder(docs.sparkSession, tokenizer_path, end_id)
     texts = docs.select(doc_id(), whole_text())

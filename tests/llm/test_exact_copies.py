@@ -1,11 +1,15 @@
 from __future__ import annotations
 
+import hashlib
+import re
+from collections import Counter, defaultdict
+
 from pyspark.sql import functions as F
 
 from hashmark.llm import jobs
 from hashmark.llm.exact_copies import COPY_GROUPS_SQL, find_copies
 from tests.comparing import assert_same_rows, query
-from tests.llm.corpora import documents
+from tests.llm.corpora import documents, id_order
 
 
 def test_awkward_rows_match_the_sql(spark, awkward, tmp_path):
@@ -13,6 +17,16 @@ def test_awkward_rows_match_the_sql(spark, awkward, tmp_path):
     assert_same_rows(jobs.exact_dedup(spark, str(tmp_path)), query(tmp_path, COPY_GROUPS_SQL))
 
 
+def test_awkward_rows_equal_a_plain_grouping(awkward, awkward_rows):
+    groups, expected = defaultdict(list), Counter()
+    for doc_id, text, _ in sorted(awkward_rows, key=lambda row: (-len(row[1] or ""), id_order(row[0]))):
+        groups[re.sub("[ \t-\r]", "", text or "")].append(doc_id)
+    for text, ids in groups.items():
+        digest = hashlib.sha256(text.encode()).hexdigest()
+        expected.update((doc_id, ids[0], len(ids), place == 0, digest) for place, doc_id in enumerate(ids))
+    assert Counter(map(tuple, find_copies(awkward).collect())) == expected
+
+
 def test_sample_matches_the_sql(spark, sample_dir):
     assert_same_rows(jobs.exact_dedup(spark, sample_dir), query(sample_dir, COPY_GROUPS_SQL))
 

@@ -10,6 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from hashmark.llm import jobs
 from hashmark.llm.bwt import bounded_lcp, sort_suffixes
 from hashmark.llm.repeats import remove_repeats
 from tests.llm.corpora import documents, edited, prose
@@ -62,3 +63,12 @@ def test_split_anchors_lose_no_repeat(spark, length):
 
 def test_empty_table(no_documents):
     assert remove_repeats(no_documents).count() == 0
+
+
+def test_the_job_flags_repeats_and_gives_the_rest_as_text(spark, tmp_path):
+    # "é" and "è" begin with the same byte, so the repeat ends inside them.
+    passage = prose(Random(31), 90)
+    rows = [(1, f"1{passage}é"), (2, f"2{passage}è"), (3, "own"), (4, None)]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    report = jobs.repeated_span_removal(spark, str(tmp_path)).orderBy("doc_id").select("has_repeats", "kept_text")
+    assert report.collect() == [(True, "1\ufffd"), (True, "2\ufffd"), (False, "own"), (False, "")]
