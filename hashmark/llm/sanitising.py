@@ -103,8 +103,8 @@ def sanitise(docs: DataFrame, kinds: Mapping[str, EntityKind] = PERSONAL_DATA, a
         masks = F.concat(F.lit("["), F.upper("kind"), F.lit("]")).alias("replacement")
         found = mentions.select("doc", "kind", "start", "end", masks)
         found = found.unionByName(_term_spans(texts, scratch.store(_replacements(scratch, texts, mentions, alpha))))
-        is_mention = F.col("kind") != TERM
-        masked_to = F.max(F.when(is_mention, F.col("end")).otherwise(0)).over(Window.partitionBy("doc").orderBy("start"))
+        is_mention, so_far = F.col("kind") != TERM, Window.partitionBy("doc").orderBy("start")
+        masked_to = F.max(F.when(is_mention, F.col("end")).otherwise(0)).over(so_far)
         found = found.withColumn("needed", is_mention | (F.col("end") > masked_to)).where("needed")
         rank = F.array_position(F.lit([*kinds, TERM]), F.col("kind"))
         span = F.struct("kind", "start", "end", "replacement")

@@ -145,7 +145,8 @@ def test_sample_pages_give_their_articles_with_or_without_telling_markup(spark,
     pages = pq.read_table(f"{sample_dir}/pages.parquet").to_pylist()
     expected = {page["page_id"]: article(page["html"]) for page in pages}
     assert dict(jobs.style_tree_extraction(spark, sample_dir).select("page_id", "text").collect()) == expected
-    assert dict(extracted(spark, [(page["page_id"], page["url"], stripped(page["html"])) for page in pages])) == expected
+    plain_pages = [(page["page_id"], page["url"], stripped(page["html"])) for page in pages]
+    assert dict(extracted(spark, plain_pages)) == expected
 
 
 def test_empty_table(spark):
