@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hashmark.dataset import Dataset
 from hashmark.outputs import Outputs
-from hashmark.plans import features, lines, ratings, scores
+from hashmark.plans import crosswalk, features, lines, ratings, scores
 from hashmark.plans.games import GAME_KEY, PERIOD
-from hashmark.sources.schemas import LINE_UPDATES
+from hashmark.runtime import materialize
+from hashmark.sources.schemas import ELO_GAMES, LINE_UPDATES, PLAYS
 
 
 def schedule_games(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -23,6 +25,19 @@ def game_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return Dataset(spark, data_dir).results
 
 
+def game_crosswalk(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store one master list of games that links schedule, results and plays, and says whether their scores agree.
+
+    Schedule rows that do not name two different known teams are quarantined.
+    """
+    data, outputs = Dataset(spark, data_dir), Outputs(spark, output_dir)
+    schedule = data.schedule.where(F.col("schedule_season") >= data.seasons.start)
+    listed = materialize(crosswalk.resolve_loosely(schedule, data.names))
+    outputs.write("quarantine/unresolved_games", listed.where("NOT resolved").drop("resolved"))
+    linked = crosswalk.link_sources(listed.where("resolved"), data.source(ELO_GAMES), data.source(PLAYS))
+    return outputs.write("game_crosswalk", linked)
+
+
 def team_game_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show every game from the side of each of its teams."""
     return Dataset(spark, data_dir).game_log
