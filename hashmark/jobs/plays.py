@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hashmark.dataset import Dataset
+from hashmark.functions.calendar import LAST_SEASON
+from hashmark.models import in_game
 from hashmark.outputs import Outputs
 from hashmark.plans import expected_points, play_form, plays
 from hashmark.runtime import materialize
@@ -47,6 +49,12 @@ def play_expected_points(spark: SparkSession, data_dir: str, output_dir: str | N
     return expected_points.points_added(scored, values)
 
 
+def in_game_win_probability(spark: SparkSession, data_dir: str, season: int = LAST_SEASON) -> DataFrame:
+    """Give the home side's chance of winning before every play, learnt from the seasons before ``season``."""
+    data = Dataset(spark, data_dir)
+    return in_game.win_chances(materialize(in_game.game_states(data.plays, data.covers)), season)
+
+
 def red_zone_turnover_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each offense's weekly red-zone trips and giveaways, with its rates going into the week."""
     return plays.red_zone_and_giveaways(Dataset(spark, data_dir).plays)

@@ -74,7 +74,8 @@ class Models(NamedTuple):
 def fit_models(games: DataFrame, fits: Sequence[Fit], block_numbers: int = BLOCK_NUMBERS) -> Models:
     """Make one or more fits. ``games`` is read several times, so materialize it first.
 
-    ``block_numbers`` sizes the equations that one task holds, and does not change the result.
+    ``block_numbers`` sizes the equations that one task holds. Predictions do not depend on it; the team effects
+    of a least-squares fit, which are not unique, can.
 
     Raises:
         ArithmeticError: if a fit does not converge.
