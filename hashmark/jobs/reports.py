@@ -5,11 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hashmark.dataset import Dataset
+from hashmark.models.specs import MODELS
+from hashmark.operators.drift import population_drift
 from hashmark.operators.summaries import correlate, describe_columns
+from hashmark.outputs import Outputs
 from hashmark.plans import reports, strength
+from hashmark.plans.efficiency import efficiency_ratings
 from hashmark.plans.elo import replay_elo
 from hashmark.plans.features import LABELS, MATCHUPS, modelled_games
 from hashmark.plans.plays import epa_distribution
+from hashmark.runtime import materialize
 from hashmark.sources.schemas import TEAMS
 
 
@@ -51,6 +56,13 @@ def feature_label_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     return correlate(frame, [matchup.delta for matchup in MATCHUPS], LABELS)
 
 
+def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how far each model feature has moved in each season from all earlier ones, and flag drift."""
+    features = sorted({name for spec in MODELS for name in spec.features} - {"schedule_season"})
+    frame = modelled_games(Dataset(spark, data_dir).features_with_form).select("schedule_season", *features)
+    return population_drift(materialize(frame), features, "schedule_season").withColumnRenamed("period", "season")
+
+
 def line_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the quartiles of lines, totals and margins in each season."""
     return reports.line_distribution(Dataset(spark, data_dir).covers)
@@ -74,3 +86,9 @@ def margin_power_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 def elo_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute pre-game Elo ratings from results alone, to stand in for the outside rating source."""
     return replay_elo(Dataset(spark, data_dir).results)
+
+
+def weekly_efficiency_ratings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store each team's offense and defense going into every week, from its plays' success against its opponents."""
+    ratings = efficiency_ratings(Dataset(spark, data_dir).plays)
+    return Outputs(spark, output_dir).write("efficiency_ratings", ratings, partition="season")

@@ -40,32 +40,42 @@ def number_rows(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
 
 def rank_within(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Add each row's ``rank`` in its group, from 1 and with gaps after ties, and the ``group_total`` of rows."""
-    rank = F.col("_offset") + F.rank().over(_in_segment(order))
-    return _with_offsets(df, keys, order, F.lit(1)).select(*df.columns, rank.alias("rank"), "group_total")
+    counted = _with_offsets(df.withColumn("_row", F.lit(1)), keys, order, ["_row"])
+    rank = F.col("_row_offset") + F.rank().over(_in_segment(order))
+    return counted.select(*df.columns, rank.alias("rank"), F.col("_row_total").alias("group_total"))
 
 
 def running_total(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], amount: str) -> DataFrame:
     """Add the ``running_total`` of ``amount`` up to and including each row, and its ``group_total``."""
-    total = F.col("_offset") + F.sum(amount).over(_in_segment(order))
-    rows = _with_offsets(df, keys, order, F.col(amount))
-    return rows.select(*df.columns, total.alias("running_total"), "group_total")
+    return running_totals(df, keys, order, [amount]).toDF(*df.columns, "running_total", "group_total")
+
+
+def running_totals(
+    df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], amounts: Sequence[str]
+) -> DataFrame:
+    """As ``running_total`` for several amounts in one sort, adding ``<amount>_running`` and ``<amount>_total``."""
+    window = _in_segment(order)
+    running = [(F.col(f"{name}_offset") + F.sum(name).over(window)).alias(f"{name}_running") for name in amounts]
+    return _with_offsets(df, keys, order, amounts).select(*df.columns, *running, *(f"{name}_total" for name in amounts))
 
 
 def _in_segment(order: Sequence[Column | str]) -> WindowSpec:
     return Window.partitionBy("_group", SEGMENT).orderBy(*order)
 
 
-def _with_offsets(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], amount: Column) -> DataFrame:
-    """Add the segment, the amount in the group's earlier segments and the amount in the whole group."""
+def _with_offsets(
+    df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], amounts: Sequence[str]
+) -> DataFrame:
+    """Add the segment, and each amount's ``_offset`` from the group's earlier segments and its ``_total``."""
     # Inside a struct, null keys match each other in the join.
     rows = materialize(with_segments(df, keys, order).withColumn("_group", F.struct(*keys)))
     group = Window.partitionBy("_group").orderBy(SEGMENT)
     whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    segments = rows.groupBy("_group", SEGMENT).agg(F.sum(amount).alias("_amount"))
+    segments = rows.groupBy("_group", SEGMENT).agg(*(F.sum(name).alias(name) for name in amounts))
     offsets = segments.select(
         "_group",
         SEGMENT,
-        (F.sum("_amount").over(group) - F.col("_amount")).alias("_offset"),
-        F.sum("_amount").over(whole_group).alias("group_total"),
+        *((F.sum(name).over(group) - F.col(name)).alias(f"{name}_offset") for name in amounts),
+        *(F.sum(name).over(whole_group).alias(f"{name}_total") for name in amounts),
     )
     return rows.join(offsets, ["_group", SEGMENT])

@@ -10,6 +10,7 @@ from tests.comparing import assert_same_rows, defined
 DEFINED_JOBS = [
     games.schedule_games,
     games.game_results,
+    games.game_crosswalk,
     games.team_game_log,
     games.team_week_scores,
     games.score_forecast,
@@ -52,6 +53,7 @@ DEFINED_JOBS = [
     reports.weekly_form_leaders,
     reports.label_summary,
     reports.feature_label_correlations,
+    reports.feature_drift_report,
 ]
 
 
@@ -70,6 +72,9 @@ def test_job_matches_its_definition_on_odd_rows(spark, odd_dir, job):
         plays.play_expected_points,
         loading.plays_upsert,
         audits.game_drop_reasons,
+        games.game_crosswalk,
+        reports.feature_drift_report,
+        reports.weekly_efficiency_ratings,
     ],
 )
 def test_job_matches_its_definition_on_sample_tables(spark, sample_dir, job):
@@ -84,6 +89,9 @@ def test_job_matches_its_definition_on_sample_tables(spark, sample_dir, job):
         evaluation.score_smoothing_search,
         reports.label_summary,
         reports.feature_label_correlations,
+        games.game_crosswalk,
+        reports.feature_drift_report,
+        reports.weekly_efficiency_ratings,
     ],
 )
 def test_job_matches_its_definition_on_empty_tables(spark, empty_dir, job):
