@@ -20,7 +20,7 @@ def test_ratings_allow_for_situation_opponent_and_age(spark, tmp_path):
         (2020, 2, "BBB", 0, 2, None, 0),
         (2020, 2, "CCC", 1, 0, -0.5, None),
         (2020, 2, "LAR", 1, 0, 0.5, None),
-        (2020, 4, "BBB", 0, 2, None, 0),
+        (2020, 4, "BBB", 0, 2, None, (0.5 - 0.25) / 2),
         (2020, 4, "CCC", 1, 1, -0.5, -0.25),
         (2020, 4, "LAR", 2, 0, 0.81 * 0.5 / 1.81, None),
     ]
