@@ -12,12 +12,15 @@ from pyspark.sql import functions as F
 
 from hashmark.llm.documents import doc_id, whole_text
 from hashmark.llm.scratch import Scratch
+from hashmark.llm.vectors import binary_array, flat_bytes, offsets_of
 
 MAX_EXAMPLES = 20_000
 SHARD_BYTES = 12 * 1024**2
 
 Model = TypeVar("Model", bound=tuple)
 
+_SLICE_NUMBERS = 2**14
+
 
 def fit_in_shards(
     docs: DataFrame, labels: DataFrame, column: str, train: Callable[[pa.Array, np.ndarray], Model], max_examples: int
@@ -26,10 +29,11 @@ def fit_in_shards(
 
     Examples are the whole texts of at most ``max_examples`` documents whose label in ``column`` is 0 or 1, chosen by
     a hash of their ids. Null ids and labels are skipped. An id gives its least text, and a text counts once per label
-    however often it occurs. The result does not depend on how the tables are partitioned.
+    however often it occurs. The result does not depend on how the tables are partitioned, and only the averaged
+    model reaches the driver.
 
     Args:
-        train: returns a named tuple of arrays with fixed shapes. It starts from the same values in every shard.
+        train: returns a named tuple of float32 arrays with fixed shapes, from the same start in every shard.
     """
     known = labels.select(doc_id(), F.col(column).cast("int").alias("label")).dropna().where("label IN (0, 1)")
     chosen = known.distinct().orderBy(F.xxhash64("doc_id"), "label").limit(max_examples)
@@ -40,19 +44,28 @@ def fit_in_shards(
     def train_shard(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("order")
         model = train(shard["text"].combine_chunks(), shard["label"].to_numpy())
-        arrays = [pa.compress(values.tobytes(), asbytes=True) for values in model]
-        return pa.table({"order": shard["order"][:1], "arrays": [arrays]})
+        numbers = np.concatenate([values.ravel() for values in model])
+        starts = np.arange(0, len(numbers), _SLICE_NUMBERS)
+        slices = binary_array(numbers, np.append(starts, len(numbers)))
+        return pa.table({"shard": pa.repeat(shard["shard"][0], len(starts)), "start": starts, "numbers": slices})
 
     with Scratch(docs.sparkSession) as scratch:
         examples = scratch.store(texts.select(F.make_valid_utf8("text").alias("text"), "label").distinct())
         shards = (examples.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // SHARD_BYTES + 1
         examples = examples.withColumn("order", F.xxhash64("text", "label"))
         examples = examples.withColumn("shard", F.pmod("order", F.lit(shards))).groupBy("shard")
-        trained = examples.applyInArrow(train_shard, "order long, arrays array<binary>").toArrow()
+        trained = examples.applyInArrow(train_shard, "shard long, start long, numbers binary")
+        mean = trained.groupBy("start").applyInArrow(_mean, "start long, numbers binary").toArrow()
+    if not mean.num_rows:
+        return untrained
+    arrays = np.split(_numbers(mean, "start"), offsets_of([values.size for values in untrained])[1:-1])
+    return untrained._make(values.reshape(like.shape) for values, like in zip(arrays, untrained))
+
+
+def _numbers(slices: pa.Table, order: str) -> np.ndarray:
+    return flat_bytes(slices.sort_by(order)["numbers"].combine_chunks())[0].view(np.float32)
 
-    def mean(place: int, like: np.ndarray) -> np.ndarray:
-        packed = (trained["arrays"][row][place].as_buffer() for row in np.argsort(trained["order"]))
-        total = sum(np.frombuffer(pa.decompress(values, like.nbytes), like.dtype) for values in packed)
-        return total.reshape(like.shape) / trained.num_rows
 
-    return untrained._make(mean(*entry) for entry in enumerate(untrained)) if trained.num_rows else untrained
+def _mean(slices: pa.Table) -> pa.Table:
+    mean = _numbers(slices, "shard").reshape(slices.num_rows, -1).mean(axis=0)
+    return pa.table({"start": slices["start"][:1], "numbers": [mean.tobytes()]})
