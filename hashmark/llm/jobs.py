@@ -64,11 +64,12 @@ def fuzzy_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def mixture_packing(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack the documents so that every sequence has the corpus's mixture of sources, and list the pieces."""
     vocabulary = vocabulary_path(PACKING_VOCABULARY, tokenizer_dir)
-    sequences = pack_mixture(read_table(spark, data_dir, "documents"), vocabulary, PACKING_END_ID)
-    pieces = sequences.select("sequence_id", "input_ids", F.inline("pieces"))
     ids = F.substring("input_ids", (4 * F.col("offset") + 1).cast("int"), (4 * F.col("length")).cast("int"))
-    checksum = F.crc32(ids).alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "source")
+    listed = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "source"]
+    with Scratch(spark) as scratch:
+        sequences = pack_mixture(read_table(spark, data_dir, "documents"), vocabulary, PACKING_END_ID, scratch=scratch)
+        pieces = sequences.select("sequence_id", "input_ids", F.inline("pieces"))
+        return store(pieces.withColumn("ids_crc32", F.crc32(ids)).select(*listed))
 
 
 def style_tree_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
