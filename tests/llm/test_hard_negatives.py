@@ -79,6 +79,20 @@ def test_other_counts_and_windows(spark):
     assert Counter(map(tuple, found.collect())) == brute_force(rows, 2, 9, (35, 110)) != Counter()
 
 
+def test_fewer_rows_than_blocks_and_both_ends_of_the_window(spark):
+    scores = {1: 100, 2: 101, 3: 100, 4: 80, 5: 79}
+    rows = [(0, [1 / 256], 0), *((vec_id, [score / 256], int(vec_id > 1)) for vec_id, score in scores.items())]
+    found = mine_hard_negatives(embeddings(spark, rows), F.col("vec_id") == 0, block_components=1)
+    assert sorted(found.collect()) == [(0, 1, 1, 3, 100, 100), (0, 1, 2, 4, 100, 80)]
+
+
+def test_more_anchors_and_rows_than_are_multiplied_at_once(spark):
+    random = Random(32)
+    rows = [(50 * number, [random.randint(0, 5) / 9 for _ in range(3)], number % 7) for number in range(1300)]
+    found = mine_hard_negatives(embeddings(spark, rows), F.col("vec_id") % 100 == 0)
+    assert Counter(map(tuple, found.collect())) == brute_force(rows)
+
+
 def test_no_rows_or_no_anchors(spark):
     assert mine_hard_negatives(embeddings(spark, []), F.lit(True)).count() == 0
     assert mine_hard_negatives(embeddings(spark, odd_vectors()[:9]), F.lit(False)).count() == 0
