@@ -5,37 +5,18 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from hashmark.definitions import definition
 from hashmark.jobs.plays import in_game_win_probability
 from tests.by_hand import logistic
-from tests.comparing import assert_same_rows, query
-
-STATES = f"""
-WITH feed AS (
-    SELECT DISTINCT * EXCLUDE (play_text)
-        REPLACE (if(posteam = 'LA', 'LAR', posteam) AS posteam, if(defteam = 'LA', 'LAR', defteam) AS defteam)
-    FROM plays WHERE season BETWEEN 2000 AND 2022
-), matched AS (
-    SELECT *, if(posteam = team_home_id, 1, -1) AS side
-    FROM feed JOIN ({definition("game_covers")}) ON game_date = schedule_date
-    WHERE posteam <> defteam AND posteam IN (team_home_id, team_away_id) AND defteam IN (team_home_id, team_away_id)
-    QUALIFY count(*) OVER (PARTITION BY play_id) = 1
-)
-SELECT play_id, season, qtr, schedule_date, team_home_id, team_away_id,
-    coalesce(sum(side * points) OVER (
-        PARTITION BY schedule_date, team_home_id, team_away_id ORDER BY play_id
-        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
-    ), 0)::BIGINT AS home_lead,
-    home_team_spread, side, side * yardline_100 AS field, (score_home > score_away)::INT AS won
-FROM matched ORDER BY play_id
-"""
+from tests.comparing import assert_same_rows, defined
+
 FEATURES = ["home_lead", "home_team_spread", "side", "field"]
 
 
 @pytest.mark.parametrize("tables, season", [("odd_dir", 2022), ("odd_dir", 2000), ("sample_dir", 2015)])
 def test_chances_equal_a_dense_fit_per_quarter(spark, request, tables, season):
     folder = request.getfixturevalue(tables)
-    found, states = in_game_win_probability(spark, folder, season).toArrow().sort_by("play_id"), query(folder, STATES)
+    found = in_game_win_probability(spark, folder, season).toArrow().sort_by("play_id")
+    states = defined(folder, "game_states").sort_by("play_id")
     assert_same_rows(found.select(range(7)), states.select(range(7)))
     expected = np.full(states.num_rows, np.nan)
     for _, plays in states.to_pandas().dropna(subset=FEATURES).groupby("qtr"):
