@@ -237,7 +237,8 @@ def _shares(runs: DataFrame, schedule: Schedule, span: int) -> DataFrame:
     parts = parts.mapInArrow(partial(_partitions_by_zone, schedule, span), bounds)
     runs = runs.selectExpr("run", "queue", "running_total - n_tokens AS begin", "n_tokens")
     zoned = "run long, queue long, begin long, n_tokens long, zone long"
-    met = runs.mapInArrow(partial(_runs_by_zone, schedule, span), zoned).join(parts, "zone")
+    # Spark underrates the partitions' size and would broadcast them, which also takes two Python workers per task.
+    met = runs.mapInArrow(partial(_runs_by_zone, schedule, span), zoned).join(parts.hint("merge"), "zone")
     return met.mapInArrow(partial(_overlaps, schedule, span), ", ".join(f"{name} long" for name in _SHARE))
 
 
