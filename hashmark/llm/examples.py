@@ -58,14 +58,12 @@ def fit_in_shards(
         mean = trained.groupBy("start").applyInArrow(_mean, "start long, numbers binary").toArrow()
     if not mean.num_rows:
         return untrained
-    arrays = np.split(_numbers(mean, "start"), offsets_of([values.size for values in untrained])[1:-1])
+    slices = (np.frombuffer(mean["numbers"][row].as_buffer(), np.float32) for row in np.argsort(mean["start"]))
+    arrays = np.split(np.concatenate(list(slices)), offsets_of([values.size for values in untrained])[1:-1])
     return untrained._make(values.reshape(like.shape) for values, like in zip(arrays, untrained))
 
 
-def _numbers(slices: pa.Table, order: str) -> np.ndarray:
-    return flat_bytes(slices.sort_by(order)["numbers"].combine_chunks())[0].view(np.float32)
-
-
 def _mean(slices: pa.Table) -> pa.Table:
-    mean = _numbers(slices, "shard").reshape(slices.num_rows, -1).mean(axis=0)
+    numbers = flat_bytes(slices.sort_by("shard")["numbers"].combine_chunks())[0].view(np.float32)
+    mean = numbers.reshape(slices.num_rows, -1).mean(axis=0)
     return pa.table({"start": slices["start"][:1], "numbers": [mean.tobytes()]})
