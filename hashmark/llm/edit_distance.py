@@ -8,14 +8,17 @@ from itertools import pairwise
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from hashmark.llm.vectors import run_starts
+from hashmark.llm.vectors import offsets_of, run_starts
 
 _FIRST_MARGIN = 8
 _WIDENING = 16
 # A narrow band is worth trying only if the full one is this many times wider.
 _LEAST_SAVING = 3
-_CHARACTERS_AT_ONCE = 2**18
-_CELLS_AT_ONCE = 2**20
+_BITS_AT_ONCE = 2**15
+_COLUMNS_AT_ONCE = 128
+_COUNTERS_AT_ONCE = 2**16
+_MAX_TRIGRAM_BITS = 15
+_MIXER = np.uint32(0x9E3779B1)
 # Values that no character has, to fill the table before and after a line.
 _BEFORE, _AFTER = -2, -1
 
@@ -37,63 +40,95 @@ def within_distance(
 ) -> np.ndarray:
     """Whether the edit distance of each pair is at most its limit.
 
-    An alignment is first sought within ``margin`` of the direct way through the table, which settles most similar
-    pairs in linear time. For the others the band widens until no alignment within the limit could leave it.
+    Pairs whose trigrams already prove too many edits are not aligned. For the others, an alignment is first sought
+    within ``margin`` of the direct way through the table, which settles most similar pairs in linear time. Then the
+    band widens until no alignment within the limit could leave it.
     """
     pairs = [sorted(pair, key=len) for pair in zip(left, right)]
     sizes = np.array([list(map(len, pair)) for pair in pairs], np.int64).reshape(-1, 2)
     gaps, within = sizes[:, 1] - sizes[:, 0], np.zeros(len(pairs), bool)
-    waiting, full_margins = np.flatnonzero(gaps <= limits), (limits - gaps) // 2
+    # An edit spoils at most three of the longer line's trigrams.
+    possible = (gaps <= limits) & (_shared_trigrams(pairs, sizes) >= sizes[:, 1] - 2 - 3 * limits)
+    waiting, full_margins = np.flatnonzero(possible), (limits - gaps) // 2
     while len(waiting):
         margins = np.where((gaps + 2 * margin) * _LEAST_SAVING <= limits, margin, full_margins)
-        # Pairs of about the same length and band width are aligned side by side.
-        lengths, widths = np.log2(np.stack([sizes[:, 0], gaps + 2 * margins])[:, waiting] + 16) // 0.5
-        order = np.lexsort((widths, lengths))
+        # Pairs with bands of about the same width are aligned side by side, the longer ones together.
+        widths = gaps + 2 * margins + 8
+        classes = np.log2(widths[waiting]) // 0.25
+        order = np.lexsort((sizes[waiting, 0], classes))
         waiting = waiting[order]
-        starts = run_starts(lengths[order], widths[order], np.cumsum(sizes[waiting, 1]) // _CHARACTERS_AT_ONCE)
+        starts = run_starts(classes[order], np.cumsum(widths[waiting]) // _BITS_AT_ONCE)
         for start, end in pairwise([*starts, len(waiting)]):
             group = waiting[start:end]
-            within[group] = _banded_distances([pairs[i] for i in group], gaps[group], margins[group]) <= limits[group]
+            within[group] = _within_band([pairs[i] for i in group], gaps[group], margins[group], limits[group])
         waiting = waiting[(~within & (margins < full_margins))[waiting]]
         margin *= _WIDENING
     return within
 
 
-def _banded_distances(pairs: list[list[np.ndarray]], gaps: np.ndarray, margins: np.ndarray) -> np.ndarray:
-    """The cost of each pair's best alignment inside a band that holds its margins.
+def _shared_trigrams(pairs: list[list], sizes: np.ndarray) -> np.ndarray:
+    """A bound on the trigrams that each pair shares. Hashing them, also across the ends of lines, only adds some."""
+    order, shared = np.argsort(sizes[:, 1]), np.empty(len(pairs), np.int64)
+    bits = np.minimum(np.log2(sizes[order, 1] + 1).astype(int) + 3, _MAX_TRIGRAM_BITS)
+    for start, end in pairwise([*run_starts(bits, np.cumsum(1 << bits) // _COUNTERS_AT_ONCE), len(pairs)]):
+        group, width, profiles = order[start:end], int(bits[start]), []
+        for side, own_sizes in zip(zip(*(pairs[i] for i in group)), sizes[group].T):
+            characters = np.concatenate([*side, np.zeros(2, np.uint32)])
+            hashes = ((characters[:-2] * _MIXER + characters[1:-1]) * _MIXER + characters[2:]) * _MIXER >> 32 - width
+            cells = np.repeat(np.arange(len(group)) << width, own_sizes) + hashes
+            profiles.append(np.bincount(cells, minlength=len(group) << width).reshape(len(group), -1))
+        shared[group] = np.minimum(*profiles).sum(axis=1)
+    return shared
 
-    A column of a distance table is two rows of bits, which say where it ``rises`` and ``falls``. Each pair has
-    a lane of these in one long integer. One bit of the lane lies on the ``diagonal`` that leads to the last cell.
+
+def _within_band(pairs: list[list], gaps: np.ndarray, margins: np.ndarray, limits: np.ndarray) -> np.ndarray:
+    """Whether each pair has an alignment within its limit inside a band that holds its margins.
+
+    Each pair has a lane of bits, of which one lies on the diagonal that leads to the table's last cell. The distance
+    along it never falls and rises by at most 1 per column, so a pair leaves as soon as its outcome is certain.
     """
-    middles, length = gaps + margins, max(len(shorter) for shorter, _ in pairs)
-    # Matches on the diagonal are counted in place, so a lane has room for the digits of that count.
-    digits = np.arange(length.bit_length())
-    width = (int((middles + np.maximum(margins, len(digits))).max()) + 9) // 8 * 8
+    middles, remaining = gaps + margins, np.array([len(shorter) for shorter, _ in pairs])
+    # Matches on the diagonal are counted in place, so a lane has a byte of room above it.
+    places = np.arange((int((middles + np.maximum(margins, 8)).max()) + 9) // 8 * 8)
+    # The last bit of a lane stays clear, and keeps carries out of the next.
+    band, above = places < places[-1], places < margins[:, None]
+    masks = np.broadcast_arrays(band, places == middles[:, None], band & ~above, above)
+    state = np.packbits(masks, axis=2, bitorder="little")
+
     # Filling both lines of a pair up with the same characters does not change their distance.
-    down, across = (np.full((len(pairs), size), _AFTER, np.int32) for size in (length + width, length))
-    for lane, ((shorter, longer), top) in enumerate(zip(pairs, margins.tolist())):
-        down[lane, top : top + len(longer)], across[lane, : len(shorter)] = longer, shorter
-    places = np.broadcast_to(np.arange(width), (len(pairs), width))
-    above = places < margins[:, None]
-    down[:, :width][above] = _BEFORE
-    narrow = np.min_scalar_type(max(down.max(), across.max(initial=0)) + 2)
-    down, across = down.astype(narrow), across.astype(narrow)
-
-    # The last bit of each lane stays clear, and keeps carries out of the next.
-    band, falls, diagonal = _as_bits(places < width - 1), _as_bits(above), _as_bits(places == middles[:, None])
-    rises, matches, step = band ^ falls, 0, _CELLS_AT_ONCE // places.size + 1
-    windows = sliding_window_view(down, width, axis=1).swapaxes(0, 1)[:length]
-    for start in range(0, length, step):
-        cells = np.equal(windows[start : start + step], across.T[start : start + step, :, None], order="C")
-        for column in np.packbits(cells, bitorder="little").reshape(len(cells), -1):
-            equal = int.from_bytes(column.tobytes(), "little") | falls
-            level = (((equal & rises) + rises ^ rises) | equal) & band
-            grows, below = falls | band ^ (level | rises), level >> 1 & band
-            rises, falls = level & rises | band ^ (below | grows), below & grows
-            matches += level & diagonal
-    bits = np.unpackbits(np.frombuffer(matches.to_bytes(places.size // 8, "little"), np.uint8), bitorder="little")
-    return gaps + length - np.take_along_axis(bits.reshape(places.shape), middles[:, None] + digits, 1) @ (1 << digits)
-
-
-def _as_bits(mask: np.ndarray) -> int:
-    return int.from_bytes(np.packbits(mask, bitorder="little").tobytes(), "little")
+    before, after = np.full(margins.max(), _BEFORE), np.full(len(places) + _COLUMNS_AT_ONCE, _AFTER)
+    parts = [part for (a, b), margin in zip(pairs, margins.tolist()) for part in (before[:margin], b, after, a, after)]
+    characters = np.concatenate(parts, dtype=np.int32, casting="unsafe")
+    characters = sliding_window_view(characters.astype(np.min_scalar_type(characters.max() + 2)), len(after))
+    downs, acrosses = offsets_of(list(map(len, parts)))[:-1].reshape(len(pairs), -1).T[[0, 3]]
+
+    distances, going, done = gaps.copy(), np.arange(len(pairs)), 0
+    while True:
+        open_still = (distances[going] <= limits[going]) & ((distances + remaining)[going] - done > limits[going])
+        going, state = going[open_still], state[:, open_still]
+        if not len(going):
+            return distances <= limits
+        down = sliding_window_view(characters[downs[going] + done, :-1], len(places), axis=1).swapaxes(0, 1)
+        across = characters[acrosses[going] + done, :_COLUMNS_AT_ONCE].T[:, :, None]
+        counters = _advance(state, np.packbits(np.equal(down, across, order="C"), bitorder="little"))
+        low, high = np.take_along_axis(counters, middles[going, None] // 8 + [0, 1], axis=1).T.astype(int)
+        distances[going] += _COLUMNS_AT_ONCE - ((high << 8 | low) >> middles[going] % 8)
+        done += _COLUMNS_AT_ONCE
+
+
+def _advance(state: np.ndarray, equalities: np.ndarray) -> np.ndarray:
+    """Take the lanes, as one long integer, through some columns, and count the matches on their diagonals.
+
+    A column of a distance table is two rows of bits, which say where it ``rises`` and ``falls``.
+    """
+    band, diagonal, rises, falls = (int.from_bytes(bits.tobytes(), "little") for bits in state)
+    columns, size, matches = equalities.tobytes(), state[0].size, 0
+    for start in range(0, len(columns), size):
+        equal = int.from_bytes(columns[start : start + size], "little") | falls
+        level = (((equal & rises) + rises ^ rises) | equal) & band
+        grows, below = falls | band ^ (level | rises), level >> 1 & band
+        rises, falls = level & rises | band ^ (below | grows), below & grows
+        matches += level & diagonal
+    packed = b"".join(bits.to_bytes(size, "little") for bits in (rises, falls, matches))
+    state[2], state[3], counters = np.frombuffer(packed, np.uint8).reshape(3, *state.shape[1:])
+    return counters
