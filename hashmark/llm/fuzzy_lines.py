@@ -5,7 +5,7 @@ finds the signatures that are near each other. Only their lines are read again a
 and those that pass it link. Of each connected group, one occurrence stays.
 
 No line goes without a verified link, but the search is by hashes and can miss one. At every length it finds
-over nine in ten of the pairs that are right at the threshold, and nearly all closer ones.
+about nine in ten of the pairs that are right at the threshold, and more of the closer ones.
 """
 
 from __future__ import annotations

@@ -35,7 +35,7 @@ class Lines:
         alphabet = np.append(np.arange(_ASCII), sorted_distinct(points[points >= _ASCII]))
         table = np.zeros(alphabet[-1] + 1, np.uint32)
         table[alphabet] = [ord(c.lower()[0]) if category(c)[0] in "LMN" else SPACE for c in map(chr, alphabet)]
-        normal, bounds = table.take(points), np.append(0, np.flatnonzero(points == ord("\n")) + 1)
+        normal, bounds = table.take(points, mode="wrap"), np.append(0, np.flatnonzero(points == ord("\n")) + 1)
         spare = normal == SPACE
         spare[1:] &= spare[:-1].copy()
         return cls(normal[~spare], bounds - np.searchsorted(np.flatnonzero(spare), bounds))

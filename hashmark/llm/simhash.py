@@ -68,7 +68,7 @@ def _votes(lines: Lines) -> np.ndarray:
     angles = np.arange(len(lines.points), dtype=np.uint32) * np.repeat(steps.astype(np.uint32), sizes)
     angles += np.repeat(((SLACK // 2 - starts) * steps).astype(np.uint32), sizes)
     # An array that was shipped to a task has its own copy of its type, for which ``add.at`` is fifteen times slower.
-    arrows = ARROWS.view(np.complex64).take(angles // (2**32 // DIRECTIONS))
+    arrows = ARROWS.view(np.complex64).take(angles // (2**32 // DIRECTIONS), mode="wrap")
 
     sums = np.zeros(len(sizes) << _SLOT_BITS, np.complex64)
     earlier, firsts = lines.points, np.repeat(np.arange(len(sizes)) << _SLOT_BITS, sizes)
