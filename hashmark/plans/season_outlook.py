@@ -3,7 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +25,8 @@ SIMULATIONS = 10_000
 
 _DRAWS = 2**53
 _SIMULATED_ROWS_PER_TASK = 2_000_000
+# The most final win counts, over teams and simulations, that are compared at once.
+_WINS_PER_BATCH = 1_000_000
 
 
 def play_out_season(
@@ -74,19 +80,33 @@ def _sum_over_fixtures(value: Callable[[Column], Column]) -> Column:
 
 
 def _first_places(outlook: DataFrame, simulations: int) -> DataFrame:
-    """In how many simulations each team ends with its league's most wins, counting a tie of k as 1/k."""
+    """In how many simulations each team ends with its league's most wins, counting a tie of k as 1/k.
 
-    def won(game: Column) -> Column:
-        home_wins = F.pmod(F.xxhash64(game.game, "simulation"), F.lit(_DRAWS)) < game.home_chance * _DRAWS
+    Only fixtures and counts are shuffled. A batch of a league's simulations is played where it is also judged.
+    """
+
+    def won(simulation: Column, game: Column) -> Column:
+        home_wins = F.pmod(F.xxhash64(game.game, simulation), F.lit(_DRAWS)) < game.home_chance * _DRAWS
         return (home_wins == game.at_home).cast("int")
 
-    tasks = task_count(outlook.sparkSession, outlook.count() * simulations, _SIMULATED_ROWS_PER_TASK)
-    seasons = outlook.repartition(tasks).withColumn("simulation", F.explode(F.sequence(F.lit(1), F.lit(simulations))))
-    place = ["league_id", "simulation", "final_wins"]
-    seasons = seasons.withColumn("final_wins", F.col("wins") + _sum_over_fixtures(won)).select("team_id", *place)
-    tallies = seasons.groupBy(*place).agg(F.count("*").alias("tied"))
-    best_first = Window.partitionBy("league_id", "simulation").orderBy(F.desc("final_wins"))
-    tops = tallies.withColumn("place", F.row_number().over(best_first)).where("place = 1")
+    def final_wins(simulation: Column) -> Column:
+        return (F.col("wins") + _sum_over_fixtures(partial(won, simulation))).cast("int")
+
+    def count_leads(league: pa.Table) -> pa.Table:
+        wins = pc.list_flatten(league["final_wins"]).to_numpy().reshape(len(league), -1)
+        leads = wins == wins.max(axis=0)
+        team, simulation = np.nonzero(leads)
+        leaders = pa.table({"team_id": league["team_id"].take(team), "tied": leads.sum(axis=0)[simulation]})
+        return leaders.group_by(leaders.column_names, use_threads=False).aggregate([([], "count_all")])
+
+    teams, largest = outlook.groupBy("league_id").count().agg(F.sum("count"), F.max("count")).first()
+    tasks = task_count(outlook.sparkSession, (teams or 0) * simulations, _SIMULATED_ROWS_PER_TASK)
+    size, batch = max(1, _WINS_PER_BATCH // (largest or 1)), ["league_id", "start"]
+    batches = outlook.withColumn("start", F.explode(F.sequence(F.lit(1), F.lit(simulations), F.lit(size))))
+    batches = batches.repartition(tasks, *batch).sortWithinPartitions(*batch)
+    numbers = F.sequence("start", F.least(F.col("start") + size - 1, F.lit(simulations)))
+    seasons = batches.select(*batch, "team_id", F.transform(numbers, final_wins).alias("final_wins"))
+    leads = seasons.groupBy(*batch).applyInArrow(count_leads, "team_id string, tied long, count_all long")
     # Decimals add up the same in any order.
-    share = (1 / F.col("tied")).cast("decimal(20,18)")
-    return seasons.join(tops, place).groupBy("team_id").agg(F.sum(share).cast("double").alias("first_places"))
+    shares = (1 / F.col("tied")).cast("decimal(20,18)") * F.col("count_all").cast("int")
+    return leads.groupBy("team_id").agg(F.sum(shares).cast("double").alias("first_places"))
