@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from hashmark.functions.teams import team_id_of
 from hashmark.functions.values import any_of, flag
-from hashmark.operators.joins import look_up
+from hashmark.operators.joins import broadcast_if_small, look_up
 from hashmark.plans.play_form import PLAY_TYPES
-from hashmark.runtime import materialize
+from hashmark.runtime import materialize, task_count
 
 WEEKLY_DECAY = 0.9
 
@@ -20,6 +20,9 @@ _SITUATION = ["down", "ydstogo"]
 _AS_OF = ["season", "last_week"]
 # Each unit's column in the feed, and that of its opponent.
 _UNITS = {"offense": ("posteam", "defteam"), "defense": ("defteam", "posteam")}
+_MATCHUP = ["season", "week", *_UNITS["offense"]]
+_CELL = [*_SITUATION, "plays", "successes"]
+_PLAYS_PER_TASK = 500_000
 
 
 def efficiency_ratings(plays: DataFrame, decay: float = WEEKLY_DECAY) -> DataFrame:
@@ -28,14 +31,29 @@ def efficiency_ratings(plays: DataFrame, decay: float = WEEKLY_DECAY) -> DataFra
     A play's value is its success less the success rate of its down and distance. A rating is the mean of such values,
     less the opposing unit's own mean, with each week weighing ``decay`` times the next. Lower is better for a defense.
     """
-    matchups = materialize(_matchups(materialize(_success_counts(plays)), decay))
-    units = []
+    tasks = task_count(plays.sparkSession, plays.count(), _PLAYS_PER_TASK)
+    matchups = materialize(_success_counts(plays, tasks))
+    rates = materialize(_success_rates(matchups))
+    # One row per season, with its few dozen weeks.
+    calendar = F.broadcast(rates.groupBy("season").agg(F.collect_set("last_week").alias("weeks")))
+    rates = broadcast_if_small(rates)
+
+    # A matchup counts for every later week, so it is repeated only after the shuffle that brings a team's together.
+    totals, units = {}, []
+    for team, _ in _UNITS.values():
+        so_far = _as_of_each_week(_cells(matchups.repartition(tasks, "season", team)), calendar)
+        totals[team] = materialize(_totals(look_up(so_far, rates, [*_AS_OF, *_SITUATION]), team, decay))
     for unit, (own, opponent) in _UNITS.items():
-        raw = matchups.groupBy(*_AS_OF, opponent).agg((F.sum("value") / F.sum("plays")).alias("raw"))
-        rating = F.try_divide(F.sum(F.col("weighted_value") - F.col("weight") * F.col("raw")), F.sum("weight"))
-        teams = look_up(matchups, raw, [*_AS_OF, opponent])
-        teams = teams.groupBy("season", (F.col("last_week") + 1).alias("week"), F.col(own).alias("team"))
-        units.append(teams.agg(F.sum("plays").alias(f"{unit}_plays"), rating.alias(unit)))
+        raws = totals[opponent].groupBy("season", opponent)
+        raws = raws.agg(F.collect_list(F.struct("last_week", "raw")).alias("raws"))
+        met = look_up(matchups.select(*_MATCHUP, "all_plays"), raws, ["season", opponent])
+        met = met.withColumn("raws", F.map_from_entries(F.filter("raws", lambda raw: raw.last_week >= F.col("week"))))
+        met = met.repartition(tasks, "season", own).select("*", F.explode("raws").alias("last_week", "raw"))
+        faced = met.groupBy(*_AS_OF, own).agg(F.sum(_weight(decay) * F.col("all_plays") * F.col("raw")).alias("faced"))
+        rating = F.try_divide(F.col("weighted_value") - F.col("faced"), F.col("weight")).alias(unit)
+        team_week = ["season", (F.col("last_week") + 1).alias("week"), F.col(own).alias("team")]
+        teams = faced.join(totals[own], [*_AS_OF, own])
+        units.append(teams.select(*team_week, F.col("plays").alias(f"{unit}_plays"), rating))
     key, counts = ["season", "week", "team"], [f"{unit}_plays" for unit in _UNITS]
     return units[0].join(units[1], key, "full").fillna(0, counts).select(*key, *counts, *_UNITS)
 
@@ -47,27 +65,47 @@ def _is_success() -> Column:
     return F.col("yards_gained").cast("long") * 100 >= F.col("ydstogo").cast("long") * percent
 
 
-def _success_counts(plays: DataFrame) -> DataFrame:
-    """The ``plays`` and ``successes`` of each week, pair of teams and situation."""
+def _success_counts(plays: DataFrame, tasks: int) -> DataFrame:
+    """One row per week and pair of teams: ``all_plays``, and arrays of the situations with their counts."""
     teams = [team_id_of(F.col(name)).alias(name) for name in _UNITS["offense"]]
     scrimmage = plays.where(any_of(F.col(name) == 1 for name in PLAY_TYPES.values()))
     known = scrimmage.select("play_id", "season", "week", *teams, *_SITUATION, flag(_is_success()).alias("success"))
-    cells = known.dropna().distinct().groupBy("season", "week", *_UNITS["offense"], *_SITUATION)
-    return cells.agg(F.count("*").alias("plays"), F.sum("success").alias("successes"))
+    cells = known.dropna().repartition(tasks, *_MATCHUP).distinct().groupBy(*_MATCHUP, *_SITUATION)
+    cells = cells.agg(F.count("*").alias("plays"), F.sum("success").alias("successes"))
+    listed = F.collect_list(F.struct(*_CELL)).alias("cells")
+    matchups = cells.groupBy(*_MATCHUP).agg(F.sum("plays").alias("all_plays"), listed)
+    return matchups.select(*_MATCHUP, "all_plays", *(F.col("cells")[name].alias(name) for name in _CELL))
 
 
-def _matchups(cells: DataFrame, decay: float) -> DataFrame:
-    """What each offense has done against each defense by every ``last_week``, plain and weighted to that week."""
-    # One row per season, with its few dozen weeks.
-    calendar = F.broadcast(cells.groupBy("season").agg(F.collect_set("week").alias("weeks")))
-    so_far = cells.join(calendar, "season").withColumn("last_week", F.explode("weeks")).where("week <= last_week")
-    rates = so_far.groupBy(*_AS_OF, *_SITUATION).agg((F.sum("successes") / F.sum("plays")).alias("rate"))
-    value = F.col("successes") - F.col("plays") * F.col("rate")
-    weight = F.pow(F.lit(decay), F.col("last_week") - F.col("week"))
-    pairs = look_up(so_far, rates, [*_AS_OF, *_SITUATION]).groupBy(*_AS_OF, *_UNITS["offense"])
-    return pairs.agg(
+def _cells(matchups: DataFrame) -> DataFrame:
+    return matchups.select(*_MATCHUP, F.inline(F.arrays_zip(*_CELL)))
+
+
+def _as_of_each_week(cells: DataFrame, calendar: DataFrame) -> DataFrame:
+    return cells.join(calendar, "season").withColumn("last_week", F.explode("weeks")).where("week <= last_week")
+
+
+def _success_rates(matchups: DataFrame) -> DataFrame:
+    """Each situation's success ``rate`` over all teams, by every ``last_week``."""
+    weekly = _cells(matchups).groupBy("season", "week", *_SITUATION)
+    weekly = weekly.agg(*(F.sum(name).alias(name) for name in ("plays", "successes")))
+    calendar = F.broadcast(matchups.groupBy("season").agg(F.collect_set("week").alias("weeks")))
+    so_far = _as_of_each_week(weekly, calendar).groupBy(*_AS_OF, *_SITUATION)
+    return so_far.agg((F.sum("successes") / F.sum("plays")).alias("rate"))
+
+
+def _weight(decay: float) -> Column:
+    return F.pow(F.lit(decay), F.col("last_week") - F.col("week"))
+
+
+def _totals(rated: DataFrame, team: str, decay: float) -> DataFrame:
+    """What each team has done as one unit by every ``last_week``, plain and weighted to that week."""
+    weeks = rated.groupBy(*_AS_OF, team, "week").agg(
+        F.sum("plays").alias("plays"), F.sum(F.col("successes") - F.col("plays") * F.col("rate")).alias("value")
+    )
+    return weeks.groupBy(*_AS_OF, team).agg(
         F.sum("plays").alias("plays"),
-        F.sum(value).alias("value"),
-        F.sum(weight * F.col("plays")).alias("weight"),
-        F.sum(weight * value).alias("weighted_value"),
+        (F.sum("value") / F.sum("plays")).alias("raw"),
+        F.sum(_weight(decay) * F.col("plays")).alias("weight"),
+        F.sum(_weight(decay) * F.col("value")).alias("weighted_value"),
     )

@@ -5,6 +5,8 @@ from __future__ import annotations
 import pytest
 
 from hashmark.jobs.reports import weekly_efficiency_ratings
+from hashmark.plans.efficiency import efficiency_ratings
+from tests.costs import with_shuffled_bytes
 from tests.invented import write_tables
 
 PLAY = ("play_id", "week", "posteam", "defteam", "down", "ydstogo", "yards_gained")
@@ -27,3 +29,22 @@ def test_ratings_allow_for_situation_opponent_and_age(spark, tmp_path):
     for _ in ("first run", "rerun"):
         found = weekly_efficiency_ratings(spark, folder, f"{tmp_path}/out").orderBy("week", "team").collect()
         assert list(map(tuple, found)) == list(map(pytest.approx, expected))
+
+
+def test_plays_are_not_shuffled_once_for_every_later_week(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plays = spark.range(60_000).selectExpr(
+        "id AS play_id",
+        "2020 AS season",
+        "int(id % 30) AS week",
+        "concat('T', id div 30 % 8) AS posteam",
+        "concat('T', (id div 30 + 1 + id % 30 % 7) % 8) AS defteam",
+        "1 + pmod(hash(id), 4) AS down",
+        "pmod(hash(id, 1), 90) AS ydstogo",
+        "pmod(hash(id, 2), 60) AS yards_gained",
+        "1 AS rush_attempt",
+        "0 AS pass_attempt",
+    )
+    ratings, shuffled = with_shuffled_bytes(spark, lambda: efficiency_ratings(plays).collect())
+    assert len(ratings) == 30 * 8
+    assert shuffled < 130 * 60_000
