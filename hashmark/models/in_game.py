@@ -12,6 +12,7 @@ from hashmark.models.scoring import predict
 from hashmark.models.specs import WIN, Fit, ModelSpec
 from hashmark.operators.joins import broadcast_if_small
 from hashmark.plans.games import MATCH_KEY, TEAM_IDS
+from hashmark.runtime import task_count
 
 IN_GAME = ModelSpec(
     "in_game",
@@ -22,20 +23,25 @@ IN_GAME = ModelSpec(
     team_indicators=False,
 )
 
+_MEETING = ["day", "first_team", "second_team"]
+_PLAYS_PER_TASK = 250_000
+
 
 def game_states(plays: DataFrame, games: DataFrame) -> DataFrame:
     """Each distinct play that belongs to exactly one game, with that game's result and the state before the play."""
+    tasks = task_count(plays.sparkSession, plays.count(), _PLAYS_PER_TASK)
     details = F.struct(*MATCH_KEY, "home_team_spread", flag(F.expr("score_home > score_away")).alias(IN_GAME.label))
-    meetings = games.where("team_home_id != team_away_id").groupBy(_meeting("schedule_date", *TEAM_IDS))
+    meetings = games.where("team_home_id != team_away_id").groupBy(*_meeting("schedule_date", *TEAM_IDS))
     meetings = meetings.agg(F.first(details).alias("game"), F.count("*").alias("games")).where("games = 1")
 
     plays = plays.withColumns({name: team_id_of(F.col(name)) for name in ("posteam", "defteam")})
     own = ["play_id", "season", "qtr", "posteam", "yardline_100", "points"]
-    plays = plays.where("posteam != defteam").select(*own, _meeting("game_date", "posteam", "defteam"))
-    # One shuffle by game serves to drop copies, to join and to keep the score.
-    states = plays.repartition("meeting").distinct().join(meetings, "meeting").select("meeting", *own, "game.*")
+    plays = plays.where("posteam != defteam").select(*own, *_meeting("game_date", "posteam", "defteam"))
+    # One shuffle by game serves to drop copies, to join and to keep the score. Its tasks are counted from the rows,
+    # which take many times more room in those steps than the compressed bytes that Spark would go by.
+    states = plays.repartition(tasks, *_MEETING).distinct().join(meetings, _MEETING).select(*_MEETING, *own, "game.*")
     possession = F.when(F.col("posteam") == F.col("team_home_id"), 1).otherwise(-1).cast("long")
-    earlier = Window.partitionBy("meeting").orderBy("play_id").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*_MEETING).orderBy("play_id").rowsBetween(Window.unboundedPreceding, -1)
     state = {
         "home_lead": F.zeroifnull(F.sum(possession * F.col("points")).over(earlier)),
         "possession": possession,
@@ -57,6 +63,6 @@ def win_chances(states: DataFrame, first_unseen_season: int) -> DataFrame:
     return scored.unionByName(states.where("qtr IS NULL").select(*shown), allowMissingColumns=True)
 
 
-def _meeting(day: str, *teams: str) -> Column:
+def _meeting(day: str, *teams: str) -> list[Column]:
     """A date and two teams, whichever of them is at home."""
-    return F.struct(F.col(day).alias("day"), F.sort_array(F.array(*teams)).alias("teams")).alias("meeting")
+    return [part.alias(name) for part, name in zip((F.col(day), F.least(*teams), F.greatest(*teams)), _MEETING)]

@@ -5,7 +5,9 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from hashmark.dataset import Dataset
 from hashmark.jobs.plays import in_game_win_probability
+from hashmark.models import in_game
 from tests.by_hand import logistic
 from tests.comparing import assert_same_rows, defined
 
@@ -29,3 +31,10 @@ def test_chances_equal_a_dense_fit_per_quarter(spark, request, tables, season):
 
 def test_empty_tables(spark, empty_dir):
     assert in_game_win_probability(spark, empty_dir).count() == 0
+
+
+def test_tasks_grow_with_the_plays(spark, sample_dir, configure, monkeypatch):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    data = Dataset(spark, sample_dir)
+    monkeypatch.setattr(in_game, "_PLAYS_PER_TASK", data.plays.count() // 20, raising=False)
+    assert in_game.game_states(data.plays, data.covers).rdd.getNumPartitions() >= 20
