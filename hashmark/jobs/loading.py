@@ -67,7 +67,7 @@ def plays_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = No
     outputs = Outputs(spark, output_dir)
     feed = first_stored_plays(Dataset(spark, data_dir).plays)
     table = outputs.table("plays", feed.schema, key=["play_id", "season"], partition="season")
-    steps = [partial(table.create_once, feed), partial(_delivered_plays, spark, data_dir, outputs)]
+    steps = [partial(table.create_once, feed, balanced=True), partial(_delivered_plays, spark, data_dir, outputs)]
     _, delivery = run_concurrently(spark, steps)
     table.merge(materialize(play_revisions(table.read(), delivery)), delete=F.col("moved_away"))
     return table.read()

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from hashmark.functions.teams import team_id_of
 from hashmark.functions.values import finite
-from hashmark.operators.joins import broadcast_if_small
+from hashmark.operators.joins import split_by_keys
 from hashmark.operators.long_series import ewma_before
 from hashmark.operators.quantiles import approximate_quantiles
 from hashmark.plans.games import PERIOD
 from hashmark.plans.play_form import by_play_type, scrimmage_plays
-from hashmark.runtime import materialize
+from hashmark.runtime import materialize, task_count
 from hashmark.sources.play_files import LINE_KEY, LOADED_COLUMNS
 
 RED_ZONE_YARDS = 20
@@ -22,6 +22,7 @@ EPA_QUANTILES = {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
 
 # Distinct counts use sketches of 2 ** 14 buckets, whose standard error is under 1%.
 _SKETCH_BITS = 14
+_STORED_PLAYS_PER_TASK = 500_000
 
 
 def red_zone_and_giveaways(plays: DataFrame) -> DataFrame:
@@ -130,9 +131,13 @@ def daily_arrivals(plays: DataFrame) -> DataFrame:
 
 
 def first_stored_plays(plays: DataFrame) -> DataFrame:
-    """The play table before any later delivery: one row per play, with ``origin`` ``kept``."""
+    """The play table before any later delivery: one row per play, with ``origin`` ``kept``.
+
+    The one shuffle that brings copies together also leaves the rows in even ranges of seasons, ready to be written.
+    """
     loaded = plays.withColumn("epa", finite("epa")).select(*LOADED_COLUMNS)
-    return loaded.distinct().withColumn("origin", F.lit("kept"))
+    tasks = task_count(plays.sparkSession, plays.count(), _STORED_PLAYS_PER_TASK)
+    return loaded.repartitionByRange(tasks, "season", "play_id").distinct().withColumn("origin", F.lit("kept"))
 
 
 def play_revisions(stored: DataFrame, delivery: DataFrame) -> DataFrame:
@@ -144,8 +149,7 @@ def play_revisions(stored: DataFrame, delivery: DataFrame) -> DataFrame:
     """
     values = [name for name in LOADED_COLUMNS if name != "play_id"]
     latest = materialize(delivery.groupBy("play_id").agg(F.max(F.struct(*LINE_KEY, *values)).alias("new")))
-    # With a small delivery, the stored plays are only scanned and never shuffled.
-    mentioned = stored.join(broadcast_if_small(latest.select("play_id")), "play_id", "semi")
+    mentioned, _ = split_by_keys(stored, latest.select("play_id"))
     matched = mentioned.select("play_id", F.struct(*values, "origin").alias("old"))
     new, old = F.col("new"), F.col("old")
     origin = F.when(old.origin != "added", "revised").otherwise("added").alias("origin")

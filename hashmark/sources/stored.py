@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hashmark.operators.joins import broadcast_if_small
+from hashmark.operators.joins import broadcast_if_small, split_by_keys
 from hashmark.runtime import materialize, no_rows, run_concurrently
 from hashmark.sources.files import Location, NewFolder
 
@@ -83,11 +83,14 @@ class StoredTable:
         """Make ``rows`` the whole table."""
         self._swap(self._balanced(rows))
 
-    def create_once(self, rows: DataFrame) -> None:
-        """Give the table its first rows, unless an earlier run has finished doing so."""
+    def create_once(self, rows: DataFrame, balanced: bool = False) -> None:
+        """Give the table its first rows, unless an earlier run has finished doing so.
+
+        Rows that are already ``balanced``, in tasks of even size with few partitions each, are not shuffled again.
+        """
         marker = self.location / _CREATED
         if not marker.exists():
-            self.replace(rows)
+            self._swap(rows if balanced else self._balanced(rows))
             marker.write_note()
 
     def replace_partitions(self, rows: DataFrame, values: PartitionValues) -> None:
@@ -117,7 +120,7 @@ class StoredTable:
             raise ValueError("a merge needs a key that includes the partition column")
         if touched := self._partition_values(changes):
             written = self._balanced(changes if delete is None else changes.where(~delete))
-            kept = self.read(touched).join(broadcast_if_small(changes.select(*self.key)), self.key, "anti")
+            _, kept = split_by_keys(self.read(touched), changes.select(*self.key))
             self._swap(kept.unionByName(written), touched, receipt)
 
     def _swap(
