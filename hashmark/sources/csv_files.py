@@ -30,6 +30,9 @@ _DIALECT = {
     "mode": "FAILFAST",
 }
 
+# The fastest level of gzip gives somewhat larger files in much less time.
+_FAST_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
+
 _SEASON_FOLDER = "file_season"
 
 # Where ``write_season_files`` puts a season inside its folder.
@@ -77,7 +80,7 @@ def write_season_files(plays: DataFrame, folder: str, layouts: Mapping[int, Sequ
             .hint("rebalance", _SEASON_FOLDER)
             .write.partitionBy(_SEASON_FOLDER)
             .mode("overwrite")
-            .options(**_DIALECT, nullValue=MISSING, compression="gzip", partitionOverwriteMode="dynamic")
+            .options(**_DIALECT, **_FAST_GZIP, nullValue=MISSING, partitionOverwriteMode="dynamic")
             .csv(folder)
         )
 
