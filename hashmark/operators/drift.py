@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hashmark.functions.arrays import record
-from hashmark.operators.ordering import running_totals
-from hashmark.runtime import no_rows
+from hashmark.operators.ordering import running_total
+from hashmark.runtime import materialize, no_rows, ship_with_tasks, task_count
+
+ship_with_tasks(__name__)
 
 BINS = 10
 DRIFTED_ABOVE = 0.25
@@ -20,33 +24,41 @@ _REPORT = (
     "feature string, period int, n long, baseline_n long, missing_share double, baseline_missing_share double, "
     "psi double, drifted boolean"
 )
+_VALUES_PER_TASK = 1_000_000
+# Consecutive sorted values of one feature with their periods' numbers, and how many are in each period's baseline.
+_RUNS = "feature long, values array<double>, periods array<int>, baselines array<long>"
 
 
 def population_drift(df: DataFrame, features: Sequence[str], period: str, limit: float = DRIFTED_ABOVE) -> DataFrame:
     """One row per ``feature`` and integer ``period`` but the first: its missing share and population stability index.
 
-    The bins are the baseline's exact deciles, and each bin's count gets half a row more. A value's bin follows from
-    how many baseline values lie below it, so one sort serves all periods, and no feature is gathered in one task.
+    The bins are the baseline's exact deciles, and each bin's count gets half a row more. One sort serves all periods:
+    counts per run of sorted values tell which run holds each decile, so no feature is gathered in one task.
     ``df`` is read twice, so materialize it first. It should have at most some hundred periods.
     """
     periods = sorted(value for (value,) in df.select(period).dropna().distinct().collect())
     if len(periods) < 2:
         return no_rows(df.sparkSession, _REPORT)
-    rounded = df.select(period, *(F.round(F.col(name).cast("double"), _DECIMALS).alias(name) for name in features))
-    # How often each value occurs up to and including each period.
-    so_far = {f"_through_{place}": F.count_if(F.col(period) <= last) for place, last in enumerate(periods)}
-    counts = rounded.unpivot(period, list(features), "feature", "value").groupBy("feature", "value")
-    counts = counts.agg(*(count.alias(name) for name, count in so_far.items()))
-    counts, names = counts.withColumn("known", F.isnotnull("value")), list(so_far)
-    placed = running_totals(counts, ["feature", "known"], ["value"], names[:-1])
-
-    def binned(current: int, before: str, through: str) -> Column:
-        number = F.expr(f"least(({before}_running - {before}) * {BINS} div greatest({before}_total, 1), {BINS - 1})")
-        return record(period=current, bin=number, own=F.col(through) - F.col(before), baseline=F.col(before))
-
-    bins = placed.select("feature", "known", F.inline(F.array(*map(binned, periods[1:], names, names[1:]))))
-    bins = bins.groupBy("feature", "period", F.when(F.col("known"), F.col("bin")).alias("bin"))
+    place = (F.array_position(F.lit(periods), F.col(period)) - 1).cast("int").alias("period")
+    rounded = F.array(*(F.round(F.col(name).cast("double"), _DECIMALS) for name in features)).alias("values")
+    numbered = materialize(df.where(F.isnotnull(period)).select(place, rounded))
+    values = numbered.select("period", F.posexplode("values").alias("feature", "value"))
+    tasks = task_count(df.sparkSession, numbered.count() * len(features), _VALUES_PER_TASK)
+    known = values.where("value IS NOT NULL").repartitionByRange(tasks, "feature", "value", "period")
+    runs = known.sortWithinPartitions("feature", "value").mapInArrow(partial(_runs, len(periods)), _RUNS)
+    runs = materialize(runs.withColumn("run", F.monotonically_increasing_id()))
+    counted = "feature long, period long, bin long, own long, baseline long"
+    bins = runs.mapInArrow(partial(_count_bins, _edges(runs, len(features), len(periods))), counted)
+
+    # Missing values have a null bin. They count for their own period, and for the baseline of every later one.
+    missing = values.where("value IS NULL").groupBy("feature", F.col("period").alias("origin")).count()
+    missing = missing.withColumn("period", F.explode(F.sequence("origin", F.lit(len(periods) - 1))))
+    own = F.when(F.col("period") == F.col("origin"), F.col("count")).otherwise(0)
+    missing = missing.select("feature", "period", own.alias("own"), (F.col("count") - own).alias("baseline"))
+    bins = bins.unionByName(missing, allowMissingColumns=True).where("period > 0").groupBy("feature", "period", "bin")
     bins = bins.agg(F.sum("own").alias("own"), F.sum("baseline").alias("baseline"))
+    names = {"feature": list(features), "period": periods}
+    bins = bins.withColumns({column: F.lit(listed)[F.col(column)] for column, listed in names.items()})
 
     def rows(group: str, where: Column) -> Column:
         return F.sum(F.when(where, F.col(group)).otherwise(0))
@@ -66,3 +78,53 @@ def population_drift(df: DataFrame, features: Sequence[str], period: str, limit:
         F.when((n > 0) & (baseline_n > 0), sum(map(term, range(BINS)))).alias("psi"),
     )
     return report.withColumn("drifted", F.col("psi") > limit)
+
+
+def _runs(period_count: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for feature, start, size in zip(*np.unique(batch["feature"], return_index=True, return_counts=True)):
+            values, periods = (batch[name].slice(start, size).to_numpy() for name in ("value", "period"))
+            counts = np.bincount(periods, minlength=period_count)
+            run = {"feature": int(feature), "values": values, "periods": periods, "baselines": counts.cumsum() - counts}
+            yield pa.record_batch({name: [value] for name, value in run.items()})
+
+
+def _each_run(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    for batch in batches:
+        for run, feature, values, periods in zip(*batch.select(["run", "feature", "values", "periods"]).columns):
+            yield run.as_py(), feature.as_py(), values.values.to_numpy(), periods.values.to_numpy()
+
+
+def _edges(runs: DataFrame, feature_count: int, period_count: int) -> np.ndarray:
+    """The exact deciles of the baseline, by feature and period; zeros where it has no value."""
+    counts = runs.select("run", "feature", F.posexplode("baselines").alias("period", "size")).where("size > 0")
+    counts = running_total(counts, ["feature", "period"], ["run"], "size")
+    counts = counts.withColumn("edge", F.explode(F.sequence(F.lit(0), F.lit(BINS - 2))))
+    index = F.expr(f"((edge + 1) * group_total - 1) div {BINS} - (running_total - size)")
+    holders, wanted = counts.withColumn("index", index).where("index >= 0 AND index < size"), {}
+    for run, *place in holders.select("run", "period", "edge", "index").collect():
+        wanted.setdefault(run, []).append(place)
+
+    edges = np.zeros((feature_count, period_count, BINS - 1))
+    for row in runs.mapInArrow(partial(_pick, wanted), "feature long, period long, edge long, value double").collect():
+        edges[row.feature, row.period, row.edge] = row.value
+    return edges
+
+
+def _pick(wanted: Mapping[int, list], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for run, feature, values, periods in _each_run(batches):
+        if found := [
+            {"feature": feature, "period": period, "edge": edge, "value": values[periods < period][index]}
+            for period, edge, index in wanted.get(run, [])
+        ]:
+            yield pa.RecordBatch.from_pylist(found)
+
+
+def _count_bins(edges: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    own, baseline = np.zeros((2, *edges.shape[:2], BINS), np.int64)
+    for _, feature, values, periods in _each_run(batches):
+        for period, cuts in enumerate(edges[feature]):
+            for counts, group in ((own, values[periods == period]), (baseline, values[periods < period])):
+                counts[feature, period] += np.diff(np.searchsorted(group, cuts, "right"), prepend=0, append=len(group))
+    cells = np.nonzero(own + baseline)
+    yield pa.record_batch([*cells, own[cells], baseline[cells]], ["feature", "period", "bin", "own", "baseline"])
