@@ -12,7 +12,7 @@ from hashmark.llm import crowds
 from hashmark.llm.components import roots_of
 from hashmark.llm.edit_distance import are_similar
 from hashmark.llm.fuzzy_lines import remove_repeated_lines
-from hashmark.llm.hamming_join import REACH, _beyond_reach, hamming_radius
+from hashmark.llm.hamming_join import REACH, Search, _across_crowds, _beyond_reach, _parts, hamming_radius
 from hashmark.llm.lines import Lines
 from hashmark.llm.simhash import simhashes
 from tests.llm.corpora import components, documents, prose
@@ -46,3 +46,27 @@ def test_a_run_of_one_key_is_either_within_reach_or_one_crowd():
     keys = np.repeat([1, 2, 3], [REACH + 1, REACH + 2, 40])
     roots = roots_of(_beyond_reach(np.arange(len(keys)), keys), len(keys))
     assert roots.tolist() == [*range(REACH + 1), *[REACH + 1] * (REACH + 2), *[2 * REACH + 3] * 40]
+
+
+def test_twins_meet_however_many_unrelated_lines_share_their_leading_bits():
+    # The word that a search with this seed sorts by, and the bits of each byte that lead in none of its orders.
+    random = np.random.default_rng(1)
+    word, trailing = random.permutation(8)[1], (0x1C1C << int(random.integers(64)) % 8 >> 8) % 256
+    signatures = np.repeat(random.integers(0, 256, (30, 8, 8), np.uint8), 2, axis=0)
+    signatures[:, word] = random.integers(0, 256, (60, 8), np.uint8) & trailing
+    packed = np.column_stack([signatures.reshape(60, 64).view(np.uint64), np.full((60, 2), 40, np.uint64)])
+    pairs, _ = Search.over(60, 80).pairs(packed, seed=1)
+    assert pairs.T.tolist() == [[line, line + 1] for line in range(0, 60, 2)]
+
+
+def test_a_long_run_gives_every_pair_that_no_crowd_holds():
+    lines, crowd_of = np.array([4, 0, 5, 1, 2, 3, 6]), np.array([0, 0, 2, 3, 0, 5, 6])
+    pairs = np.sort(np.hstack(list(_across_crowds(lines, np.array([5, 2]), crowd_of))), axis=0)
+    assert sorted(pairs.T.tolist()) == [[0, 2], [0, 5], [1, 2], [1, 5], [2, 4], [2, 5], [3, 6], [4, 5]]
+
+
+def test_a_large_bucket_is_never_cut_inside_a_run_of_one_key():
+    keys = np.arange(40_001) // 7
+    parts = _parts(np.arange(len(keys)), keys)
+    assert len(parts) == 4 and np.concatenate(parts).tolist() == list(range(len(keys)))
+    assert all(part[0] % 7 == 0 for part in parts)
