@@ -45,14 +45,16 @@ def report_from_frame(
     def summary() -> DataFrame:
         return outputs.write("report/label_summary", describe_columns(data.features, LABELS, "label"))
 
-    def quality(spec: ModelSpec) -> dict[str, float | None]:
+    def quality(spec: ModelSpec, held_out: DataFrame) -> dict[str, float | None]:
         score, metrics = evaluation.fold_scoring(spec)
-        folds = score(evaluation.cross_validate(games, spec, target))
-        fold = outputs.write(f"report/{spec.name}_model_cv", folds).first()
+        fold = outputs.write(f"report/{spec.name}_model_cv", score(held_out)).first()
         return {f"{spec.name}_{metric}": fold and fold[f"mean_{metric}"] for metric in metrics}
 
-    steps = [board, summary, *(partial(quality, spec) for spec in MODELS)]
-    stored_board, _, *qualities = run_concurrently(spark, steps)
+    def cross_validations() -> list[dict[str, float | None]]:
+        held_out = evaluation.cross_validate_together(games, MODELS, target)
+        return run_concurrently(spark, [partial(quality, spec, rows) for spec, rows in held_out.items()])
+
+    stored_board, _, qualities = run_concurrently(spark, [board, summary, cross_validations])
     scores = (F.lit(value).cast("double").alias(name) for model in qualities for name, value in model.items())
     return stored_board.select("*", F.lit(games.count()).cast("long").alias("frame_rows"), *scores)
 
