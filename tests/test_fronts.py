@@ -9,7 +9,9 @@ import pytest
 from hashmark.models import chunks, fitting
 from hashmark.models.fitting import fit_models
 from hashmark.models.fronts import MAX_FRONT, NO_FRONT, find_fronts
-from hashmark.models.scoring import predict
+from hashmark.models.indicators import indicator_list
+from hashmark.models.scoring import coefficient_table, predict
+from tests.comparing import assert_same_rows
 from tests.test_fitting import CLASSIFIER, REGRESSION, assert_optimal, fits_of, invent_games, to_spark
 
 
@@ -57,3 +59,11 @@ def test_no_front_is_too_large_or_leaves_more_than_it_takes():
     assert set(find_fronts(star, teams == 0, 5)[0]) == {NO_FRONT}
     fronts, left = find_fronts(star, teams >= 0, 5)
     assert NO_FRONT not in fronts and left == 0
+
+
+def test_the_published_coefficients_do_not_depend_on_fronts(spark, monkeypatch):
+    df, fits, sizes = to_spark(spark, invent_leagues(3000, 20)), fits_of(CLASSIFIER), watch_blocks(monkeypatch)
+    whole = coefficient_table(fit_models(df, fits), fits, indicator_list(df))
+    monkeypatch.setattr(chunks, "CHUNK_GAMES", 700)
+    assert_same_rows(coefficient_table(fit_models(df, fits), fits, indicator_list(df)), whole, tolerance=1e-6)
+    assert sizes[-1] < sizes[0] / 3
