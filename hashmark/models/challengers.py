@@ -100,16 +100,22 @@ def challenge(games: DataFrame, season: int, families: Mapping[str, Family]) ->
     """
     fit = split_by_season(WIN.without_teams(), season)
     features = array_to_vector(WIN.feature_array()).alias("features")
-    logistic = fit_models(games, [fit]).usable()
-    scored = predict(games, logistic, [fit]).select(
+    columns = [features, F.col(WIN.label).alias("label"), F.col("schedule_season").alias("season")]
+
+    def fit_families() -> list[Transformer]:
+        training = materialize(games.where(fit.train & WIN.is_trainable()).select(*columns))
+        if any(training.where(F.col("label") == outcome).isEmpty() for outcome in (0, 1)):
+            return []
+        return run_concurrently(games.sparkSession, [partial(family, training) for family in families.values()])
+
+    # Trees grow in many short jobs, between which cores would stand idle.
+    logistic, models = run_concurrently(games.sparkSession, [lambda: fit_models(games, [fit]).usable(), fit_families])
+    scored = predict(games.where(fit.test), logistic, [fit]).select(
         *GAME_KEY, WIN.label, F.col("prediction").alias("logistic_probability"), features
     )
-    if logistic.terms.isEmpty():
+    if not models:
         unknown = F.lit(None).cast("double")
         return scored.drop("features").withColumns({f"{name}_probability": unknown for name in families})
-    columns = [features, F.col(WIN.label).alias("label"), F.col("schedule_season").alias("season")]
-    training = materialize(games.where(fit.train & WIN.is_trainable()).select(*columns))
-    models = run_concurrently(games.sparkSession, [partial(family, training) for family in families.values()])
     for name, model in zip(families, models):
         probability = vector_to_array("probability")[1].alias(f"{name}_probability")
         scored = model.transform(scored).select(*scored.columns, probability)
