@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import tracemalloc
 from collections.abc import Callable
+from random import Random
 
 import numpy as np
 import pyarrow as pa
 
+from hashmark.llm import vectors
 from hashmark.llm.alignment import _count_pairs
+from hashmark.llm.subword_model import bags_of
+from tests.llm.corpora import prose
 
 
 def with_peak_bytes[Result](work: Callable[[], Result]) -> tuple[Result, int]:
@@ -25,3 +29,20 @@ def test_links_of_a_large_batch_are_counted_in_small_parts():
     counts, peak = with_peak_bytes(lambda: pa.Table.from_batches(list(_count_pairs([batch]))))
     assert counts.group_by("pair").aggregate([("count", "sum")])["count_sum"].to_pylist() == [10_000] * 500
     assert peak < batch.nbytes / 2
+
+
+def test_training_bags_wait_compressed_and_come_back_the_same():
+    bags = bags_of(pa.array([prose(Random(number), 300) for number in range(64)]))
+    tracemalloc.start()
+    unpack, (held, _) = bags.compressed(), tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    np.testing.assert_equal(vars(unpack()), vars(bags))
+    assert held < 0.6 * sum(part.nbytes for part in vars(bags).values())
+
+
+def test_freed_memory_is_given_back_after_every_batch(monkeypatch):
+    events = []
+    monkeypatch.setattr(vectors, "release_memory", lambda: events.append("released"))
+    for part in vectors.small_batches([pa.record_batch({"text": ["ab", "cd"]})] * 2, max_bytes=2):
+        events += part["text"].to_pylist()
+    assert events == ["ab", "cd", "released"] * 2
