@@ -70,3 +70,20 @@ def test_a_large_bucket_is_never_cut_inside_a_run_of_one_key():
     parts = _parts(np.arange(len(keys)), keys)
     assert len(parts) == 4 and np.concatenate(parts).tolist() == list(range(len(keys)))
     assert all(part[0] % 7 == 0 for part in parts)
+
+
+def test_runs_stay_apart_when_crowds_are_named_by_lines_of_another_part():
+    lines, crowd_of = np.arange(6), np.array([30_000, 7, 30_000, 2, 19_000, 40])
+    pairs = np.sort(np.hstack(list(_across_crowds(lines, np.array([3, 3]), crowd_of))), axis=0)
+    assert sorted(pairs.T.tolist()) == [[0, 1], [1, 2], [3, 4], [3, 5], [4, 5]]
+
+
+def test_a_bucket_of_many_parts_with_dense_runs_gives_its_twins():
+    random, count = np.random.default_rng(5), 140_000
+    signatures = random.integers(0, 2**64, (count // 2, 8), np.uint64)
+    # Some unrelated lines share one word, so every order has several long runs.
+    for word in range(8):
+        signatures[random.choice(len(signatures), 500), word] = np.repeat(random.integers(0, 2**64, 100, np.uint64), 5)
+    packed = np.column_stack([np.repeat(signatures, 2, axis=0), np.full((count, 2), 40, np.uint64)])
+    pairs, _ = Search.over(count, 80).pairs(packed, seed=1)
+    assert pairs.T.tolist() == [[line, line + 1] for line in range(0, count, 2)]
