@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -7,8 +8,9 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers
 
+from hashmark.llm import range_coder, tokenizing
 from hashmark.llm.range_coder import MAX_BLOCK_TOKENS, CorruptBlock, decode_blocks, encode_blocks
 from hashmark.llm.token_files import read_token_files, write_token_files
 from hashmark.llm.tokenizing import load_encoder
@@ -78,3 +80,40 @@ def test_files_hold_all_documents_in_id_order(spark, awkward, awkward_rows, tmp_
 def test_empty_table(spark, no_documents, tmp_path):
     write_token_files(no_documents, f"{tmp_path}/tokens", tokenizer_file(VOCABULARY), 2)
     assert read_token_files(spark, f"{tmp_path}/tokens").count() == 0
+
+
+def test_encoding_runs_no_model_step_by_step_and_keeps_the_file_format(monkeypatch):
+    blocks = [np.arange(size) ** 2 % 1009 % (size // 3 + 1) for size in [*range(1, 70), 4096, MAX_BLOCK_TOKENS]]
+    with monkeypatch.context() as patched:
+        patched.delattr(range_coder._Model, "predict")
+        coded = encode_blocks(blocks)
+    assert zlib.crc32(b"".join(coded)) == 0xCEB1B093
+    assert all(np.array_equal(*pair) for pair in zip(decode_blocks(coded), blocks, strict=True))
+
+
+@pytest.mark.parametrize("name", [VOCABULARY, "byte_bpe_50k.json"])
+def test_plain_words_go_to_the_model_alone_and_only_once(spark, monkeypatch, name):
+    encoder, tokenizer = load_encoder(spark, tokenizer_file(name), 2), Tokenizer.from_file(tokenizer_file(name))
+    random, letters = np.random.default_rng(3), [*filter(str.isalpha, map(chr, [*range(128), *range(192, 256)]))]
+    words = [" " + "".join(random.choice(letters, random.integers(1, 30))) for _ in range(2000)]
+    words += [f" {first}{second}" for first in letters for second in letters]
+    spell, calls = tokenizing._spell, []
+    monkeypatch.setattr(tokenizing, "_spell", lambda *given: calls.append(given[:2]) or spell(*given))
+    for some in (words[::2], words, words[::-1]):
+        calls.clear()
+        expected = [i for own in tokenizer.encode_batch(some, add_special_tokens=False) for i in (*own.ids, 2)]
+        assert encoder.encode(pa.array(some))[0].tolist() == expected
+        assert not any(len(texts) for used, texts in calls if used is encoder.shared.value["tokenizer"])
+    assert not any(len(texts) for _, texts in calls)
+
+
+@pytest.mark.parametrize("change", ["added word", "replaced word"])
+def test_a_tokenizer_that_looks_inside_words_gets_them_unchanged(spark, tmp_path, change):
+    tokenizer, text = Tokenizer.from_file(tokenizer_file(VOCABULARY)), " a discolouring colour"
+    if change == "added word":
+        tokenizer.add_tokens(["colour"])
+    else:
+        tokenizer.normalizer = normalizers.Replace("colour", "color")
+    tokenizer.save(f"{tmp_path}/changed.json")
+    ids, _ = load_encoder(spark, f"{tmp_path}/changed.json", 2).encode(pa.array([text]))
+    assert ids.tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 2]
